@@ -1,0 +1,85 @@
+"""Intermediate and reusable tables on the cluster's shared file system.
+
+Lineage is cut by writing Parquet below `spark.checkpoint.dir`, so a lost executor costs only its
+running tasks. Nothing here overwrites or deletes a path that the caller named.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="habitscope-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/habitscope/{label}-{uuid.uuid4().hex}"
+
+
+def write_scratch(rows: DataFrame, *partition_by: str) -> str:
+    """Write the rows to a new folder that is removed when the application ends."""
+    path = new_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    file_system, location = _locate(rows.sparkSession, path)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute the rows once and return them as a columnar table for repeated reading."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows, *partition_by))
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files below a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching a glob pattern that Spark wrote to the end, sorted."""
+    file_system, markers = _locate(spark, f"{pattern}/_SUCCESS")
+    found = file_system.globStatus(markers) or []
+    return sorted(status.getPath().getParent().toString() for status in found)
+
+
+def store_once(
+    spark: SparkSession, path: str, build: Callable[[], DataFrame], *partition_by: str
+) -> DataFrame:
+    """Load the table stored at `path`, building it first unless a complete copy is there.
+
+    Every attempt writes its own subfolder, so one that was interrupted is simply passed over.
+    """
+    if not finished_writes(spark, f"{path}/attempt-*"):
+        build().write.parquet(f"{path}/attempt-{uuid.uuid4().hex}", partitionBy=list(partition_by))
+    return load_stored(spark, path)
+
+
+def load_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table that `store_once` completed."""
+    attempts = finished_writes(spark, f"{path}/attempt-*")
+    if not attempts:
+        raise FileNotFoundError(f"No completely stored table at {path}")
+    return spark.read.parquet(attempts[0])
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
