@@ -43,12 +43,12 @@ def stored_holdout(
     seed: int,
     validation_share: float = 0.2,
 ) -> DataFrame:
-    """Split rows and store each side in its own folder, unless `path` already holds both.
+    """Split rows and store both sides as one table, unless `path` already holds it.
 
     Returns the rows with the column `SPLIT`. `rows` is only called if the split has to be built.
     """
     side = holdout_side(key, seed, validation_share)
-    return store_once(spark, path, lambda: rows().withColumn(SPLIT, side), SPLIT)
+    return store_once(spark, path, lambda: rows().withColumn(SPLIT, side))
 
 
 def sides(split: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,6 +74,11 @@ def with_stratified_folds(
     return _with_equal_runs(hashed, [label], ["_hash", key], folds, name).drop("_hash")
 
 
+def fold_splits(rows: DataFrame, folds: int) -> list[tuple[DataFrame, DataFrame]]:
+    """For each fold, the rows of the other folds and its own. Rows without a fold are in neither."""
+    return [(rows.where(F.col(FOLD) != k), rows.where(F.col(FOLD) == k)) for k in range(folds)]
+
+
 def _with_equal_runs(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], runs: int, name: str
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from habitscope.functions.flags import bin_number, flag
 from habitscope.functions.statistics import sample_skewness
 from habitscope.operators.joins import enrich, join_on
 from habitscope.operators.quantiles import QUARTILES, quantile, table_quantiles, value_ranks
-from habitscope.operators.reshape import name_table, to_long
+from habitscope.operators.reshape import listed_long
 
 AGGREGATES: dict[str, Callable[[Column], Column]] = {
     "count": F.count,
@@ -134,10 +134,8 @@ def describe(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
         *(Stat("quantile", "value", f"q{p * 100:.0f}", probability=p) for p in QUARTILES),
         Stat("max", "value", "max_value"),
     ]
-    long = to_long(rows, [], values, "measure_name", "value")
-    placeholders = name_table(rows.sparkSession, "measure_name", measures)
-    listed = long.unionByName(placeholders, allowMissingColumns=True)
-    return group_stats(listed, ["measure_name"], stats)
+    long = listed_long(rows, [], values, "measure_name", "value")
+    return group_stats(long, ["measure_name"], stats)
 
 
 def flag_above_means(rows: DataFrame, measures: Sequence[str], name: str) -> DataFrame:

@@ -70,18 +70,23 @@ def repair_by_mode(rows: DataFrame, keys: Sequence[str], column: str) -> DataFra
     return enrich(rows.drop(column), most_frequent(rows, keys, column), keys).select(*rows.columns)
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column: rows, nulls, exact distinct values, and whether it is constant.
+def profile_columns(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and column: rows, nulls, distinct values, characters, and whether it is constant.
 
-    A column is constant if it is null everywhere, or has one value and is null nowhere.
+    Characters are only counted in text columns. A column is constant if it is null everywhere, or
+    has one value and is null nowhere.
     """
-    texts = {name: F.col(name).cast("string") for name in rows.columns}
-    counts = to_long(rows, [], texts, "column_name", "text").groupBy("column_name", "text").count()
-    listed = stack([counts, name_table(rows.sparkSession, "column_name", rows.columns)])
-    return listed.groupBy("column_name").agg(
+    texts = {name: F.col(name).cast("string") for name in rows.columns if name not in by}
+    long = to_long(rows, by, texts, "column_name", "text")
+    counts = long.groupBy(*long.columns).count()
+    if not by:
+        counts = stack([counts, name_table(rows.sparkSession, "column_name", texts)])
+    is_text = F.col("column_name").isin([name for name, kind in rows.dtypes if kind == "string"])
+    return counts.groupBy(*by, "column_name").agg(
         or_zero(F.sum("count")).alias("row_count"),
         or_zero(F.sum(F.when(F.isnull("text"), F.col("count")))).alias("missing_count"),
         F.count("text").alias("distinct_count"),
+        F.when(is_text, or_zero(F.sum(F.length("text") * F.col("count")))).alias("char_count"),
         (F.count("count") <= 1).alias("is_constant"),
     )
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from habitscope.functions.columns import named
 from habitscope.functions.flags import flag
+from habitscope.operators.combine import stack
+from habitscope.sources.reports import report_table
 
 MAX_COLUMN_VALUES = 10_000
 
@@ -27,9 +29,16 @@ def to_long(
     return rows.select(*keep, F.inline(F.array(*pairs)))
 
 
+def listed_long(
+    rows: DataFrame, keep: Sequence[str], values: Mapping[str, Column], name: str, value: str
+) -> DataFrame:
+    """`to_long` plus an all-null row per name, so that a report lists every name without data too."""
+    return stack([to_long(rows, keep, values, name, value), name_table(rows.sparkSession, name, values)])
+
+
 def name_table(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
-    """One row per name, so that a report lists a name even when it has no data."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
+    """One row per name."""
+    return report_table(spark, [(name,) for name in names], {column: "string"})
 
 
 def column_values(rows: DataFrame, column: str) -> list:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from habitscope.operators.ordering import Order, SortKey, sort_keys
-from habitscope.session import MIN_SLICE_ROWS
+from habitscope.session import MIN_SLICE_ROWS, shuffle_partitions
 from habitscope.sources.storage import materialize
 
 SLICE = "_slice"
@@ -87,8 +87,7 @@ def _sample(rows: DataFrame) -> DataFrame | None:
     """About `SAMPLES_PER_SLICE` rows for every slice's worth; None if all rows fit in one."""
     spark = rows.sparkSession
     total = rows.count()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
+    slices = min(shuffle_partitions(spark) * SLICES_PER_PARTITION, MAX_SLICES)
     slice_rows = max(total / slices, MIN_SLICE_ROWS.get(spark))
     if total <= slice_rows:
         return None

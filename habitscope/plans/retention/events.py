@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitscope.functions import times
+from habitscope.functions.columns import named
 from habitscope.functions.numbers import thousandths
 from habitscope.operators.cleaning import narrow_types, normalize_missing, repair_by_mode
 from habitscope.operators.encoding import CategoryDictionary
-from habitscope.operators.ordering import first_per_key
+from habitscope.operators.ordering import comparable
+from habitscope.sources.tables import read_table
 
 USER = "uid"
 LABEL = "whether_to_keep"
@@ -64,6 +66,11 @@ def parse_events(log: DataFrame) -> DataFrame:
     return fields.withColumn("completion", F.col("completion_thousandths") / 1000)
 
 
+def read_events(spark: SparkSession, data_dir: str, table: str = "video_log") -> DataFrame:
+    """`parse_events` of a log in a folder of tables."""
+    return parse_events(read_table(spark, data_dir, table))
+
+
 def is_labelled() -> Column:
     return F.col(LABEL).isin(0, 1)
 
@@ -96,12 +103,20 @@ def clean_log(log: DataFrame, dictionary: CategoryDictionary | None = None) -> D
     )
 
 
-def user_labels(events: DataFrame) -> DataFrame:
-    """Every user with the label of their first event, which may be null."""
-    earliest = events.groupBy(USER, *FIRST_EVENT_ORDER[1:]).agg(F.min(TIME).alias(TIME))
-    return first_per_key(earliest, [USER], FIRST_EVENT_ORDER).select(USER, LABEL)
+def user_summaries(events: DataFrame) -> DataFrame:
+    """Per user: the label and `action_time` of the first event, the event count and last time.
+
+    The label may be null although later events have one.
+    """
+    activity = {
+        "action_time": F.min("action_time"),
+        "event_count": F.count("*"),
+        "last_event_time": F.max(TIME),
+    }
+    label = F.min(comparable(FIRST_EVENT_ORDER))[LABEL].alias(LABEL)
+    return events.groupBy(USER).agg(label, *named(activity))
 
 
 def labelled_users(events: DataFrame) -> DataFrame:
     """The users whose label is 0 or 1, with that label."""
-    return user_labels(events).where(is_labelled())
+    return user_summaries(events).select(USER, LABEL).where(is_labelled())

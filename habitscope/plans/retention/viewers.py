@@ -138,7 +138,6 @@ def viewer_profiles(events: DataFrame) -> DataFrame:
     variants = events.groupBy(USER, "gender", *FIRST_EVENT_ORDER[1:]).agg(
         F.count("*").alias("video_nums"),
         F.min(TIME).alias(TIME),
-        F.max(TIME).alias("last_event_time"),
         F.min(hour).alias("min_hour"),
         F.max(hour).alias("max_hour"),
     )
@@ -146,7 +145,6 @@ def viewer_profiles(events: DataFrame) -> DataFrame:
         {
             "first_event": F.min("first_event"),
             "video_nums": F.sum("video_nums"),
-            "last_event_time": F.max("last_event_time"),
             "min_hour": F.min("min_hour"),
             "max_hour": F.max("max_hour"),
         }
@@ -158,8 +156,6 @@ def viewer_profiles(events: DataFrame) -> DataFrame:
         USER,
         "usual.gender",
         *(f"first_event.{column}" for column in FIRST_EVENT_ORDER[1:]),
-        F.col(f"first_event.{TIME}").alias("first_event_time"),
-        "last_event_time",
         "video_nums",
         (F.col("max_hour") - F.col("min_hour")).alias("hour_delta"),
     )

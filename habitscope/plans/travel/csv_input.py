@@ -1,0 +1,32 @@
+"""The travel tables as they are delivered: one CSV data set per table and origin."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from habitscope.operators.cleaning import profile_columns
+from habitscope.operators.combine import ORIGIN, stack
+from habitscope.session import run_concurrently
+from habitscope.sources.csv_files import read_csv_origins
+from habitscope.sources.schemas import TABLES
+
+TRAVEL_TABLES = ("travel_actions", "order_history", "user_comments", "user_profiles", "order_future")
+
+
+def read_delivery(
+    spark: SparkSession, paths: Mapping[str, Mapping[str, str]]
+) -> dict[str, DataFrame]:
+    """Read and stack each table, given the path of its data set for every origin."""
+    tables = run_concurrently(spark, lambda t: read_csv_origins(spark, paths[t], TABLES[t]), paths)
+    return dict(zip(paths, tables))
+
+
+def describe_delivery(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, nulls, distinct values and characters per table, origin and column."""
+    return stack(
+        profile_columns(table, by=[ORIGIN]).select(F.lit(name).alias("table_name"), "*")
+        for name, table in tables.items()
+    ).drop("is_constant")

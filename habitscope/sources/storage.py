@@ -47,37 +47,48 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows, *partition_by))
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but keeping the partitions and the order of their rows."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files below a path."""
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
-def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders matching a glob pattern that Spark wrote to the end, sorted."""
-    file_system, markers = _locate(spark, f"{pattern}/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return sorted(status.getPath().getParent().toString() for status in found)
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table to a new path and return it as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
+def store_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Load the table stored at `path`, building it first unless a complete copy is there."""
+    attempts = _finished_attempts(spark, path)
+    return spark.read.parquet(attempts[0]) if attempts else write_attempt(build(), path)
 
-def store_once(
-    spark: SparkSession, path: str, build: Callable[[], DataFrame], *partition_by: str
-) -> DataFrame:
-    """Load the table stored at `path`, building it first unless a complete copy is there.
 
-    Every attempt writes its own subfolder, so one that was interrupted is simply passed over.
-    """
-    if not finished_writes(spark, f"{path}/attempt-*"):
-        build().write.parquet(f"{path}/attempt-{uuid.uuid4().hex}", partitionBy=list(partition_by))
-    return load_stored(spark, path)
+def write_attempt(rows: DataFrame, path: str) -> DataFrame:
+    """Store a table in a new subfolder of `path`, so that an interrupted write is never in the way."""
+    return write_table(rows, f"{path}/attempt-{uuid.uuid4().hex}")
 
 
-def load_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table that `store_once` completed."""
-    attempts = finished_writes(spark, f"{path}/attempt-*")
-    if not attempts:
-        raise FileNotFoundError(f"No completely stored table at {path}")
-    return spark.read.parquet(attempts[0])
+def stored_tables(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Map each subfolder in which a `write_attempt` finished to the path of its files."""
+    attempts = reversed(_finished_attempts(spark, f"{folder}/*"))
+    return {attempt.split("/")[-2]: attempt for attempt in attempts}
+
+
+def _finished_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, markers = _locate(spark, f"{pattern}/attempt-*/_SUCCESS")
+    found = file_system.globStatus(markers) or []
+    return sorted(status.getPath().toString().removesuffix("/_SUCCESS") for status in found)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -1,0 +1,156 @@
+"""Structured Streaming jobs. None has a watermark, because no row is ever too late.
+
+A job keeps its progress and its table below one folder. Started again on that folder, it carries
+on where it stopped, without losing rows or applying a batch twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+from habitscope.functions import times
+from habitscope.functions.columns import named, or_zero
+from habitscope.functions.statistics import count_or_null
+from habitscope.operators.combine import stack
+from habitscope.operators.joins import enrich
+from habitscope.plans.retention import events as video
+from habitscope.plans.travel import timeline as travel
+from habitscope.sources.event_log import REASON, parse_lines
+from habitscope.sources.schemas import VIDEO_LOG, to_ddl
+from habitscope.sources.storage import materialize
+from habitscope.sources.text_files import LINE
+from habitscope.streaming.keyed_table import KeyedTable, upsert_writer
+
+# Look-back horizons of the recency table, in seconds.
+HORIZONS = (600, 1800, 3600)
+
+
+@dataclass(frozen=True)
+class StreamingJob:
+    """A stream that is ready to start, and the way to read the table that it keeps current."""
+
+    writer: DataStreamWriter
+    folder: str
+    read: Callable[[], DataFrame]
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Start with the arguments of `DataStreamWriter.trigger`, such as `processingTime`."""
+        writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def catch_up(self) -> DataFrame:
+        """Process everything that has arrived, stop, and return the table."""
+        self.start(availableNow=True).awaitTermination()
+        return self.read()
+
+
+@dataclass(frozen=True)
+class IngestJob(StreamingJob):
+    read_quarantine: Callable[[], DataFrame]
+
+
+def ingest_log(lines: DataFrame, folder: str) -> IngestJob:
+    """Append valid lines to an event table, and the others, with a reason, to a quarantine.
+
+    The two are partitions of one file sink, so a batch is parsed once and committed as a whole.
+    """
+    is_valid = F.isnull(REASON)
+    part = F.when(is_valid, "events").otherwise("quarantine")
+    rows = parse_lines(lines).withColumns({LINE: F.when(~is_valid, F.col(LINE)), "part": part})
+    path = f"{folder}/table"
+
+    def read(name: str, columns: Sequence[str]) -> Callable[[], DataFrame]:
+        reader = lines.sparkSession.read.schema(rows.schema)
+        return lambda: reader.parquet(path).where(F.col("part") == name).select(*columns)
+
+    writer = rows.writeStream.format("parquet").partitionBy("part").option("path", path)
+    return IngestJob(writer, folder, read("events", list(VIDEO_LOG)), read("quarantine", [LINE, REASON]))
+
+
+def user_totals(log: DataFrame, folder: str) -> StreamingJob:
+    """Keep every user's event counts, engagement totals and time span current."""
+    totals = {
+        "video_nums_0": F.count("*"),
+        "video_nums": count_or_null(F.col("played")),
+        **{f"{behaviour}_counts": F.sum(f"is_{behaviour}") for behaviour in video.BEHAVIOURS},
+        "video_playback_time_sum": F.sum(video.PLAY_TIME),
+        "first_time": F.min(video.TIME),
+        "last_time": F.max(video.TIME),
+    }
+    users = video.parse_events(log).groupBy(video.USER).agg(*named(totals))
+    return _keep_current(users, video.USER, folder)
+
+
+def hourly_retention(log: DataFrame, folder: str) -> StreamingJob:
+    """Keep traffic and the retention rate current for every hour of event time."""
+    seconds = F.col("action_time")
+    hour_start = times.to_instant(seconds - F.pmod(seconds, times.HOUR)).alias("hour_start")
+    label = F.when(video.is_labelled(), F.col(video.LABEL))
+    measures = {
+        "event_count": F.count("*"),
+        "played_count": F.count_if("played"),
+        "labelled_count": F.count(label),
+        "keep_proba": F.avg(label),
+    }
+    hours = video.parse_events(log).groupBy(hour_start).agg(*named(measures))
+    return _keep_current(hours, "hour_start", folder)
+
+
+def action_recency(
+    actions: DataFrame, orders: DataFrame, folder: str, horizons: Sequence[int] = HORIZONS
+) -> StreamingJob:
+    """Keep each traveller's recency and look-back counts per event type current.
+
+    A new event moves the user's last time and with it all their rows. So each row also stores its
+    event counts per second within the longest horizon, with all older events as one entry.
+    """
+    columns = {
+        travel.USER: "bigint",
+        travel.TYPE: "int",
+        **dict.fromkeys(["event_count", "last_time", "before_last"], "bigint"),
+        **{f"within_{horizon}": "bigint" for horizon in horizons},
+        "recent": f"array<struct<{travel.TIME}: bigint, events: bigint>>",
+    }
+    schema = StructType.fromDDL(to_ddl(columns))
+    table = KeyedTable(actions.sparkSession, f"{folder}/table", [travel.USER, travel.TYPE], schema)
+
+    def apply(events: DataFrame, batch: int) -> None:
+        if table.has_batch(batch):
+            return
+        arrived = materialize(events.groupBy(*events.columns).agg(F.count("*").alias("events")))
+        stored = table.read(matching=arrived.select(travel.USER).distinct())
+        counts = stack([arrived, stored.select(travel.USER, travel.TYPE, F.inline("recent"))])
+        table.upsert(_recency_rows(counts, horizons), batch)
+
+    writer = travel.merge_timeline(actions, orders).writeStream.foreachBatch(apply)
+    return StreamingJob(writer, folder, lambda: table.read().drop("recent"))
+
+
+def _keep_current(aggregate: DataFrame, key: str, folder: str) -> StreamingJob:
+    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", [key], aggregate.schema)
+    return StreamingJob(upsert_writer(aggregate, table), folder, table.read)
+
+
+def _recency_rows(counts: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """Rows of the recency table from numbers of `events` per user, type and time."""
+    user_last = travel.last_times(counts).withColumnRenamed("last_time", "user_last")
+    age = F.col("user_last") - F.col(travel.TIME)
+    entries = (
+        enrich(counts, user_last, [travel.USER])
+        .groupBy(travel.USER, travel.TYPE, "user_last", F.least(age, F.lit(max(horizons))))
+        .agg(F.max(travel.TIME).alias(travel.TIME), F.sum("events").alias("events"))
+    )
+    measures = {
+        "event_count": F.sum("events"),
+        "last_time": F.max(travel.TIME),
+        "before_last": F.min(age),
+        **{f"within_{h}": or_zero(F.sum(F.when(age < h, F.col("events")))) for h in horizons},
+        "recent": F.collect_list(F.struct(travel.TIME, "events")),
+    }
+    return entries.groupBy(travel.USER, travel.TYPE).agg(*named(measures))
