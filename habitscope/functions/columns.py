@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -23,6 +24,6 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def zero_filled(names: Iterable[str]) -> dict[str, Column]:
-    """The given columns with 0 in place of null."""
-    return {name: or_zero(name) for name in names}
+def array_literal(values: Iterable, element_type: str) -> Column:
+    """A constant array that reaches the JVM as one text, not as one expression per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

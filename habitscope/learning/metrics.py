@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitscope.functions.columns import named, or_zero
+from habitscope.functions.columns import array_literal, named, or_zero
 from habitscope.functions.flags import flag
 from habitscope.functions.statistics import varies
 from habitscope.learning.splits import FOLD
@@ -62,7 +62,7 @@ def screen_scores(
     spacing and the rank error of the summary each add a quarter of the error for each class.
     """
     points = round(2 / max_error)
-    probabilities = F.from_json(F.lit(str([(i + 0.5) / points for i in range(points)])), "array<double>")
+    probabilities = array_literal([(i + 0.5) / points for i in range(points)], "double")
     long = listed_long(rows, [label], _as_doubles(scores), "score_name", "score")
 
     summaries = {}

@@ -11,10 +11,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitscope.functions.columns import named
+from habitscope.functions.columns import array_literal, named
 from habitscope.functions.flags import flag
 from habitscope.operators.combine import stack
-from habitscope.sources.reports import report_table
 
 MAX_COLUMN_VALUES = 10_000
 
@@ -38,7 +37,8 @@ def listed_long(
 
 def name_table(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
     """One row per name."""
-    return report_table(spark, [(name,) for name in names], {column: "string"})
+    listed = F.explode(array_literal(names, "string")).alias(column)
+    return spark.range(1, numPartitions=1).select(listed)
 
 
 def column_values(rows: DataFrame, column: str) -> list:

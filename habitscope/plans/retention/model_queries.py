@@ -45,8 +45,6 @@ from habitscope.sources.tables import read_table
 
 FOLDS = 5
 FOLD_SEED = 2017
-# Depth of the staged search's trees, which none of its stages tunes.
-STAGED_DEPTH = 3
 
 
 def fit_retention_priors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -129,11 +127,10 @@ def retention_train_model(
 ) -> DataFrame:
     """Train and save the retention model, and score every labelled user with it."""
     trained = _train(retention_features(spark, data_dir), output, max_rounds)
+    _, validation = splits.sides(trained.scores)
+    auc = metrics.evaluate_scores(validation, "score", LABEL).first().auc
     return trained.scores.withColumns(
-        {
-            "best_round": F.lit(trained.curve.best_round),
-            "validation_auc": F.lit(trained.curve.best_auc).cast("double"),
-        }
+        {"best_round": F.lit(trained.curve.best_round), "validation_auc": F.lit(auc).cast("double")}
     )
 
 
@@ -177,7 +174,7 @@ def retention_grid_search(
     output = output or new_folder(spark, "grid-search")
     base = replace(training.SEARCH_START, max_rounds=max_rounds)
     candidates = training.search_grid(_training_sets(spark, data_dir, output), output, base)
-    return tuning.grid_report(spark, candidates, list(training.GRID))
+    return tuning.grid_report(spark, candidates, training.GRID)
 
 
 def retention_staged_search(
@@ -185,9 +182,9 @@ def retention_staged_search(
 ) -> DataFrame:
     """Three-fold AUC of every candidate of four tuning stages. Refits and saves the last winner."""
     output = output or new_folder(spark, "staged-search")
-    start = replace(training.SEARCH_START, max_rounds=max_rounds, max_depth=STAGED_DEPTH)
+    start = replace(training.STAGED_START, max_rounds=max_rounds)
     candidates = training.search_in_stages(_training_sets(spark, data_dir, output), output, start)
-    return tuning.stage_report(spark, candidates, [name for grid in training.STAGES for name in grid])
+    return tuning.stage_report(spark, candidates, training.STAGES)
 
 
 def select_feature_blocks(

@@ -6,4 +6,4 @@ SELECT
         AND one_video_play_per >= avg(one_video_play_per) OVER (),
         1, 0
     ) AS whether_hot_video
-FROM {{video_totals}}
+FROM {{merge_daily_video_stats}}

@@ -2,31 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitscope.operators.cleaning import profile_columns
-from habitscope.operators.combine import ORIGIN, stack
+from habitscope.operators.combine import ORIGIN, TEST, TRAIN, stack
 from habitscope.session import run_concurrently
 from habitscope.sources.csv_files import read_csv_origins
 from habitscope.sources.schemas import TABLES
 
-TRAVEL_TABLES = ("travel_actions", "order_history", "user_comments", "user_profiles", "order_future")
+TRAVEL_TABLES = (
+    "travel_actions",
+    "order_history",
+    "user_comments",
+    "user_profiles",
+    "order_future",
+)
+
+
+def delivery_paths(folder: str, table: str) -> dict[str, str]:
+    """Where each origin of a table lies: `<table>_train.csv` and `<table>_test.csv`."""
+    return {origin: f"{folder}/{table}_{origin}.csv" for origin in (TRAIN, TEST)}
 
 
 def read_delivery(
-    spark: SparkSession, paths: Mapping[str, Mapping[str, str]]
+    spark: SparkSession, folder: str, tables: Sequence[str] = TRAVEL_TABLES
 ) -> dict[str, DataFrame]:
-    """Read and stack each table, given the path of its data set for every origin."""
-    tables = run_concurrently(spark, lambda t: read_csv_origins(spark, paths[t], TABLES[t]), paths)
-    return dict(zip(paths, tables))
+    """Read and stack each table's training and test data set, with its declared types."""
+
+    def read(table: str) -> DataFrame:
+        return read_csv_origins(spark, delivery_paths(folder, table), TABLES[table])
+
+    return dict(zip(tables, run_concurrently(spark, read, tables)))
 
 
 def describe_delivery(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, distinct values and characters per table, origin and column."""
-    return stack(
+    profiles = stack(
         profile_columns(table, by=[ORIGIN]).select(F.lit(name).alias("table_name"), "*")
         for name, table in tables.items()
-    ).drop("is_constant")
+    )
+    return profiles.withColumnRenamed("missing_count", "null_count").drop("is_constant")

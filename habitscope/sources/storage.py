@@ -74,6 +74,15 @@ def store_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
     return spark.read.parquet(attempts[0]) if attempts else write_attempt(build(), path)
 
 
+def load_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Load a table that `store_once` completed."""
+
+    def fail() -> DataFrame:
+        raise FileNotFoundError(f"No completely stored table at {path}")
+
+    return store_once(spark, path, fail)
+
+
 def write_attempt(rows: DataFrame, path: str) -> DataFrame:
     """Store a table in a new subfolder of `path`, so that an interrupted write is never in the way."""
     return write_table(rows, f"{path}/attempt-{uuid.uuid4().hex}")

@@ -7,13 +7,21 @@ may use another one as a subquery by writing `{{<name>}}`.
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
+from functools import cache
 from pathlib import Path
 
 
 def definition(name: str) -> str:
     """The complete statement of that name."""
-    files = list(Path(__file__).parent.glob(f"**/sql/{name}.sql"))
-    if len(files) != 1:
-        raise LookupError(f"Expected one SQL definition of {name}, found {len(files)}")
-    text = files[0].read_text(encoding="utf-8")
+    text = _files()[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{definition(used[1])})", text)
+
+
+def defined_names() -> Collection[str]:
+    return _files().keys()
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}
