@@ -1,7 +1,8 @@
-"""Comparing a Spark result with what DuckDB computes from the same tables."""
+"""Independent ways to get what a Spark job should return, and comparing with them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -22,6 +23,13 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """AUC by its definition, over every pair of a 1 and a 0."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    signs = np.sign(scores[labels == 1][:, None] - scores[labels == 0][None, :])
+    return (signs.mean() + 1) / 2
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any row order; doubles may differ by rounding noise."""
     actual, expected = _sorted(actual), _sorted(expected)
