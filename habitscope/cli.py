@@ -7,37 +7,40 @@ existing output.
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from habitscope.learning.tuning import grid_report, stage_report
+from habitscope.learning.tuning import Grid, grid_report, stage_report
 from habitscope.operators.encoding import CategoryDictionary
 from habitscope.plans.retention import priors as retention_priors
 from habitscope.plans.retention import training as retention
 from habitscope.plans.retention.events import CATEGORY_COLUMNS, parse_events
 from habitscope.plans.retention.features import viewer_features
+from habitscope.plans.retention.stacking import learners_with_rounds, stacked_submission
 from habitscope.plans.retention.viewers import ANCHOR_DATE
 from habitscope.plans.travel import training as propensity
-from habitscope.plans.travel.csv_input import TRAVEL_TABLES, read_delivery
 from habitscope.plans.travel.features import traveller_features
 from habitscope.session import build_session
 from habitscope.sources.csv_files import read_csv, write_csv
 from habitscope.sources.event_log import load_event_files
 from habitscope.sources.reports import default_score_log
 from habitscope.sources.schemas import TABLES
-from habitscope.sources.storage import load_stored
-from habitscope.sources.tables import read_table, without_nan
+from habitscope.sources.tables import on_local_clock, read_table, without_nan
 from habitscope.sources.text_files import LINES_PER_SHARD, shard_text_file, stream_lines
+from habitscope.sources.travel_csv import TRAVEL_TABLES, read_delivery
+from habitscope.storage import load_stored
 from habitscope.streaming.daily_videos import DailyVideoStats
 from habitscope.streaming.jobs import ingest_log
 
 
-def ingest(spark: SparkSession, source: str, output: str, quarantine: str, unlabelled: bool) -> None:
+def ingest(
+    spark: SparkSession, source: str, output: str, quarantine: str, unlabelled: bool
+) -> None:
     """Parse a tab-separated log into a table, setting malformed lines aside."""
     columns = TABLES["video_log_test" if unlabelled else "video_log"]
     load_event_files(spark, source, quarantine, columns).write.parquet(output)
@@ -66,11 +69,17 @@ def fit_priors(spark: SparkSession, log: str, output: str) -> None:
 
 
 def retention_features(
-    spark: SparkSession, log: str, priors: str, output: str, dictionary: str | None, anchor: date
+    spark: SparkSession,
+    log: str,
+    priors: str,
+    output: str,
+    dictionary: str | None,
+    anchor: date,
+    utc_offset: float,
 ) -> None:
     """Build the retention feature table of a training or test log."""
     codes = CategoryDictionary.load(spark, dictionary) if dictionary else None
-    events, lookups = spark.read.parquet(log), _read(spark, priors)
+    events, lookups = on_local_clock(spark.read.parquet(log), utc_offset), _read(spark, priors)
     _write(viewer_features(events, lookups, dictionary=codes, anchor=anchor), output)
 
 
@@ -86,11 +95,11 @@ def score(spark: SparkSession, features: str, model: str, output: str) -> None:
     _write(retention.score_users(_read(spark, features), model), output)
 
 
-def grid_search(spark: SparkSession, sets: str, model: str, max_rounds: int) -> None:
-    """Try every depth and learning rate on stored training sets, and save the best model."""
+def grid_search(spark: SparkSession, sets: str, model: str, max_rounds: int, grid: Grid) -> None:
+    """Try every combination of a grid on stored training sets, and save the best model."""
     base = replace(retention.SEARCH_START, max_rounds=max_rounds)
-    candidates = retention.search_grid(load_stored(spark, sets), model, base)
-    grid_report(spark, candidates, retention.GRID).show(len(candidates))
+    candidates = retention.search_grid(load_stored(spark, sets), model, base, grid)
+    grid_report(spark, candidates, grid).show(len(candidates))
 
 
 def staged_search(spark: SparkSession, sets: str, model: str, max_rounds: int) -> None:
@@ -105,7 +114,7 @@ def stack(
 ) -> None:
     """Stack three boosted models under a decision tree, and write the test submission."""
     tables = [_read(spark, path) for path in (features, test, embeddings)]
-    retention.stacked_submission(*tables, output, max_rounds)
+    stacked_submission(*tables, output, learners_with_rounds(max_rounds))
 
 
 def ingest_travel(spark: SparkSession, source: str, tables: str) -> None:
@@ -115,10 +124,13 @@ def ingest_travel(spark: SparkSession, source: str, tables: str) -> None:
 
 
 def propensity_features(
-    spark: SparkSession, tables: str, output: str, suffix_store: str | None
+    spark: SparkSession, tables: str, output: str, suffix_store: str | None, utc_offset: float
 ) -> None:
     """Build the propensity feature table from a folder of travel tables."""
-    read = partial(read_table, spark, tables)
+
+    def read(name: str) -> DataFrame:
+        return on_local_clock(read_table(spark, tables, name), utc_offset)
+
     _write(traveller_features(read, suffix_store=suffix_store), output)
 
 
@@ -162,7 +174,10 @@ def build_parser() -> argparse.ArgumentParser:
     search_rounds = retention.SEARCH_START.max_rounds
     add("train", train, "features", "model", max_rounds=retention.MODEL.max_rounds)
     add("score", score, "features", "model", "output")
-    add("grid-search", grid_search, "sets", "model", max_rounds=search_rounds)
+    search = add("grid-search", grid_search, "sets", "model", max_rounds=search_rounds)
+    search.add_argument(
+        "--grid", type=json.loads, default=retention.GRID, help='as JSON: {"max_depth": [4, 6]}'
+    )
     add("staged-search", staged_search, "sets", "model", max_rounds=search_rounds)
     add("stack", stack, "features", "test", "embeddings", "output", max_rounds=search_rounds)
 
@@ -172,6 +187,8 @@ def build_parser() -> argparse.ArgumentParser:
     limit = propensity.MODEL.max_rounds
     submit = add("propensity-submit", propensity_submit, "features", "output", max_rounds=limit)
     submit.add_argument("--score-log", help="folder to which the fold AUCs are appended")
+    for command in (viewers, travellers):
+        command.add_argument("--utc-offset", type=float, default=0, help="users' clock, in hours")
     return parser
 
 

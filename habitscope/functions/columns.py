@@ -27,3 +27,12 @@ def or_zero(value: Column | str) -> Column:
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array that reaches the JVM as one text, not as one expression per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def computed_once(value: Column) -> Column:
+    """The value behind a one-row generator, for `select`.
+
+    Spark pushes a filter through a projection by copying the projected expression into every place
+    that uses it. It cannot push one through a generator.
+    """
+    return F.explode(F.array(value))

@@ -19,8 +19,8 @@ def parse_whole(text: Column, data_type: str = "bigint") -> Column:
 
 def parse_flag(text: Column) -> Column:
     """Read a smallint that is nearly always 0 or 1, sparing those two the pattern match."""
-    flag = F.when(text == "0", 0).when(text == "1", 1).otherwise(parse_whole(text, "smallint"))
-    return flag.cast("smallint")
+    is_readable = (text == "0") | (text == "1") | text.rlike(WHOLE_NUMBER)
+    return F.when(is_readable, text.try_cast("smallint"))
 
 
 def parse_decimal(text: Column) -> Column:

@@ -22,6 +22,11 @@ def split_tags(text: Column) -> Column:
     return F.array_remove(F.split(text, re.escape(TAG_SEPARATOR)), "")
 
 
+def has_tags(text: Column) -> Column:
+    """Whether `split_tags` finds any, without splitting."""
+    return F.ltrim(text, F.lit(TAG_SEPARATOR)) != ""
+
+
 def ending(text: Column, length: int) -> Column:
     """The last `length` characters, or all of a shorter text."""
     return F.right(text, F.lit(length))

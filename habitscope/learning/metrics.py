@@ -13,7 +13,7 @@ from habitscope.functions.statistics import varies
 from habitscope.learning.splits import FOLD
 from habitscope.operators.reshape import listed_long
 from habitscope.operators.windows import preceding, with_window_columns
-from habitscope.sources.storage import materialize
+from habitscope.storage import materialize
 
 DECISION_THRESHOLD = 0.5
 
@@ -34,7 +34,8 @@ def evaluate_scores(rows: DataFrame, score: str, label: str, by: Sequence[str] =
         F.count_if(outcome == 1).alias("_ones"), F.count_if(outcome == 0).alias("_zeros")
     )
     ones, zeros = F.col("_ones"), F.col("_zeros")
-    ranked = with_window_columns(materialize(counts), by, [score], {"_below": preceding(F.sum, zeros)})
+    zeros_below = {"_below": preceding(F.sum, zeros)}
+    ranked = with_window_columns(materialize(counts), by, [score], zeros_below)
 
     wins = F.sum(ones * (or_zero("_below") + zeros / 2))
     correct = F.sum(F.when(predicted_class(F.col(score)) == 1, ones).otherwise(zeros))
@@ -94,7 +95,7 @@ def fold_scores(rows: DataFrame, score: str, label: str) -> DataFrame:
 
 
 def label_correlations(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Per feature, over the rows that have it: their number, its mean per label, and Pearson's r."""
+    """Per feature: the number of rows that have it, its mean per label, and Pearson's r."""
     values = _as_doubles({name: F.col(name) for name in features})
     long = listed_long(rows, [label], values, "feature_name", "value")
     value = F.col("value")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from habitscope.functions.columns import or_zero
 from habitscope.operators.combine import TRAIN
 from habitscope.operators.windows import overall, preceding, with_window_columns
-from habitscope.sources.storage import store_once
+from habitscope.storage import store_once
 
 FOLD = "fold"
 SPLIT = "split_name"
@@ -75,7 +75,7 @@ def with_stratified_folds(
 
 
 def fold_splits(rows: DataFrame, folds: int) -> list[tuple[DataFrame, DataFrame]]:
-    """For each fold, the rows of the other folds and its own. Rows without a fold are in neither."""
+    """For each fold, the rows of the other folds and its own. A null fold is in neither."""
     return [(rows.where(F.col(FOLD) != k), rows.where(F.col(FOLD) == k)) for k in range(folds)]
 
 

@@ -153,7 +153,9 @@ def flag_above_means(rows: DataFrame, measures: Sequence[str], name: str) -> Dat
     return rows.withColumn(name, flag(reduce(and_, reached)))
 
 
-def with_quartile_bins(rows: DataFrame, value: str, name: str, rank_error: float = 0.0) -> DataFrame:
+def with_quartile_bins(
+    rows: DataFrame, value: str, name: str, rank_error: float = 0.0
+) -> DataFrame:
     """Add the column's quartiles `q1` to `q3`, and the bin, 0 to 3, of every positive value.
 
     The input is read twice, so pass a materialized table.

@@ -9,27 +9,21 @@ from pyspark.sql import functions as F
 
 from habitscope.functions.columns import or_zero
 from habitscope.functions.numbers import parse_decimal, parse_flag, parse_whole
-from habitscope.functions.text import MISSING_MARKER, missing_to_null
+from habitscope.functions.text import missing_to_null
 from habitscope.operators.combine import stack
 from habitscope.operators.joins import enrich
 from habitscope.operators.ordering import first_per_key
 from habitscope.operators.reshape import name_table, to_long
 
 
-def normalize_missing(rows: DataFrame, marker_means: Mapping[str, str] | None = None) -> DataFrame:
-    """Turn empty text and the missing marker into null in every text column.
-
-    In the columns of `marker_means`, the marker stands for the given value instead.
-    """
-    marker_means = marker_means or {}
+def normalize_missing(rows: DataFrame, marker_is_value: Collection[str] = ()) -> DataFrame:
+    """Turn empty text into null, and the missing marker too except in `marker_is_value`."""
 
     def normalized(name: str) -> Column:
         text = F.col(name)
-        if name not in marker_means:
-            return missing_to_null(text)
-        return F.when(text == MISSING_MARKER, marker_means[name]).otherwise(missing_to_null(text))
+        return F.when(text != "", text) if name in marker_is_value else missing_to_null(text)
 
-    return rows.select(*(normalized(n).alias(n) if t == "string" else n for n, t in rows.dtypes))
+    return rows.withColumns({name: normalized(name) for name, t in rows.dtypes if t == "string"})
 
 
 def narrow_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -12,7 +12,7 @@ from habitscope.operators.combine import stack
 from habitscope.operators.joins import Lookup
 from habitscope.operators.reshape import name_table, to_long
 from habitscope.operators.windows import number_rows
-from habitscope.sources.storage import materialize
+from habitscope.storage import materialize
 
 
 class CategoryDictionary:

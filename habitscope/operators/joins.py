@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from habitscope.functions.columns import named
 from habitscope.operators.skew import group_hash, hot_groups
 from habitscope.session import BROADCAST_BYTES
-from habitscope.sources.storage import stored_bytes, write_scratch
+from habitscope.storage import stored_bytes, write_scratch
 
 _SALT = "_salt"
 

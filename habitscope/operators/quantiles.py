@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from habitscope.functions.columns import named
 from habitscope.operators.windows import overall, running, with_window_columns
-from habitscope.sources.storage import materialize
+from habitscope.storage import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -22,7 +22,8 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null value, with the ranks that `quantile` reads."""
     present = rows.where(F.col(value).isNotNull())
     counts = materialize(present.groupBy(*keys, value).agg(F.count("*").alias("_copies")))
-    ranks = {"_reached": running(F.sum, F.col("_copies")), "_size": overall(F.sum, F.col("_copies"))}
+    copies = F.col("_copies")
+    ranks = {"_reached": running(F.sum, copies), "_size": overall(F.sum, copies)}
     return with_window_columns(counts, keys, [value], ranks)
 
 

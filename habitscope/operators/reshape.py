@@ -31,8 +31,9 @@ def to_long(
 def listed_long(
     rows: DataFrame, keep: Sequence[str], values: Mapping[str, Column], name: str, value: str
 ) -> DataFrame:
-    """`to_long` plus an all-null row per name, so that a report lists every name without data too."""
-    return stack([to_long(rows, keep, values, name, value), name_table(rows.sparkSession, name, values)])
+    """`to_long` plus an all-null row per name, so that a report on no rows still lists them."""
+    names = name_table(rows.sparkSession, name, values)
+    return stack([to_long(rows, keep, values, name, value), names])
 
 
 def name_table(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:

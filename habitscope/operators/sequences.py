@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitscope.functions.columns import named, or_zero
+from habitscope.functions.columns import or_zero
 from habitscope.operators.joins import enrich
-from habitscope.operators.ordering import comparable
+from habitscope.operators.ordering import Order, sort_keys
 from habitscope.operators.skew import SLICE, slice_groups
 from habitscope.operators.windows import lag, lead, overall, preceding, with_window_columns
-from habitscope.sources.storage import materialize
+from habitscope.storage import materialize
+
+PIECE_ROWS = 100_000
 
 STEP_COLUMNS = (
     "seq_no",
@@ -85,29 +87,33 @@ def with_gaps(
 
 
 def text_pieces(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], text: str, separator: str = ""
+    rows: DataFrame, keys: Sequence[str], order: Order, text: Column, separator: str = ""
 ) -> DataFrame:
-    """Join each group's non-null texts in order, a hot group in several pieces.
+    """Join the non-null texts of each group in order, `PIECE_ROWS` rows at a time at most.
 
-    Returns the keys, `piece`, which orders a group's pieces, and the text. Use this in place of
+    Returns the keys, `piece`, by which a group's pieces sort, and `text`. Use this in place of
     `join_texts` where a group's whole text may exceed the 2 GB that one Spark value can hold.
     """
-    present = rows.where(F.col(text).isNotNull())
-    sliced = slice_groups(present, keys, order)
-    numbered = sliced.rows if sliced else present.withColumn(SLICE, F.lit(0))
-    grouped = numbered.groupBy(*keys, F.col(SLICE).alias("piece"))
-    return grouped.agg(_joined(order, text, separator))
+    sliced = slice_groups(rows, keys, order)
+    runs = sliced.rows if sliced else rows.withColumn(SLICE, F.lit(0))
+    window = Window.partitionBy(*keys, SLICE).orderBy(*(key.forwards() for key in sort_keys(order)))
+    numbered = runs.withColumn("_row", F.row_number().over(window)).withColumn("text", text)
+
+    part = F.floor(F.col("_row") / PIECE_ROWS).alias("_part")
+    pieces = numbered.groupBy(*keys, SLICE, part).agg(_joined("_row", separator).alias("text"))
+    return pieces.select(*keys, F.struct(SLICE, "_part").alias("piece"), "text")
 
 
 def join_texts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], text: str, separator: str = ""
+    rows: DataFrame, keys: Sequence[str], order: Order, text: Column, name: str, separator: str = ""
 ) -> DataFrame:
-    """One row per group that has a text, with all its texts joined in order.
+    """One row per group, with all its non-null texts joined in order; empty text without any.
 
     A hot group is sorted and joined by many tasks; the last step only appends finished pieces.
     """
     pieces = text_pieces(rows, keys, order, text, separator)
-    return pieces.groupBy(*keys).agg(_joined(["piece"], text, separator))
+    whole = F.coalesce(_joined("piece", separator), F.lit(""))
+    return pieces.groupBy(*keys).agg(whole.alias(name))
 
 
 def suffix_next_rates(
@@ -144,9 +150,10 @@ def suffix_next_rates(
         .select(key, "length", pattern.alias("pattern"))
     )
     rated = enrich(suffixes, rates, ["pattern"])
-    return rated.select(key, "length", *named({"rate": or_zero("rate")}))
+    return rated.select(key, "length", or_zero("rate").alias("rate"))
 
 
-def _joined(order: Sequence[str], text: str, separator: str) -> Column:
-    entry = F.struct(comparable(order), text)
-    return F.array_join(F.sort_array(F.collect_list(entry))[text], separator).alias(text)
+def _joined(position: str, separator: str) -> Column:
+    """Aggregate: the non-null values of `text` in the order of `position`; null without any."""
+    texts = F.sort_array(F.collect_list(F.struct(position, "text")))["text"]
+    return F.when(F.count("text") > 0, F.array_join(texts, separator))

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from habitscope.functions.columns import computed_once, or_zero
 from habitscope.operators.ordering import Order, SortKey, sort_keys
 from habitscope.session import MIN_SLICE_ROWS, shuffle_partitions
-from habitscope.sources.storage import materialize
+from habitscope.storage import materialize
 
 SLICE = "_slice"
 
@@ -26,6 +27,8 @@ MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 32
 
 _GROUP = "_group"
+_REACHED = "_cuts_reached"
+_CUT = "_cut"
 _TIEBREAK = "_tiebreak"
 _SAMPLE_SEED = 1
 _EXACT_JSON = {
@@ -77,10 +80,10 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> SlicedGr
     schema = ArrayType(_sort_columns(rows, keys, order).schema)
     points = F.from_json(F.lit(f"[{','.join(point for _, point in cuts)}]"), schema, _EXACT_JSON)
     is_hot = group_hash(keys).isin(sorted({group for group, _ in cuts}))
-    number = _points_reached(points, len(cuts), [SortKey(_GROUP), *order])
-    sliced = rows.withColumn(_GROUP, group_hash(keys))
-    sliced = sliced.withColumn(SLICE, F.when(is_hot, number).otherwise(0)).drop(_GROUP)
-    return SlicedGroups(sliced, keys, order, is_hot)
+    searching = rows.withColumns({_GROUP: group_hash(keys), _REACHED: F.when(is_hot, 0)})
+    searched = _count_reached(searching, points, len(cuts), [SortKey(_GROUP), *order])
+    number = computed_once(or_zero(_REACHED)).alias(SLICE)
+    return SlicedGroups(searched.select("*", number).drop(_GROUP, _REACHED), keys, order, is_hot)
 
 
 def _sample(rows: DataFrame) -> DataFrame | None:
@@ -115,22 +118,25 @@ def _cut_points(
     return [(group, point) for group, _, point in sorted(cuts)]
 
 
-def _points_reached(points: Column, count: int, order: Sequence[SortKey]) -> Column:
-    """How many of the sorted points lie at or before the current row, by binary search."""
+def _count_reached(
+    rows: DataFrame, points: Column, count: int, order: Sequence[SortKey]
+) -> DataFrame:
+    """Raise `_REACHED` from 0 to the number of sorted points at or before the row; null stays.
 
-    def advance(reached: Column, step: Column) -> Column:
-        further = reached + step
-        is_reached = (further <= count) & _is_reached(F.get(points, further - 1), order)
-        return F.when(is_reached, further).otherwise(reached)
-
-    steps = [1 << bit for bit in reversed(range(count.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    This is a binary search with one projection per step, which Spark compiles, unlike a lambda.
+    """
+    reached, point = F.col(_REACHED), F.col(_CUT)
+    passes = (point.isNotNull() & _is_at_or_before_row(point, order)).cast("int")
+    for step in (1 << bit for bit in reversed(range(count.bit_length()))):
+        probing = rows.withColumn(_CUT, F.get(points, reached + (step - 1)))
+        rows = probing.withColumn(_REACHED, reached + passes * step)
+    return rows.drop(_CUT)
 
 
-def _is_reached(point: Column, order: Sequence[SortKey]) -> Column:
-    reached = F.lit(True)
+def _is_at_or_before_row(point: Column, order: Sequence[SortKey]) -> Column:
+    result = F.lit(True)
     for key in reversed(order):
         cut, value = point[key.column], F.col(key.column)
         is_before = F.coalesce(cut > value if key.descending else cut < value, value.isNull())
-        reached = F.when(cut.eqNullSafe(value), reached).otherwise(is_before)
-    return reached
+        result = F.when(cut.eqNullSafe(value), result).otherwise(is_before)
+    return result

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from habitscope.functions import times
 from habitscope.functions.columns import named
 from habitscope.functions.numbers import thousandths
+from habitscope.functions.text import MISSING_MARKER
 from habitscope.operators.cleaning import narrow_types, normalize_missing, repair_by_mode
 from habitscope.operators.encoding import CategoryDictionary
 from habitscope.operators.ordering import comparable
@@ -44,26 +45,33 @@ def read_fields(log: DataFrame) -> DataFrame:
     """
     if LABEL not in log.columns:
         log = log.withColumn(LABEL, F.lit(None).cast("string"))
-    return narrow_types(normalize_missing(log, marker_means={"is_show": "0"}), NUMBER_TYPES)
+    # In this one column the marker is a value: the video was not shown.
+    log = log.replace(MISSING_MARKER, "0", "is_show")
+    return normalize_missing(narrow_types(log, NUMBER_TYPES))
 
 
-def parse_events(log: DataFrame) -> DataFrame:
-    """`read_fields` plus what most jobs derive from them.
+def with_derived_fields(fields: DataFrame) -> DataFrame:
+    """Add what most jobs derive from `read_fields`.
 
     - action_time: the event's epoch second.
-    - played: false only for a play time of 0; an unknown play time counts as played.
+    - played: see `is_played`.
     - completion_thousandths, completion: play time over duration, to three decimals, uncapped.
     - age_seconds: how long after its upload the video was seen.
     """
     action_time = times.whole_seconds(F.col(TIME))
-    fields = read_fields(log).select(
-        "*",
-        action_time.alias("action_time"),
-        (~F.col(PLAY_TIME).eqNullSafe(0)).alias("played"),
-        thousandths(F.col(PLAY_TIME), F.col("video_duration")).alias("completion_thousandths"),
-        times.elapsed_seconds(F.col("upload_time"), action_time).alias("age_seconds"),
-    )
-    return fields.withColumn("completion", F.col("completion_thousandths") / 1000)
+    derived = {
+        "action_time": action_time,
+        "played": is_played(),
+        "completion_thousandths": thousandths(F.col(PLAY_TIME), F.col("video_duration")),
+        "age_seconds": times.elapsed_seconds(F.col("upload_time"), action_time),
+    }
+    events = fields.withColumns(derived)
+    return events.withColumn("completion", F.col("completion_thousandths") / 1000)
+
+
+def parse_events(log: DataFrame) -> DataFrame:
+    """The typed events of a raw log, with their derived fields. Works on streams."""
+    return with_derived_fields(read_fields(log))
 
 
 def read_events(spark: SparkSession, data_dir: str, table: str = "video_log") -> DataFrame:
@@ -71,6 +79,11 @@ def read_events(spark: SparkSession, data_dir: str, table: str = "video_log") ->
     return parse_events(read_table(spark, data_dir, table))
 
 
+def is_played() -> Column:
+    """False only for a play time of 0; an unknown play time counts as played."""
+    return ~F.col(PLAY_TIME).eqNullSafe(0)
+
+
 def is_labelled() -> Column:
     return F.col(LABEL).isin(0, 1)
 

@@ -146,7 +146,7 @@ def band_engagement(viewers: Viewers) -> Block:
 
 def tag_diversity(viewers: Viewers) -> Block:
     """Different tags seen, in all and per event."""
-    tags = viewers.distinct_count("tag")
+    tags = viewers.tags.measure(count_or_null(F.col("tag").isNotNull()))
     return {
         "all_tag_counts": tags,
         "mean_tag_0": ratio(tags, viewers.event_count()),
@@ -235,7 +235,8 @@ def hot_item_affinity(viewers: Viewers) -> Block:
 
 def content_age(viewers: Viewers) -> Block:
     """The mean age quartile of the videos seen: a leaning towards long-lived content."""
-    return {"action_upload_time_delta_imp_mean": viewers.videos.measure(F.avg("age_bin"), "age_bin")}
+    mean_bin = viewers.videos.measure(F.avg("age_bin"), "age_bin")
+    return {"action_upload_time_delta_imp_mean": mean_bin}
 
 
 def cohort_means(viewers: Viewers) -> Block:
@@ -302,4 +303,6 @@ def _bands() -> dict[str, Column]:
 
 
 def _band_sizes(viewers: Viewers) -> dict[str, Column]:
-    return {band: viewers.events.measure(count_or_null(inside)) for band, inside in _bands().items()}
+    return {
+        band: viewers.events.measure(count_or_null(inside)) for band, inside in _bands().items()
+    }

@@ -9,7 +9,7 @@ from habitscope.functions.columns import named
 from habitscope.functions.times import DAY
 from habitscope.operators.aggregates import flag_above_means, with_quartile_bins
 from habitscope.plans.retention.events import USER
-from habitscope.sources.storage import materialize
+from habitscope.storage import materialize
 
 # 2**14 registers give a standard error of about 0.8%; small creators are counted almost exactly.
 SKETCH_BITS = 14

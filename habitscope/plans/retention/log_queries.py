@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitscope.functions.columns import unchanged
-from habitscope.functions.text import MISSING_MARKER, split_tags
+from habitscope.functions.text import split_tags
 from habitscope.functions.times import elapsed_days
 from habitscope.operators.aggregates import Stat, attach_stats, describe, with_group_stats
 from habitscope.operators.cleaning import drop_constant_columns, normalize_missing, profile_columns
@@ -25,8 +25,8 @@ from habitscope.plans.retention.events import (
     read_events,
 )
 from habitscope.plans.retention.users import find_inconsistent_users, user_tag_documents
-from habitscope.sources.storage import materialize, new_folder
 from habitscope.sources.tables import read_table
+from habitscope.storage import materialize, new_folder
 
 EVENT_ORDER = (USER, TIME, "vid")
 
@@ -34,7 +34,7 @@ EVENT_ORDER = (USER, TIME, "vid")
 def profile_log_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Missing and distinct values per column. Writes the log without its constant columns."""
     log = read_table(spark, data_dir, "video_log")
-    profile = materialize(profile_columns(normalize_missing(log, {"is_show": MISSING_MARKER})))
+    profile = materialize(profile_columns(normalize_missing(log, marker_is_value=["is_show"])))
     drop_constant_columns(log, profile).write.parquet(output or new_folder(spark, "trimmed-log"))
     return profile.drop("char_count")
 
@@ -87,7 +87,8 @@ def played_event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag with the number of times it was met and the number of videos that carry it."""
-    tags = read_events(spark, data_dir).select("vid", F.explode(split_tags(F.col("tag"))).alias("tag"))
+    events = read_events(spark, data_dir)
+    tags = events.select("vid", F.explode(split_tags(F.col("tag"))).alias("tag"))
     return tags.groupBy("tag").agg(
         F.count("*").alias("times_met"), F.count_distinct("vid").alias("video_count")
     )
@@ -116,8 +117,8 @@ def zero_filled_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users of the embedding table with eleven statistics of their play times, or 0."""
     users = read_table(spark, data_dir, "user_embeddings").select(USER, "class_emb_0")
     names = ("count", "nunique", "mean", "std", "var", "max", "min", "sum", "median")
-    skew = Stat("skew", PLAY_TIME)
-    stats = [*(Stat(n, PLAY_TIME) for n in names), Stat("quantile", PLAY_TIME, probability=0.75), skew]
+    upper_quartile, skew = Stat("quantile", PLAY_TIME, probability=0.75), Stat("skew", PLAY_TIME)
+    stats = [*(Stat(name, PLAY_TIME) for name in names), upper_quartile, skew]
     table = attach_stats(users, read_events(spark, data_dir), [USER], stats, fill=0)
     return table.withColumn(skew.output([USER]), F.round(skew.output([USER]), 9))
 

@@ -17,12 +17,12 @@ from habitscope.functions.columns import unchanged
 from habitscope.learning import metrics, splits, tuning
 from habitscope.learning.boosting import SHORT_RUN, mean_of_known
 from habitscope.learning.ensembles import fit_fold_models, fold_predictions
-from habitscope.learning.matrix import feature_names, mean_assembler, training_matrix
+from habitscope.learning.matrix import feature_names, mean_assembler, to_vectors, training_matrix
 from habitscope.learning.splits import FOLD, SPLIT
 from habitscope.operators.combine import ORIGIN, TEST, TRAIN, split_origins, stack_origins
 from habitscope.operators.encoding import CategoryDictionary
 from habitscope.operators.joins import Lookup, widen
-from habitscope.plans.retention import priors, training
+from habitscope.plans.retention import priors, stacking, training
 from habitscope.plans.retention.events import (
     LABEL,
     PLAY_TIME,
@@ -40,14 +40,16 @@ from habitscope.plans.retention.viewers import ENCODED_COLUMNS
 from habitscope.session import run_concurrently
 from habitscope.sources.reports import append_to_log, default_score_log, report_table
 from habitscope.sources.schemas import TABLES
-from habitscope.sources.storage import materialize, new_folder, write_table
 from habitscope.sources.tables import read_table
+from habitscope.storage import materialize, new_folder, write_table
 
 FOLDS = 5
 FOLD_SEED = 2017
 
 
-def fit_retention_priors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fit_retention_priors(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Fit the six retention lookups, and store them in the layout of keep_priors."""
     fitted = materialize(priors.fit_priors(read_events(spark, data_dir)))
     fitted.select(*TABLES["keep_priors"]).write.parquet(output or new_folder(spark, "priors"))
@@ -106,7 +108,9 @@ def approx_event_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.screen_scores(read_events(spark, data_dir), scores, LABEL)
 
 
-def fold_score_report(spark: SparkSession, data_dir: str, score_log: str | None = None) -> DataFrame:
+def fold_score_report(
+    spark: SparkSession, data_dir: str, score_log: str | None = None
+) -> DataFrame:
     """Per-fold AUC and accuracy of a baseline, the prior of the user's first day. Logs them."""
     users = user_summaries(read_events(spark, data_dir)).where(is_labelled())
     users = users.withColumn(FOLD, splits.shuffled_fold(USER, FOLDS, FOLD_SEED))
@@ -213,7 +217,8 @@ def out_of_fold_predict(
     train = train.where(is_labelled())
     assemble = mean_assembler(train, feature_names(train, USER, LABEL))
     users = stack_origins(splits.with_contiguous_folds(train, USER, folds), test)
-    matrix = training_matrix(users, assemble, USER, LABEL, ORIGIN, FOLD)
+    vectors = to_vectors(users, ORIGIN, USER, LABEL, FOLD, assemble=assemble)
+    matrix = training_matrix(vectors, USER, LABEL)
     (models,) = fit_fold_models(matrix, [classifier or _forest()], folds)
     return fold_predictions(matrix, models).select(ORIGIN, USER, FOLD, LABEL, "score", "blended")
 
@@ -225,7 +230,8 @@ def retention_stacked_submission(
     output = output or new_folder(spark, "stacking")
     train, test = _feature_tables(spark, data_dir, output)
     embeddings = read_table(spark, data_dir, "user_embeddings")
-    return training.stacked_submission(train, test, embeddings, f"{output}/submission", max_rounds)
+    learners = stacking.learners_with_rounds(max_rounds)
+    return stacking.stacked_submission(train, test, embeddings, f"{output}/submission", learners)
 
 
 def _embedded_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +255,9 @@ def _feature_tables(spark: SparkSession, data_dir: str, output: str) -> list[Dat
 
 
 def _training_sets(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    return training.training_sets(spark, f"{output}/sets", lambda: retention_features(spark, data_dir))
+    return training.training_sets(
+        spark, f"{output}/sets", lambda: retention_features(spark, data_dir)
+    )
 
 
 def _train(features: DataFrame, output: str | None, max_rounds: int) -> training.TrainedModel:

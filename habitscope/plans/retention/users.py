@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from habitscope.functions import times
 from habitscope.functions.columns import named, or_zero
-from habitscope.functions.text import split_tags
+from habitscope.functions.text import has_tags, split_tags
 from habitscope.operators.cleaning import normalize_missing
 from habitscope.operators.combine import stack_origins
 from habitscope.operators.joins import widen
@@ -33,13 +33,12 @@ def find_inconsistent_users(log: DataFrame) -> DataFrame:
 
 def user_tag_documents(events: DataFrame) -> DataFrame:
     """All the tags that each user met, in time order, as one text, and their number."""
+    tagged = events.select(USER, TIME, "vid", "tag")
     tags = split_tags(F.col("tag"))
-    joined = F.when(F.array_size(tags) > 0, F.array_join(tags, " "))
-    tagged = events.select(USER, TIME, "vid", "tag", joined.alias("tag_document"))
-    documents = join_texts(tagged, [USER], [TIME, "vid", "tag"], "tag_document", " ")
-    counts = events.groupBy(USER).agg(or_zero(F.sum(F.array_size(tags))).alias("tag_count"))
-    document = F.coalesce("tag_document", F.lit("")).alias("tag_document")
-    return widen(counts, [documents], [USER]).select(USER, document, "tag_count")
+    spaced = F.when(has_tags(F.col("tag")), F.array_join(tags, " "))
+    documents = join_texts(tagged, [USER], [TIME, "vid", "tag"], spaced, "tag_document", " ")
+    counts = tagged.groupBy(USER).agg(or_zero(F.sum(F.array_size(tags))).alias("tag_count"))
+    return widen(documents, [counts], [USER])
 
 
 def users_with_embeddings(

@@ -22,11 +22,18 @@ from habitscope.operators.joins import Lookup, enrich
 from habitscope.operators.ordering import comparable
 from habitscope.operators.reshape import to_long
 from habitscope.operators.sequences import with_gaps
-from habitscope.plans.retention.events import FIRST_EVENT_ORDER, TIME, USER, parse_events
+from habitscope.plans.retention.events import (
+    FIRST_EVENT_ORDER,
+    TIME,
+    USER,
+    is_played,
+    read_fields,
+    with_derived_fields,
+)
 from habitscope.plans.retention.items import creator_popularity, video_traits
 from habitscope.plans.retention.priors import with_priors
 from habitscope.session import once
-from habitscope.sources.storage import materialize
+from habitscope.storage import materialize
 
 # The last day that the logs cover; retention is measured on the day after.
 ANCHOR_DATE = date(2018, 10, 31)
@@ -49,14 +56,16 @@ class Viewers:
         anchor: date = ANCHOR_DATE,
     ) -> None:
         self.anchor = anchor
-        self._events = parse_events(log)
+        self._fields = read_fields(log)
+        self._events = with_derived_fields(self._fields)
         self._priors = priors
         self._dictionary = once(
             lambda: dictionary or CategoryDictionary.fit(self._events, ENCODED_COLUMNS)
         )
         self.events = SharedPass("events", USER, self._event_rows)
         self.categories = SharedPass("categories", USER, self._category_rows)
-        self.variety = SharedPass("variety", USER, self._distinct_values)
+        self.variety = SharedPass("variety", USER, self._distinct_categories)
+        self.tags = SharedPass("tags", USER, self._distinct_tags)
         self.creators = SharedPass("creators", USER, self._distinct_creators)
         self.videos = SharedPass("videos", USER, self._video_rows)
         self.profile = SideTable(USER, self._profiles)
@@ -68,23 +77,27 @@ class Viewers:
         return self.events.measure(count_or_null(F.col("played")))
 
     def distinct_count(self, column: str, played_only: bool = False) -> Column:
-        """Distinct tags, or distinct values of a category with missing as one; null if none."""
-        counted = F.col("kind") == column
+        """Distinct values of a category column, with missing as one; null if there are none."""
+        counted = F.col("column") == column
         return self.variety.measure(
             count_or_null(counted & F.col("played") if played_only else counted), column
         )
 
     def table(self, columns: Mapping[str, Column]) -> DataFrame:
-        """One row per user with the given columns. Every pass holds every user."""
-        parts = [self.events, self.categories, self.variety, self.creators, self.videos, self.profile]
+        """One row per user with the given columns."""
+        # Every pass holds every user, so the widest can be joined last and copied least.
+        narrow = [self.tags, self.videos, self.creators, self.variety, self.categories]
+        parts = [*narrow, self.profile, self.events]
         return build_table(self._events.sparkSession, USER, parts, columns)
 
     def _event_rows(self, gaps: Sequence[str]) -> DataFrame:
         """The events, with `gap` and `played_gap` in milliseconds where they are needed."""
         if not gaps:
             return self._events
-        among = {"gap": F.lit(True), "played_gap": F.col("played")}
-        return with_gaps(self._events, [USER], TIME, {name: among[name] for name in gaps})
+        among = {"gap": F.lit(True), "played_gap": is_played()}
+        # Deriving the other fields after the window keeps them out of its shuffle.
+        fields = with_gaps(self._fields, [USER], TIME, {name: among[name] for name in gaps})
+        return with_derived_fields(fields)
 
     def _category_rows(self, needs: Sequence[str]) -> DataFrame:
         """The events, with their 'priors' and their 'feed_code' where they are needed."""
@@ -97,19 +110,18 @@ class Viewers:
             rows = self._dictionary().encode(rows, ["recommended_type"])
         return rows
 
-    def _distinct_values(self, kinds: Sequence[str]) -> DataFrame:
-        """One row per user, `kind` of value and value, with whether any such event was played."""
-        single = [kind for kind in kinds if kind != "tag"]
-        values = F.array(*single).cast("array<string>")
-        if "tag" in kinds:
-            values = F.concat(values, split_tags(F.coalesce("tag", F.lit(""))))
-        listed = self._events.select(USER, "played", F.posexplode_outer(values).alias("at", "value"))
-        # The tags follow the single values, so all later positions are one kind.
-        kind = F.when(F.col("at") > len(single), len(single)).otherwise(F.col("at"))
-        distinct = listed.groupBy(USER, kind.alias("kind"), "value").agg(
-            F.max("played").alias("played")
-        )
-        return distinct.withColumn("kind", F.get(F.lit([*single, "tag"]), F.col("kind")))
+    def _distinct_categories(self, columns: Sequence[str]) -> DataFrame:
+        """One row per user, `column` and value, with whether any such event was played."""
+        values = F.posexplode(F.array(*columns)).alias("column", "value")
+        listed = self._events.select(USER, "played", values)
+        distinct = listed.groupBy(USER, "column", "value").agg(F.max("played").alias("played"))
+        # Columns go through the shuffle by position, which is shorter than their names.
+        return distinct.withColumn("column", F.get(F.lit(list(columns)), F.col("column")))
+
+    def _distinct_tags(self, needs: Sequence[str]) -> DataFrame:
+        """One row per user and tag, with a null tag for untagged events."""
+        tags = F.explode_outer(split_tags(F.col("tag"))).alias("tag")
+        return self._events.select(USER, tags).distinct()
 
     def _distinct_creators(self, needs: Sequence[str]) -> DataFrame:
         """One row per user and creator, null included, with `whether_hot_creator` if needed."""

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from habitscope.plans.travel import features
 from habitscope.plans.travel.travellers import Travellers
-from habitscope.sources.storage import new_folder
 from habitscope.sources.tables import read_table
+from habitscope.storage import new_folder
 
 
 def propensity_features(
@@ -81,7 +81,9 @@ def traveller_same_period_orders(spark: SparkSession, data_dir: str) -> DataFram
     return _block(spark, data_dir, features.same_period_orders)
 
 
-def traveller_suffix_rates(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def traveller_suffix_rates(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """How often the user's latest events lead to type 8. A rerun loads the rates from `store`."""
     read = partial(read_table, spark, data_dir)
     store = store or new_folder(spark, "suffix-rates")

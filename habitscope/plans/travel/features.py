@@ -55,13 +55,14 @@ def spine(travellers: Travellers) -> Block:
 def order_stats(travellers: Travellers) -> Block:
     """Size and span of the order history, and irregularities in its ids."""
     measure, orderid = travellers.orders.measure, F.col("orderid")
+    is_drop = orderid < F.col("previous_orderid")
     block = {
         "history_count": measure(F.count("*")),
         "first_order_time": measure(F.min("order_time")),
         "last_order_time": measure(F.max("order_time")),
         "order_type_sum": measure(F.sum("order_type")),
         "orderid_max": measure(F.max(orderid)),
-        "orderid_drops": measure(F.count_if(orderid < F.col("previous_orderid")), "previous_orderid"),
+        "orderid_drops": measure(F.count_if(is_drop), "previous_orderid"),
         "id_ratio_std": measure(F.stddev_samp(F.try_divide(F.col(USER), orderid))),
     }
     return _zero_filled(block)

@@ -29,8 +29,8 @@ from habitscope.plans.travel.timeline import TIME, TYPE, USER
 from habitscope.plans.travel.travellers import LABEL, NOT_EXTERNAL_FEATURES
 from habitscope.sources.csv_files import read_csv, write_csv
 from habitscope.sources.reports import default_score_log
-from habitscope.sources.storage import materialize, new_folder
 from habitscope.sources.tables import read_table
+from habitscope.storage import materialize, new_folder
 
 BIRTH_DECADES = ("00s", "60s", "70s", "80s", "90s")
 
@@ -158,7 +158,8 @@ def propensity_cv_submission(
     This is a short run unless `max_rounds` says otherwise.
     """
     settings = replace(training.MODEL, max_rounds=max_rounds)
-    scores = training.cross_validated_scores(propensity_features(spark, data_dir), settings)
+    features = materialize(propensity_features(spark, data_dir))
+    scores = training.cross_validated_scores(features, settings)
     output = output or new_folder(spark, "propensity")
     return training.deliver_scores(scores, output, score_log or default_score_log(spark))
 

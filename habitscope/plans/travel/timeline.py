@@ -14,7 +14,7 @@ from habitscope.functions.text import count_occurrences, ending
 from habitscope.operators.combine import stack, stack_distinct
 from habitscope.operators.ordering import tail_per_key
 from habitscope.operators.sequences import join_texts, with_gaps, with_steps
-from habitscope.sources.storage import materialize
+from habitscope.storage import materialize
 
 USER = "userid"
 TYPE = "action_type"
@@ -58,8 +58,8 @@ def order_waits(timeline: DataFrame, orders: DataFrame) -> DataFrame:
 def last_events(timeline: DataFrame, count: int = 2) -> DataFrame:
     """Each user's last `count` events, with the clock time at which that tail begins."""
     tail = tail_per_key(timeline, [USER], [TIME, TYPE], count)
-    start = F.min(TIME).over(Window.partitionBy(USER))
-    clock = {f"tail_{part.__name__}": part(start) for part in (times.hour, times.minute, times.second)}
+    start = times.calendar_parts(F.min(TIME).over(Window.partitionBy(USER)))
+    clock = {f"tail_{part}": start[part] for part in ("hour", "minute", "second")}
     return tail.select(USER, "from_end", TYPE, TIME, *named(clock))
 
 
@@ -71,8 +71,9 @@ def typical_hours(actions: DataFrame, types: Sequence[int] = BOOKING_STEPS) -> D
 
 def sequence_strings(timeline: DataFrame, length: int = 8, pattern: str = "5678") -> DataFrame:
     """Each user's event types as one string, its ending, and how often it holds the pattern."""
-    typed = timeline.withColumn("action_str", F.col(TYPE).cast("string"))
-    text = F.col("action_str")
-    return join_texts(typed, [USER], [TIME, TYPE], "action_str").withColumns(
-        {f"last_{length}_str": ending(text, length), "pattern_count": count_occurrences(text, pattern)}
+    strings = join_texts(timeline, [USER], [TIME, TYPE], F.col(TYPE).cast("string"), "action_str")
+    return strings.select(
+        "*",
+        ending(F.col("action_str"), length).alias(f"last_{length}_str"),
+        count_occurrences(F.col("action_str"), pattern).alias("pattern_count"),
     )

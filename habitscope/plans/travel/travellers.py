@@ -23,7 +23,7 @@ from habitscope.plans.travel.timeline import (
     timeline_steps,
 )
 from habitscope.session import once
-from habitscope.sources.storage import materialize, store_once
+from habitscope.storage import materialize, store_once
 
 LABEL = "order_type"
 # The label of the users to score.
@@ -76,13 +76,13 @@ class Travellers:
         self.spine.column(ORIGIN)
         parts = [
             self.spine,
-            self.timeline,
+            self.profile,
+            self.external,
+            self.comments,
             self._quantiles,
             self.suffixes,
             self.orders,
-            self.comments,
-            self.profile,
-            self.external,
+            self.timeline,
         ]
         return build_table(self._users.sparkSession, USER, parts, columns)
 

@@ -45,6 +45,7 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Recording a Python call site per expression makes wide plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),

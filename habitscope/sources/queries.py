@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from habitscope.operators.aggregates import Stat, with_group_stats
 from habitscope.sources.event_log import load_events
-from habitscope.sources.storage import new_folder
 from habitscope.sources.tables import read_table
 from habitscope.sources.text_files import LINE, LINES_PER_SHARD, SHARD, read_lines, write_shards
+from habitscope.storage import new_folder
 
 
 def read_event_log(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -20,7 +20,8 @@ def read_event_log(spark: SparkSession, data_dir: str, quarantine: str | None =
 def shard_log_lines(
     spark: SparkSession, data_dir: str, folder: str | None = None, max_lines: int = LINES_PER_SHARD
 ) -> DataFrame:
-    """Shard the text log, then list every line as read back, with its shard and that shard's size."""
+    """Shard the text log, then list every line as read back, with its shard's name and size."""
     folder = folder or new_folder(spark, "shards")
     write_shards(read_table(spark, data_dir, "video_log_lines"), folder, max_lines)
-    return with_group_stats(read_lines(spark, folder), [SHARD], [Stat("count", LINE, "shard_lines")])
+    lines = read_lines(spark, folder)
+    return with_group_stats(lines, [SHARD], [Stat("count", LINE, "shard_lines")])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitscope.sources.schemas import to_ddl
-from habitscope.sources.storage import shared_folder
+from habitscope.storage import shared_folder
 
 
 def report_table(

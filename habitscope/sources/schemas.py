@@ -74,6 +74,9 @@ TABLES = {
     },
 }
 
+# The columns that hold epoch times, and their units per second.
+TIME_UNITS = {"timestamp_of_behavior": 1000, "upload_time": 1, "action_time": 1, "order_time": 1}
+
 
 def to_ddl(columns: Mapping[str, str]) -> str:
     """The schema text that Spark's readers take."""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitscope.functions.numbers import nan_to_null
-from habitscope.sources.schemas import TABLES, to_ddl
+from habitscope.functions.times import HOUR
+from habitscope.sources.schemas import TABLES, TIME_UNITS, to_ddl
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +30,11 @@ def stream_table(
 def without_nan(rows: DataFrame) -> DataFrame:
     """Replace NaN by null in every floating-point column."""
     floating = [name for name, kind in rows.dtypes if kind in ("float", "double")]
-    if not floating:
-        return rows
     return rows.withColumns({name: nan_to_null(F.col(name)) for name in floating})
+
+
+def on_local_clock(table: DataFrame, utc_offset: float) -> DataFrame:
+    """Shift an input table's times by some hours, so that its days and hours become local ones."""
+    seconds = round(utc_offset * HOUR)
+    shifted = {name: F.try_add(name, F.lit(seconds * units)) for name, units in TIME_UNITS.items()}
+    return table.withColumns({name: shifted[name] for name in table.columns if name in shifted})

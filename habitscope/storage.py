@@ -9,12 +9,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_scratch: ContextVar[list[str]] = ContextVar("scoped_scratch")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
@@ -33,18 +37,37 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/habitscope/{label}-{uuid.uuid4().hex}"
 
 
-def write_scratch(rows: DataFrame, *partition_by: str) -> str:
+def write_scratch(rows: DataFrame) -> str:
     """Write the rows to a new folder that is removed when the application ends."""
     path = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    rows.write.parquet(path)
     file_system, location = _locate(rows.sparkSession, path)
     file_system.deleteOnExit(location)
+    _scoped_scratch.get([]).append(path)
     return path
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread writes inside the block as soon as it ends.
+
+    A stream needs this around each batch, because its application may never end.
+    """
+    written: list[str] = []
+    token = _scoped_scratch.set(written)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for path in written:
+            file_system, location = _locate(spark, path)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a columnar table for repeated reading."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows, *partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -62,9 +85,9 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table to a new path and return it as read from there."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -84,7 +107,7 @@ def load_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_attempt(rows: DataFrame, path: str) -> DataFrame:
-    """Store a table in a new subfolder of `path`, so that an interrupted write is never in the way."""
+    """Store a table in a new subfolder of `path`, out of the way of any interrupted write."""
     return write_table(rows, f"{path}/attempt-{uuid.uuid4().hex}")
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +13,8 @@ from habitscope.functions import times
 from habitscope.functions.columns import named, or_zero
 from habitscope.operators.combine import stack
 from habitscope.plans.retention.events import USER
-from habitscope.session import run_concurrently
 from habitscope.sources.schemas import to_ddl
-from habitscope.sources.storage import materialize, stored_tables, write_attempt
+from habitscope.storage import stored_tables, write_attempt, write_table
 
 # Completions are summed in whole thousandths, so the order of the days cannot change a mean.
 _SUMS = {"plays": "bigint", "completions": "bigint", "thousandths": "double"}
@@ -19,6 +22,14 @@ _VIEWINGS = {"vid": "bigint", USER: "bigint", **_SUMS}
 _TOTALS = {"vid": "bigint", **_SUMS, "viewers": "bigint", "days": "bigint"}
 
 
+class _Merge(NamedTuple):
+    """A merged day, with the paths of its viewings and of the totals that include it."""
+
+    day: str
+    viewings: str
+    totals: str
+
+
 class DailyVideoStats:
     """A stored per-video table into which days are merged, each once and in any order.
 
@@ -28,31 +39,30 @@ class DailyVideoStats:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._viewings = f"{folder}/viewings"
-        self._totals = f"{folder}/totals"
+        self._folder = folder
 
     def merged_days(self) -> list[str]:
         """The days that the table holds, as ISO dates, in the order in which they were merged."""
-        return list(self._merges())
-
-    def merge_day(self, day: str, events: DataFrame) -> bool:
-        """Merge all parsed events of one day. Returns False if that day was merged before."""
-        if day in self._merges():
-            return False
-        self._store_viewings(day, events)
-        self._add_to_totals(day)
-        return True
+        return [merge.day for merge in self._merges()]
 
     def merge_days(self, events: DataFrame) -> list[str]:
-        """Merge each day of the parsed events that is not merged yet, and return those days."""
-        dated = events.select(event_day().alias("day"), "vid", USER, "completion_thousandths")
-        pending = materialize(dated.where(~F.col("day").isin(self.merged_days())), "day")
-        days = sorted(day for (day,) in pending.select("day").distinct().collect())
-        run_concurrently(
-            self._spark, lambda day: self._store_viewings(day, pending.where(F.col("day") == day)), days
-        )
+        """Merge a delivery of whole days of parsed events, and return the days that were new.
+
+        The delivery is read once, and then every day is committed by itself.
+        """
+        sums = {
+            "plays": F.count("*"),
+            "completions": F.count("completion_thousandths"),
+            "thousandths": F.sum("completion_thousandths"),
+        }
+        new = events.withColumn("day", event_day()).where(~F.col("day").isin(self.merged_days()))
+        delivery = uuid.uuid4().hex
+        viewings = new.groupBy("day", "vid", USER).agg(*named(sums))
+        stored = write_table(viewings, f"{self._folder}/viewings/{delivery}", "day")
+
+        days = sorted(day for (day,) in stored.select("day").distinct().collect())
         for day in days:
-            self._add_to_totals(day)
+            self._add_to_totals(day, delivery)
         return days
 
     def read(self) -> DataFrame:
@@ -63,40 +73,38 @@ class DailyVideoStats:
             "active_days": F.col("days"),
             "one_video_play_per": F.try_divide("thousandths", "completions") / 1000,
         }
-        return self._scan(_TOTALS, list(self._merges().values())[-1:]).select("vid", *named(columns))
-
-    def _merges(self) -> dict[str, str]:
-        """The folder of the totals after each merged day, in order."""
-        stored = stored_tables(self._spark, self._totals)
-        return {name.partition("_")[2]: stored[name] for name in sorted(stored)}
+        return self._latest_totals(self._merges()).select("vid", *named(columns))
 
-    def _store_viewings(self, day: str, events: DataFrame) -> None:
-        if day in stored_tables(self._spark, self._viewings):
-            return
-        sums = {
-            "plays": F.count("*"),
-            "completions": F.count("completion_thousandths"),
-            "thousandths": F.sum("completion_thousandths"),
-        }
-        write_attempt(events.groupBy("vid", USER).agg(*named(sums)), f"{self._viewings}/{day}")
-
-    def _add_to_totals(self, day: str) -> None:
+    def _add_to_totals(self, day: str, delivery: str) -> None:
         """Write the next totals. Finishing that one write is what marks the day as merged."""
-        merges, stored = self._merges(), stored_tables(self._spark, self._viewings)
-        viewings = self._scan(_VIEWINGS, [stored[day]])
-        earlier = self._scan(_VIEWINGS, [stored[merged] for merged in merges])
+        merges = self._merges()
+        viewings = self._scan(_VIEWINGS, [self._viewings_path(day, delivery)])
+        earlier = self._scan(_VIEWINGS, [merge.viewings for merge in merges])
         first_viewings = viewings.join(earlier, ["vid", USER], "left_anti")
         parts = [
-            self._scan(_TOTALS, list(merges.values())[-1:]),
+            self._latest_totals(merges),
             viewings.select("vid", *_SUMS, F.lit(1).alias("new_day")),
             first_viewings.select("vid", F.lit(1).alias("viewers")),
         ]
         totals = {name: F.sum(name) for name in (*_SUMS, "viewers")}
         totals["days"] = or_zero(F.max("days")) + or_zero(F.max("new_day"))
         merged = stack(parts).groupBy("vid").agg(*named(totals))
-        write_attempt(merged, f"{self._totals}/{len(merges):06d}_{day}")
+        write_attempt(merged, f"{self._folder}/totals/{len(merges):06d}_{day}_{delivery}")
+
+    def _merges(self) -> list[_Merge]:
+        merges = []
+        for name, totals in sorted(stored_tables(self._spark, f"{self._folder}/totals").items()):
+            _, day, delivery = name.split("_")
+            merges.append(_Merge(day, self._viewings_path(day, delivery), totals))
+        return merges
+
+    def _viewings_path(self, day: str, delivery: str) -> str:
+        return f"{self._folder}/viewings/{delivery}/day={day}"
+
+    def _latest_totals(self, merges: Sequence[_Merge]) -> DataFrame:
+        return self._scan(_TOTALS, [merge.totals for merge in merges[-1:]])
 
-    def _scan(self, columns: dict[str, str], paths: list[str]) -> DataFrame:
+    def _scan(self, columns: Mapping[str, str], paths: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(to_ddl(columns)).parquet(*paths)
 
 

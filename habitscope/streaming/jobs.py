@@ -23,8 +23,8 @@ from habitscope.plans.retention import events as video
 from habitscope.plans.travel import timeline as travel
 from habitscope.sources.event_log import REASON, parse_lines
 from habitscope.sources.schemas import VIDEO_LOG, to_ddl
-from habitscope.sources.storage import materialize
 from habitscope.sources.text_files import LINE
+from habitscope.storage import materialize, scratch_scope
 from habitscope.streaming.keyed_table import KeyedTable, upsert_writer
 
 # Look-back horizons of the recency table, in seconds.
@@ -65,12 +65,16 @@ def ingest_log(lines: DataFrame, folder: str) -> IngestJob:
     rows = parse_lines(lines).withColumns({LINE: F.when(~is_valid, F.col(LINE)), "part": part})
     path = f"{folder}/table"
 
-    def read(name: str, columns: Sequence[str]) -> Callable[[], DataFrame]:
-        reader = lines.sparkSession.read.schema(rows.schema)
-        return lambda: reader.parquet(path).where(F.col("part") == name).select(*columns)
+    def read(name: str, *columns: str) -> DataFrame:
+        stored = lines.sparkSession.read.schema(rows.schema).parquet(path)
+        return stored.where(F.col("part") == name).select(*columns)
 
-    writer = rows.writeStream.format("parquet").partitionBy("part").option("path", path)
-    return IngestJob(writer, folder, read("events", list(VIDEO_LOG)), read("quarantine", [LINE, REASON]))
+    return IngestJob(
+        writer=rows.writeStream.format("parquet").partitionBy("part").option("path", path),
+        folder=folder,
+        read=lambda: read("events", *VIDEO_LOG),
+        read_quarantine=lambda: read("quarantine", LINE, REASON),
+    )
 
 
 def user_totals(log: DataFrame, folder: str) -> StreamingJob:
@@ -123,10 +127,11 @@ def action_recency(
     def apply(events: DataFrame, batch: int) -> None:
         if table.has_batch(batch):
             return
-        arrived = materialize(events.groupBy(*events.columns).agg(F.count("*").alias("events")))
-        stored = table.read(matching=arrived.select(travel.USER).distinct())
-        counts = stack([arrived, stored.select(travel.USER, travel.TYPE, F.inline("recent"))])
-        table.upsert(_recency_rows(counts, horizons), batch)
+        with scratch_scope(events.sparkSession):
+            arrived = materialize(events.groupBy(*events.columns).agg(F.count("*").alias("events")))
+            stored = table.read(matching=arrived.select(travel.USER).distinct())
+            counts = stack([arrived, stored.select(travel.USER, travel.TYPE, F.inline("recent"))])
+            table.upsert(_recency_rows(counts, horizons), batch)
 
     writer = travel.merge_timeline(actions, orders).writeStream.foreachBatch(apply)
     return StreamingJob(writer, folder, lambda: table.read().drop("recent"))

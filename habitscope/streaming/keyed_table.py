@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,23 +11,18 @@ from pyspark.sql.types import StructType
 
 from habitscope.operators.combine import stack
 from habitscope.operators.ordering import tail_per_key
-from habitscope.sources.storage import stored_tables, write_attempt
+from habitscope.storage import stored_tables, write_attempt
 
 _BATCH = "_batch"
 
 
-class _Write(NamedTuple):
-    batch: int
-    is_snapshot: bool
-    path: str
-
-
 class KeyedTable:
     """One current row per key.
 
     A batch writes only the rows that it changed, and a reader takes each key's newest row. After
-    `snapshot_every` such writes a batch writes the whole table, which keeps reading cheap. Folders
-    older than the last snapshot are never read again; nothing is rewritten or removed here.
+    `snapshot_every` such writes a batch writes the whole table, which keeps reading cheap. The
+    folders are `snapshots/<batch>` and `changes/<batch of the snapshot before>/<batch>`. Those of
+    an earlier snapshot are never read again; nothing is rewritten or removed here.
     """
 
     def __init__(
@@ -47,37 +40,41 @@ class KeyedTable:
         self._snapshot_every = snapshot_every
 
     def has_batch(self, batch: int) -> bool:
-        return any(write.batch >= batch for write in self._live_writes())
+        _, writes = self._live_writes()
+        return any(stored >= batch for stored in writes)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with `matching`, only those that agree with one of its rows."""
-        writes = self._live_writes()
+        _, writes = self._live_writes()
         rows = self._scan(writes)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         return (self._newest(rows) if len(writes) > 1 else rows).drop(_BATCH)
 
-    def upsert(self, changed: DataFrame, batch: int) -> None:
-        """Replace or add the rows of `changed`, one per key, unless the batch is already stored."""
+    def upsert(self, changed: DataFrame, batch: int) -> bool:
+        """Replace or add the `changed` rows, one per key. False if the batch is stored already."""
         if self.has_batch(batch):
-            return
-        rows, kind = changed.withColumn(_BATCH, F.lit(batch).cast("long")), "changes"
-        writes = self._live_writes()
-        if len(writes) >= self._snapshot_every:
-            rows, kind = self._newest(stack([self._scan(writes), rows])), "snapshot"
-        write_attempt(rows, f"{self._path}/{kind}-{batch}")
-
-    def _live_writes(self) -> list[_Write]:
-        """The last snapshot and the changes after it."""
-        writes = []
-        for name, path in stored_tables(self._spark, self._path).items():
-            kind, batch = re.fullmatch(r"(changes|snapshot)-(\d+)", name).groups()
-            writes.append(_Write(int(batch), kind == "snapshot", path))
-        start = max((write.batch for write in writes if write.is_snapshot), default=0)
-        return [write for write in writes if write.batch >= start]
-
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        return self._spark.read.schema(self._stored_schema).parquet(*(w.path for w in writes))
+            return False
+        rows = changed.withColumn(_BATCH, F.lit(batch).cast("long"))
+        snapshot, writes = self._live_writes()
+        if len(writes) < self._snapshot_every:
+            write_attempt(rows, f"{self._path}/changes/{snapshot}/{batch}")
+        else:
+            whole = self._newest(stack([self._scan(writes), rows]))
+            write_attempt(whole, f"{self._path}/snapshots/{batch}")
+        return True
+
+    def _live_writes(self) -> tuple[str, dict[int, str]]:
+        """The last snapshot's name, and by batch the paths of it and of the changes after it."""
+        snapshots = stored_tables(self._spark, f"{self._path}/snapshots")
+        last = max(snapshots, key=int, default="start")
+        writes = stored_tables(self._spark, f"{self._path}/changes/{last}")
+        if snapshots:
+            writes[last] = snapshots[last]
+        return last, {int(batch): path for batch, path in writes.items()}
+
+    def _scan(self, writes: Mapping[int, str]) -> DataFrame:
+        return self._spark.read.schema(self._stored_schema).parquet(*writes.values())
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return tail_per_key(rows, self._keys, [_BATCH], 1, "_age").drop("_age")
@@ -87,10 +84,8 @@ def upsert_writer(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """A writer that keeps `table` equal to a streaming aggregate."""
 
     def apply(changed: DataFrame, batch: int) -> None:
-        if table.has_batch(batch):
+        if not table.upsert(changed, batch):
             # The batch is replayed after a stop. Spark only commits its state if it is computed.
             changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, batch)
 
     return aggregate.writeStream.outputMode("update").foreachBatch(apply)

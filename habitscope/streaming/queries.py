@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitscope.plans.retention.events import TIME, USER, read_events
-from habitscope.sources.storage import new_folder
 from habitscope.sources.tables import stream_table
+from habitscope.storage import new_folder
 from habitscope.streaming import jobs
 from habitscope.streaming.daily_videos import DailyVideoStats
 

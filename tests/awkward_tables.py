@@ -15,14 +15,19 @@ import pyarrow.parquet as pq
 
 from habitscope.sources.schemas import EMBEDDING_COLUMNS, TABLES
 
-ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+}
 HOT_USER = 7
 NAN = float("nan")
 LAST_MIDNIGHT = 1_540_944_000
 
 MISSING = ["-", "", None]
 UNREADABLE = ["n/a", "NaN", " 1", "+1", "1e3", "1.", "１", "1\n", "99999999999"]
-# Case, spaces, two Unicode forms of one letter, and two characters that UTF-16 orders the other way.
+# Case, spaces, two Unicode forms of one letter, and two characters that UTF-16 misorders.
 LOOKALIKES = ["9", "10", "010", "a", "A", "a ", "é", "é", "ｚ", "\U0001f600"]
 TAGS = ["a$b$", "$a$b", "a$b", "a$$", "$", "a b$-$", '"q,$A$a$a', "\U0001f600$", *MISSING]
 
@@ -57,7 +62,9 @@ def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
     }
 
 
-def _video_log(rng: random.Random, users: range, size: int, extra: Sequence[str] = ()) -> list[dict]:
+def _video_log(
+    rng: random.Random, users: range, size: int, extra: Sequence[str] = ()
+) -> list[dict]:
     def mostly(usual: Sequence[str], odd: Sequence[str | None] = (*MISSING, *UNREADABLE)):
         return rng.choice(usual if rng.random() < 0.8 else odd)
 
@@ -75,11 +82,17 @@ def _video_log(rng: random.Random, users: range, size: int, extra: Sequence[str]
             "vid": 1 if rng.random() < 0.33 else rng.randrange(2, 60),
             "classification": mostly(LOOKALIKES, MISSING),
             "tag": rng.choice(TAGS),
-            "creator": mostly(["c1", "c1", "c1", "C1", "c1 ", "c2", f"c{rng.randrange(9)}"], MISSING),
-            "upload_time": rng.choice([None, 0, second + 99_999, *range(second - 999_999, second, 99_991)]),
+            "creator": mostly(
+                ["c1", "c1", "c1", "C1", "c1 ", "c2", f"c{rng.randrange(9)}"], MISSING
+            ),
+            "upload_time": rng.choice(
+                [None, 0, second + 99_999, *range(second - 999_999, second, 99_991)]
+            ),
             "video_duration": mostly(["0", "10", "16", "40", "40000"]),
             "recommended_type": mostly(["fresh", "related"], MISSING),
-            "video_playback_time": mostly(["0", "0", "-0", "0.0", "1", "3", "5", "7", "28.25", "-1"]),
+            "video_playback_time": mostly(
+                ["0", "0", "-0", "0.0", "1", "3", "5", "7", "28.25", "-1"]
+            ),
             "timestamp_of_behavior": second * 1000 + rng.choice([0, 0, 999]),
             **{
                 f"is_{behaviour}": mostly(["0", "1", "1", "-2", "32767", "32768"])
@@ -102,8 +115,16 @@ def _lines(log: Sequence[Mapping]) -> list[str]:
     # Deliberately corrupted lines.
     sample = log[0]
     broken = ["", " ", "\t" * 20, line(sample)[:30], line(sample) * 2, line(sample) + "\t"]
-    broken += [line(sample, uid=" 7"), line(sample, vid=2**63), line(sample, timestamp_of_behavior=1.5)]
-    unusual = [line(sample, upload_time="soon"), line(sample, tag='"open\\'), line(sample, tag="a\rb")]
+    broken += [
+        line(sample, uid=" 7"),
+        line(sample, vid=2**63),
+        line(sample, timestamp_of_behavior=1.5),
+    ]
+    unusual = [
+        line(sample, upload_time="soon"),
+        line(sample, tag='"open\\'),
+        line(sample, tag="a\rb"),
+    ]
     return [*map(line, log), *broken, *unusual]
 
 
@@ -132,7 +153,8 @@ def _travel(rng: random.Random) -> dict[str, list[dict]]:
     def time() -> int:
         return LAST_MIDNIGHT - rng.choice([0, 0, 43_200, 9_000_000]) - rng.randrange(0, 4_200, 200)
 
-    actions = [row(action_type=rng.choice([*range(1, 10), 5, 6, 7, 12]), action_time=time()) for _ in range(500)]
+    types = [*range(1, 10), 5, 6, 7, 12]
+    actions = [row(action_type=rng.choice(types), action_time=time()) for _ in range(500)]
     actions += [row(HOT_USER, action_type=6, action_time=time())] * 100
     actions += [row(31, action_type=step, action_time=-50 + step) for step in (5, 6, 7, 8)]
     actions += [row(32, action_type=5, action_time=hour * 3_600) for hour in (3, 15)]
@@ -146,9 +168,10 @@ def _travel(rng: random.Random) -> dict[str, list[dict]]:
         )
         for _ in range(160)
     ]
-    remarks = [None, "", " padded ", 'said "fine", twice', "back\\slash\\", "two\nlines", "a\r\nb", "很好"]
+    remarks = [None, "", " padded ", 'said "so", twice', "slash\\", "two\nlines", "a\r\nb", "很好"]
+    reviewed = [None, *range(60, 99)]
     comments = [
-        row(orderid=rng.choice([None, *range(60, 99)]), rating=_number(rng), remarks=rng.choice(remarks))
+        row(orderid=rng.choice(reviewed), rating=_number(rng), remarks=rng.choice(remarks))
         for _ in range(120)
     ]
     profiles = [
@@ -169,7 +192,9 @@ def _travel(rng: random.Random) -> dict[str, list[dict]]:
         "order_history": [*orders, *orders[:5], row(33, orderid=5, order_time=0, order_type=1)],
         "user_comments": comments,
         "user_profiles": profiles,
-        "order_future": [row(user, order_type=rng.choice([0, 1, 1, None])) for user in range(1, 36)],
+        "order_future": [
+            row(user, order_type=rng.choice([0, 1, 1, None])) for user in range(1, 36)
+        ],
         "external_features": external,
     }
 

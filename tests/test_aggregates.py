@@ -34,7 +34,9 @@ def test_every_statistic_matches_pandas_on_a_hot_group(spark, at_scale):
     names = ["count", "nunique", "sum", "mean", "min", "max", "std", "var", "skew", "median"]
     probabilities = (0.0, 0.1, 0.75, 1.0)
     stats = [Stat(name, "value") for name in names]
-    stats += [Stat("quantile", "value", f"q{i}", probability=p) for i, p in enumerate(probabilities)]
+    stats += [
+        Stat("quantile", "value", f"q{i}", probability=p) for i, p in enumerate(probabilities)
+    ]
     stats += [Stat("median", "value", "positive_median", where=F.col("value") > 0)]
 
     groups = data.groupby("key").value
@@ -64,9 +66,15 @@ def test_rows_get_their_own_groups_statistics(facts):
 @pytest.mark.parametrize("fill", [None, 0])
 def test_undefined_statistics_get_the_fill_but_the_spine_keeps_its_nulls(spark, facts, fill):
     spine = frame(spark, [("a", 1), ("absent", None), ("empty", None)], key="string", own="int")
-    table = attach_stats(spine, facts, ["key"], [Stat("count", "value"), Stat("max", "value")], fill)
+    table = attach_stats(
+        spine, facts, ["key"], [Stat("count", "value"), Stat("max", "value")], fill
+    )
     assert table.columns == ["key", "own", "value_key_count", "value_key_max"]
-    assert tuples(table) == [("a", 1, 2, 3.0), ("absent", None, fill, fill), ("empty", None, fill, fill)]
+    assert tuples(table) == [
+        ("a", 1, 2, 3.0),
+        ("absent", None, fill, fill),
+        ("empty", None, fill, fill),
+    ]
 
 
 def test_mistakes_in_statistics_are_rejected(facts):

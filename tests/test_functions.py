@@ -2,12 +2,12 @@ from __future__ import annotations
 
 import math
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from habitscope.functions import numbers, text, times
-from habitscope.functions.columns import named
 from habitscope.functions.flags import bin_number, flag, scoped_flag
 from habitscope.functions.statistics import circular_mean, sample_skewness
 from tests.frames import applied, frame, tuples
@@ -35,7 +35,9 @@ def test_ratios_round_half_to_even_and_never_divide_by_zero(spark):
 def test_row_functions_skip_nulls_and_prefer_the_first(spark):
     rows = frame(spark, [(None, 2, 5), (3, 3, 0), (None, None, None)], a="int", b="int", c="int")
     values = [F.col(name) for name in rows.columns]
-    result = rows.select(*(f(values) for f in (numbers.row_argmax, numbers.row_argmin, numbers.row_mean)))
+    result = rows.select(
+        *(f(values) for f in (numbers.row_argmax, numbers.row_argmin, numbers.row_mean))
+    )
     assert tuples(result) == [(0, 2, 2.0), (2, 1, 3.5), (None, None, None)]
 
 
@@ -60,10 +62,8 @@ def test_a_time_beyond_the_calendar_has_no_date(spark):
 
 def test_days_to_the_anchor_cross_months(spark):
     october_30, september_30 = 1_540_900_000, 1_538_300_000
-    days = applied(
-        spark, lambda s: times.days_to_anchor(s, date(2018, 10, 31)), [october_30, september_30], "bigint"
-    )
-    assert days == [1, 31]
+    days_left = partial(times.days_to_anchor, anchor=date(2018, 10, 31))
+    assert applied(spark, days_left, [october_30, september_30], "bigint") == [1, 31]
 
 
 def test_flags(spark):
@@ -86,7 +86,9 @@ def test_tags_drop_every_empty_piece(spark):
 
 
 def test_patterns_are_literal_and_do_not_overlap(spark):
-    counts = applied(spark, lambda t: text.count_occurrences(t, "a.a"), ["a.a.a.a", "aba"], "string")
+    counts = applied(
+        spark, lambda t: text.count_occurrences(t, "a.a"), ["a.a.a.a", "aba"], "string"
+    )
     assert counts == [2, 0]
 
 
@@ -100,9 +102,17 @@ def test_skewness_is_bias_corrected(spark, values, expected):
 
 @pytest.mark.parametrize(
     ("hours", "expected"),
-    [((23, 1), math.pi), ((12,), 0.0), ((6,), -math.pi / 2), ((3,), 1.25 * math.pi), ((3, 15), None)],
+    [
+        ((23, 1), math.pi),
+        ((12,), 0.0),
+        ((6,), -math.pi / 2),
+        ((3,), 1.25 * math.pi),
+        ((3, 15), None),
+    ],
 )
 def test_circular_mean_is_right_across_midnight(spark, hours, expected):
     seconds = [hour * times.HOUR for hour in hours]
-    angle = applied(spark, lambda s: circular_mean(times.hour_angle(s))["mean_angle"], seconds, "bigint")
+    angle = applied(
+        spark, lambda s: circular_mean(times.hour_angle(s))["mean_angle"], seconds, "bigint"
+    )
     assert angle == [pytest.approx(expected)]

@@ -24,8 +24,8 @@ from habitscope.learning.ensembles import fit_fold_models, fold_predictions
 from habitscope.learning.matrix import (
     FEATURES,
     mean_assembler,
+    to_vectors,
     training_matrix,
-    tree_assembler,
     with_score,
 )
 from habitscope.learning.splits import FOLD, SPLIT
@@ -51,7 +51,7 @@ def users(spark):
 
 
 def to_matrix(users):
-    return training_matrix(users, tree_assembler(FEATURE_NAMES), "key", "kept", FOLD, SPLIT)
+    return training_matrix(to_vectors(users, "key", "kept", FOLD, SPLIT), "key", "kept")
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +81,14 @@ def test_gaps_are_filled_from_training_rows_only(spark):
 
 
 def test_auc_counts_ties_half_and_needs_both_classes(spark):
-    rows = [("a", 0, 0.1), ("a", 0, 0.5), ("a", 1, 0.5), ("a", 1, 0.9), ("a", 1, None), ("a", 2, 0.0)]
+    rows = [
+        ("a", 0, 0.1),
+        ("a", 0, 0.5),
+        ("a", 1, 0.5),
+        ("a", 1, 0.9),
+        ("a", 1, None),
+        ("a", 2, 0.0),
+    ]
     table = frame(spark, [*rows, ("b", 1, 0.7)], group="string", kept="int", score="double")
     assert tuples(metrics.evaluate_scores(table, "score", "kept", ["group"])) == [
         ("a", 2, 2, 0.875, 0.75),
@@ -91,7 +98,8 @@ def test_auc_counts_ties_half_and_needs_both_classes(spark):
 
 def test_sliced_auc_equals_counting_all_pairs(at_scale, users):
     scored = users.withColumn("score", F.round("signal", 2))
-    assert metrics.evaluate_scores(scored, "score", "kept").first().auc == pytest.approx(auc_of(scored))
+    measured = metrics.evaluate_scores(scored, "score", "kept").first()
+    assert measured.auc == pytest.approx(auc_of(scored))
 
 
 def test_screened_auc_survives_outliers_and_heavy_ties(spark):
@@ -109,12 +117,15 @@ def test_screened_auc_survives_outliers_and_heavy_ties(spark):
 
 
 def test_correlations_match_pandas_and_are_null_for_constants(users):
-    report = {row[0]: row[1:] for row in tuples(metrics.label_correlations(users, FEATURE_NAMES, "kept"))}
+    correlations = metrics.label_correlations(users, FEATURE_NAMES, "kept")
+    report = {row[0]: row[1:] for row in tuples(correlations)}
     assert report.pop("constant")[-1] is None
     data = users.toPandas()
     for name, actual in report.items():
         means = data.groupby("kept")[name].mean()
-        assert actual == pytest.approx((data[name].count(), means[1], means[0], data[name].corr(data.kept)))
+        assert actual == pytest.approx(
+            (data[name].count(), means[1], means[0], data[name].corr(data.kept))
+        )
 
 
 @pytest.mark.parametrize(
@@ -151,7 +162,8 @@ def test_a_huge_round_limit_costs_only_what_early_stopping_needs(matrix):
 def test_a_fit_does_not_depend_on_row_order_and_learns_from_gaps(users, matrix):
     model = SMALL.classifier().fit(matrix)
     shuffled = SMALL.classifier().fit(to_matrix(users.orderBy("noise").repartition(5)))
-    assert tuples(with_score(matrix, model), "score") == tuples(with_score(matrix, shuffled), "score")
+    scores = [tuples(with_score(matrix, fitted), "key", "score") for fitted in (model, shuffled)]
+    assert scores[0] == scores[1]
 
     counts = split_counts(model, FEATURE_NAMES)
     assert list(counts)[:2] in (["signal", "gappy"], ["gappy", "signal"])
@@ -168,7 +180,9 @@ def test_the_grid_prefers_the_first_of_equally_good_candidates(matrix):
 
 def test_later_stages_keep_earlier_winners(matrix):
     stages = [{"min_data_in_leaf": (1_000, 10)}, {"penalty": (500.0, 0.0)}]
-    report = tuning.staged_search(matrix, "key", 3, replace(SMALL, max_rounds=2), stages, patience=2)
+    report = tuning.staged_search(
+        matrix, "key", 3, replace(SMALL, max_rounds=2), stages, patience=2
+    )
     assert [(c.stage, c.settings.min_data_in_leaf, c.is_winner) for c in report] == [
         (1, 1_000, False),
         (1, 10, True),
@@ -192,7 +206,9 @@ def test_a_folds_own_labels_never_reach_its_model(users, matrix):
     flipped = F.when(F.col(FOLD) == 0, 1 - F.col("kept")).otherwise(F.col("kept"))
     before, after = predictions(matrix), predictions(to_matrix(users.withColumn("kept", flipped)))
     for fold, is_unchanged in ((0, True), (1, False)):
-        scores = [tuples(rows.where(F.col(FOLD) == fold), "key", "score") for rows in (before, after)]
+        scores = [
+            tuples(rows.where(F.col(FOLD) == fold), "key", "score") for rows in (before, after)
+        ]
         assert (scores[0] == scores[1]) == is_unchanged
 
     per_key = before.toPandas().groupby("key")

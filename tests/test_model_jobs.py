@@ -11,14 +11,14 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 
-from habitscope.plans.retention import model_queries, training
+from habitscope.plans.retention import model_queries, stacking, training
 from habitscope.plans.retention.features import BLOCKS, block_features
 from habitscope.plans.travel import queries as travel_queries
 from habitscope.plans.travel.feature_queries import traveller_suffix_rates
 from habitscope.sources.reports import read_log
-from habitscope.sources.storage import load_stored
 from habitscope.sources.tables import read_table
 from habitscope.sql_definitions import definition
+from habitscope.storage import load_stored
 from tests.compare import assert_same_table, pairwise_auc, run_sql
 from tests.frames import tuples
 
@@ -46,7 +46,9 @@ def sets(spark, run, scored):
 
 
 def test_every_test_user_is_scored_and_active_ones_score_higher(medium_tables, scored):
-    activity = run_sql("SELECT uid, count(*) AS events FROM video_log_test GROUP BY uid", medium_tables)
+    activity = run_sql(
+        "SELECT uid, count(*) AS events FROM video_log_test GROUP BY uid", medium_tables
+    )
     users = activity.to_pandas().merge(scored, how="outer", validate="1:1")
     assert users.score.between(0, 1).all()
     assert (users.predicted == (users.score > 0.5)).all()
@@ -108,10 +110,13 @@ def test_the_blocks_make_up_the_feature_table(spark, medium_tables, sets):
     assert names == sets.drop("uid", "whether_to_keep", "split_name").columns
 
 
-def test_stacking_generalises_and_submits_the_test_users(spark, medium_tables, run, scored, tmp_path):
+def test_stacking_generalises_and_submits_the_test_users(
+    spark, medium_tables, run, scored, tmp_path
+):
     tables = [spark.read.parquet(str(run / f"retention{part}_features")) for part in ("", "_test")]
     embeddings = read_table(spark, medium_tables, "user_embeddings")
-    users = training.stacked_submission(*tables, embeddings, str(tmp_path / "out"), 2).toPandas()
+    learners, output = stacking.learners_with_rounds(2), tmp_path / "out"
+    users = stacking.stacked_submission(*tables, embeddings, str(output), learners).toPandas()
 
     assert (users.fold.notna() == (users.split_name == "train")).all()
     assert users.dropna().sort_values("uid").fold.is_monotonic_increasing
@@ -120,7 +125,7 @@ def test_stacking_generalises_and_submits_the_test_users(spark, medium_tables, r
         assert pairwise_auc(validation.whether_to_keep, validation[score]) > USEFUL_AUC
     assert (validation.preds == validation.whether_to_keep).mean() > 0.55
 
-    submission = read_csv_folder(tmp_path / "out", names=["uid", "preds"], dtype={"preds": str})
+    submission = read_csv_folder(output, names=["uid", "preds"], dtype={"preds": str})
     test = users.query("split_name == 'test'")
     assert sorted(test.uid) == sorted(scored.uid)
     assert dict(submission.to_numpy()) == {uid: f"{p}.0000" for uid, p in zip(test.uid, test.preds)}
@@ -136,7 +141,8 @@ def test_out_of_fold_scores_work_with_any_classifier(spark, medium_tables):
 
 def test_the_propensity_job_delivers_its_scores(spark, medium_tables, tmp_path):
     output, log = tmp_path / "out", str(tmp_path / "log")
-    users = travel_queries.propensity_cv_submission(spark, medium_tables, str(output), log, 4).toPandas()
+    scores = travel_queries.propensity_cv_submission(spark, medium_tables, str(output), log, 4)
+    users = scores.toPandas()
     test, labelled = users.query("order_type == -1"), users.query("order_type != -1")
     assert labelled.submission.isna().all() and test[["fold", "fold_auc"]].isna().all(axis=None)
 
@@ -164,7 +170,9 @@ def test_exported_features_read_back_unchanged(spark, small_tables, tmp_path):
 
 
 @pytest.mark.parametrize("query", [model_queries.holdout_split, traveller_suffix_rates])
-def test_a_rerun_loads_what_is_complete_and_rebuilds_what_is_not(spark, small_tables, tmp_path, query):
+def test_a_rerun_loads_what_is_complete_and_rebuilds_what_is_not(
+    spark, small_tables, tmp_path, query
+):
     def attempts_after_a_run() -> int:
         assert tuples(query(spark, small_tables, str(tmp_path))) == first
         return len(list(tmp_path.iterdir()))

@@ -12,7 +12,7 @@ from habitscope.plans.travel.feature_queries import propensity_features
 from habitscope.sources.tables import read_table
 from tests.frames import physical_plan
 
-UNSCALABLE = ("Python", "Pandas", "CartesianProduct", "NestedLoop", "SinglePartition", "percentile(")
+UNSCALABLE = ("Python", "Pandas", "Cartesian", "NestedLoop", "SinglePartition", "percentile(")
 
 
 @pytest.mark.parametrize("query", [viewers.retention_features, propensity_features])
@@ -23,7 +23,9 @@ def test_feature_tables_stay_distributed_and_in_the_jvm(spark, medium_tables, qu
 
 def test_a_block_reads_only_the_columns_that_it_needs(spark, small_tables):
     plan = physical_plan(viewers.viewer_recency(spark, small_tables))
-    assert re.findall(r"ReadSchema: (.*)", plan) == ["struct<uid:bigint,timestamp_of_behavior:bigint>"]
+    assert re.findall(r"ReadSchema: (.*)", plan) == [
+        "struct<uid:bigint,timestamp_of_behavior:bigint>"
+    ]
 
 
 def test_over_a_hundred_features_share_one_scan_and_one_shuffle(spark, small_tables):

@@ -3,17 +3,18 @@ from __future__ import annotations
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from habitscope.plans.travel.csv_input import describe_delivery, read_delivery
 from habitscope.sources.csv_files import read_csv, write_csv, write_submission
 from habitscope.sources.event_log import load_event_files
 from habitscope.sources.queries import shard_log_lines
 from habitscope.sources.reports import append_to_log, read_log
-from habitscope.sources.storage import load_stored, materialize, shared_folder, store_once
 from habitscope.sources.text_files import shard_text_file
+from habitscope.sources.travel_csv import describe_delivery, read_delivery
+from habitscope.storage import load_stored, materialize, scratch_scope, shared_folder, store_once
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.frames import frame, tuples
 
@@ -22,7 +23,9 @@ LINES = [row["line"] for row in awkward_tables()["video_log_lines"]]
 
 def file_lines(folder: Path) -> dict[str, list[str]]:
     """The lines of every data file, read without Spark."""
-    return {path.name: path.read_bytes().decode().split("\n")[:-1] for path in folder.glob("part-*")}
+    return {
+        path.name: path.read_bytes().decode().split("\n")[:-1] for path in folder.glob("part-*")
+    }
 
 
 @pytest.fixture
@@ -70,7 +73,8 @@ def test_sharding_never_replaces_existing_files(spark, log_file, tmp_path):
 
 
 def test_csv_keeps_awkward_text_and_large_ids(spark, tmp_path):
-    texts = [" a ", 'say "b", c', '"', "d\\", '\\"', "e\nf", "g\r\nh", "i\rj", "\n", "#k", "很好", None]
+    line_breaks = ["e\nf", "g\r\nh", "i\rj", "\n"]
+    texts = [" a ", 'say "b", c', '"', "d\\", '\\"', *line_breaks, "#k", "很好", None]
     rows = [(text, 2**63 - 1 - n, n / 7) for n, text in enumerate(texts)]
     columns = {"text": "string", "id": "bigint", "number": "double"}
     table = frame(spark, [*rows, ("", 0, float("nan"))], **columns)
@@ -91,8 +95,13 @@ def test_a_delivery_is_stacked_by_column_name(spark, tmp_path):
     (tmp_path / "order_future_train.csv").write_text("order_type,userid\n1,10\n0,11\n")
     (tmp_path / "order_future_test.csv").write_text("userid\n12\n")
     tables = read_delivery(spark, str(tmp_path), ["order_future"])
-    assert tuples(tables["order_future"]) == [(10, 1, "train"), (11, 0, "train"), (12, None, "test")]
-    assert ("order_future", "test", "order_type", 1, 1, 0, None) in tuples(describe_delivery(tables))
+    assert tuples(tables["order_future"]) == [
+        (10, 1, "train"),
+        (11, 0, "train"),
+        (12, None, "test"),
+    ]
+    report = tuples(describe_delivery(tables))
+    assert ("order_future", "test", "order_type", 1, 1, 0, None) in report
 
 
 def test_a_submission_has_no_header_and_four_decimals(spark, tmp_path):
@@ -128,6 +137,17 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_a_scratch_scope_removes_only_what_was_written_inside_it(spark):
+    def files(table) -> list[Path]:
+        return [Path(urlparse(file).path) for file in table.inputFiles()]
+
+    outside = files(materialize(spark.range(3)))
+    with scratch_scope(spark):
+        inside = files(materialize(spark.range(3)))
+        assert all(path.exists() for path in inside)
+    assert all(path.exists() for path in outside) and not any(path.exists() for path in inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

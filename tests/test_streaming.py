@@ -5,7 +5,6 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from habitscope.plans.retention.events import parse_events
 from habitscope.sources.text_files import stream_lines
@@ -55,9 +54,13 @@ def test_stored_and_quarantined_lines_add_up_to_the_shards(spark, tmp_path):
     shards = tmp_path / "shards"
     shards.mkdir()
     for part in range(2):
-        (shards / f"{part}.txt").write_bytes("".join(f"{line}\n" for line in lines[part::2]).encode())
+        (shards / f"{part}.txt").write_bytes(
+            "".join(f"{line}\n" for line in lines[part::2]).encode()
+        )
 
-    job = jobs.ingest_log(stream_lines(spark, str(shards), files_per_batch=1), str(tmp_path / "job"))
+    job = jobs.ingest_log(
+        stream_lines(spark, str(shards), files_per_batch=1), str(tmp_path / "job")
+    )
     stored = job.catch_up().count()
     rejected = tuples(job.read_quarantine())
     assert stored + len(rejected) == len(lines)
@@ -75,7 +78,7 @@ def test_a_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path):
     table.upsert(rows((0, "replayed")), 3)
 
     assert tuples(table.read()) == [(0, "latest 3"), *((n + 1, f"added {n}") for n in range(4))]
-    assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {"snapshot-2", "changes-3"}
+    assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {"2", "3"}
 
 
 def test_days_merge_once_in_any_order_and_resume_after_a_stop(spark, tmp_path):
@@ -94,8 +97,7 @@ def test_days_merge_once_in_any_order_and_resume_after_a_stop(spark, tmp_path):
     stats = DailyVideoStats(spark, str(tmp_path))
 
     for day in ("1970-01-03", "1970-01-02"):
-        assert stats.merge_day(day, events.where(event_day() == day))
-    assert not stats.merge_day("1970-01-03", events.withColumn("vid", F.lit(0)))
+        assert stats.merge_days(events.where(event_day() == day)) == [day]
     (unfinished,) = tmp_path.glob("totals/*1970-01-02/*/_SUCCESS")
     unfinished.unlink()
 

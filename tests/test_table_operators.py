@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from habitscope.operators import reshape
+from habitscope.operators import reshape, sequences
 from habitscope.operators.cleaning import (
     drop_constant_columns,
     narrow_types,
@@ -21,7 +21,9 @@ from tests.frames import frame, tuples
 
 
 def test_text_is_coded_by_code_point_and_numbers_by_value(spark):
-    rows = frame(spark, [(0, "9", 9), (1, "10", 10), (2, None, None)], id="int", text="string", n="int")
+    rows = frame(
+        spark, [(0, "9", 9), (1, "10", 10), (2, None, None)], id="int", text="string", n="int"
+    )
     encoded = CategoryDictionary.fit(rows, ["text", "n"]).encode(rows, ["text", "n"])
     assert tuples(encoded) == [(0, 1, 0), (1, 0, 1), (2, 2, 2)]
 
@@ -82,7 +84,9 @@ def test_nulls_sort_last_in_both_directions(spark):
 
 
 def test_steps_never_cross_from_one_key_to_another(spark):
-    events = frame(spark, [("a", 10, 1), ("a", 30, 1), ("b", 100, 1)], key="string", t="int", kind="int")
+    events = frame(
+        spark, [("a", 10, 1), ("a", 30, 1), ("b", 100, 1)], key="string", t="int", kind="int"
+    )
     steps = with_steps(events, ["key"], "t", "kind")
     assert tuples(steps, "t", "gap", "dwell") == [(10, None, 20), (30, 20, None), (100, None, None)]
 
@@ -96,10 +100,11 @@ def test_suffixes_are_whole_tokens_and_count_at_the_end_of_a_sequence(spark):
     assert tuples(rates.where("rate > 0")) == [("a", 1, pytest.approx(2 / 3))]
 
 
-def test_a_long_text_comes_in_ordered_pieces(spark, at_scale):
+def test_a_long_text_comes_in_ordered_pieces(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(sequences, "PIECE_ROWS", 10)
     rows = spark.range(500).selectExpr("1 AS key", "id", "string(id) AS text").repartition(4)
-    pieces = tuples(text_pieces(rows, ["key"], ["id"], "text", " "), "piece", "text")
-    assert len(pieces) > 5
+    pieces = tuples(text_pieces(rows, ["key"], ["id"], F.col("text"), " "), "piece", "text")
+    assert len(pieces) >= 50
     assert " ".join(text for _, text in pieces) == " ".join(map(str, range(500)))
 
 

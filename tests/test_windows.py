@@ -24,6 +24,7 @@ from habitscope.operators.windows import (
 )
 from tests.frames import frame, tuples
 
+NEW_YEAR = datetime(2018, 1, 1, tzinfo=timezone.utc)
 ROWS = st.lists(
     st.tuples(
         st.sampled_from(["hot", "hot", "hot", "cold", None]),
@@ -97,10 +98,7 @@ def test_even_groups_are_not_sliced(spark, at_scale):
     [
         ("double", [float("-inf"), *(n / 7 for n in range(-99, 99)), *[float("inf")] * 40]),
         ("bigint", [2**63 - 200 + n for n in range(200)]),
-        (
-            "timestamp",
-            [datetime(2018, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=n) for n in range(200)],
-        ),
+        ("timestamp", [NEW_YEAR + timedelta(microseconds=n) for n in range(200)]),
     ],
 )
 def test_cut_points_keep_the_full_precision_of_their_type(spark, at_scale, kind, ascending):
