@@ -35,7 +35,9 @@ def profile_log_columns(spark: SparkSession, data_dir: str, output: str | None =
     """Missing and distinct values per column. Writes the log without its constant columns."""
     log = read_table(spark, data_dir, "video_log")
     profile = materialize(profile_columns(normalize_missing(log, marker_is_value=["is_show"])))
-    drop_constant_columns(log, profile).write.parquet(output or new_folder(spark, "trimmed-log"))
+    trimmed = drop_constant_columns(log, profile)
+    if trimmed.columns:
+        trimmed.write.parquet(output or new_folder(spark, "trimmed-log"))
     return profile.drop("char_count")
 
 

@@ -11,7 +11,13 @@ counted AS (
     SELECT column_name, category, count(*) AS event_count
     FROM seen WHERE category IS NOT NULL GROUP BY ALL
     UNION ALL
-    SELECT column_name, NULL, count(*) - count(category) FROM seen GROUP BY column_name
+    SELECT column_name, NULL, count(seen.column_name) - count(category)
+    FROM (
+        VALUES ('gender'), ('age'), ('education'),
+            ('installation_channel'), ('classification'), ('recommended_type')
+    ) AS listed (column_name)
+    LEFT JOIN seen USING (column_name)
+    GROUP BY column_name
 )
 SELECT
     column_name,

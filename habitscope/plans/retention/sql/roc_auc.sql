@@ -17,5 +17,6 @@ SELECT
     count(*) FILTER (kept) AS positives,
     count(*) FILTER (NOT kept) AS negatives,
     (avg(mid_rank) FILTER (kept) - (positives + 1) / 2) / nullif(negatives, 0) AS auc
-FROM ranked
+FROM (VALUES ('event_count'), ('last_event_time'), ('class_emb_0')) AS listed (score_name)
+LEFT JOIN ranked USING (score_name)
 GROUP BY score_name

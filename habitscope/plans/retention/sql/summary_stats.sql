@@ -14,5 +14,6 @@ SELECT
     quantile_cont(x, 0.5) AS q50,
     quantile_cont(x, 0.75) AS q75,
     max(x) AS max_value
-FROM measures
+FROM (VALUES ('video_duration'), ('video_playback_time'), ('age_days')) AS listed (measure_name)
+LEFT JOIN measures USING (measure_name)
 GROUP BY measure_name
