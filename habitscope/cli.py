@@ -12,6 +12,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,11 +40,17 @@ from habitscope.streaming.jobs import ingest_log
 
 
 def ingest(
-    spark: SparkSession, source: str, output: str, quarantine: str, unlabelled: bool
+    spark: SparkSession,
+    source: str,
+    output: str,
+    quarantine: str,
+    unlabelled: bool,
+    utc_offset: float,
 ) -> None:
     """Parse a tab-separated log into a table, setting malformed lines aside."""
     columns = TABLES["video_log_test" if unlabelled else "video_log"]
-    load_event_files(spark, source, quarantine, columns).write.parquet(output)
+    log = load_event_files(spark, source, quarantine, columns)
+    on_local_clock(log, utc_offset).write.parquet(output)
 
 
 def ingest_new(spark: SparkSession, source: str, folder: str) -> None:
@@ -69,17 +76,11 @@ def fit_priors(spark: SparkSession, log: str, output: str) -> None:
 
 
 def retention_features(
-    spark: SparkSession,
-    log: str,
-    priors: str,
-    output: str,
-    dictionary: str | None,
-    anchor: date,
-    utc_offset: float,
+    spark: SparkSession, log: str, priors: str, output: str, dictionary: str | None, anchor: date
 ) -> None:
     """Build the retention feature table of a training or test log."""
     codes = CategoryDictionary.load(spark, dictionary) if dictionary else None
-    events, lookups = on_local_clock(spark.read.parquet(log), utc_offset), _read(spark, priors)
+    events, lookups = spark.read.parquet(log), _read(spark, priors)
     _write(viewer_features(events, lookups, dictionary=codes, anchor=anchor), output)
 
 
@@ -117,20 +118,17 @@ def stack(
     stacked_submission(*tables, output, learners_with_rounds(max_rounds))
 
 
-def ingest_travel(spark: SparkSession, source: str, tables: str) -> None:
+def ingest_travel(spark: SparkSession, source: str, tables: str, utc_offset: float) -> None:
     """Turn a folder of <table>_train.csv and <table>_test.csv into a folder of travel tables."""
     for name, table in read_delivery(spark, source, [*TRAVEL_TABLES, "external_features"]).items():
-        table.write.parquet(f"{tables}/{name}.parquet")
+        on_local_clock(table, utc_offset).write.parquet(f"{tables}/{name}.parquet")
 
 
 def propensity_features(
-    spark: SparkSession, tables: str, output: str, suffix_store: str | None, utc_offset: float
+    spark: SparkSession, tables: str, output: str, suffix_store: str | None
 ) -> None:
     """Build the propensity feature table from a folder of travel tables."""
-
-    def read(name: str) -> DataFrame:
-        return on_local_clock(read_table(spark, tables, name), utc_offset)
-
+    read = partial(read_table, spark, tables)
     _write(traveller_features(read, suffix_store=suffix_store), output)
 
 
@@ -181,13 +179,13 @@ def build_parser() -> argparse.ArgumentParser:
     add("staged-search", staged_search, "sets", "model", max_rounds=search_rounds)
     add("stack", stack, "features", "test", "embeddings", "output", max_rounds=search_rounds)
 
-    add("ingest-travel", ingest_travel, "source", "tables")
+    parse_travel = add("ingest-travel", ingest_travel, "source", "tables")
     travellers = add("propensity-features", propensity_features, "tables", "output")
     travellers.add_argument("--suffix-store", help="folder that keeps the suffix rates for reruns")
     limit = propensity.MODEL.max_rounds
     submit = add("propensity-submit", propensity_submit, "features", "output", max_rounds=limit)
     submit.add_argument("--score-log", help="folder to which the fold AUCs are appended")
-    for command in (viewers, travellers):
+    for command in (parse, parse_travel):
         command.add_argument("--utc-offset", type=float, default=0, help="users' clock, in hours")
     return parser
 

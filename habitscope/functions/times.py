@@ -12,6 +12,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from habitscope.functions.numbers import floor_divide
+
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
@@ -21,11 +23,6 @@ FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
 
-def floor_divide(value: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down, for times before 1970 too."""
-    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("int")
-
-
 def whole_seconds(milliseconds: Column) -> Column:
     """Epoch milliseconds floored to epoch seconds."""
     return floor_divide(milliseconds, 1000)

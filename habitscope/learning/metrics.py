@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from habitscope.functions.columns import array_literal, named, or_zero
 from habitscope.functions.flags import flag
+from habitscope.functions.numbers import floor_divide
 from habitscope.functions.statistics import varies
 from habitscope.learning.splits import FOLD
 from habitscope.operators.reshape import listed_long
@@ -16,6 +17,7 @@ from habitscope.operators.windows import preceding, with_window_columns
 from habitscope.storage import materialize
 
 DECISION_THRESHOLD = 0.5
+PARTITIONS_PER_BUNDLE = 256
 
 
 def predicted_class(score: Column) -> Column:
@@ -30,22 +32,8 @@ def evaluate_scores(rows: DataFrame, score: str, label: str, by: Sequence[str] =
     gives the negatives below each. Rows without a score or a 0/1 label are not counted.
     """
     outcome = F.when(F.col(score).isNotNull(), F.col(label))
-    counts = rows.groupBy(*by, score).agg(
-        F.count_if(outcome == 1).alias("_ones"), F.count_if(outcome == 0).alias("_zeros")
-    )
-    ones, zeros = F.col("_ones"), F.col("_zeros")
-    zeros_below = {"_below": preceding(F.sum, zeros)}
-    ranked = with_window_columns(materialize(counts), by, [score], zeros_below)
-
-    wins = F.sum(ones * (or_zero("_below") + zeros / 2))
-    correct = F.sum(F.when(predicted_class(F.col(score)) == 1, ones).otherwise(zeros))
-    measures = {
-        "positives": or_zero(F.sum(ones)),
-        "negatives": or_zero(F.sum(zeros)),
-        "auc": F.try_divide(wins, F.sum(ones).cast("double") * F.sum(zeros)),
-        "accuracy": F.try_divide(correct, F.sum(ones + zeros)),
-    }
-    return ranked.groupBy(*by).agg(*named(measures))
+    counts = rows.withColumns({"_ones": flag(outcome == 1), "_zeros": flag(outcome == 0)})
+    return _evaluate_counts(counts, score, by)
 
 
 def compare_scores(rows: DataFrame, scores: Mapping[str, Column], label: str) -> DataFrame:
@@ -59,27 +47,27 @@ def screen_scores(
 ) -> DataFrame:
     """`compare_scores` in one pass without a sort, with each AUC within `max_error`.
 
-    Each class is reduced to evenly spaced quantiles, and the AUC is taken between those. The
-    spacing and the rank error of the summary each add a quarter of the error for each class.
+    Within each bundle of input partitions, a class is reduced to evenly spaced quantiles that share
+    its rows, and the exact AUC is taken over those. For each class, the spacing and the rank error
+    of the summary both add at most a quarter of the error.
     """
     points = round(2 / max_error)
     probabilities = array_literal([(i + 0.5) / points for i in range(points)], "double")
     long = listed_long(rows, [label], _as_doubles(scores), "score_name", "score")
+    # Bundles keep one task from having to merge the summaries of all partitions.
+    bundled = long.withColumn("_bundle", F.floor(F.spark_partition_id() / PARTITIONS_PER_BUNDLE))
+    summaries = bundled.groupBy("score_name", label, "_bundle").agg(
+        F.count("score").alias("_rows"),
+        F.percentile_approx("score", probabilities, 2 * points).alias("_points"),
+    )
+    spread = summaries.select("*", F.posexplode_outer("_points").alias("_index", "score"))
 
-    summaries = {}
-    for count, value in (("positives", 1), ("negatives", 0)):
-        of_class = F.when(F.col(label) == value, F.col("score"))
-        summaries[count] = F.count(of_class)
-        summaries[f"_points_{value}"] = F.percentile_approx(of_class, probabilities, 2 * points)
-
-    def add_wins(wins: Column, one: Column) -> Column:
-        beaten = F.size(F.filter("_points_0", lambda zero: zero < one))
-        return wins + beaten + F.size(F.filter("_points_0", lambda zero: zero == one)) / 2
+    def rows_before(index: Column) -> Column:
+        return floor_divide(F.col("_rows") * index + points // 2, points)
 
-    has_both = (F.col("positives") > 0) & (F.col("negatives") > 0)
-    auc = F.when(has_both, F.aggregate("_points_1", F.lit(0.0), add_wins) / points**2)
-    summarised = long.groupBy("score_name").agg(*named(summaries))
-    return summarised.select("score_name", "positives", "negatives", auc.alias("auc"))
+    share = or_zero(rows_before(F.col("_index") + 1) - rows_before(F.col("_index")))
+    counts = {"_ones": share * flag(F.col(label) == 1), "_zeros": share * flag(F.col(label) == 0)}
+    return _evaluate_counts(spread.withColumns(counts), "score", ["score_name"]).drop("accuracy")
 
 
 def fold_scores(rows: DataFrame, score: str, label: str) -> DataFrame:
@@ -111,5 +99,23 @@ def label_correlations(rows: DataFrame, features: Sequence[str], label: str) ->
     return long.groupBy("feature_name").agg(*named(measures))
 
 
+def _evaluate_counts(counts: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
+    """The result of `evaluate_scores`, from the number of `_ones` and `_zeros` at each score."""
+    merged = counts.groupBy(*by, score).agg(*(F.sum(n).alias(n) for n in ("_ones", "_zeros")))
+    ones, zeros = F.col("_ones"), F.col("_zeros")
+    zeros_below = {"_below": preceding(F.sum, zeros)}
+    ranked = with_window_columns(materialize(merged), by, [score], zeros_below)
+
+    wins = F.sum(ones * (or_zero("_below") + zeros / 2))
+    correct = F.sum(F.when(predicted_class(F.col(score)) == 1, ones).otherwise(zeros))
+    measures = {
+        "positives": or_zero(F.sum(ones)),
+        "negatives": or_zero(F.sum(zeros)),
+        "auc": F.try_divide(wins, F.sum(ones).cast("double") * F.sum(zeros)),
+        "accuracy": F.try_divide(correct, F.sum(ones + zeros)),
+    }
+    return ranked.groupBy(*by).agg(*named(measures))
+
+
 def _as_doubles(columns: Mapping[str, Column]) -> dict[str, Column]:
     return {name: column.cast("double") for name, column in columns.items()}

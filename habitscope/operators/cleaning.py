@@ -12,7 +12,7 @@ from habitscope.functions.numbers import parse_decimal, parse_flag, parse_whole
 from habitscope.functions.text import missing_to_null
 from habitscope.operators.combine import stack
 from habitscope.operators.joins import enrich
-from habitscope.operators.ordering import first_per_key
+from habitscope.operators.ordering import comparable
 from habitscope.operators.reshape import name_table, to_long
 
 
@@ -53,15 +53,18 @@ def fill_missing(
     )
 
 
-def most_frequent(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Each key's most frequent value. Null counts as one; ties go to the least, with null last."""
-    counts = rows.groupBy(*keys, column).agg((-F.count("*")).alias("_rarity"))
-    return first_per_key(counts, keys, ["_rarity", column]).drop("_rarity")
-
-
 def repair_by_mode(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Overwrite an attribute that should not change within a key by its most frequent value."""
-    return enrich(rows.drop(column), most_frequent(rows, keys, column), keys).select(*rows.columns)
+    """Overwrite an attribute that should not change within a key by its most frequent value.
+
+    Null counts as a value; ties go to the least, with null last.
+    """
+    counts = rows.groupBy(*keys, column).agg((-F.count("*")).alias("_rarity"))
+    mode = F.when(F.count("*") > 1, F.min(comparable(["_rarity", column])))
+    # Only the keys with several values go into the lookup, which keeps it far smaller.
+    modes = counts.groupBy(*keys).agg(mode.alias("_mode")).where(F.col("_mode").isNotNull())
+    repairs = modes.select(*keys, F.struct(f"_mode.{column}").alias("_mode"))
+    repaired = F.when(F.isnull("_mode"), F.col(column)).otherwise(F.col(f"_mode.{column}"))
+    return enrich(rows, repairs, keys).withColumn(column, repaired).drop("_mode")
 
 
 def profile_columns(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

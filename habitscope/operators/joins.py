@@ -8,21 +8,23 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
-from habitscope.functions.columns import named
-from habitscope.operators.skew import group_hash, hot_groups
+from habitscope.functions.columns import named, or_zero
+from habitscope.operators.skew import salt_count
 from habitscope.session import BROADCAST_BYTES
 from habitscope.storage import stored_bytes, write_scratch
 
 _SALT = "_salt"
+# Far more than Parquet saves on rows that all differ. Smaller files need not be read to be sure.
+_BEST_COMPRESSION = 256
 
 
 @dataclass(frozen=True)
 class Lookup:
     """A table that was computed once and measured, ready to be joined to skewed rows.
 
-    It is broadcast only if its stored size is within `BROADCAST_BYTES`. A larger one is shuffled,
+    It is broadcast only if its rows, unpacked, fit in `BROADCAST_BYTES`. A larger one is shuffled,
     and its hot keys are salted so that their rows spread over many tasks.
     """
 
@@ -42,7 +44,9 @@ class Lookup:
     def read(cls, spark: SparkSession, path: str, schema: StructType | None = None) -> Lookup:
         """Open and measure a stored table."""
         table = (spark.read.schema(schema) if schema else spark.read).parquet(path)
-        return cls(table, stored_bytes(spark, path) <= BROADCAST_BYTES.get(spark))
+        stored, limit = stored_bytes(spark, path), BROADCAST_BYTES.get(spark)
+        is_tiny = stored * _BEST_COMPRESSION <= limit
+        return cls(table, is_tiny or (stored <= limit and _unpacked_bytes(table) <= limit))
 
     def part(self, condition: Column, *keep: str, **renamed: Column) -> Lookup:
         """Some rows and columns of the table, for which its measured size still holds."""
@@ -54,12 +58,9 @@ class Lookup:
         """Join `rows` to the table; `how` is 'left', 'inner', 'left_semi' or 'left_anti'."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), keys, how, null_safe)
-        hot = hot_groups(rows, keys)
-        if not hot:
+        copies = salt_count(rows, keys)
+        if copies is None:
             return join_on(rows, self.table, keys, how, null_safe)
-
-        typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-        copies = F.when(group_hash(typed_keys).isin(sorted(hot)), max(hot.values())).otherwise(1)
         # Salting by input partition also parts identical rows, and repeats when a task is retried.
         salted = rows.withColumn(_SALT, F.spark_partition_id() % copies)
         copied = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
@@ -101,3 +102,11 @@ def join_on(
 def widen(spine: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Left-join tables to a spine when all have one row per key, so that no key can be hot."""
     return reduce(lambda wide, table: wide.join(table, list(keys), "left"), tables, spine)
+
+
+def _unpacked_bytes(table: DataFrame) -> int:
+    """The size of the rows in memory: a word per row and per field, plus the longer values."""
+    longer = [f.name for f in table.schema if not isinstance(f.dataType, NumericType)]
+    lengths = (or_zero(F.octet_length(F.col(name).cast("string"))) for name in longer)
+    row_bytes = sum(lengths, F.lit(8 * (len(table.columns) + 1)))
+    return table.agg(or_zero(F.sum(row_bytes))).first()[0]

@@ -136,7 +136,7 @@ def suffix_next_rates(
         )
     )
 
-    pattern = F.array_join(F.slice(F.split("history", ","), 1, F.col("length")), ",")
+    pattern = F.call_function("substring_index", "history", F.lit(","), "length")
     every_length = F.explode(F.sequence(F.lit(1), F.size(F.split("history", ","))))
     rates = (
         histories.withColumn("length", every_length)

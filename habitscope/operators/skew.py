@@ -6,12 +6,13 @@ finds enters the plan as literals, so every row lands in the same slice when a t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from habitscope.functions.columns import computed_once, or_zero
 from habitscope.operators.ordering import Order, SortKey, sort_keys
@@ -51,41 +52,58 @@ class SlicedGroups:
     is_hot: Column
 
 
-def group_hash(keys: Sequence[str | Column]) -> Column:
-    """One number that stands for a key of any type. Keys that collide only share their slicing."""
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+class _Cut(NamedTuple):
+    """A sampled row at which a slice begins: its group's hash, and its sort columns as JSON."""
+
+    group: int
+    json: str
+
 
+def salt_count(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many tasks to spread a key: 1 unless it is hot in `rows`. None if no key is.
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Map the `group_hash` of every hot group to the number of slices that it needs."""
-    sample = _sample(rows.select(group_hash(keys).alias(_GROUP)))
+    The column also works on another table with these keys, even if their types differ.
+    """
+    sample = _sample(rows.select(_group_hash(keys).alias(_GROUP)))
     if sample is None:
-        return {}
-    hot = sample.groupBy(_GROUP).count().where(F.col("count") >= SAMPLES_PER_SLICE)
-    return {group: count // SAMPLES_PER_SLICE + 1 for group, count in hot.collect()}
+        return None
+    hot = dict(sample.groupBy(_GROUP).count().where(F.col("count") >= SAMPLES_PER_SLICE).collect())
+    if not hot:
+        return None
+    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    slices = max(hot.values()) // SAMPLES_PER_SLICE + 1
+    return F.when(_is_among(typed_keys, hot), slices).otherwise(1)
 
 
 def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> SlicedGroups | None:
     """Cut the hot groups at sampled points of their sort order; None if no group is hot."""
     order = sort_keys(order)
-    cuts = _cut_points(rows, keys, order)
+    cuts = _find_cuts(rows, keys, order)
     if len(set(cuts)) < len(cuts):
         # More rows tie than fit in a slice. Stored row ids let a cut fall between them.
         rows = materialize(rows.withColumn(_TIEBREAK, F.monotonically_increasing_id()))
         order = [*order, SortKey(_TIEBREAK)]
-        cuts = _cut_points(rows, keys, order)
+        cuts = _find_cuts(rows, keys, order)
     if not cuts:
         return None
 
-    schema = ArrayType(_sort_columns(rows, keys, order).schema)
-    points = F.from_json(F.lit(f"[{','.join(point for _, point in cuts)}]"), schema, _EXACT_JSON)
-    is_hot = group_hash(keys).isin(sorted({group for group, _ in cuts}))
-    searching = rows.withColumns({_GROUP: group_hash(keys), _REACHED: F.when(is_hot, 0)})
-    searched = _count_reached(searching, points, len(cuts), [SortKey(_GROUP), *order])
+    is_hot = _is_among(keys, {cut.group for cut in cuts})
+    schema = _sort_columns(rows, keys, order).schema
+    searching = rows.withColumns({_GROUP: _group_hash(keys), _REACHED: F.when(is_hot, 0)})
+    searched = _count_reached(searching, cuts, schema, [SortKey(_GROUP), *order])
     number = computed_once(or_zero(_REACHED)).alias(SLICE)
     return SlicedGroups(searched.select("*", number).drop(_GROUP, _REACHED), keys, order, is_hot)
 
 
+def _group_hash(keys: Sequence[str | Column]) -> Column:
+    """One number that stands for a key of any type. Keys that collide only share their slicing."""
+    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+
+
+def _is_among(keys: Sequence[str | Column], groups: Collection[int]) -> Column:
+    return _group_hash(keys).isin(sorted(groups))
+
+
 def _sample(rows: DataFrame) -> DataFrame | None:
     """About `SAMPLES_PER_SLICE` rows for every slice's worth; None if all rows fit in one."""
     spark = rows.sparkSession
@@ -98,13 +116,11 @@ def _sample(rows: DataFrame) -> DataFrame | None:
 
 
 def _sort_columns(rows: DataFrame, keys: Sequence[str], order: Sequence[SortKey]) -> DataFrame:
-    return rows.select(group_hash(keys).alias(_GROUP), *(key.column for key in order))
+    return rows.select(_group_hash(keys).alias(_GROUP), *(key.column for key in order))
 
 
-def _cut_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[SortKey]
-) -> list[tuple[int, str]]:
-    """Every `SAMPLES_PER_SLICE`-th sampled row of each group, as (group hash, JSON), in order."""
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[SortKey]) -> list[_Cut]:
+    """Every `SAMPLES_PER_SLICE`-th sampled row of each group, sorted by group hash and `order`."""
     sample = _sample(_sort_columns(rows, keys, order))
     if sample is None:
         return []
@@ -115,21 +131,24 @@ def _cut_points(
         F.to_json(F.struct(*sample.columns), _EXACT_JSON),
     )
     cuts = ranked.where(F.col("rank") % SAMPLES_PER_SLICE == 0).collect()
-    return [(group, point) for group, _, point in sorted(cuts)]
+    return [_Cut(group, json) for group, _, json in sorted(cuts)]
 
 
 def _count_reached(
-    rows: DataFrame, points: Column, count: int, order: Sequence[SortKey]
+    rows: DataFrame, cuts: Sequence[_Cut], schema: StructType, order: Sequence[SortKey]
 ) -> DataFrame:
-    """Raise `_REACHED` from 0 to the number of sorted points at or before the row; null stays.
+    """Raise `_REACHED` from 0 to the number of cuts at or before the row; null stays null.
 
-    This is a binary search with one projection per step, which Spark compiles, unlike a lambda.
+    This is a binary search that finds one bit of the number per step, from the highest. Each step
+    is a projection, which Spark compiles, and holds only the cuts that it can probe.
     """
-    reached, point = F.col(_REACHED), F.col(_CUT)
-    passes = (point.isNotNull() & _is_at_or_before_row(point, order)).cast("int")
-    for step in (1 << bit for bit in reversed(range(count.bit_length()))):
-        probing = rows.withColumn(_CUT, F.get(points, reached + (step - 1)))
-        rows = probing.withColumn(_REACHED, reached + passes * step)
+    cut = F.col(_CUT)
+    next_bit = (cut.isNotNull() & _is_at_or_before_row(cut, order)).cast("int")
+    extended = F.col(_REACHED) * 2 + next_bit
+    for step in (2**bit for bit in reversed(range(len(cuts).bit_length()))):
+        probed = ",".join(one.json for one in cuts[step - 1 :: 2 * step])
+        points = F.from_json(F.lit(f"[{probed}]"), ArrayType(schema), _EXACT_JSON)
+        rows = rows.withColumn(_CUT, F.get(points, _REACHED)).withColumn(_REACHED, extended)
     return rows.drop(_CUT)
 
 

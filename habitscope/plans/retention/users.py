@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from habitscope.functions import times
 from habitscope.functions.columns import named, or_zero
+from habitscope.functions.numbers import floor_divide
 from habitscope.functions.text import has_tags, split_tags
 from habitscope.operators.cleaning import normalize_missing
 from habitscope.operators.combine import stack_origins
@@ -22,7 +23,7 @@ def find_inconsistent_users(log: DataFrame) -> DataFrame:
         "ages": F.col("age"),
         "educations": F.col("education"),
         "label_values": F.col(LABEL),
-        "active_days": times.floor_divide(F.col(TIME), 1000 * times.DAY),
+        "active_days": floor_divide(F.col(TIME), 1000 * times.DAY),
     }
     # Five distinct counts multiply their input, so reduce it to a few rows per user first.
     variants = normalize_missing(log).groupBy(USER, *named(facts)).count()

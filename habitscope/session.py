@@ -27,8 +27,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Largest stored size of a lookup table that is broadcast instead of shuffled.
-BROADCAST_BYTES = Setting("spark.habitscope.broadcastBytes", 16 * 1024 * 1024)
+# Largest unpacked size of a lookup table that is broadcast instead of shuffled.
+BROADCAST_BYTES = Setting("spark.habitscope.broadcastBytes", 64 * 1024 * 1024)
 # A group of fewer rows is never worth spreading over several tasks.
 MIN_SLICE_ROWS = Setting("spark.habitscope.minSliceRows", 10_000)
 # Independent jobs, such as the fits of several folds, that are submitted at once.

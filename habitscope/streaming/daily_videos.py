@@ -6,20 +6,21 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from habitscope.functions import times
 from habitscope.functions.columns import named, or_zero
+from habitscope.functions.flags import flag
 from habitscope.operators.combine import stack
 from habitscope.plans.retention.events import USER
 from habitscope.sources.schemas import to_ddl
 from habitscope.storage import stored_tables, write_attempt, write_table
 
 # Completions are summed in whole thousandths, so the order of the days cannot change a mean.
-_SUMS = {"plays": "bigint", "completions": "bigint", "thousandths": "double"}
+_SUMS = {"plays": "bigint", "viewers": "bigint", "completions": "bigint", "thousandths": "double"}
 _VIEWINGS = {"vid": "bigint", USER: "bigint", **_SUMS}
-_TOTALS = {"vid": "bigint", **_SUMS, "viewers": "bigint", "days": "bigint"}
+_TOTALS = {"vid": "bigint", **_SUMS, "days": "bigint"}
 
 
 class _Merge(NamedTuple):
@@ -50,17 +51,11 @@ class DailyVideoStats:
 
         The delivery is read once, and then every day is committed by itself.
         """
-        sums = {
-            "plays": F.count("*"),
-            "completions": F.count("completion_thousandths"),
-            "thousandths": F.sum("completion_thousandths"),
-        }
         new = events.withColumn("day", event_day()).where(~F.col("day").isin(self.merged_days()))
         delivery = uuid.uuid4().hex
-        viewings = new.groupBy("day", "vid", USER).agg(*named(sums))
-        stored = write_table(viewings, f"{self._folder}/viewings/{delivery}", "day")
+        viewings = write_table(self._viewings(new), f"{self._folder}/viewings/{delivery}", "day")
 
-        days = sorted(day for (day,) in stored.select("day").distinct().collect())
+        days = sorted(day for (day,) in viewings.select("day").distinct().collect())
         for day in days:
             self._add_to_totals(day, delivery)
         return days
@@ -75,20 +70,32 @@ class DailyVideoStats:
         }
         return self._latest_totals(self._merges()).select("vid", *named(columns))
 
+    def _viewings(self, events: DataFrame) -> DataFrame:
+        """The sums per day, video and user. A user is a viewer on their first day with the video.
+
+        Days are merged in date order, so that holds however many of them get merged before a stop.
+        """
+        sums = {
+            "plays": F.count("*"),
+            "completions": F.count("completion_thousandths"),
+            "thousandths": F.sum("completion_thousandths"),
+        }
+        delivered = events.groupBy("day", "vid", USER).agg(*named(sums))
+        merged = self._scan(_VIEWINGS, [merge.viewings for merge in self._merges()])
+        known_pairs = merged.where(F.col("viewers") == 1).select("vid", USER)
+
+        known_first = Window.partitionBy("vid", USER).orderBy(F.asc_nulls_first("day"))
+        viewers = (F.row_number().over(known_first) == 1).cast("bigint")
+        both = stack([delivered, known_pairs]).withColumn("viewers", viewers)
+        return both.where(F.col("day").isNotNull())
+
     def _add_to_totals(self, day: str, delivery: str) -> None:
         """Write the next totals. Finishing that one write is what marks the day as merged."""
         merges = self._merges()
         viewings = self._scan(_VIEWINGS, [self._viewings_path(day, delivery)])
-        earlier = self._scan(_VIEWINGS, [merge.viewings for merge in merges])
-        first_viewings = viewings.join(earlier, ["vid", USER], "left_anti")
-        parts = [
-            self._latest_totals(merges),
-            viewings.select("vid", *_SUMS, F.lit(1).alias("new_day")),
-            first_viewings.select("vid", F.lit(1).alias("viewers")),
-        ]
-        totals = {name: F.sum(name) for name in (*_SUMS, "viewers")}
-        totals["days"] = or_zero(F.max("days")) + or_zero(F.max("new_day"))
-        merged = stack(parts).groupBy("vid").agg(*named(totals))
+        totals = {name: F.sum(name) for name in _SUMS}
+        totals["days"] = or_zero(F.max("days")) + flag(F.count(USER) > 0)
+        merged = stack([self._latest_totals(merges), viewings]).groupBy("vid").agg(*named(totals))
         write_attempt(merged, f"{self._folder}/totals/{len(merges):06d}_{day}_{delivery}")
 
     def _merges(self) -> list[_Merge]:

@@ -2,10 +2,13 @@ from __future__ import annotations
 
 from inspect import signature
 
+import pyarrow.csv
+
 from habitscope.cli import build_parser, main
 from habitscope.sources.csv_files import read_csv
+from habitscope.sources.travel_csv import TRAVEL_TABLES, delivery_paths
 from habitscope.sql_definitions import definition
-from tests.compare import run_sql
+from tests.compare import assert_same_table, run_sql
 
 
 def test_every_command_takes_exactly_the_arguments_of_its_job():
@@ -35,3 +38,24 @@ def test_from_a_text_log_to_scores(spark, small_tables, tmp_path):
     scores = read_csv(spark, str(tmp_path / "scores.csv")).toPandas()
     assert sorted(scores.uid) == sorted(users)
     assert scores.score.between(0, 1).all()
+
+
+def test_from_csv_pairs_on_a_local_clock_to_a_submission(spark, small_tables, tmp_path):
+    for name in (*TRAVEL_TABLES, "external_features"):
+        for origin, path in delivery_paths(str(tmp_path), name).items():
+            statement = f"SELECT * EXCLUDE (origin) FROM {name} WHERE origin = '{origin}'"
+            pyarrow.csv.write_csv(run_sql(statement, small_tables), path)
+
+    tables, features, log = (str(tmp_path / name) for name in ("tables", "features", "log"))
+    output = tmp_path / "output"
+    main(["ingest-travel", str(tmp_path), tables, "--utc-offset", "8"])
+    main(["propensity-features", tables, features])
+    main(["propensity-submit", features, str(output), "--score-log", log, "--max-rounds", "1"])
+
+    statement = f"""
+        SELECT userid, (last_hour + 8) % 24 AS last_hour, rating_count, last_type_long
+        FROM ({definition("propensity_features")}) WHERE action_count > 0"""
+    expected = run_sql(statement, small_tables)
+    active = spark.read.parquet(features).where("action_count > 0")
+    assert_same_table(active.select(*expected.column_names).toArrow(), expected)
+    assert any(output.glob("submission_auc_*/_SUCCESS"))

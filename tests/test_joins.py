@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from habitscope.operators.joins import enrich, without_match
+from habitscope.operators.joins import Lookup, enrich, without_match
 from tests.frames import frame, physical_plan, tuples
 
 
@@ -45,6 +45,12 @@ def test_a_table_that_measures_small_is_broadcast(skewed, names):
     assert "BroadcastHashJoin" in physical_plan(enrich(skewed, names, ["key"]))
 
 
+def test_a_table_that_is_only_small_on_disk_is_not_broadcast(spark):
+    padded = spark.range(100_000).selectExpr("id AS key", "repeat('x', 1000) AS padding")
+    assert not Lookup.of(padded).is_small
+    assert Lookup.of(padded.drop("padding")).is_small
+
+
 def test_rows_without_a_match_include_null_keys_and_keep_their_repeats(spark):
     rows = frame(spark, zip([1, 2, 2, None]), key="int")
     other = frame(spark, zip([1, 1, None]), key="int")

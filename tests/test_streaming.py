@@ -98,7 +98,7 @@ def test_days_merge_once_in_any_order_and_resume_after_a_stop(spark, tmp_path):
 
     for day in ("1970-01-03", "1970-01-02"):
         assert stats.merge_days(events.where(event_day() == day)) == [day]
-    (unfinished,) = tmp_path.glob("totals/*1970-01-02/*/_SUCCESS")
+    (unfinished,) = tmp_path.glob("totals/*_1970-01-02_*/*/_SUCCESS")
     unfinished.unlink()
 
     assert stats.merge_days(events) == ["1970-01-01", "1970-01-02"]
