@@ -32,6 +32,9 @@ _REACHED = "_cuts_reached"
 _CUT = "_cut"
 _TIEBREAK = "_tiebreak"
 _SAMPLE_SEED = 1
+# Spark starts a new generated method at a generator. The JVM would only interpret one that held
+# all the steps of a search among thousands of cuts.
+_STEPS_PER_METHOD = 3
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -91,8 +94,8 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> SlicedGr
     schema = _sort_columns(rows, keys, order).schema
     searching = rows.withColumns({_GROUP: _group_hash(keys), _REACHED: F.when(is_hot, 0)})
     searched = _count_reached(searching, cuts, schema, [SortKey(_GROUP), *order])
-    number = computed_once(or_zero(_REACHED)).alias(SLICE)
-    return SlicedGroups(searched.select("*", number).drop(_GROUP, _REACHED), keys, order, is_hot)
+    sliced = searched.select(*rows.columns, or_zero(_REACHED).alias(SLICE))
+    return SlicedGroups(sliced, keys, order, is_hot)
 
 
 def _group_hash(keys: Sequence[str | Column]) -> Column:
@@ -145,10 +148,11 @@ def _count_reached(
     cut = F.col(_CUT)
     next_bit = (cut.isNotNull() & _is_at_or_before_row(cut, order)).cast("int")
     extended = F.col(_REACHED) * 2 + next_bit
-    for step in (2**bit for bit in reversed(range(len(cuts).bit_length()))):
-        probed = ",".join(one.json for one in cuts[step - 1 :: 2 * step])
+    for bit in reversed(range(len(cuts).bit_length())):
+        probed = ",".join(one.json for one in cuts[2**bit - 1 :: 2 ** (bit + 1)])
         points = F.from_json(F.lit(f"[{probed}]"), ArrayType(schema), _EXACT_JSON)
-        rows = rows.withColumn(_CUT, F.get(points, _REACHED)).withColumn(_REACHED, extended)
+        number = computed_once(extended) if bit % _STEPS_PER_METHOD == 0 else extended
+        rows = rows.withColumn(_CUT, F.get(points, _REACHED)).withColumn(_REACHED, number)
     return rows.drop(_CUT)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -117,3 +118,18 @@ def test_ties_get_different_numbers_and_nulls_come_last(spark):
 def test_existing_columns_are_not_replaced(spark):
     with pytest.raises(ValueError, match="id"):
         with_window_columns(spark.range(3), [], ["id"], {"id": lag("id")})
+
+
+def test_a_search_among_thousands_of_cuts_can_still_be_compiled(spark, at_scale, capsys):
+    rows = spark.range(200_000).selectExpr("id % 2 AS key", "id / 3 AS a", "string(id) AS b", "id")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "8192")
+    try:
+        sliced = slice_groups(rows, ["key"], [descending("a"), "b", "id"]).rows
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+    assert sliced.select(SLICE).distinct().count() > 5_000
+    sliced.explain("codegen")
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, method_sizes)) < 8_000
