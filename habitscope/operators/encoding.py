@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from habitscope.operators.combine import stack
 from habitscope.operators.joins import Lookup
-from habitscope.operators.reshape import name_table, to_long
+from habitscope.operators.reshape import listed_long
 from habitscope.operators.windows import number_rows
 from habitscope.storage import materialize
 
@@ -34,19 +33,18 @@ class CategoryDictionary:
         cls, rows: DataFrame, columns: Sequence[str], path: str | None = None
     ) -> CategoryDictionary:
         """Learn the codes of all columns in one scan, and store them at `path` if one is given."""
-
-        def entry(column: str) -> Column:
-            is_numeric = isinstance(rows.schema[column].dataType, NumericType)
-            number = (F.col(column) if is_numeric else F.lit(None)).cast("double")
-            return F.struct(F.col(column).cast("string").alias("category"), number.alias("number"))
-
-        seen = to_long(rows, [], {name: entry(name) for name in columns}, "column_name", "entry")
-        seen = seen.select("column_name", "entry.*", F.lit(True).alias("is_seen"))
-        with_missing = stack([seen, name_table(rows.sparkSession, "column_name", columns)])
-        counts = with_missing.groupBy("column_name", "category", "number").agg(
-            F.count("is_seen").alias("event_count")
+        texts = {name: F.col(name).cast("string") for name in columns}
+        seen = rows.withColumn("_is_seen", F.lit(True))
+        # The all-null rows of the listing give a code to missing even where nothing is missing.
+        listed = listed_long(seen, ["_is_seen"], texts, "column_name", "category")
+        counts = listed.groupBy("column_name", "category").agg(
+            F.count("_is_seen").alias("event_count")
         )
-        coded = number_rows(materialize(counts), ["column_name"], ["number", "category"], "code")
+
+        numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+        number = F.when(F.col("column_name").isin(numeric), F.col("category").cast("double"))
+        sortable = materialize(counts).withColumn("number", number)
+        coded = number_rows(sortable, ["column_name"], ["number", "category"], "code")
         table = coded.select("column_name", F.col("code").cast("int"), "category", "event_count")
         return cls(Lookup.of(table, path))
 

@@ -21,11 +21,12 @@ MAX_COLUMN_VALUES = 10_000
 def to_long(
     rows: DataFrame, keep: Sequence[str], values: Mapping[str, Column], name: str, value: str
 ) -> DataFrame:
-    """One row per input row and named expression, in a single scan."""
-    pairs = [
-        F.struct(F.lit(label).alias(name), column.alias(value)) for label, column in values.items()
-    ]
-    return rows.select(*keep, F.inline(F.array(*pairs)))
+    """One row per input row and named expression, in a single scan.
+
+    Unlike `DataFrame.unpivot`, this generates no code per column, which matters for hundreds.
+    """
+    listed = rows.select(*keep, F.posexplode(F.array(*values.values())).alias(name, value))
+    return listed.withColumn(name, F.get(array_literal(values, "string"), name))
 
 
 def listed_long(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitscope.functions import times
-from habitscope.functions.columns import named
+from habitscope.functions.columns import computed_once, named
 from habitscope.functions.numbers import thousandths
 from habitscope.functions.text import MISSING_MARKER
 from habitscope.operators.cleaning import narrow_types, normalize_missing, repair_by_mode
@@ -98,7 +98,9 @@ def clean_log(log: DataFrame, dictionary: CategoryDictionary | None = None) -> D
     repaired = repair_by_mode(fields, [USER], "gender")
     encoded = dictionary.encode(repaired, CATEGORY_COLUMNS, "smallint")
 
-    action_time, upload_time = times.whole_seconds(F.col(TIME)), F.col("upload_time")
+    # The generator also halves a generated method that would be too long for the JVM to compile.
+    timed = encoded.withColumn("action_time", computed_once(times.whole_seconds(F.col(TIME))))
+    action_time, upload_time = F.col("action_time"), F.col("upload_time")
     calendar = {
         "action_day": times.day(action_time),
         "action_hour": times.hour(action_time),
@@ -106,14 +108,13 @@ def clean_log(log: DataFrame, dictionary: CategoryDictionary | None = None) -> D
         "action_week": times.weekday(action_time),
         "upload_day": times.day(upload_time),
     }
-    return encoded.withColumns(
-        {
-            TIME: F.col(TIME) / 1000,
-            "action_date": times.to_instant(action_time),
-            "upload_date": times.to_instant(upload_time),
-            **{name: part.cast("smallint") for name, part in calendar.items()},
-        }
-    )
+    time_columns = {
+        TIME: F.col(TIME) / 1000,
+        "action_date": times.to_instant(action_time),
+        "upload_date": times.to_instant(upload_time),
+        **{name: part.cast("smallint") for name, part in calendar.items()},
+    }
+    return timed.withColumns(time_columns).drop("action_time")
 
 
 def user_summaries(events: DataFrame) -> DataFrame:

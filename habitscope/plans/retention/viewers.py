@@ -112,11 +112,8 @@ class Viewers:
 
     def _distinct_categories(self, columns: Sequence[str]) -> DataFrame:
         """One row per user, `column` and value, with whether any such event was played."""
-        values = F.posexplode(F.array(*columns)).alias("column", "value")
-        listed = self._events.select(USER, "played", values)
-        distinct = listed.groupBy(USER, "column", "value").agg(F.max("played").alias("played"))
-        # Columns go through the shuffle by position, which is shorter than their names.
-        return distinct.withColumn("column", F.get(F.lit(list(columns)), F.col("column")))
+        listed = to_long(self._events, [USER, "played"], unchanged(columns), "column", "value")
+        return listed.groupBy(USER, "column", "value").agg(F.max("played").alias("played"))
 
     def _distinct_tags(self, needs: Sequence[str]) -> DataFrame:
         """One row per user and tag, with a null tag for untagged events."""

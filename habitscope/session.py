@@ -46,6 +46,8 @@ def build_session(
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # One feature table generates more classes than the default cache holds.
+            "spark.sql.codegen.cache.maxEntries": "1000",
             # Recording a Python call site per expression makes wide plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),

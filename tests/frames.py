@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
+import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,3 +38,10 @@ def applied(spark: SparkSession, function, values: Sequence, kind: str) -> list:
 
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def can_be_compiled(executed: DataFrame) -> bool:
+    """Whether every generated method of a collected table is short enough to be compiled."""
+    with redirect_stdout(io.StringIO()) as text:
+        executed.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text.getvalue()))) < 8_000

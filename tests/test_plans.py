@@ -8,9 +8,10 @@ import pytest
 
 from habitscope.plans.retention import feature_queries as viewers
 from habitscope.plans.retention.features import viewer_features
+from habitscope.plans.retention.log_queries import clean_event_log
 from habitscope.plans.travel.feature_queries import propensity_features
 from habitscope.sources.tables import read_table
-from tests.frames import physical_plan
+from tests.frames import can_be_compiled, physical_plan
 
 UNSCALABLE = ("Python", "Pandas", "Cartesian", "NestedLoop", "SinglePartition", "percentile(")
 
@@ -34,3 +35,9 @@ def test_over_a_hundred_features_share_one_scan_and_one_shuffle(spark, small_tab
     assert len(table.columns) > 100
     plan = physical_plan(table)
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
+def test_the_pass_over_all_fields_of_the_log_can_be_compiled(spark, small_tables):
+    cleaned = clean_event_log(spark, small_tables)
+    cleaned.collect()
+    assert can_be_compiled(cleaned)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -23,7 +22,7 @@ from habitscope.operators.windows import (
     running,
     with_window_columns,
 )
-from tests.frames import frame, tuples
+from tests.frames import can_be_compiled, frame, tuples
 
 NEW_YEAR = datetime(2018, 1, 1, tzinfo=timezone.utc)
 ROWS = st.lists(
@@ -120,7 +119,7 @@ def test_existing_columns_are_not_replaced(spark):
         with_window_columns(spark.range(3), [], ["id"], {"id": lag("id")})
 
 
-def test_a_search_among_thousands_of_cuts_can_still_be_compiled(spark, at_scale, capsys):
+def test_a_search_among_thousands_of_cuts_can_still_be_compiled(spark, at_scale):
     rows = spark.range(200_000).selectExpr("id % 2 AS key", "id / 3 AS a", "string(id) AS b", "id")
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "8192")
@@ -129,7 +128,6 @@ def test_a_search_among_thousands_of_cuts_can_still_be_compiled(spark, at_scale,
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
-    assert sliced.select(SLICE).distinct().count() > 5_000
-    sliced.explain("codegen")
-    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
-    assert 0 < max(map(int, method_sizes)) < 8_000
+    slices = sliced.select(SLICE).distinct()
+    assert len(slices.collect()) > 5_000
+    assert can_be_compiled(slices)
