@@ -45,7 +45,7 @@ def compare_scores(rows: DataFrame, scores: Mapping[str, Column], label: str) ->
 def screen_scores(
     rows: DataFrame, scores: Mapping[str, Column], label: str, max_error: float = 0.004
 ) -> DataFrame:
-    """`compare_scores` in one pass without a sort, with each AUC within `max_error`.
+    """`compare_scores` without shuffling the rows, with each AUC within `max_error`.
 
     Within each bundle of input partitions, a class is reduced to evenly spaced quantiles that share
     its rows, and the exact AUC is taken over those. For each class, the spacing and the rank error

@@ -21,14 +21,8 @@ from habitscope.operators.encoding import CategoryDictionary
 from habitscope.operators.feature_table import merge_blocks
 from habitscope.plans.retention.events import BEHAVIOURS, LABEL, PLAY_TIME
 from habitscope.plans.retention.priors import PRIOR_FEATURES
-from habitscope.plans.retention.viewers import (
-    ANCHOR_DATE,
-    COHORT_MEASURES,
-    COHORTS,
-    DEMOGRAPHICS,
-    Viewers,
-    cohort_feature,
-)
+from habitscope.plans.retention.profiles import COHORT_MEASURES, COHORTS, cohort_feature
+from habitscope.plans.retention.viewers import ANCHOR_DATE, DEMOGRAPHICS, Viewers
 
 Block = dict[str, Column]
 

@@ -12,18 +12,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitscope.functions import times
-from habitscope.functions.columns import named, unchanged
+from habitscope.functions.columns import unchanged
 from habitscope.functions.statistics import count_or_null
 from habitscope.functions.text import split_tags
 from habitscope.operators.encoding import CategoryDictionary
 from habitscope.operators.feature_table import SharedPass, SideTable, build_table
 from habitscope.operators.joins import Lookup, enrich
-from habitscope.operators.ordering import comparable
 from habitscope.operators.reshape import to_long
 from habitscope.operators.sequences import with_gaps
 from habitscope.plans.retention.events import (
-    FIRST_EVENT_ORDER,
     TIME,
     USER,
     is_played,
@@ -32,6 +29,7 @@ from habitscope.plans.retention.events import (
 )
 from habitscope.plans.retention.items import creator_popularity, video_traits
 from habitscope.plans.retention.priors import with_priors
+from habitscope.plans.retention.profiles import viewer_profiles, with_cohort_means
 from habitscope.session import once
 from habitscope.storage import materialize
 
@@ -40,13 +38,14 @@ ANCHOR_DATE = date(2018, 10, 31)
 
 DEMOGRAPHICS = ("gender", "age", "education")
 ENCODED_COLUMNS = (*DEMOGRAPHICS, "recommended_type")
-# Feature prefix and column of each cohort, and the per-user measures averaged over it.
-COHORTS = {"age": "age", "gender": "gender", "edu": "education"}
-COHORT_MEASURES = ("video_nums", "hour_delta")
 
 
 class Viewers:
-    """Collects what feature blocks ask about each user of a log, then computes it together."""
+    """Collects what feature blocks ask about each user of a log, then computes it together.
+
+    A block calls `measure` on the pass whose rows it needs: `events`, `categories`, `variety`,
+    `tags`, `creators` or `videos`. The methods that supply those rows say what they hold.
+    """
 
     def __init__(
         self,
@@ -139,48 +138,3 @@ class Viewers:
             profiles = with_cohort_means(materialize(profiles))
         encoded = [column for column in DEMOGRAPHICS if column in wanted]
         return self._dictionary().encode(profiles, encoded, "smallint") if encoded else profiles
-
-
-def viewer_profiles(events: DataFrame) -> DataFrame:
-    """Per user: the most frequent gender, the first event's attributes, and overall activity."""
-    hour = times.hour(F.col("action_time"))
-    variants = events.groupBy(USER, "gender", *FIRST_EVENT_ORDER[1:]).agg(
-        F.count("*").alias("video_nums"),
-        F.min(TIME).alias(TIME),
-        F.min(hour).alias("min_hour"),
-        F.max(hour).alias("max_hour"),
-    )
-    combined = named(
-        {
-            "first_event": F.min("first_event"),
-            "video_nums": F.sum("video_nums"),
-            "min_hour": F.min("min_hour"),
-            "max_hour": F.max("max_hour"),
-        }
-    )
-    genders = variants.withColumn("first_event", comparable(FIRST_EVENT_ORDER))
-    genders = genders.groupBy(USER, "gender").agg(*combined)
-    users = genders.withColumn("rarity", -F.col("video_nums")).groupBy(USER)
-    return users.agg(F.min(comparable(["rarity", "gender"])).alias("usual"), *combined).select(
-        USER,
-        "usual.gender",
-        *(f"first_event.{column}" for column in FIRST_EVENT_ORDER[1:]),
-        "video_nums",
-        (F.col("max_hour") - F.col("min_hour")).alias("hour_delta"),
-    )
-
-
-def cohort_feature(prefix: str, measure: str) -> str:
-    return f"{prefix}_{measure}_imp"
-
-
-def with_cohort_means(profiles: DataFrame) -> DataFrame:
-    """Add the mean activity of each user's cohorts. Missing is a cohort like any other."""
-    members = to_long(profiles, COHORT_MEASURES, unchanged(COHORTS.values()), "cohort", "value")
-    averages = {measure: F.avg(measure) for measure in COHORT_MEASURES}
-    means = Lookup.of(members.groupBy("cohort", "value").agg(*named(averages)))
-    for prefix, column in COHORTS.items():
-        features = {cohort_feature(prefix, measure): F.col(measure) for measure in COHORT_MEASURES}
-        cohort = means.part(F.col("cohort") == column, **{column: F.col("value")}, **features)
-        profiles = cohort.attach_to(profiles, [column], null_safe=True)
-    return profiles

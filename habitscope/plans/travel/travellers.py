@@ -41,7 +41,12 @@ TableReader = Callable[[str], DataFrame]
 
 
 class Travellers:
-    """Collects what feature blocks ask about each traveller, then computes it together."""
+    """Collects what feature blocks ask about each traveller, then computes it together.
+
+    A block calls `measure` on the `timeline`, `orders` or `comments` pass, or `column` on the
+    `spine`, `profile`, `external` or `suffixes` table. The timeline offers the columns of
+    `with_steps` as its optional inputs.
+    """
 
     def __init__(self, read: TableReader, suffix_store: str | None = None) -> None:
         self._read = read

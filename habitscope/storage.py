@@ -91,24 +91,26 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+def store_once(
+    spark: SparkSession, path: str, build: Callable[[], DataFrame], *partition_by: str
+) -> DataFrame:
     """Load the table stored at `path`, building it first unless a complete copy is there."""
-    attempts = _finished_attempts(spark, path)
-    return spark.read.parquet(attempts[0]) if attempts else write_attempt(build(), path)
+    if _finished_attempts(spark, path):
+        return load_stored(spark, path)
+    return write_attempt(build(), path, *partition_by)
 
 
 def load_stored(spark: SparkSession, path: str) -> DataFrame:
     """Load a table that `store_once` completed."""
-
-    def fail() -> DataFrame:
+    attempts = _finished_attempts(spark, path)
+    if not attempts:
         raise FileNotFoundError(f"No completely stored table at {path}")
-
-    return store_once(spark, path, fail)
+    return spark.read.parquet(attempts[0])
 
 
-def write_attempt(rows: DataFrame, path: str) -> DataFrame:
+def write_attempt(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store a table in a new subfolder of `path`, out of the way of any interrupted write."""
-    return write_table(rows, f"{path}/attempt-{uuid.uuid4().hex}")
+    return write_table(rows, f"{path}/attempt-{uuid.uuid4().hex}", *partition_by)
 
 
 def stored_tables(spark: SparkSession, folder: str) -> dict[str, str]:
