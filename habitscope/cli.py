@@ -34,7 +34,7 @@ from habitscope.sources.schemas import TABLES
 from habitscope.sources.tables import on_local_clock, read_table, without_nan
 from habitscope.sources.text_files import LINES_PER_SHARD, shard_text_file, stream_lines
 from habitscope.sources.travel_csv import TRAVEL_TABLES, read_delivery
-from habitscope.storage import load_stored
+from habitscope.storage import load_stored, require_unused
 from habitscope.streaming.daily_videos import DailyVideoStats
 from habitscope.streaming.jobs import ingest_log
 
@@ -136,6 +136,7 @@ def propensity_submit(
     spark: SparkSession, features: str, output: str, score_log: str | None, max_rounds: int
 ) -> None:
     """Train the five-fold propensity model, and write its scores and the submission."""
+    require_unused(spark, output)
     settings = replace(propensity.MODEL, max_rounds=max_rounds)
     scores = propensity.cross_validated_scores(_read(spark, features), settings)
     propensity.deliver_scores(scores, output, score_log or default_score_log(spark))

@@ -85,6 +85,13 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def require_unused(spark: SparkSession, path: str) -> None:
+    """Fail now, and not after hours of work, if a job would not be able to write its output."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} already exists")
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table to a new path and return it as read from there."""
     rows.write.partitionBy(*partition_by).parquet(path)

@@ -81,6 +81,11 @@ def test_the_saved_model_is_cut_at_its_best_round_and_scores_alike(sets, tmp_pat
     assert len(listed) == 154 and (listed[1] > 0).sum() >= 5
 
 
+def test_a_saved_model_is_never_replaced(sets, run):
+    with pytest.raises(FileExistsError):
+        training.fit_and_save(sets, str(run), training.MODEL, training.MODEL_PATIENCE)
+
+
 def test_the_learning_curve_has_an_auc_per_round_and_fold(sets):
     curve = training.learning_curve(sets, replace(training.SEARCH_START, max_rounds=2))
     assert np.shape(curve.aucs) == (2, 3)
