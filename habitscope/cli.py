@@ -36,7 +36,7 @@ from habitscope.sources.text_files import LINES_PER_SHARD, shard_text_file, stre
 from habitscope.sources.travel_csv import TRAVEL_TABLES, read_delivery
 from habitscope.storage import load_stored, require_unused
 from habitscope.streaming.daily_videos import DailyVideoStats
-from habitscope.streaming.jobs import ingest_log
+from habitscope.streaming.ingest import PART, ingest_log, stored_events
 
 
 def ingest(
@@ -54,24 +54,24 @@ def ingest(
 
 
 def ingest_new(spark: SparkSession, source: str, folder: str) -> None:
-    """Add the shards that have arrived in a folder since the last run to an event table."""
+    """Add the shards that arrived in <source> since the last run to the log <folder>/table."""
     ingest_log(stream_lines(spark, source), folder).catch_up()
 
 
 def merge_days(spark: SparkSession, log: str, folder: str) -> None:
     """Merge the days of a log that are not merged yet into stored per-video statistics."""
-    days = DailyVideoStats(spark, folder).merge_days(parse_events(spark.read.parquet(log)))
+    days = DailyVideoStats(spark, folder).merge_days(parse_events(_read_log(spark, log)))
     print(f"Merged {len(days)} days: {' '.join(days)}")
 
 
 def fit_dictionary(spark: SparkSession, log: str, output: str) -> None:
     """Fit the category codes that training and scoring share."""
-    CategoryDictionary.fit(parse_events(spark.read.parquet(log)), CATEGORY_COLUMNS, output)
+    CategoryDictionary.fit(parse_events(_read_log(spark, log)), CATEGORY_COLUMNS, output)
 
 
 def fit_priors(spark: SparkSession, log: str, output: str) -> None:
     """Fit the six category-to-retention lookups, best from a log of an earlier period."""
-    fitted = retention_priors.fit_priors(parse_events(spark.read.parquet(log)))
+    fitted = retention_priors.fit_priors(parse_events(_read_log(spark, log)))
     fitted.select(*TABLES["keep_priors"]).write.parquet(output)
 
 
@@ -80,7 +80,7 @@ def retention_features(
 ) -> None:
     """Build the retention feature table of a training or test log."""
     codes = CategoryDictionary.load(spark, dictionary) if dictionary else None
-    events, lookups = spark.read.parquet(log), _read(spark, priors)
+    events, lookups = _read_log(spark, log), _read(spark, priors)
     _write(viewer_features(events, lookups, dictionary=codes, anchor=anchor), output)
 
 
@@ -203,6 +203,12 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path) if path.endswith(".csv") else without_nan(spark.read.parquet(path))
 
 
+def _read_log(spark: SparkSession, path: str) -> DataFrame:
+    """The output of `ingest` or of `ingest_new`."""
+    table = spark.read.parquet(path)
+    return stored_events(table) if PART in table.columns else table
+
+
 def _write(table: DataFrame, path: str) -> None:
     if path.endswith(".csv"):
         write_csv(table, path)

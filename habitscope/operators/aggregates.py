@@ -55,6 +55,8 @@ class Stat:
             raise ValueError(f"Unknown statistic {self.statistic!r}")
         if not 0 <= self.probability <= 1:
             raise ValueError(f"Probability {self.probability} is not between 0 and 1")
+        if self.statistic != "quantile" and self.probability != 0.5:
+            raise ValueError("Only a quantile takes a probability")
 
     def output(self, keys: Sequence[str]) -> str:
         return self.name or "_".join([self.value, *keys, self.statistic])
@@ -69,37 +71,42 @@ class Stat:
 
 
 def group_stats(facts: DataFrame, keys: Sequence[str], stats: Sequence[Stat]) -> DataFrame:
-    """One row per key with the exact statistics. A row with a null key belongs to no group."""
+    """One row per key with the exact statistics. A row with a null key belongs to no group.
+
+    If only medians and quantiles are asked for, a key without any value has no row.
+    """
     outputs = {stat.output(keys): stat for stat in stats}
     if len(outputs) < len(stats):
         raise ValueError("Two statistics have the same output name")
-    facts = facts.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
+    facts = facts.where(_has_key(keys))
 
     sorted_sources = {stat.source for stat in stats if stat.statistic in ORDER_STATISTICS}
-    ranked = {
-        name: stat
-        for name, stat in outputs.items()
-        if stat.source in sorted_sources and stat.statistic in (*ORDER_STATISTICS, "nunique")
-    }
-    if len(ranked) == len(outputs):
+    ranked, plain = {}, {}
+    for name, stat in outputs.items():
+        comes_with_the_sort = stat.statistic == "nunique" and sorted_sources == {stat.source}
+        if stat.statistic in ORDER_STATISTICS or comes_with_the_sort:
+            ranked[name] = stat
+        else:
+            plain[name] = AGGREGATES[stat.statistic](stat.values())
+    if not plain:
         return _ranked_stats(facts, keys, ranked)
 
-    plain = {n: AGGREGATES[s.statistic](s.values()) for n, s in outputs.items() if n not in ranked}
     table = facts.groupBy(*keys).agg(*named(plain))
     if ranked:
         table = join_on(table, _ranked_stats(facts, keys, ranked), keys)
-    columns = {n: or_zero(n) if s.statistic in COUNTS else F.col(n) for n, s in outputs.items()}
-    return table.select(*keys, *named(columns))
+    counts = [name for name, stat in outputs.items() if stat.statistic in COUNTS]
+    return table.select(*keys, *outputs).fillna(0, subset=counts)
 
 
 def with_group_stats(rows: DataFrame, keys: Sequence[str], stats: Sequence[Stat]) -> DataFrame:
     """Give every row the statistics of its own group, or nulls if its key is null.
 
-    The sum of a group without values is 0.
+    The counts and the sum of a group without values are 0.
     """
     _reject_collisions(rows, keys, stats)
-    sums = [stat.output(keys) for stat in stats if stat.statistic == "sum"]
-    return enrich(rows, group_stats(rows, keys, stats).fillna(0, subset=sums), keys)
+    totals = [stat.output(keys) for stat in stats if stat.statistic in (*COUNTS, "sum")]
+    attached = enrich(rows, group_stats(rows, keys, stats), keys)
+    return attached.withColumns({name: F.when(_has_key(keys), or_zero(name)) for name in totals})
 
 
 def attach_stats(
@@ -167,7 +174,7 @@ def with_quartile_bins(
 
 def _ranked_stats(facts: DataFrame, keys: Sequence[str], stats: Mapping[str, Stat]) -> DataFrame:
     """Quantiles, and the distinct counts that come with them, from one sort of all sources."""
-    sources = {stat.source: stat.values().cast("double") for stat in stats.values()}
+    sources = {stat.source: stat.values() for stat in stats.values()}
     numbers = {source: number for number, source in enumerate(sources)}
     long = facts.select(*keys, F.posexplode(F.array(*sources.values())).alias("_source", "_value"))
 
@@ -179,6 +186,10 @@ def _ranked_stats(facts: DataFrame, keys: Sequence[str], stats: Mapping[str, Sta
     return ranks.groupBy(*keys).agg(*(aggregate(stat).alias(name) for name, stat in stats.items()))
 
 
+def _has_key(keys: Sequence[str]) -> Column:
+    return reduce(and_, (F.col(key).isNotNull() for key in keys))
+
+
 def _reject_collisions(rows: DataFrame, keys: Sequence[str], stats: Sequence[Stat]) -> None:
     taken = sorted({stat.output(keys) for stat in stats} & set(rows.columns))
     if taken:

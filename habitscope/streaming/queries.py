@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from habitscope.plans.retention.events import TIME, USER, read_events
 from habitscope.sources.tables import stream_table
 from habitscope.storage import new_folder
-from habitscope.streaming import jobs
 from habitscope.streaming.daily_videos import DailyVideoStats
+from habitscope.streaming.ingest import ingest_log, stored_events
+from habitscope.streaming.recency import action_recency
+from habitscope.streaming.totals import hourly_retention, user_totals
 
 
 def stream_ingest_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest the text log into an event table, and describe each user's stored events."""
     lines = stream_table(spark, data_dir, "video_log_lines")
-    events = jobs.ingest_log(lines, folder or new_folder(spark, "ingest")).catch_up()
+    events = stored_events(ingest_log(lines, folder or new_folder(spark, "ingest")).catch_up())
     return events.groupBy(USER).agg(
         F.count("*").alias("event_count"),
         F.count_distinct("vid").alias("video_count"),
@@ -30,7 +32,7 @@ def stream_ingest_log(spark: SparkSession, data_dir: str, folder: str | None = N
 def stream_user_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every user's engagement totals."""
     log = stream_table(spark, data_dir, "video_log")
-    return jobs.user_totals(log, folder or new_folder(spark, "user-totals")).catch_up()
+    return user_totals(log, folder or new_folder(spark, "user-totals")).catch_up()
 
 
 def stream_hourly_retention(
@@ -38,7 +40,7 @@ def stream_hourly_retention(
 ) -> DataFrame:
     """Traffic and the retention rate per hour of event time."""
     log = stream_table(spark, data_dir, "video_log")
-    return jobs.hourly_retention(log, folder or new_folder(spark, "hourly-retention")).catch_up()
+    return hourly_retention(log, folder or new_folder(spark, "hourly-retention")).catch_up()
 
 
 def stream_action_recency(
@@ -47,7 +49,7 @@ def stream_action_recency(
     """Each traveller's recency and look-back counts per event type."""
     actions = stream_table(spark, data_dir, "travel_actions")
     orders = stream_table(spark, data_dir, "order_history")
-    return jobs.action_recency(actions, orders, folder or new_folder(spark, "recency")).catch_up()
+    return action_recency(actions, orders, folder or new_folder(spark, "recency")).catch_up()
 
 
 def merge_daily_video_stats(

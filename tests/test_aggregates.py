@@ -77,6 +77,13 @@ def test_undefined_statistics_get_the_fill_but_the_spine_keeps_its_nulls(spark,
     ]
 
 
+def test_distinct_counts_beside_a_median_stay_exact(spark):
+    rows = frame(spark, [(1, 2**60), (1, 2**60 + 1), (2, None)], key="int", value="bigint")
+    stats = [Stat("nunique", "value", "distinct"), Stat("median", "value")]
+    attached = with_group_stats(rows, ["key"], stats)
+    assert tuples(attached, "key", "distinct") == [(1, 2), (1, 2), (2, 0)]
+
+
 def test_mistakes_in_statistics_are_rejected(facts):
     with pytest.raises(ValueError, match="Unknown"):
         Stat("mode", "value")

@@ -27,7 +27,8 @@ def test_from_a_text_log_to_scores(spark, small_tables, tmp_path):
 
     run("shard", "log.txt", "shards", options=("--max-lines", "50"))
     run("ingest", "shards", "log", "quarantine")
-    run("fit-dictionary", "log", "codes")
+    run("ingest-new", "shards", "ingested")
+    run("fit-dictionary", "ingested/table", "codes")
     run("fit-priors", "log", "priors")
     codes = ("--dictionary", str(tmp_path / "codes"))
     run("retention-features", "log", "priors", "features.csv", options=codes)

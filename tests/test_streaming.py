@@ -9,8 +9,9 @@ import pytest
 from habitscope.plans.retention.events import parse_events
 from habitscope.sources.text_files import stream_lines
 from habitscope.sql_definitions import definition
-from habitscope.streaming import jobs, queries
+from habitscope.streaming import queries
 from habitscope.streaming.daily_videos import DailyVideoStats, event_day
+from habitscope.streaming.ingest import ingest_log, quarantined_lines, stored_events
 from habitscope.streaming.keyed_table import KeyedTable
 from tests.awkward_tables import awkward_tables, write_table
 from tests.compare import assert_same_table, run_sql
@@ -58,12 +59,10 @@ def test_stored_and_quarantined_lines_add_up_to_the_shards(spark, tmp_path):
             "".join(f"{line}\n" for line in lines[part::2]).encode()
         )
 
-    job = jobs.ingest_log(
-        stream_lines(spark, str(shards), files_per_batch=1), str(tmp_path / "job")
-    )
-    stored = job.catch_up().count()
-    rejected = tuples(job.read_quarantine())
-    assert stored + len(rejected) == len(lines)
+    arriving = stream_lines(spark, str(shards), files_per_batch=1)
+    table = ingest_log(arriving, str(tmp_path / "job")).catch_up()
+    rejected = tuples(quarantined_lines(table))
+    assert stored_events(table).count() + len(rejected) == len(lines)
     assert rejected and all(line in lines and reason for line, reason in rejected)
 
 
