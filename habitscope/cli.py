@@ -32,11 +32,11 @@ from habitscope.sources.event_log import load_event_files
 from habitscope.sources.reports import default_score_log
 from habitscope.sources.schemas import TABLES
 from habitscope.sources.tables import on_local_clock, read_table, without_nan
-from habitscope.sources.text_files import LINES_PER_SHARD, shard_text_file, stream_lines
+from habitscope.sources.text_files import LINES_PER_SHARD, shard_text_file
 from habitscope.sources.travel_csv import TRAVEL_TABLES, read_delivery
 from habitscope.storage import load_stored, require_unused
 from habitscope.streaming.daily_videos import DailyVideoStats
-from habitscope.streaming.ingest import PART, ingest_log, stored_events
+from habitscope.streaming.ingest import PART, ingest_files, stored_events
 
 
 def ingest(
@@ -55,7 +55,7 @@ def ingest(
 
 def ingest_new(spark: SparkSession, source: str, folder: str) -> None:
     """Add the shards that arrived in <source> since the last run to the log <folder>/table."""
-    ingest_log(stream_lines(spark, source), folder).catch_up()
+    ingest_files(spark, source, folder).catch_up()
 
 
 def merge_days(spark: SparkSession, log: str, folder: str) -> None:

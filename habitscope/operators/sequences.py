@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitscope.functions.columns import or_zero
+from habitscope.functions.columns import named, or_zero
 from habitscope.operators.joins import enrich
 from habitscope.operators.ordering import Order, sort_keys
 from habitscope.operators.skew import SLICE, slice_groups
@@ -15,6 +15,7 @@ from habitscope.operators.windows import lag, lead, overall, preceding, with_win
 from habitscope.storage import materialize
 
 PIECE_ROWS = 100_000
+HISTORY_LENGTH = 8
 
 STEP_COLUMNS = (
     "seq_no",
@@ -24,6 +25,8 @@ STEP_COLUMNS = (
     "dwell_change",
     "previous_type",
     "type_step",
+    "next_type",
+    "history",
     "before_last",
 )
 
@@ -34,6 +37,7 @@ def with_steps(
     time: str,
     event_type: str,
     wanted: Collection[str] = STEP_COLUMNS,
+    history_length: int = HISTORY_LENGTH,
 ) -> DataFrame:
     """Relate each event to the others of its key, ordered by time, then type.
 
@@ -43,16 +47,21 @@ def with_steps(
     - gap, dwell: time since the previous event and until the next.
     - gap_change, dwell_change: this event's value minus the previous event's.
     - previous_type, type_step: the previous event's type, and that minus this event's.
+    - next_type: the next event's type.
+    - history: the latest `history_length` types, from this event backwards, joined by commas.
     - before_last: time until the key's last event.
     """
     if not wanted:
         return events
+    earlier_types = {f"_type_{back}": lag(event_type, back) for back in range(1, history_length)}
     neighbours = {
         "_earlier": preceding(F.sum, F.lit(1)),
         "_previous": lag(time),
         "_second_previous": lag(time, 2),
         "_next": lead(time),
         "_previous_type": lag(event_type),
+        "_next_type": lead(event_type),
+        **earlier_types,
         "_last": overall(F.max, F.col(time)),
     }
     now, previous = F.col(time), F.col("_previous")
@@ -66,6 +75,8 @@ def with_steps(
         "dwell_change": (dwell - gap, ["_previous", "_next"]),
         "previous_type": (F.col("_previous_type"), ["_previous_type"]),
         "type_step": (F.col("_previous_type") - F.col(event_type), ["_previous_type"]),
+        "next_type": (F.col("_next_type"), ["_next_type"]),
+        "history": (F.concat_ws(",", event_type, *earlier_types), earlier_types),
         "before_last": (F.col("_last") - now, ["_last"]),
     }
     needed = {source: neighbours[source] for name in wanted for source in steps[name][1]}
@@ -117,40 +128,34 @@ def join_texts(
 
 
 def suffix_next_rates(
-    events: DataFrame, key: str, order: Sequence[str], token: str, target: int, longest: int
+    steps: DataFrame, key: str, target: int, longest: int = HISTORY_LENGTH
 ) -> DataFrame:
-    """How often, over all sequences, a key's last 1 to `longest` tokens are followed by `target`.
+    """How often, over all sequences, a key's last 1 to `longest` types are followed by `target`.
 
-    Returns one row per key and `length`, with the `rate`. A shorter sequence uses all its tokens.
-    Occurrences may overlap and may end a sequence, but never span two.
+    Takes the `history` and `next_type` of `with_steps`, and returns one row per key and `length`,
+    with the `rate`. A shorter sequence uses all its types. Occurrences may overlap and may end a
+    sequence, but never span two.
     """
-    earlier = {f"_back_{distance}": lag(token, distance) for distance in range(1, longest)}
-    windowed = with_window_columns(events, [key], order, {**earlier, "_next": lead(token)})
-    # Latest token first, so that every suffix of the sequence is a prefix of this text.
-    history = F.concat_ws(",", token, *earlier).alias("history")
-    ending_key = F.when(F.isnull("_next"), F.col(key)).alias(key)
     # One count serves both sides: a history that ends a sequence keeps its key, the rest merge.
-    histories = materialize(
-        windowed.groupBy(history, ending_key).agg(
-            F.count("*").alias("seen"), F.count_if(F.col("_next") == target).alias("followed")
-        )
-    )
+    ending_key = F.when(F.isnull("next_type"), F.col(key)).alias(key)
+    counts = {"seen": F.count("*"), "followed": F.count_if(F.col("next_type") == target)}
+    histories = materialize(steps.groupBy("history", ending_key).agg(*named(counts)))
 
-    pattern = F.call_function("substring_index", "history", F.lit(","), "length")
+    # A history runs backwards, so every suffix of the sequence is a prefix of its text.
+    pattern = F.call_function("substring_index", "history", F.lit(","), "length").alias("pattern")
     every_length = F.explode(F.sequence(F.lit(1), F.size(F.split("history", ","))))
     rates = (
         histories.withColumn("length", every_length)
-        .groupBy(pattern.alias("pattern"))
+        .groupBy(pattern)
         .agg((F.sum("followed") / F.sum("seen")).alias("rate"))
         .where(F.col("rate") > 0)
     )
     suffixes = (
         histories.where(F.col(key).isNotNull())
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(longest))))
-        .select(key, "length", pattern.alias("pattern"))
+        .select(key, "length", pattern)
     )
-    rated = enrich(suffixes, rates, ["pattern"])
-    return rated.select(key, "length", or_zero("rate").alias("rate"))
+    return enrich(suffixes, rates, ["pattern"]).select(key, "length", or_zero("rate").alias("rate"))
 
 
 def _joined(position: str, separator: str) -> Column:

@@ -12,18 +12,12 @@ from habitscope.operators.combine import ORIGIN, TEST
 from habitscope.operators.encoding import CategoryDictionary
 from habitscope.operators.feature_table import SharedPass, SideTable, build_table
 from habitscope.operators.joins import enrich
-from habitscope.operators.sequences import suffix_next_rates
+from habitscope.operators.reshape import pivot_mean
+from habitscope.operators.sequences import HISTORY_LENGTH, suffix_next_rates
 from habitscope.operators.windows import lag, with_window_columns
-from habitscope.plans.travel.timeline import (
-    TIME,
-    TYPE,
-    USER,
-    last_times,
-    merge_timeline,
-    timeline_steps,
-)
+from habitscope.plans.travel.timeline import TYPE, USER, last_times, merge_timeline, timeline_steps
 from habitscope.session import once
-from habitscope.storage import materialize, store_once
+from habitscope.storage import is_stored, materialize, store_once
 
 LABEL = "order_type"
 # The label of the users to score.
@@ -31,10 +25,9 @@ UNLABELLED = -1
 # Columns of the external table that are not features; the last is a copy of the label.
 NOT_EXTERNAL_FEATURES = (USER, ORIGIN, "future_order_type")
 
-# Suffix rates: the event type that is looked for, and the longest suffix.
+# Suffix rates: the event type that is looked for, and the feature of each suffix length.
 SUFFIX_TARGET = 8
-LONGEST_SUFFIX = 8
-SUFFIX_FEATURES = {n: f"last_{n}_search_rt" for n in range(1, LONGEST_SUFFIX + 1)}
+SUFFIX_FEATURES = {n: f"last_{n}_search_rt" for n in range(1, HISTORY_LENGTH + 1)}
 
 # Gives an input table by its name. Only the tables that the chosen blocks need are asked for.
 TableReader = Callable[[str], DataFrame]
@@ -51,6 +44,7 @@ class Travellers:
     def __init__(self, read: TableReader, suffix_store: str | None = None) -> None:
         self._read = read
         self._users = read("order_future")
+        self._spark = self._users.sparkSession
         self._suffix_store = suffix_store
         self._quantile_stats: dict[str, Stat] = {}
         self._type_filters: dict[int, Column] = {}
@@ -89,7 +83,7 @@ class Travellers:
             self.orders,
             self.timeline,
         ]
-        return build_table(self._users.sparkSession, USER, parts, columns)
+        return build_table(self._spark, USER, parts, columns)
 
     def _events(self) -> DataFrame:
         return merge_timeline(self._read("travel_actions"), self._read("order_history"))
@@ -99,10 +93,16 @@ class Travellers:
         return self._users.withColumn(LABEL, label)
 
     def _build_steps(self) -> DataFrame:
-        """The timeline, sorted once for the aggregates and the quantiles together."""
-        wanted = self.timeline.needs | {stat.value for stat in self._quantile_stats.values()}
-        steps = timeline_steps(self._events(), sorted(wanted))
-        return materialize(steps) if self.timeline.is_used() and self._quantile_stats else steps
+        """The timeline, sorted once for the aggregates, the quantiles and the suffix rates."""
+        readers = []
+        if self.timeline.is_used():
+            readers.append(self.timeline.needs)
+        if self._quantiles.is_used():
+            readers.append({stat.value for stat in self._quantile_stats.values()})
+        if self.suffixes.is_used() and not self._has_stored_suffix_rates():
+            readers.append({"history", "next_type"})
+        steps = timeline_steps(self._events(), sorted(set().union(*readers)))
+        return materialize(steps) if len(readers) > 1 else steps
 
     def _quantile_table(self, wanted: Sequence[str]) -> DataFrame:
         chosen = self._steps().where(F.col(TYPE).isin(*self._type_filters))
@@ -128,17 +128,15 @@ class Travellers:
         profiles = self._read("user_profiles")
         return CategoryDictionary.fit(profiles, wanted).encode(profiles, wanted)
 
+    def _has_stored_suffix_rates(self) -> bool:
+        return self._suffix_store is not None and is_stored(self._spark, self._suffix_store)
+
     def _suffix_rates(self, wanted: Sequence[str]) -> DataFrame:
         def build() -> DataFrame:
-            rates = suffix_next_rates(
-                self._events(), USER, [TIME, TYPE], TYPE, SUFFIX_TARGET, LONGEST_SUFFIX
-            )
-            by_length = (
-                F.max(F.when(F.col("length") == length, F.col("rate"))).alias(name)
-                for length, name in SUFFIX_FEATURES.items()
-            )
-            return rates.groupBy(USER).agg(*by_length)
+            rates = suffix_next_rates(self._steps(), USER, SUFFIX_TARGET)
+            by_length = pivot_mean(rates, [USER], "length", "rate", list(SUFFIX_FEATURES))
+            return by_length.toDF(USER, *SUFFIX_FEATURES.values())
 
         if self._suffix_store is None:
             return build()
-        return store_once(self._users.sparkSession, self._suffix_store, build)
+        return store_once(self._spark, self._suffix_store, build)

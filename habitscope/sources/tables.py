@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from habitscope.functions.numbers import nan_to_null
 from habitscope.functions.times import HOUR
 from habitscope.sources.schemas import TABLES, TIME_UNITS, to_ddl
 
+# A large backlog is committed in steps, so that a stop loses little work.
+FILES_PER_BATCH = 10_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. NaN is read as missing."""
@@ -16,13 +20,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return without_nan(table)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A stream reader that takes every file, however old, in batches of bounded size."""
+    # By default Spark silently skips a file that is over a week older than the newest one.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream that also picks up the files added to it later."""
-    reader = spark.readStream.schema(to_ddl(TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark).schema(to_ddl(TABLES[name]))
     # The file source wants a folder or a glob; as a glob, the table may also be a single file.
     return without_nan(reader.parquet(f"{data_dir}/{{{name}.parquet}}"))
 

@@ -102,11 +102,15 @@ def store_once(
     spark: SparkSession, path: str, build: Callable[[], DataFrame], *partition_by: str
 ) -> DataFrame:
     """Load the table stored at `path`, building it first unless a complete copy is there."""
-    if _finished_attempts(spark, path):
+    if is_stored(spark, path):
         return load_stored(spark, path)
     return write_attempt(build(), path, *partition_by)
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    return bool(_finished_attempts(spark, path))
+
+
 def load_stored(spark: SparkSession, path: str) -> DataFrame:
     """Load a table that `store_once` completed."""
     attempts = _finished_attempts(spark, path)

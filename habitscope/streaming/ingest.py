@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitscope.sources.event_log import REASON, parse_lines
 from habitscope.sources.schemas import VIDEO_LOG
-from habitscope.sources.text_files import LINE
+from habitscope.sources.tables import FILES_PER_BATCH
+from habitscope.sources.text_files import LINE, stream_lines, without_carriage_returns
 from habitscope.streaming.job import StreamingJob
 
 PART = "part"
@@ -30,6 +31,14 @@ def ingest_log(lines: DataFrame, folder: str) -> StreamingJob:
     return StreamingJob(writer, folder, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
+def ingest_files(
+    spark: SparkSession, source: str, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> StreamingJob:
+    """`ingest_log` from a folder in which UTF-8 text shards arrive."""
+    lines = without_carriage_returns(stream_lines(spark, source, files_per_batch))
+    return ingest_log(lines, folder)
+
+
 def stored_events(table: DataFrame) -> DataFrame:
     """The ingested events, as a raw log."""
     return table.where(F.col(PART) == EVENTS).select(*VIDEO_LOG)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import time
 from pathlib import Path
 
 import pytest
 
 from habitscope.plans.retention.events import parse_events
-from habitscope.sources.text_files import stream_lines
 from habitscope.sql_definitions import definition
 from habitscope.streaming import queries
 from habitscope.streaming.daily_videos import DailyVideoStats, event_day
-from habitscope.streaming.ingest import ingest_log, quarantined_lines, stored_events
+from habitscope.streaming.ingest import ingest_files, quarantined_lines, stored_events
 from habitscope.streaming.keyed_table import KeyedTable
 from tests.awkward_tables import awkward_tables, write_table
 from tests.compare import assert_same_table, run_sql
@@ -59,13 +60,23 @@ def test_stored_and_quarantined_lines_add_up_to_the_shards(spark, tmp_path):
             "".join(f"{line}\n" for line in lines[part::2]).encode()
         )
 
-    arriving = stream_lines(spark, str(shards), files_per_batch=1)
-    table = ingest_log(arriving, str(tmp_path / "job")).catch_up()
+    table = ingest_files(spark, str(shards), str(tmp_path / "job"), files_per_batch=1).catch_up()
     rejected = tuples(quarantined_lines(table))
     assert stored_events(table).count() + len(rejected) == len(lines)
     assert rejected and all(line in lines and reason for line, reason in rejected)
 
 
+def test_a_shard_with_an_old_file_time_and_windows_line_ends_is_ingested(spark, tmp_path):
+    shards = tmp_path / "shards"
+    shards.mkdir()
+    for name, age_in_days in (("new.txt", 0), ("restored.txt", 90)):
+        (shards / name).write_bytes(b"\t".join([b"1"] * 21) + b"\r\n")
+        modified = time.time() - age_in_days * 86_400
+        os.utime(shards / name, (modified, modified))
+        table = ingest_files(spark, str(shards), str(tmp_path / "job")).catch_up()
+    assert tuples(stored_events(table), "is_forward") == [("1",), ("1",)]
+
+
 def test_a_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path):
     def rows(*pairs):
         return frame(spark, pairs, key="int", value="string")

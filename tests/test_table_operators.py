@@ -95,7 +95,7 @@ def test_suffixes_are_whole_tokens_and_count_at_the_end_of_a_sequence(spark):
     sequences = {"a": [5, 8, 5], "b": [5, 8], "c": [1, 1], "d": [11, 8]}
     rows = [(key, t, token) for key, tokens in sequences.items() for t, token in enumerate(tokens)]
     events = frame(spark, rows, key="string", t="int", token="int")
-    rates = suffix_next_rates(events, "key", ["t"], "token", target=8, longest=2)
+    rates = suffix_next_rates(with_steps(events, ["key"], "t", "token"), "key", target=8, longest=2)
     assert rates.count() == 8
     assert tuples(rates.where("rate > 0")) == [("a", 1, pytest.approx(2 / 3))]
 
