@@ -6,7 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from habitscope.session import BROADCAST_BYTES, MIN_SLICE_ROWS, build_session
+from habitscope.session import build_session
+from tests.frames import as_if_large
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -41,14 +42,5 @@ def medium_tables() -> str:
 
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
-    """Make a few hundred rows take the paths of a large table: sliced windows and salted joins."""
-    settings = {
-        MIN_SLICE_ROWS.key: "1",
-        BROADCAST_BYTES.key: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with as_if_large(spark):
+        yield

@@ -1,19 +1,37 @@
-"""Building and reading tiny tables."""
+"""Building, reading and inspecting tiny tables."""
 
 from __future__ import annotations
 
 import io
 import re
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitscope.session import BROADCAST_BYTES, MIN_SLICE_ROWS
 from habitscope.sources.reports import report_table
 from habitscope.sources.schemas import TABLES
 
 
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Make a few hundred rows take the paths of a large table: sliced windows and salted joins."""
+    settings = {
+        MIN_SLICE_ROWS.key: "1",
+        BROADCAST_BYTES.key: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], **columns: str) -> DataFrame:
     return report_table(spark, rows, columns)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from inspect import getmembers, isfunction
 
 import pytest
@@ -15,6 +17,7 @@ from habitscope.sql_definitions import defined_names, definition
 from habitscope.streaming import queries as streaming_queries
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.compare import assert_same_table, run_sql
+from tests.frames import as_if_large
 
 
 def defined_queries(*modules) -> list:
@@ -32,27 +35,46 @@ EXTRA_BLOCKS = [traveller_queries.dwell_quartiles, traveller_queries.transition_
 OTHER_QUERIES = defined_queries(
     source_queries, log_queries, model_queries, travel_queries, streaming_queries
 )
+SAMPLE_QUERIES = [*FEATURE_QUERIES, *OTHER_QUERIES]
+AWKWARD_QUERIES = [*WHOLE_TABLES, *EXTRA_BLOCKS, *OTHER_QUERIES]
+
+
+def run_side_by_side(spark, queries, data_dir: str) -> dict[Callable, Future]:
+    """Each query's result and its statement's. Tiny jobs one at a time would leave cores idle."""
+
+    def both_results(query):
+        return query(spark, data_dir).toArrow(), run_sql(definition(query.__name__), data_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(both_results, query) for query in queries}
+
+
+@pytest.fixture(scope="module")
+def sample_results(spark, small_tables):
+    return run_side_by_side(spark, SAMPLE_QUERIES, small_tables)
 
 
 @pytest.fixture(scope="module")
-def awkward(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+def awkward_results(spark, tmp_path_factory):
+    tables = write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+    with as_if_large(spark):
+        return run_side_by_side(spark, AWKWARD_QUERIES, tables)
 
 
-def check(spark, query, data_dir: str) -> None:
-    expected = run_sql(definition(query.__name__), data_dir)
+def check(results: Future) -> None:
+    actual, expected = results.result()
     assert expected.num_rows > 0
-    assert_same_table(query(spark, data_dir).toArrow(), expected)
+    assert_same_table(actual, expected)
 
 
-@pytest.mark.parametrize("query", [*FEATURE_QUERIES, *OTHER_QUERIES])
-def test_on_the_sample_tables(spark, small_tables, query):
-    check(spark, query, small_tables)
+@pytest.mark.parametrize("query", SAMPLE_QUERIES)
+def test_on_the_sample_tables(sample_results, query):
+    check(sample_results[query])
 
 
-@pytest.mark.parametrize("query", [*WHOLE_TABLES, *EXTRA_BLOCKS, *OTHER_QUERIES])
-def test_on_awkward_rows_with_hot_keys_split(spark, at_scale, awkward, query):
-    check(spark, query, awkward)
+@pytest.mark.parametrize("query", AWKWARD_QUERIES)
+def test_on_awkward_rows_with_hot_keys_split(awkward_results, query):
+    check(awkward_results[query])
 
 
 def test_an_unknown_definition_is_an_error():
