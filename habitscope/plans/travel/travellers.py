@@ -17,13 +17,14 @@ from habitscope.operators.sequences import HISTORY_LENGTH, suffix_next_rates
 from habitscope.operators.windows import lag, with_window_columns
 from habitscope.plans.travel.timeline import TYPE, USER, last_times, merge_timeline, timeline_steps
 from habitscope.session import once
+from habitscope.sources.schemas import SUPPLIED_TABLES
 from habitscope.storage import is_stored, materialize, store_once
 
 LABEL = "order_type"
 # The label of the users to score.
 UNLABELLED = -1
-# Columns of the external table that are not features; the last is a copy of the label.
-NOT_EXTERNAL_FEATURES = (USER, ORIGIN, "future_order_type")
+# Columns of the external table that are not features; one of them is a copy of the label.
+NOT_EXTERNAL_FEATURES = SUPPLIED_TABLES["external_features"]
 
 # Suffix rates: the event type that is looked for, and the feature of each suffix length.
 SUFFIX_TARGET = 8
@@ -72,6 +73,7 @@ class Travellers:
 
     def table(self, columns: Mapping[str, Column]) -> DataFrame:
         """One row per user to learn from or score, with the given columns."""
+        # The spine decides who gets a row, so it takes part even if no block asked for it.
         self.spine.column(ORIGIN)
         parts = [
             self.spine,

@@ -74,6 +74,13 @@ TABLES = {
     },
 }
 
+# Tables of features from other teams. The feature columns above are the usual ones; any numeric
+# columns may take their place beside these.
+SUPPLIED_TABLES = {
+    "user_embeddings": ("uid",),
+    "external_features": ("userid", "future_order_type", "origin"),
+}
+
 # The columns that hold epoch times, and their units per second.
 TIME_UNITS = {"timestamp_of_behavior": 1000, "upload_time": 1, "action_time": 1, "order_time": 1}
 

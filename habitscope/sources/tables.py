@@ -8,16 +8,16 @@ from pyspark.sql.streaming import DataStreamReader
 
 from habitscope.functions.numbers import nan_to_null
 from habitscope.functions.times import HOUR
-from habitscope.sources.schemas import TABLES, TIME_UNITS, to_ddl
+from habitscope.sources.schemas import SUPPLIED_TABLES, TABLES, TIME_UNITS, to_ddl
 
 # A large backlog is committed in steps, so that a stop loses little work.
 FILES_PER_BATCH = 10_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema. NaN is read as missing."""
-    table = spark.read.schema(to_ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
-    return without_nan(table)
+    """Read a table with its declared schema, or a supplied one as it is. NaN is missing."""
+    reader = spark.read if name in SUPPLIED_TABLES else spark.read.schema(to_ddl(TABLES[name]))
+    return without_nan(reader.parquet(f"{data_dir}/{name}.parquet"))
 
 
 def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:

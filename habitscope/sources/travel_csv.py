@@ -11,7 +11,7 @@ from habitscope.operators.cleaning import profile_columns
 from habitscope.operators.combine import ORIGIN, TEST, TRAIN, stack
 from habitscope.session import run_concurrently
 from habitscope.sources.csv_files import read_csv_origins
-from habitscope.sources.schemas import TABLES
+from habitscope.sources.schemas import SUPPLIED_TABLES, TABLES
 
 TRAVEL_TABLES = (
     "travel_actions",
@@ -33,7 +33,11 @@ def read_delivery(
     """Read and stack each table's training and test data set, with its declared types."""
 
     def read(table: str) -> DataFrame:
-        return read_csv_origins(spark, delivery_paths(folder, table), TABLES[table])
+        paths = delivery_paths(folder, table)
+        if table not in SUPPLIED_TABLES:
+            return read_csv_origins(spark, paths, TABLES[table])
+        fixed = {name: TABLES[table][name] for name in SUPPLIED_TABLES[table]}
+        return read_csv_origins(spark, paths, fixed, other_type="double")
 
     return dict(zip(tables, run_concurrently(spark, read, tables)))
 

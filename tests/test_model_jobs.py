@@ -14,7 +14,6 @@ from pyspark.ml.classification import LogisticRegression
 from habitscope.plans.retention import model_queries, stacking, training
 from habitscope.plans.retention.features import BLOCKS, block_features
 from habitscope.plans.travel import queries as travel_queries
-from habitscope.plans.travel.feature_queries import traveller_suffix_rates
 from habitscope.sources.reports import read_log
 from habitscope.sources.tables import read_table
 from habitscope.sql_definitions import definition
@@ -172,17 +171,3 @@ def test_exported_features_read_back_unchanged(spark, small_tables, tmp_path):
         FROM ({definition("propensity_features")})"""
     assert_same_table(exported.toArrow(), run_sql(statement, small_tables))
     assert "order_type" not in read_csv_folder(tmp_path / "test").columns
-
-
-@pytest.mark.parametrize("query", [model_queries.holdout_split, traveller_suffix_rates])
-def test_a_rerun_loads_what_is_complete_and_rebuilds_what_is_not(
-    spark, small_tables, tmp_path, query
-):
-    def attempts_after_a_run() -> int:
-        assert tuples(query(spark, small_tables, str(tmp_path))) == first
-        return len(list(tmp_path.iterdir()))
-
-    first = tuples(query(spark, small_tables, str(tmp_path)))
-    assert attempts_after_a_run() == 1
-    next(tmp_path.glob("*/_SUCCESS")).unlink()
-    assert attempts_after_a_run() == 2

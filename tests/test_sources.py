@@ -12,6 +12,7 @@ from habitscope.sources.csv_files import read_csv, write_csv, write_submission
 from habitscope.sources.event_log import load_event_files
 from habitscope.sources.queries import shard_log_lines
 from habitscope.sources.reports import append_to_log, read_log
+from habitscope.sources.tables import read_table
 from habitscope.sources.text_files import shard_text_file
 from habitscope.sources.travel_csv import describe_delivery, read_delivery
 from habitscope.storage import load_stored, materialize, scratch_scope, shared_folder, store_once
@@ -104,6 +105,15 @@ def test_a_delivery_is_stacked_by_column_name(spark, tmp_path):
     assert ("order_future", "test", "order_type", 1, 1, 0, None) in report
 
 
+def test_supplied_features_may_have_any_names(spark, tmp_path):
+    name = "external_features"
+    (tmp_path / f"{name}_train.csv").write_text("userid,loyalty,future_order_type\n1,0.5,1\n")
+    (tmp_path / f"{name}_test.csv").write_text("userid,loyalty\n2,NaN\n")
+    read_delivery(spark, str(tmp_path), [name])[name].write.parquet(f"{tmp_path}/{name}.parquet")
+    table = read_table(spark, str(tmp_path), name)
+    assert tuples(table, "userid", "loyalty", "origin") == [(1, 0.5, "train"), (2, None, "test")]
+
+
 def test_a_submission_has_no_header_and_four_decimals(spark, tmp_path):
     scores = frame(spark, [(1, 0.123456), (2, 1.0)], uid="bigint", score="double").coalesce(1)
     write_submission(scores, "uid", "score", str(tmp_path / "out"))
