@@ -26,6 +26,9 @@ SLICES_PER_PARTITION = 4
 # These two bound the sample (about a million rows) and what is collected from it.
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 32
+# Even a small table has this many, so a trial run on a sample uses the plan of the full run.
+MIN_SLICES = 4
+TINY_TABLE_ROWS = 500
 
 _GROUP = "_group"
 _REACHED = "_cuts_reached"
@@ -108,14 +111,14 @@ def _is_among(keys: Sequence[str | Column], groups: Collection[int]) -> Column:
 
 
 def _sample(rows: DataFrame) -> DataFrame | None:
-    """About `SAMPLES_PER_SLICE` rows for every slice's worth; None if all rows fit in one."""
+    """About `SAMPLES_PER_SLICE` rows for every slice's worth; None for a tiny table."""
     spark = rows.sparkSession
-    total = rows.count()
-    slices = min(shuffle_partitions(spark) * SLICES_PER_PARTITION, MAX_SLICES)
-    slice_rows = max(total / slices, MIN_SLICE_ROWS.get(spark))
-    if total <= slice_rows:
+    total, least_rows = rows.count(), MIN_SLICE_ROWS.get(spark)
+    if total <= min(TINY_TABLE_ROWS, least_rows):
         return None
-    return rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=_SAMPLE_SEED)
+    slices = min(shuffle_partitions(spark) * SLICES_PER_PARTITION, total / least_rows, MAX_SLICES)
+    sample_rows = SAMPLES_PER_SLICE * max(slices, MIN_SLICES)
+    return rows.sample(min(1.0, sample_rows / total), seed=_SAMPLE_SEED)
 
 
 def _sort_columns(rows: DataFrame, keys: Sequence[str], order: Sequence[SortKey]) -> DataFrame:

@@ -29,7 +29,7 @@ class Setting:
 
 # Largest unpacked size of a lookup table that is broadcast instead of shuffled.
 BROADCAST_BYTES = Setting("spark.habitscope.broadcastBytes", 64 * 1024 * 1024)
-# A group of fewer rows is never worth spreading over several tasks.
+# Smallest slice of a hot group, unless that is more than a quarter of the table.
 MIN_SLICE_ROWS = Setting("spark.habitscope.minSliceRows", 10_000)
 # Independent jobs, such as the fits of several folds, that are submitted at once.
 CONCURRENT_JOBS = Setting("spark.habitscope.concurrentJobs", 8)

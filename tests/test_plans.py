@@ -1,4 +1,4 @@
-"""What the physical plans of the feature tables must and must not contain."""
+"""What the physical plans of the jobs must and must not contain."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import pytest
 from habitscope.plans.retention import feature_queries as viewers
 from habitscope.plans.retention.features import viewer_features
 from habitscope.plans.retention.log_queries import clean_event_log
+from habitscope.plans.retention.model_queries import assign_folds
 from habitscope.plans.travel.feature_queries import propensity_features
 from habitscope.sources.tables import read_table
 from tests.frames import can_be_compiled, physical_plan
@@ -16,8 +17,8 @@ from tests.frames import can_be_compiled, physical_plan
 UNSCALABLE = ("Python", "Pandas", "Cartesian", "NestedLoop", "SinglePartition", "percentile(")
 
 
-@pytest.mark.parametrize("query", [viewers.retention_features, propensity_features])
-def test_feature_tables_stay_distributed_and_in_the_jvm(spark, medium_tables, query):
+@pytest.mark.parametrize("query", [viewers.retention_features, propensity_features, assign_folds])
+def test_jobs_stay_distributed_and_in_the_jvm(spark, medium_tables, query):
     plan = physical_plan(query(spark, medium_tables))
     assert [operator for operator in UNSCALABLE if operator in plan] == []
 
