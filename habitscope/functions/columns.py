@@ -29,6 +29,11 @@ def array_literal(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def map_literal(values: Mapping[str, object], value_type: str) -> Column:
+    """Like `array_literal`, for a constant map with text keys."""
+    return F.from_json(F.lit(json.dumps(dict(values))), f"map<string, {value_type}>")
+
+
 def computed_once(value: Column) -> Column:
     """The value behind a one-row generator, for `select`.
 

@@ -58,13 +58,27 @@ class Lookup:
         """Join `rows` to the table; `how` is 'left', 'inner', 'left_semi' or 'left_anti'."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), keys, how, null_safe)
-        copies = salt_count(rows, keys)
-        if copies is None:
-            return join_on(rows, self.table, keys, how, null_safe)
-        # Salting by input partition also parts identical rows, and repeats when a task is retried.
-        salted = rows.withColumn(_SALT, F.spark_partition_id() % copies)
-        copied = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
-        return join_on(salted, copied, [*keys, _SALT], how, null_safe).drop(_SALT)
+        return salted_join(rows, self.table, keys, how, null_safe)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    null_safe: bool = False,
+) -> DataFrame:
+    """Shuffle join that spreads each hot key of `rows` over as many tasks as it needs.
+
+    `rows` is read several times, so pass a scan or a materialized table.
+    """
+    copies = salt_count(rows, keys)
+    if copies is None:
+        return join_on(rows, table, keys, how, null_safe)
+    # Salting by input partition also parts identical rows, and repeats when a task is retried.
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % copies)
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
+    return join_on(salted, copied, [*keys, _SALT], how, null_safe).drop(_SALT)
 
 
 def enrich(

@@ -77,8 +77,12 @@ def salt_count(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     if not hot:
         return None
     typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    slices = max(hot.values()) // SAMPLES_PER_SLICE + 1
-    return F.when(_is_among(typed_keys, hot), slices).otherwise(1)
+    # Rounding up to powers of two keeps the expression short, however many keys are hot.
+    by_slices: dict[int, list[int]] = {}
+    for group, sampled in hot.items():
+        by_slices.setdefault(2 ** (sampled // SAMPLES_PER_SLICE).bit_length(), []).append(group)
+    counts = [F.when(_is_among(typed_keys, groups), n) for n, groups in sorted(by_slices.items())]
+    return F.coalesce(*counts, F.lit(1))
 
 
 def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> SlicedGroups | None:
