@@ -84,7 +84,7 @@ def test_the_model_is_the_textbook_one(spark, english, english_batch):
 
 def test_a_pruned_model_is_still_a_distribution(spark, english, english_batch):
     model = fit_kneser_ney(numbered(spark, english), ModelSize(order=4, max_ngrams=2000))
-    assert 0 < len(model.probabilities[0]) <= 2000
+    assert 0 < model.hashes.nbytes + model.weights.nbytes <= 24 * 2000
     bits, tokens = model.coder.token_bits, np.arange(1, model.coder.token_count + 1)
     for key in model.coder.ngrams(*english_batch)[:200]:
         assert model.probability(key >> bits << bits | tokens).sum() == pytest.approx(1, abs=1e-5)
