@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitscope.llm.arrays import run_positions, scramble, sort_by_key
+from habitscope.storage import materialize
 
 # The counts of one level are within a fifth of their mean. 1, 2 and 3 have a level each.
 LEVEL_BASE = 1.5
@@ -54,7 +55,8 @@ def build_filter(levels: DataFrame, words: int) -> np.ndarray:
 
     parts = levels.select("key", "level").mapInArrow(set_bits, "places binary, bits binary")
     result = np.zeros(words, np.uint64)
-    for places, bits in parts.collect():
+    # Stored first and then fetched piece by piece, so that only the filter itself is held whole.
+    for places, bits in materialize(parts).toLocalIterator():
         result[np.frombuffer(places, np.uint32)] |= np.frombuffer(bits, np.uint64)
     return result
 
