@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable, Iterator, Sequence
-from itertools import product
+from itertools import chain, product
 from pathlib import Path
 from typing import NamedTuple
 
@@ -25,6 +25,8 @@ from habitscope.llm.texts import BATCH_BYTES, byte_set, raw_bytes
 # A worker remembers the ids of this many short segments, in about 80 MB.
 CACHED_SEGMENTS = 400_000
 CACHED_SEGMENT_CHARS = 32
+# A tokenizer takes about a kilobyte for each text that it returns, however short.
+_CALL_SEGMENTS = 4096
 
 BatchEncode = Callable[[list[str]], list[list[int]]]
 
@@ -112,7 +114,8 @@ class SegmentEncoder:
         packed = list(map(self._known.get, segments))
         new = [place for place, ids in enumerate(packed) if ids is None]
         unknown = segments[new].tolist()
-        for place, segment, ids in zip(new, unknown, self._encode(unknown)):
+        calls = (unknown[at : at + _CALL_SEGMENTS] for at in range(0, len(new), _CALL_SEGMENTS))
+        for place, segment, ids in zip(new, unknown, chain.from_iterable(map(self._encode, calls))):
             packed[place] = array("I", ids).tobytes()
             if len(self._known) < CACHED_SEGMENTS and len(segment) <= CACHED_SEGMENT_CHARS:
                 self._known[segment] = packed[place]
