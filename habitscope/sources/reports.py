@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitscope.sources.schemas import to_ddl
-from habitscope.storage import shared_folder
+from habitscope.storage import lasting_folder
 
 
 def report_table(
@@ -24,7 +24,7 @@ def report_table(
 
 def default_score_log(spark: SparkSession) -> str:
     """The log that all runs on one shared folder add to."""
-    return f"{shared_folder(spark)}/habitscope/score-log"
+    return f"{lasting_folder(spark)}/habitscope/score-log"
 
 
 def append_to_log(scores: DataFrame, log: str, model_name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not _is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="habitscope-"))
     return context.getCheckpointDir()
@@ -37,11 +38,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/habitscope/{label}-{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """Like `shared_folder`, but the same for every application of a local session too."""
+    if spark.conf.get(CHECKPOINT_SETTING, None) or not _is_local(spark):
+        return shared_folder(spark)
+    return tempfile.gettempdir()
+
+
 def write_scratch(rows: DataFrame) -> str:
     """Write the rows to a new folder that is removed when the application ends."""
-    path = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
-    file_system, location = _locate(rows.sparkSession, path)
+    return fill_scratch(rows.sparkSession, rows.write.parquet)
+
+
+def fill_scratch(spark: SparkSession, write: Callable[[str], None]) -> str:
+    """Like `write_scratch`, for anything that writes to a path."""
+    path = new_folder(spark, "scratch")
+    write(path)
+    file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
     _scoped_scratch.get([]).append(path)
     return path
@@ -85,10 +98,14 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def require_unused(spark: SparkSession, path: str) -> None:
     """Fail now, and not after hours of work, if a job would not be able to write its output."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
+    if exists(spark, path):
         raise FileExistsError(f"{path} already exists")
 
 
@@ -112,24 +129,28 @@ def is_stored(spark: SparkSession, path: str) -> bool:
 
 
 def load_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Load a table that `store_once` completed."""
+    """Load the newest table that was completely stored at `path`."""
     attempts = _finished_attempts(spark, path)
     if not attempts:
         raise FileNotFoundError(f"No completely stored table at {path}")
-    return spark.read.parquet(attempts[0])
+    return spark.read.parquet(attempts[-1])
 
 
 def write_attempt(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store a table in a new subfolder of `path`, out of the way of any interrupted write."""
-    return write_table(rows, f"{path}/attempt-{uuid.uuid4().hex}", *partition_by)
+    return write_table(rows, f"{path}/attempt-{time.time_ns()}-{uuid.uuid4().hex}", *partition_by)
 
 
 def stored_tables(spark: SparkSession, folder: str) -> dict[str, str]:
     """Map each subfolder in which a `write_attempt` finished to the path of its files."""
-    attempts = reversed(_finished_attempts(spark, f"{folder}/*"))
+    attempts = _finished_attempts(spark, f"{folder}/*")
     return {attempt.split("/")[-2]: attempt for attempt in attempts}
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def _finished_attempts(spark: SparkSession, pattern: str) -> list[str]:
     file_system, markers = _locate(spark, f"{pattern}/attempt-*/_SUCCESS")
     found = file_system.globStatus(markers) or []
