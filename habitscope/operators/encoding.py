@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -13,6 +13,8 @@ from habitscope.operators.reshape import listed_long
 from habitscope.operators.windows import number_rows
 from habitscope.storage import materialize
 
+_CODE_BITS = {"tinyint": 7, "smallint": 15, "int": 31, "bigint": 63}
+
 
 class CategoryDictionary:
     """Codes each column's values by their 0-based sorted rank; missing takes the code after them.
@@ -30,15 +32,22 @@ class CategoryDictionary:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, columns: Sequence[str], path: str | None = None
+        cls,
+        rows: DataFrame,
+        columns: Sequence[str],
+        path: str | None = None,
+        events: Column | int = 1,
     ) -> CategoryDictionary:
-        """Learn the codes of all columns in one scan, and store them at `path` if one is given."""
+        """Learn the codes of all columns in one scan, and store them at `path` if one is given.
+
+        `events` is the number of events that a row stands for.
+        """
         texts = {name: F.col(name).cast("string") for name in columns}
-        seen = rows.withColumn("_is_seen", F.lit(True))
+        seen = rows.withColumn("_events", F.lit(events))
         # The all-null rows of the listing give a code to missing even where nothing is missing.
-        listed = listed_long(seen, ["_is_seen"], texts, "column_name", "category")
+        listed = listed_long(seen, ["_events"], texts, "column_name", "category")
         counts = listed.groupBy("column_name", "category").agg(
-            F.count("_is_seen").alias("event_count")
+            F.coalesce(F.sum("_events"), F.lit(0)).alias("event_count")
         )
 
         numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
@@ -52,6 +61,16 @@ class CategoryDictionary:
     def load(cls, spark: SparkSession, path: str) -> CategoryDictionary:
         return cls(Lookup.read(spark, path))
 
+    def save(self, path: str) -> None:
+        self.table.write.parquet(path)
+
+    def has_same_codes(self, other: CategoryDictionary, columns: Sequence[str]) -> bool:
+        mine, theirs = (
+            one.table.where(F.col("column_name").isin(*columns)).drop("event_count")
+            for one in (self, other)
+        )
+        return mine.exceptAll(theirs).union(theirs.exceptAll(mine)).isEmpty()
+
     def encode(self, rows: DataFrame, columns: Sequence[str], data_type: str = "int") -> DataFrame:
         """Replace the columns by their codes. A value that was never seen counts as missing."""
         missing = self.table.where(F.col("category").isNull()).select("column_name", "code")
@@ -59,13 +78,16 @@ class CategoryDictionary:
         unknown = [column for column in columns if column not in missing_codes]
         if unknown:
             raise ValueError(f"The dictionary was not fitted on {unknown}")
+        for column in columns:
+            if missing_codes[column] >> _CODE_BITS[data_type]:
+                raise ValueError(f"{column} has too many categories for codes of type {data_type}")
 
         for column in columns:
             codes = self._lookup.part(
                 F.col("column_name") == column, _category=F.col("category"), _code=F.col("code")
             )
             keyed = rows.withColumn("_category", F.col(column).cast("string"))
-            code = F.coalesce("_code", F.lit(missing_codes[column])).try_cast(data_type)
+            code = F.coalesce("_code", F.lit(missing_codes[column])).cast(data_type)
             rows = codes.attach_to(keyed, ["_category"]).select(
                 *(code.alias(name) if name == column else name for name in rows.columns)
             )

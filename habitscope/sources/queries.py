@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from habitscope.operators.aggregates import Stat, with_group_stats
 from habitscope.sources.event_log import load_events
 from habitscope.sources.tables import read_table
-from habitscope.sources.text_files import LINE, LINES_PER_SHARD, SHARD, read_lines, write_shards
+from habitscope.sources.text_files import (
+    LINE,
+    LINES_PER_SHARD,
+    SHARD,
+    read_exact_lines,
+    write_shards,
+)
 from habitscope.storage import new_folder
 
 
@@ -23,5 +29,5 @@ def shard_log_lines(
     """Shard the text log, then list every line as read back, with its shard's name and size."""
     folder = folder or new_folder(spark, "shards")
     write_shards(read_table(spark, data_dir, "video_log_lines"), folder, max_lines)
-    lines = read_lines(spark, folder)
+    lines = read_exact_lines(spark, folder)
     return with_group_stats(lines, [SHARD], [Stat("count", LINE, "shard_lines")])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ TRAVEL_TABLES = (
     "user_profiles",
     "order_future",
 )
+# The tables with text columns, any of which may hold a line break.
+TEXT_TABLES = ("order_history", "user_comments", "user_profiles")
 
 
 def delivery_paths(folder: str, table: str) -> dict[str, str]:
@@ -28,14 +30,21 @@ def delivery_paths(folder: str, table: str) -> dict[str, str]:
 
 
 def read_delivery(
-    spark: SparkSession, folder: str, tables: Sequence[str] = TRAVEL_TABLES
+    spark: SparkSession,
+    folder: str,
+    tables: Sequence[str] = TRAVEL_TABLES,
+    multiline: Collection[str] = TEXT_TABLES,
 ) -> dict[str, DataFrame]:
-    """Read and stack each table's training and test data set, with its declared types."""
+    """Read and stack each table's training and test data set, with its declared types.
+
+    Only the `multiline` tables may have line breaks in a value. They are read a file per task, so
+    deliver a large one as a folder of files.
+    """
 
     def read(table: str) -> DataFrame:
         paths = delivery_paths(folder, table)
         if table not in SUPPLIED_TABLES:
-            return read_csv_origins(spark, paths, TABLES[table])
+            return read_csv_origins(spark, paths, TABLES[table], multiline=table in multiline)
         fixed = {name: TABLES[table][name] for name in SUPPLIED_TABLES[table]}
         return read_csv_origins(spark, paths, fixed, other_type="double")
 

@@ -68,6 +68,14 @@ def test_the_shard_listing_matches_the_files(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("max_lines", [1, 10])
+def test_a_byte_order_mark_stays_on_its_line(spark, tmp_path, max_lines):
+    lines = ["\ufeffa\tb", "a\tb", "\ufeff", "\ufeff\ufeffc", "", "\ufeffa\tb"]
+    tables = write_tables(tmp_path, {"video_log_lines": [{"line": line} for line in lines]})
+    listing = shard_log_lines(spark, tables, str(tmp_path / "shards"), max_lines)
+    assert tuples(listing, "line") == sorted(zip(lines))
+
+
 def test_sharding_never_replaces_existing_files(spark, log_file, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         shard_text_file(spark, log_file, str(tmp_path))
@@ -80,9 +88,15 @@ def test_csv_keeps_awkward_text_and_large_ids(spark, tmp_path):
     columns = {"text": "string", "id": "bigint", "number": "double"}
     table = frame(spark, [*rows, ("", 0, float("nan"))], **columns)
     write_csv(table.coalesce(2), str(tmp_path / "csv"))
-    assert Counter(tuples(read_csv(spark, str(tmp_path / "csv"), columns))) == Counter(
-        [*rows, (None, 0, None)]
-    )
+    read = read_csv(spark, str(tmp_path / "csv"), columns, multiline=True)
+    assert Counter(tuples(read)) == Counter([*rows, (None, 0, None)])
+
+
+def test_one_large_feature_file_is_read_in_parallel(spark, tmp_path):
+    lines = (f"{n},{n / 7},{n / 11}\n" for n in range(250_000))
+    (tmp_path / "features.csv").write_text("uid,a,b\n" + "".join(lines))
+    table = read_csv(spark, str(tmp_path / "features.csv"))
+    assert table.rdd.getNumPartitions() > 1 and table.count() == 250_000
 
 
 def test_csv_types_can_be_inferred_and_a_row_index_is_dropped(spark, tmp_path):
