@@ -10,32 +10,37 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from habitscope.functions import times
-from habitscope.functions.columns import named, or_zero
-from habitscope.functions.flags import flag
+from habitscope.functions.columns import named
 from habitscope.operators.combine import stack
 from habitscope.plans.retention.events import USER
 from habitscope.sources.schemas import to_ddl
-from habitscope.storage import stored_tables, write_attempt, write_table
+from habitscope.storage import materialize, scratch_scope, stored_tables, write_attempt, write_table
+from habitscope.streaming.keyed_table import BUCKET, in_buckets, only_matching
+
+# A merge stores only what it adds to the totals, except that every so many stores them whole.
+SNAPSHOT_EVERY = 16
 
 # Completions are summed in whole thousandths, so the order of the days cannot change a mean.
-_SUMS = {"plays": "bigint", "viewers": "bigint", "completions": "bigint", "thousandths": "double"}
-_VIEWINGS = {"vid": "bigint", USER: "bigint", **_SUMS}
-_TOTALS = {"vid": "bigint", **_SUMS, "days": "bigint"}
+_SUMS = {"plays": "bigint", "completions": "bigint", "thousandths": "double"}
+_VIEWINGS = {"vid": "bigint", USER: "bigint", **_SUMS, "viewers": "bigint", BUCKET: "int"}
+_TOTALS = {"vid": "bigint", **_SUMS, "viewers": "bigint", "days": "bigint"}
+_CHECKSUM_RANGE = 2**20
 
 
 class _Merge(NamedTuple):
-    """A merged day, with the paths of its viewings and of the totals that include it."""
+    """A merged day: its row count and checksum, and the paths of its viewings and its totals."""
 
     day: str
+    signature: str
     viewings: str
     totals: str
 
 
 class DailyVideoStats:
-    """A stored per-video table into which days are merged, each once and in any order.
+    """A stored per-video table into which days are merged, in any order.
 
-    Besides the running totals it keeps who saw which video on each day, which is what an exact
-    count of viewers needs. Earlier days' events are never read again.
+    Besides the totals it keeps who saw which video on each day, which is what an exact count of
+    viewers needs. Earlier days' events are never read again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -43,22 +48,37 @@ class DailyVideoStats:
         self._folder = folder
 
     def merged_days(self) -> list[str]:
-        """The days that the table holds, as ISO dates, in the order in which they were merged."""
-        return [merge.day for merge in self._merges()]
+        """The days that the table holds, as ISO dates, in the order in which they first came."""
+        return list(dict.fromkeys(merge.day for merge in self._merges()))
 
     def merge_days(self, events: DataFrame) -> list[str]:
-        """Merge a delivery of whole days of parsed events, and return the days that were new.
+        """Merge a delivery of whole days of parsed events, and return the days that changed.
 
-        The delivery is read once, and then every day is committed by itself.
+        The delivery is read once, and then every day is committed by itself. A day that comes again
+        unchanged is skipped, and one that comes with late rows replaces its earlier version. If it
+        lacks rows that were merged, the delivery is refused.
         """
-        new = events.withColumn("day", event_day()).where(~F.col("day").isin(self.merged_days()))
-        delivery = uuid.uuid4().hex
-        viewings = write_table(self._viewings(new), f"{self._folder}/viewings/{delivery}", "day")
-
-        days = sorted(day for (day,) in viewings.select("day").distinct().collect())
-        for day in days:
-            self._add_to_totals(day, delivery)
-        return days
+        held = {merge.day: merge for merge in self._merges()}
+        with scratch_scope(self._spark):
+            delivered = materialize(_daily_viewings(events))
+            signature = F.concat_ws("-", F.sum("plays"), F.sum("checksum"))
+            changed = {
+                day: found
+                for day, found in sorted(delivered.groupBy("day").agg(signature).collect())
+                if day not in held or held[day].signature != found
+            }
+            if not changed:
+                return []
+            for day in changed.keys() & held.keys():
+                self._require_growth(held[day], delivered.where(F.col("day") == day))
+
+            delivery = uuid.uuid4().hex
+            viewings = self._with_viewers(delivered.where(F.col("day").isin(*changed)))
+            path = f"{self._folder}/viewings/{delivery}"
+            write_table(in_buckets(viewings, USER, "day"), path, "day")
+        for day, found in changed.items():
+            self._add_to_totals(day, found, delivery, held.get(day))
+        return list(changed)
 
     def read(self) -> DataFrame:
         """Every video's events, distinct viewers, active days and mean completion."""
@@ -68,48 +88,61 @@ class DailyVideoStats:
             "active_days": F.col("days"),
             "one_video_play_per": F.try_divide("thousandths", "completions") / 1000,
         }
-        return self._latest_totals(self._merges()).select("vid", *named(columns))
+        return _added_up(self._live_totals(self._merges())).select("vid", *named(columns))
+
+    def _require_growth(self, earlier: _Merge, delivered: DataFrame) -> None:
+        both = stack([delivered, self._taken_back(earlier)])
+        gains = both.groupBy("vid", USER).agg(F.sum("plays").alias("gain"))
+        least, most = gains.agg(F.min("gain"), F.max("gain")).first()
+        if least < 0 or most == 0:
+            raise ValueError(f"The delivery of {earlier.day} lacks rows that were merged before")
 
-    def _viewings(self, events: DataFrame) -> DataFrame:
-        """The sums per day, video and user. A user is a viewer on their first day with the video.
+    def _with_viewers(self, delivered: DataFrame) -> DataFrame:
+        """Count a user as one of a video's `viewers` on their first day with it.
 
         Days are merged in date order, so that holds however many of them get merged before a stop.
+        Of the stored viewings, only those of the delivered pairs reach the shuffle.
         """
-        sums = {
-            "plays": F.count("*"),
-            "completions": F.count("completion_thousandths"),
-            "thousandths": F.sum("completion_thousandths"),
-        }
-        delivered = events.groupBy("day", "vid", USER).agg(*named(sums))
         merged = self._scan(_VIEWINGS, [merge.viewings for merge in self._merges()])
-        known_pairs = merged.where(F.col("viewers") == 1).select("vid", USER)
-
+        pairs = delivered.select("vid", USER)
+        known = only_matching(merged.where(F.col("viewers") == 1), pairs, USER).select("vid", USER)
         known_first = Window.partitionBy("vid", USER).orderBy(F.asc_nulls_first("day"))
         viewers = (F.row_number().over(known_first) == 1).cast("bigint")
-        both = stack([delivered, known_pairs]).withColumn("viewers", viewers)
-        return both.where(F.col("day").isNotNull())
+        return stack([delivered, known]).withColumn("viewers", viewers).dropna(subset="day")
 
-    def _add_to_totals(self, day: str, delivery: str) -> None:
-        """Write the next totals. Finishing that one write is what marks the day as merged."""
+    def _add_to_totals(
+        self, day: str, signature: str, delivery: str, replaced: _Merge | None
+    ) -> None:
+        """Write what the day changes. Finishing that one write is what marks it as merged."""
         merges = self._merges()
         viewings = self._scan(_VIEWINGS, [self._viewings_path(day, delivery)])
-        totals = {name: F.sum(name) for name in _SUMS}
-        totals["days"] = or_zero(F.max("days")) + flag(F.count(USER) > 0)
-        merged = stack([self._latest_totals(merges), viewings]).groupBy("vid").agg(*named(totals))
-        write_attempt(merged, f"{self._folder}/totals/{len(merges):06d}_{day}_{delivery}")
+        changes = [_added_up(viewings).withColumn("days", F.lit(1).cast("bigint"))]
+        if replaced:
+            changes.append(_added_up(self._taken_back(replaced)).withColumn("days", F.lit(-1)))
+        if len(merges) % SNAPSHOT_EVERY == 0:
+            changes.append(self._live_totals(merges))
+        name = f"{len(merges):06d}_{day}_{signature}_{delivery}"
+        write_attempt(_added_up(stack(changes)), f"{self._folder}/totals/{name}")
+
+    def _taken_back(self, merge: _Merge) -> DataFrame:
+        """A merged day's sums, negated. Its viewers stay counted, for its successor has them too."""
+        negated = {name: -F.col(name) for name in _SUMS}
+        return self._scan(_VIEWINGS, [merge.viewings]).select("vid", USER, *named(negated))
 
     def _merges(self) -> list[_Merge]:
         merges = []
         for name, totals in sorted(stored_tables(self._spark, f"{self._folder}/totals").items()):
-            _, day, delivery = name.split("_")
-            merges.append(_Merge(day, self._viewings_path(day, delivery), totals))
+            _, day, signature, delivery = name.split("_")
+            merges.append(_Merge(day, signature, self._viewings_path(day, delivery), totals))
         return merges
 
     def _viewings_path(self, day: str, delivery: str) -> str:
         return f"{self._folder}/viewings/{delivery}/day={day}"
 
-    def _latest_totals(self, merges: Sequence[_Merge]) -> DataFrame:
-        return self._scan(_TOTALS, [merge.totals for merge in merges[-1:]])
+    def _live_totals(self, merges: Sequence[_Merge]) -> DataFrame:
+        """The last whole totals and the changes since."""
+        snapshot = max(len(merges) - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+        return self._scan(_TOTALS, [merge.totals for merge in merges[snapshot:]])
 
     def _scan(self, columns: Mapping[str, str], paths: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(to_ddl(columns)).parquet(*paths)
@@ -118,3 +151,20 @@ class DailyVideoStats:
 def event_day() -> Column:
     """A parsed event's UTC date as ISO text. Times beyond the calendar share one day."""
     return F.coalesce(times.to_date(F.col("action_time")).cast("string"), F.lit("undated"))
+
+
+def _daily_viewings(events: DataFrame) -> DataFrame:
+    content = F.xxhash64("vid", USER, "completion_thousandths")
+    sums = {
+        "plays": F.count("*"),
+        "completions": F.count("completion_thousandths"),
+        "thousandths": F.sum("completion_thousandths"),
+        "checksum": F.sum(F.pmod(content, F.lit(_CHECKSUM_RANGE))),
+    }
+    return events.groupBy(event_day().alias("day"), "vid", USER).agg(*named(sums))
+
+
+def _added_up(rows: DataFrame) -> DataFrame:
+    """Per video, the sums of those totals that the rows have."""
+    sums = {name: F.sum(name) for name in _TOTALS if name != "vid" and name in rows.columns}
+    return rows.groupBy("vid").agg(*named(sums))

@@ -8,23 +8,43 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamingJob:
-    """A stream that is ready to start, and the way to read the table that it keeps current."""
+    """A stream that is ready to start, and the way to read the table that it keeps current.
+
+    With `large_state` it keeps its state in RocksDB, off the heap, unless the session names a store.
+    """
 
     writer: DataStreamWriter
     folder: str
     read: Callable[[], DataFrame]
+    large_state: bool = False
 
     def start(self, **trigger) -> StreamingQuery:
         """Start with the arguments of `DataStreamWriter.trigger`, such as `processingTime`."""
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = writer.trigger(**trigger) if trigger else writer
+        settings = SparkSession.active().conf
+        # A query copies the session's settings as it starts, so they can be restored at once.
+        with _starting:
+            if not self.large_state or settings.get(STATE_STORE, None):
+                return writer.start()
+            settings.set(STATE_STORE, ROCKSDB)
+            try:
+                return writer.start()
+            finally:
+                settings.unset(STATE_STORE)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""

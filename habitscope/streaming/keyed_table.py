@@ -4,18 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from habitscope.operators.combine import stack
+from habitscope.operators.joins import Lookup
 from habitscope.operators.ordering import tail_per_key
 from habitscope.storage import stored_tables, write_attempt
 
+BUCKET = "_bucket"
+BUCKETS = 4096
+
 _BATCH = "_batch"
 
 
+def in_buckets(rows: DataFrame, key: str, *folders: str) -> DataFrame:
+    """Add the key's `BUCKET` and sort each file by it, so that Parquet can skip to a bucket."""
+    return rows.withColumn(BUCKET, _bucket(key)).sortWithinPartitions(*folders, BUCKET)
+
+
+def only_matching(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows stored `in_buckets` that agree with a wanted row. Other buckets are not read."""
+    lookup = Lookup.of(wanted.distinct())
+    touched = [bucket for (bucket,) in lookup.table.select(_bucket(key)).distinct().collect()]
+    return lookup.attach_to(stored.where(_is_among(touched)), wanted.columns, "left_semi")
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def _is_among(buckets: Sequence[int]) -> Column:
+    """One expression text, where `isin` would make a call to the JVM per bucket."""
+    return F.expr(f"{BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+
+
 class KeyedTable:
     """One current row per key.
 
@@ -36,7 +61,7 @@ class KeyedTable:
         self._spark = spark
         self._path = path
         self._keys = keys
-        self._stored_schema = StructType(list(schema.fields)).add(_BATCH, "long")
+        self._stored_schema = StructType(list(schema.fields)).add(_BATCH, "long").add(BUCKET, "integer")
         self._snapshot_every = snapshot_every
 
     def has_batch(self, batch: int) -> bool:
@@ -44,12 +69,15 @@ class KeyedTable:
         return any(stored >= batch for stored in writes)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `matching`, only those that agree with one of its rows."""
+        """The current rows; with `matching`, only those that agree with one of its rows.
+
+        `matching` must have the first key, by which the rows are bucketed.
+        """
         _, writes = self._live_writes()
         rows = self._scan(writes)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return (self._newest(rows) if len(writes) > 1 else rows).drop(_BATCH)
+            rows = only_matching(rows, matching, self._keys[0])
+        return (self._newest(rows) if len(writes) > 1 else rows).drop(_BATCH, BUCKET)
 
     def upsert(self, changed: DataFrame, batch: int) -> bool:
         """Replace or add the `changed` rows, one per key. False if the batch is stored already."""
@@ -57,11 +85,10 @@ class KeyedTable:
             return False
         rows = changed.withColumn(_BATCH, F.lit(batch).cast("long"))
         snapshot, writes = self._live_writes()
-        if len(writes) < self._snapshot_every:
-            write_attempt(rows, f"{self._path}/changes/{snapshot}/{batch}")
-        else:
-            whole = self._newest(stack([self._scan(writes), rows]))
-            write_attempt(whole, f"{self._path}/snapshots/{batch}")
+        folder = f"changes/{snapshot}"
+        if len(writes) >= self._snapshot_every:
+            rows, folder = self._newest(stack([self._scan(writes), rows])), "snapshots"
+        write_attempt(in_buckets(rows, self._keys[0]), f"{self._path}/{folder}/{batch}")
         return True
 
     def _live_writes(self) -> tuple[str, dict[int, str]]:

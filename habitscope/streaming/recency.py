@@ -44,8 +44,8 @@ def action_recency(
             return
         with scratch_scope(events.sparkSession):
             arrived = materialize(events.groupBy(*events.columns).agg(F.count("*").alias("events")))
-            stored = table.read(matching=arrived.select(USER).distinct())
-            counts = stack([arrived, stored.select(USER, TYPE, F.inline("recent"))])
+            stored = table.read(matching=arrived.select(USER))
+            counts = materialize(stack([arrived, stored.select(USER, TYPE, F.inline("recent"))]))
             table.upsert(_recency_rows(counts, horizons), batch)
 
     writer = merge_timeline(actions, orders).writeStream.foreachBatch(apply)

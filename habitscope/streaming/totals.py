@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def user_totals(log: DataFrame, folder: str) -> StreamingJob:
         "last_time": F.max(TIME),
     }
     users = parse_events(log).groupBy(USER).agg(*named(totals))
-    return _keep_current(users, USER, folder)
+    return replace(_keep_current(users, USER, folder), large_state=True)
 
 
 def hourly_retention(log: DataFrame, folder: str) -> StreamingJob:

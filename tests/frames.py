@@ -6,6 +6,7 @@ import io
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,3 +64,29 @@ def can_be_compiled(executed: DataFrame) -> bool:
     with redirect_stdout(io.StringIO()) as text:
         executed.explain("codegen")
     return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text.getvalue()))) < 8_000
+
+
+@contextmanager
+def counting_rows_read(spark: SparkSession, path: str) -> Iterator[list[int]]:
+    """Fill a list with the rows read by each scan of `path` inside the block, in any job."""
+
+    def each(values) -> Iterator:
+        return (values.apply(index) for index in range(values.size()))
+
+    def finished_executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return each(store.executionsList().reverse())
+
+    store, reads = spark._jsparkSession.sharedState().statusStore(), []
+    before = next((execution.executionId() for execution in finished_executions()), -1)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    yield reads
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    numbers = (execution.executionId() for execution in finished_executions())
+    for number in takewhile(lambda number: number > before, numbers):
+        found = re.findall(r"(\d+) -> ([\d,]+)\|", store.executionMetrics(number).mkString("", "|", "|"))
+        values = {int(metric): int(value.replace(",", "")) for metric, value in found}
+        for node in each(store.planGraph(number).allNodes()):
+            if node.name().startswith("Scan") and path in node.desc():
+                rows = (one for one in each(node.metrics()) if one.name() == "number of output rows")
+                reads.append(values.get(next(rows).accumulatorId(), 0))

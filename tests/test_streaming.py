@@ -16,7 +16,7 @@ from habitscope.streaming.ingest import ingest_files, quarantined_lines, stored_
 from habitscope.streaming.keyed_table import KeyedTable
 from tests.awkward_tables import awkward_tables, write_table
 from tests.compare import assert_same_table, run_sql
-from tests.frames import frame, input_table, tuples
+from tests.frames import counting_rows_read, frame, input_table, tuples
 
 TABLES = awkward_tables()
 DELIVERIES = 3
@@ -91,6 +91,36 @@ def test_a_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path):
     assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {"2", "3"}
 
 
+def test_a_small_batch_reads_only_its_buckets(spark, tmp_path):
+    rows = spark.range(0, 600_000, 1, 1).selectExpr("id AS key", "id * 2 AS value")
+    table = KeyedTable(spark, str(tmp_path), ["key"], rows.schema)
+    table.upsert(rows, 0)
+    table.upsert(frame(spark, [(7, -1)], key="bigint", value="bigint"), 1)
+    with counting_rows_read(spark, str(tmp_path)) as reads:
+        assert tuples(table.read(frame(spark, [(7,), (8,)], key="bigint"))) == [(7, -1), (8, 16)]
+    assert 0 < sum(reads) <= 100_000
+
+
+def test_user_totals_keep_their_state_off_the_heap(spark, small_tables, tmp_path):
+    queries.stream_user_totals(spark, small_tables, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_late_rows_replace_their_day_and_a_partial_day_is_refused(spark, tmp_path):
+    def delivery(*viewings):
+        names = ("timestamp_of_behavior", "uid", "vid")
+        return parse_events(input_table(spark, "video_log", [dict(zip(names, v)) for v in viewings]))
+
+    early, late, next_day = [(0, 1, 9), (0, 2, 9)], [(0, 1, 9), (0, 3, 9), (0, 3, 8)], (10**8, 3, 9)
+    stats = DailyVideoStats(spark, str(tmp_path))
+    stats.merge_days(delivery(*early, next_day))
+    assert stats.merge_days(delivery(*early, *late, next_day)) == ["1970-01-01"]
+    with pytest.raises(ValueError, match="1970-01-01 lacks rows"):
+        stats.merge_days(delivery(*late))
+    assert tuples(stats.read()) == [(8, 1, 1, 1, None), (9, 5, 3, 2, None)]
+
+
 def test_days_merge_once_in_any_order_and_resume_after_a_stop(spark, tmp_path):
     viewings = [(1, 1, "10"), (1, 2, "0"), (1, 2, "0"), (2, 1, "5"), (3, 1, "-"), (3, 3, "5")]
     rows = [
