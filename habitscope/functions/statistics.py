@@ -13,6 +13,11 @@ def count_or_null(condition: Column) -> Column:
     return F.sum(F.when(condition, 1))
 
 
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """The mean of the non-null values, each counted `weight` times; null without any."""
+    return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
+
+
 def varies(value: Column) -> Column:
     """Whether a group holds two different values. Unlike a variance, this is free of noise."""
     return F.min(value) < F.max(value)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from habitscope.functions import times
 from habitscope.functions.flags import flag, scoped_flag
 from habitscope.functions.numbers import ratio, row_argmax, row_argmin
-from habitscope.functions.statistics import count_or_null
+from habitscope.functions.statistics import count_or_null, weighted_mean
 from habitscope.operators.aggregates import AGGREGATES
 from habitscope.operators.encoding import CategoryDictionary
 from habitscope.operators.feature_table import merge_blocks
@@ -117,9 +117,7 @@ def breadth(viewers: Viewers) -> Block:
 
 def priors(viewers: Viewers) -> Block:
     """The mean of six supplied retention probabilities over the user's events."""
-    return {
-        name: viewers.categories.measure(F.avg(name), "priors") for name in PRIOR_FEATURES.values()
-    }
+    return {name: viewers.prior(name) for name in PRIOR_FEATURES.values()}
 
 
 def band_engagement(viewers: Viewers) -> Block:
@@ -201,7 +199,7 @@ def recommendation_mix(viewers: Viewers) -> Block:
     played = viewers.distinct_count("recommended_type", played_only=True)
     counts = {
         f"recommended_type_{code}_counts": viewers.categories.measure(
-            count_or_null(F.col("recommended_type") == code), "feed_code"
+            F.sum(F.when(F.col("recommended_type") == code, F.col("events"))), "feed_code"
         )
         for code in COUNTED_FEED_CODES
     }
@@ -218,18 +216,19 @@ def recommendation_mix(viewers: Viewers) -> Block:
 def hot_item_affinity(viewers: Viewers) -> Block:
     """The user's different hot creators and their events on hot videos, also as shares."""
     hot_creators = viewers.creators.measure(F.count("whether_hot_creator"), "whether_hot_creator")
-    hot_events = viewers.videos.measure(F.sum("whether_hot_video"), "whether_hot_video")
+    on_hot_videos = F.sum(F.col("whether_hot_video") * F.col("events"))
+    hot_events = viewers.videos.measure(on_hot_videos, "whether_hot_video")
     return {
         "hot_creator_nums": hot_creators,
         "hot_creator_nums_per": ratio(hot_creators, viewers.creators.measure(F.count("creator"))),
         "hot_video_nums": hot_events,
-        "hot_video_nums_per": ratio(hot_events, viewers.videos.measure(F.count("*"))),
+        "hot_video_nums_per": ratio(hot_events, viewers.videos.measure(F.sum("events"))),
     }
 
 
 def content_age(viewers: Viewers) -> Block:
     """The mean age quartile of the videos seen: a leaning towards long-lived content."""
-    mean_bin = viewers.videos.measure(F.avg("age_bin"), "age_bin")
+    mean_bin = viewers.videos.measure(weighted_mean(F.col("age_bin"), F.col("events")), "age_bin")
     return {"action_upload_time_delta_imp_mean": mean_bin}
 
 
@@ -268,7 +267,8 @@ def viewer_features(
 ) -> DataFrame:
     """One row per user of a raw log, with the columns of the named blocks.
 
-    Pass the training log's `dictionary` to describe users for scoring.
+    `keep_priors` holds the six lookups, or one row per user of `cross_fitted_priors`. Pass the
+    training log's `dictionary` to describe users for scoring.
     """
     viewers = Viewers(log, keep_priors, dictionary, anchor)
     return viewers.table(merge_blocks(BLOCKS[name](viewers) for name in blocks))

@@ -1,4 +1,4 @@
-"""Statistics of creators and videos."""
+"""Statistics of creators and videos, from parsed events or from `merge_viewings` of them."""
 
 from __future__ import annotations
 
@@ -16,14 +16,20 @@ SKETCH_BITS = 14
 QUARTILE_RANK_ERROR = 0.001
 
 
+def merge_viewings(events: DataFrame, *keep: str) -> DataFrame:
+    """One row per user and `keep` values, with whether any was played and the number of `events`."""
+    sums = {name: F.sum(value) for name, value in _summands().items()}
+    return events.groupBy(USER, *keep).agg(F.max("played").alias("played"), *named(sums))
+
+
 def creator_popularity(events: DataFrame) -> DataFrame:
     """Each creator's videos, viewers and events, and whether all three reach their means."""
     measures = {
         "video_count_creator": F.count_distinct("vid"),
         "creator_fans_num": F.count_distinct(USER),
-        "creator_play_times": F.count("*"),
+        "creator_play_times": F.sum("events"),
     }
-    creators = _with_creator(events).groupBy("creator").agg(*named(measures))
+    creators = _with_creator(_with_summands(events)).groupBy("creator").agg(*named(measures))
     return flag_above_means(materialize(creators), list(measures), "whether_hot_creator")
 
 
@@ -57,14 +63,14 @@ def video_traits(
     """
     # Means of whole numbers do not depend on the order of summation, so equal videos stay equal.
     traffic = {
-        "video_play_counts": F.count("*"),
+        "video_play_counts": F.sum("events"),
         "video_play_people_nums": F.count_distinct(USER),
-        "one_video_play_per": F.avg("completion_thousandths") / 1000,
+        "one_video_play_per": F.try_divide(F.sum("thousandths"), F.sum("completions")) / 1000,
     }
-    mean_age = {"mean_age_days": F.avg("age_seconds") / DAY}
+    mean_age = {"mean_age_days": F.try_divide(F.sum("seconds"), F.sum("ages")) / DAY}
     measures = {**(traffic if popularity else {}), **(mean_age if age else {})}
 
-    videos = materialize(events.groupBy("vid").agg(*named(measures)))
+    videos = materialize(_with_summands(events).groupBy("vid").agg(*named(measures)))
     if popularity:
         videos = flag_above_means(videos, list(traffic), "whether_hot_video")
     if age:
@@ -74,3 +80,18 @@ def video_traits(
 
 def _with_creator(events: DataFrame) -> DataFrame:
     return events.where(F.col("creator").isNotNull())
+
+
+def _summands() -> dict[str, Column]:
+    """What one event adds to the sums behind the statistics."""
+    return {
+        "events": F.lit(1),
+        "completions": F.isnotnull("completion_thousandths").cast("int"),
+        "thousandths": F.col("completion_thousandths"),
+        "ages": F.isnotnull("age_seconds").cast("int"),
+        "seconds": F.col("age_seconds").cast("double"),
+    }
+
+
+def _with_summands(rows: DataFrame) -> DataFrame:
+    return rows if "events" in rows.columns else rows.withColumns(_summands())

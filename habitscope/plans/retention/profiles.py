@@ -7,28 +7,34 @@ from pyspark.sql import functions as F
 
 from habitscope.functions import times
 from habitscope.functions.columns import named, unchanged
+from habitscope.functions.numbers import floor_divide
 from habitscope.operators.joins import Lookup
 from habitscope.operators.ordering import comparable
 from habitscope.operators.reshape import to_long
-from habitscope.plans.retention.events import FIRST_EVENT_ORDER, TIME, USER
+from habitscope.plans.retention.events import CATEGORY_COLUMNS, FIRST_EVENT_ORDER, LABEL, TIME, USER
 
 # Feature prefix and column of each cohort, and the per-user measures averaged over it.
 COHORTS = {"age": "age", "gender": "gender", "edu": "education"}
 COHORT_MEASURES = ("video_nums", "hour_delta")
 
 
-def viewer_profiles(events: DataFrame) -> DataFrame:
-    """Per user: the most frequent gender, the first event's attributes, and overall activity.
+def merge_habits(events: DataFrame) -> DataFrame:
+    """One row per user, label, hour and combination of categories.
 
-    The events are reduced in three steps: per combination of attributes, per gender, and per user.
+    It has the number of its `events`, whether any was played, and the times of the first.
     """
-    hour = times.hour(F.col("action_time"))
-    variants = events.groupBy(USER, "gender", *FIRST_EVENT_ORDER[1:]).agg(
-        F.count("*").alias("video_nums"),
-        F.min(TIME).alias(TIME),
-        F.min(hour).alias("min_hour"),
-        F.max(hour).alias("max_hour"),
+    hour = floor_divide(F.col("action_time"), times.HOUR).alias("epoch_hour")
+    return events.groupBy(USER, LABEL, hour, *CATEGORY_COLUMNS).agg(
+        F.count("*").alias("events"),
+        F.max("played").alias("played"),
+        *(F.min(time).alias(time) for time in (TIME, "action_time")),
     )
+
+
+def viewer_profiles(habits: DataFrame) -> DataFrame:
+    """Per user: the most frequent gender, the first event's attributes, and overall activity."""
+    hour = times.hour(F.col("action_time"))
+    variants = habits.withColumns({"video_nums": F.col("events"), "min_hour": hour, "max_hour": hour})
     combined = named(
         {
             "first_event": F.min("first_event"),

@@ -2,6 +2,9 @@
 
 Each pass is an aggregate with a fixed-size state or a sliced window, so an id that many devices
 share is spread over the cluster like any other rows.
+
+Only the `events` pass reads the log itself. The others read one of two reductions of it: viewings,
+per user and video, and habits, per user, hour and combination of categories.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitscope.functions.columns import unchanged
-from habitscope.functions.statistics import count_or_null
+from habitscope.functions.statistics import count_or_null, weighted_mean
 from habitscope.functions.text import split_tags
 from habitscope.operators.encoding import CategoryDictionary
 from habitscope.operators.feature_table import SharedPass, SideTable, build_table
@@ -27,9 +30,9 @@ from habitscope.plans.retention.events import (
     read_fields,
     with_derived_fields,
 )
-from habitscope.plans.retention.items import creator_popularity, video_traits
+from habitscope.plans.retention.items import creator_popularity, merge_viewings, video_traits
 from habitscope.plans.retention.priors import with_priors
-from habitscope.plans.retention.profiles import viewer_profiles, with_cohort_means
+from habitscope.plans.retention.profiles import merge_habits, viewer_profiles, with_cohort_means
 from habitscope.session import once
 from habitscope.storage import materialize
 
@@ -58,9 +61,10 @@ class Viewers:
         self._fields = read_fields(log)
         self._events = with_derived_fields(self._fields)
         self._priors = priors
-        self._dictionary = once(
-            lambda: dictionary or CategoryDictionary.fit(self._events, ENCODED_COLUMNS)
-        )
+        self._viewings = once(self._merged_viewings)
+        self._habits = once(lambda: materialize(merge_habits(self._events)))
+        self._dictionary = once(lambda: dictionary or self._fit_dictionary())
+        self._user_priors = SideTable(USER, lambda wanted: priors)
         self.events = SharedPass("events", USER, self._event_rows)
         self.categories = SharedPass("categories", USER, self._category_rows)
         self.variety = SharedPass("variety", USER, self._distinct_categories)
@@ -82,13 +86,34 @@ class Viewers:
             count_or_null(counted & F.col("played") if played_only else counted), column
         )
 
+    def prior(self, name: str) -> Column:
+        """A prior's mean over the user's events, or its value if priors were given per user."""
+        if self._priors is not None and USER in self._priors.columns:
+            self.event_count()  # Users without priors still get their row.
+            return self._user_priors.column(name)
+        return self.categories.measure(weighted_mean(F.col(name), F.col("events")), "priors")
+
     def table(self, columns: Mapping[str, Column]) -> DataFrame:
         """One row per user with the given columns."""
         # Every pass holds every user, so the widest can be joined last and copied least.
         narrow = [self.tags, self.videos, self.creators, self.variety, self.categories]
-        parts = [*narrow, self.profile, self.events]
+        parts = [*narrow, self.profile, self.events, self._user_priors]
         return build_table(self._events.sparkSession, USER, parts, columns)
 
+    def _fit_dictionary(self) -> CategoryDictionary:
+        return CategoryDictionary.fit(self._habits(), ENCODED_COLUMNS, events=F.col("events"))
+
+    def _merged_viewings(self) -> DataFrame:
+        """The viewings with the columns that are needed, stored if they are read more than once."""
+        needed = {
+            "vid": self.videos.is_used() or bool(self.creators.needs),
+            "creator": self.creators.is_used(),
+            "tag": self.tags.is_used(),
+        }
+        kept = [column for column, is_needed in needed.items() if is_needed]
+        viewings = merge_viewings(self._events, *kept)
+        return materialize(viewings) if needed["vid"] or len(kept) > 1 else viewings
+
     def _event_rows(self, gaps: Sequence[str]) -> DataFrame:
         """The events, with `gap` and `played_gap` in milliseconds where they are needed."""
         if not gaps:
@@ -99,8 +124,8 @@ class Viewers:
         return with_derived_fields(fields)
 
     def _category_rows(self, needs: Sequence[str]) -> DataFrame:
-        """The events, with their 'priors' and their 'feed_code' where they are needed."""
-        rows = self._events
+        """The habits, with their 'priors' and their 'feed_code' where they are needed."""
+        rows = self._habits()
         if "priors" in needs:
             if self._priors is None:
                 raise ValueError("The priors block needs a table of priors")
@@ -111,29 +136,30 @@ class Viewers:
 
     def _distinct_categories(self, columns: Sequence[str]) -> DataFrame:
         """One row per user, `column` and value, with whether any such event was played."""
-        listed = to_long(self._events, [USER, "played"], unchanged(columns), "column", "value")
+        listed = to_long(self._habits(), [USER, "played"], unchanged(columns), "column", "value")
         return listed.groupBy(USER, "column", "value").agg(F.max("played").alias("played"))
 
     def _distinct_tags(self, needs: Sequence[str]) -> DataFrame:
         """One row per user and tag, with a null tag for untagged events."""
         tags = F.explode_outer(split_tags(F.col("tag"))).alias("tag")
-        return self._events.select(USER, tags).distinct()
+        return self._viewings().select(USER, tags).distinct()
 
     def _distinct_creators(self, needs: Sequence[str]) -> DataFrame:
         """One row per user and creator, null included, with `whether_hot_creator` if needed."""
-        rows = self._events.select(USER, "creator", "played")
+        rows = self._viewings().select(USER, "creator", "played")
         if needs:
-            hot = creator_popularity(self._events).where(F.col("whether_hot_creator") == 1)
+            hot = creator_popularity(self._viewings()).where(F.col("whether_hot_creator") == 1)
             rows = enrich(rows, hot.select("creator", *needs), ["creator"])
         return rows.groupBy(USER, "creator", *needs).agg(F.max("played").alias("played"))
 
     def _video_rows(self, needs: Sequence[str]) -> DataFrame:
-        """The events, with their video's `whether_hot_video` and `age_bin` where needed."""
-        traits = video_traits(self._events, "whether_hot_video" in needs, "age_bin" in needs)
-        return enrich(self._events.select(USER, "vid"), traits.select("vid", *needs), ["vid"])
+        """The viewings, with their video's `whether_hot_video` and `age_bin` where needed."""
+        rows = self._viewings()
+        traits = video_traits(rows, "whether_hot_video" in needs, "age_bin" in needs)
+        return enrich(rows.select(USER, "vid", "events"), traits.select("vid", *needs), ["vid"])
 
     def _profiles(self, wanted: Sequence[str]) -> DataFrame:
-        profiles = viewer_profiles(self._events)
+        profiles = viewer_profiles(self._habits())
         if not set(wanted) <= set(profiles.columns):
             profiles = with_cohort_means(materialize(profiles))
         encoded = [column for column in DEMOGRAPHICS if column in wanted]

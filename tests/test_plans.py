@@ -12,7 +12,7 @@ from habitscope.plans.retention.log_queries import clean_event_log
 from habitscope.plans.retention.model_queries import assign_folds
 from habitscope.plans.travel.feature_queries import propensity_features
 from habitscope.sources.tables import read_table
-from tests.frames import can_be_compiled, physical_plan
+from tests.frames import can_be_compiled, counting_rows_read, physical_plan
 
 UNSCALABLE = ("Python", "Pandas", "Cartesian", "NestedLoop", "SinglePartition", "percentile(")
 
@@ -38,6 +38,17 @@ def test_over_a_hundred_features_share_one_scan_and_one_shuffle(spark, small_tab
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
+def test_the_whole_feature_job_makes_six_passes_with_its_hot_user_split(
+    spark, small_tables, at_scale
+):
+    events = read_table(spark, small_tables, "video_log").count()
+    with counting_rows_read(spark, "video_log.parquet") as reads:
+        table = viewers.retention_features(spark, small_tables)
+        table.collect()
+    assert "_slice" in physical_plan(table)
+    assert 3 * events <= sum(reads) <= 6 * events
+
+
 def test_the_pass_over_all_fields_of_the_log_can_be_compiled(spark, small_tables):
     cleaned = clean_event_log(spark, small_tables)
     cleaned.collect()
