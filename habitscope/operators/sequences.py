@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitscope.functions.columns import named, or_zero
+from habitscope.functions.text import count_occurrences, ending
 from habitscope.operators.joins import enrich
 from habitscope.operators.ordering import Order, sort_keys
 from habitscope.operators.skew import SLICE, slice_groups
@@ -112,7 +113,36 @@ def text_pieces(
 
     part = F.floor(F.col("_row") / PIECE_ROWS).alias("_part")
     pieces = numbered.groupBy(*keys, SLICE, part).agg(_joined("_row", separator).alias("text"))
-    return pieces.select(*keys, F.struct(SLICE, "_part").alias("piece"), "text")
+    number = F.shiftleft(F.col(SLICE).cast("bigint"), 32) + F.col("_part")
+    return pieces.select(*keys, number.alias("piece"), "text")
+
+
+def summarise_pieces(
+    pieces: DataFrame, keys: Sequence[str], ending_length: int, pattern: str
+) -> DataFrame:
+    """Per group of `text_pieces`: the whole `text`, its `ending`, and the pattern's `occurrences`.
+
+    Each piece is searched where it lies. Unless `text` is selected, only the pieces' edges move. The
+    pattern must not overlap itself, so that a match never depends on matches in earlier pieces.
+    """
+    reach = len(pattern) - 1
+    if any(pattern.endswith(pattern[:length]) for length in range(1, reach + 1)):
+        raise ValueError(f"The pattern {pattern!r} can overlap itself")
+    text = F.col("text")
+    edges = {
+        "inside": count_occurrences(text, pattern),
+        "head": F.left(text, F.lit(reach)),
+        "tail": ending(text, max(reach, ending_length)),
+    }
+    earlier = Window.partitionBy(*keys).orderBy("piece").rowsBetween(-reach - 1, -1)
+    lead_in = ending(F.array_join(F.collect_list("tail").over(earlier), ""), reach)
+    across = count_occurrences(F.concat(lead_in, "head"), pattern)
+    counted = pieces.withColumns(edges).withColumn("across", across)
+    return counted.groupBy(*keys).agg(
+        _joined("piece", "").alias("text"),
+        ending(_joined("piece", "", "tail"), ending_length).alias("ending"),
+        F.sum(F.col("inside") + F.col("across")).alias("occurrences"),
+    )
 
 
 def join_texts(
@@ -158,7 +188,7 @@ def suffix_next_rates(
     return enrich(suffixes, rates, ["pattern"]).select(key, "length", or_zero("rate").alias("rate"))
 
 
-def _joined(position: str, separator: str) -> Column:
+def _joined(position: str, separator: str, text: str = "text") -> Column:
     """Aggregate: the non-null values of `text` in the order of `position`; null without any."""
-    texts = F.sort_array(F.collect_list(F.struct(position, "text")))["text"]
-    return F.when(F.count("text") > 0, F.array_join(texts, separator))
+    texts = F.sort_array(F.collect_list(F.struct(position, text)))[text]
+    return F.when(F.count(text) > 0, F.array_join(texts, separator))

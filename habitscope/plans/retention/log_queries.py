@@ -24,7 +24,11 @@ from habitscope.plans.retention.events import (
     clean_log,
     read_events,
 )
-from habitscope.plans.retention.users import find_inconsistent_users, user_tag_documents
+from habitscope.plans.retention.users import (
+    find_inconsistent_users,
+    user_tag_documents,
+    user_tag_pieces,
+)
 from habitscope.sources.tables import read_table
 from habitscope.storage import materialize, new_folder
 
@@ -82,9 +86,10 @@ def first_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def played_event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with, if it was played, the milliseconds since the user's previous played one."""
-    events = read_events(spark, data_dir).select(USER, TIME, "played")
-    return with_gaps(events, [USER], TIME, {"played_gap": F.col("played")})
+    """Every played event with the seconds since the user's previous played one."""
+    played = read_events(spark, data_dir).where("played").select(USER, TIME)
+    gaps = with_gaps(played, [USER], TIME, {"played_gap": F.lit(True)})
+    return gaps.withColumn("played_gap", F.col("played_gap") / 1000)
 
 
 def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +106,11 @@ def tag_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_tag_documents(read_events(spark, data_dir))
 
 
+def tag_document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same texts in pieces of bounded size, so that they can be of any length."""
+    return user_tag_pieces(read_events(spark, data_dir))
+
+
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration, play time and video age over all events, with exact quartiles."""
     age_days = elapsed_days(F.col("upload_time"), F.col("action_time"))

@@ -1,5 +1,6 @@
 SELECT
-    uid, timestamp_of_behavior, played,
-    if(played, timestamp_of_behavior - lag(timestamp_of_behavior) OVER alike, NULL) AS played_gap
+    uid, timestamp_of_behavior,
+    (timestamp_of_behavior - lag(timestamp_of_behavior) OVER in_time) / 1000 AS played_gap
 FROM {{parsed_events}}
-WINDOW alike AS (PARTITION BY uid, played ORDER BY timestamp_of_behavior)
+WHERE played
+WINDOW in_time AS (PARTITION BY uid ORDER BY timestamp_of_behavior)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitscope.functions import times
@@ -12,9 +12,11 @@ from habitscope.functions.text import has_tags, split_tags
 from habitscope.operators.cleaning import normalize_missing
 from habitscope.operators.combine import stack_origins
 from habitscope.operators.joins import widen
-from habitscope.operators.sequences import join_texts
+from habitscope.operators.sequences import join_texts, text_pieces
 from habitscope.plans.retention.events import LABEL, TIME, USER, user_summaries
 
+TAG_ORDER = (TIME, "vid", "tag")
+
 
 def find_inconsistent_users(log: DataFrame) -> DataFrame:
     """Users of a raw log whose attributes or label change, or who are active on several days."""
@@ -32,12 +34,17 @@ def find_inconsistent_users(log: DataFrame) -> DataFrame:
     return users.where(F.greatest(*facts) > 1)
 
 
+def user_tag_pieces(events: DataFrame) -> DataFrame:
+    """Each user's tags as `text`, in rows of bounded size to join by spaces in `piece` order."""
+    tagged = events.select(USER, *TAG_ORDER).where(has_tags(F.col("tag")))
+    return text_pieces(tagged, [USER], TAG_ORDER, _spaced_tags(), " ")
+
+
 def user_tag_documents(events: DataFrame) -> DataFrame:
     """All the tags that each user met, in time order, as one text, and their number."""
-    tagged = events.select(USER, TIME, "vid", "tag")
+    tagged = events.select(USER, *TAG_ORDER)
     tags = split_tags(F.col("tag"))
-    spaced = F.when(has_tags(F.col("tag")), F.array_join(tags, " "))
-    documents = join_texts(tagged, [USER], [TIME, "vid", "tag"], spaced, "tag_document", " ")
+    documents = join_texts(tagged, [USER], TAG_ORDER, _spaced_tags(), "tag_document", " ")
     counts = tagged.groupBy(USER).agg(or_zero(F.sum(F.array_size(tags))).alias("tag_count"))
     return widen(documents, [counts], [USER])
 
@@ -53,3 +60,7 @@ def users_with_embeddings(
     train = user_summaries(train_events).select(USER, LABEL, event_count)
     test = test_events.groupBy(USER).agg(F.count("*").alias("video_nums_0"))
     return widen(stack_origins(train, test), [embeddings], [USER])
+
+
+def _spaced_tags() -> Column:
+    return F.when(has_tags(F.col("tag")), F.array_join(split_tags(F.col("tag")), " "))

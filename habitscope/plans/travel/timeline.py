@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from habitscope.functions import times
 from habitscope.functions.columns import named
 from habitscope.functions.statistics import circular_mean
-from habitscope.functions.text import count_occurrences, ending
 from habitscope.operators.combine import stack, stack_distinct
 from habitscope.operators.ordering import tail_per_key
-from habitscope.operators.sequences import join_texts, with_gaps, with_steps
+from habitscope.operators.sequences import summarise_pieces, text_pieces, with_gaps, with_steps
 from habitscope.storage import materialize
 
 USER = "userid"
@@ -69,11 +68,12 @@ def typical_hours(actions: DataFrame, types: Sequence[int] = BOOKING_STEPS) -> D
     return chosen.groupBy(USER, TYPE).agg(*named(circular_mean(times.hour_angle(F.col(TIME)))))
 
 
+def sequence_pieces(timeline: DataFrame) -> DataFrame:
+    """Each user's event types as `text`, in rows of bounded size that sort by `piece`."""
+    return text_pieces(timeline, [USER], [TIME, TYPE], F.col(TYPE).cast("string"))
+
+
 def sequence_strings(timeline: DataFrame, length: int = 8, pattern: str = "5678") -> DataFrame:
     """Each user's event types as one string, its ending, and how often it holds the pattern."""
-    strings = join_texts(timeline, [USER], [TIME, TYPE], F.col(TYPE).cast("string"), "action_str")
-    return strings.select(
-        "*",
-        ending(F.col("action_str"), length).alias(f"last_{length}_str"),
-        count_occurrences(F.col("action_str"), pattern).alias("pattern_count"),
-    )
+    summary = summarise_pieces(sequence_pieces(timeline), [USER], length, pattern)
+    return summary.toDF(USER, "action_str", f"last_{length}_str", "pattern_count")

@@ -39,6 +39,25 @@ def test_a_stored_dictionary_codes_unseen_values_as_missing(spark, tmp_path):
         loaded.encode(spark.range(1), ["id"])
 
 
+def test_codes_that_do_not_fit_their_type_are_refused(spark):
+    rows = spark.range(40_000)
+    dictionary = CategoryDictionary.fit(rows, ["id"])
+    assert dictionary.encode(rows, ["id"]).agg(F.max("id")).first()[0] == 39_999
+    with pytest.raises(ValueError, match="too many categories"):
+        dictionary.encode(rows, ["id"], "smallint")
+
+
+@pytest.mark.parametrize("size", [1, 3, 100])
+def test_a_pattern_across_pieces_counts_once(spark, size):
+    text = "15678567856785671011567"
+    rows = [(1, at, text[at : at + size]) for at in range(0, len(text), size)]
+    pieces = frame(spark, rows, key="int", piece="int", text="string")
+    summary = sequences.summarise_pieces(pieces, ["key"], 8, "5678")
+    assert tuples(summary) == [(1, text, text[-8:], 3)]
+    with pytest.raises(ValueError, match="overlap"):
+        sequences.summarise_pieces(pieces, ["key"], 8, "565")
+
+
 def test_one_hot_takes_the_distinct_values_without_a_list(spark):
     rows = frame(spark, [(0, "b"), (1, "a.x"), (2, None)], id="int", kind="string")
     encoded = reshape.one_hot(rows, "kind")
