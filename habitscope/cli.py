@@ -1,7 +1,7 @@
 """Command line: `python -m habitscope <command>`, or the same module under `spark-submit`.
 
 Tables are Parquet, or CSV with a header where the path ends in `.csv`. No command overwrites
-existing output.
+existing output. A retention feature table has its category codes beside it, in `<table>.codes`.
 """
 
 from __future__ import annotations
@@ -17,12 +17,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from habitscope.learning.tuning import Grid, grid_report, stage_report
+from habitscope.operators.combine import ORIGIN, stack
 from habitscope.operators.encoding import CategoryDictionary
 from habitscope.plans.retention import priors as retention_priors
 from habitscope.plans.retention import training as retention
+from habitscope.plans.retention.backtest import backtest_files
 from habitscope.plans.retention.events import CATEGORY_COLUMNS, parse_events
 from habitscope.plans.retention.features import viewer_features
-from habitscope.plans.retention.stacking import learners_with_rounds, stacked_submission
+from habitscope.plans.retention.model_queries import FOLD_SEED, FOLDS
+from habitscope.plans.retention.saved_model import SavedModel
+from habitscope.plans.retention.stacking import (
+    learners_with_rounds,
+    stack_saved_models,
+    stacked_submission,
+)
+from habitscope.plans.retention.tastes import taste_vectors
 from habitscope.plans.retention.viewers import ANCHOR_DATE
 from habitscope.plans.travel import training as propensity
 from habitscope.plans.travel.features import traveller_features
@@ -33,8 +42,8 @@ from habitscope.sources.reports import default_score_log
 from habitscope.sources.schemas import TABLES
 from habitscope.sources.tables import on_local_clock, read_table, without_nan
 from habitscope.sources.text_files import LINES_PER_SHARD, shard_text_file
-from habitscope.sources.travel_csv import TRAVEL_TABLES, read_delivery
-from habitscope.storage import load_stored, require_unused
+from habitscope.sources.travel_csv import TEXT_TABLES, TRAVEL_TABLES, read_delivery
+from habitscope.storage import exists, load_stored, require_unused
 from habitscope.streaming.daily_videos import DailyVideoStats
 from habitscope.streaming.ingest import PART, ingest_files, stored_events
 
@@ -59,7 +68,7 @@ def ingest_new(spark: SparkSession, source: str, folder: str) -> None:
 
 
 def merge_days(spark: SparkSession, log: str, folder: str) -> None:
-    """Merge the days of a log that are not merged yet into stored per-video statistics."""
+    """Merge the new days of a log, and those with late rows, into stored per-video statistics."""
     days = DailyVideoStats(spark, folder).merge_days(parse_events(_read_log(spark, log)))
     print(f"Merged {len(days)} days: {' '.join(days)}")
 
@@ -75,52 +84,89 @@ def fit_priors(spark: SparkSession, log: str, output: str) -> None:
     fitted.select(*TABLES["keep_priors"]).write.parquet(output)
 
 
+def fit_user_priors(spark: SparkSession, log: str, test: str, output: str) -> None:
+    """Fit priors that never see a user's own label, as <output>/origin=train and origin=test."""
+    events = (parse_events(_read_log(spark, path)) for path in (log, test))
+    priors = retention_priors.cross_fitted_priors(*events, FOLDS, FOLD_SEED)
+    priors.write.parquet(output, partitionBy=ORIGIN)
+
+
+def fit_embeddings(spark: SparkSession, log: str, test: str, output: str) -> None:
+    """Derive the taste vectors that stacking reads from the training and the test log."""
+    _write(taste_vectors(stack(parse_events(_read_log(spark, p)) for p in (log, test))), output)
+
+
 def retention_features(
     spark: SparkSession, log: str, priors: str, output: str, dictionary: str | None, anchor: date
 ) -> None:
     """Build the retention feature table of a training or test log."""
-    codes = CategoryDictionary.load(spark, dictionary) if dictionary else None
     events, lookups = _read_log(spark, log), _read(spark, priors)
+    if dictionary:
+        codes = CategoryDictionary.load(spark, dictionary)
+    else:
+        codes = CategoryDictionary.fit(parse_events(events), CATEGORY_COLUMNS)
     _write(viewer_features(events, lookups, dictionary=codes, anchor=anchor), output)
+    codes.save(_codes_path(output))
 
 
 def train(spark: SparkSession, features: str, model: str, max_rounds: int) -> None:
     """Train and save the retention model. Its training sets stay in <model>/sets."""
-    settings = replace(retention.MODEL, max_rounds=max_rounds)
-    curve = retention.train_model(_read(spark, features), model, settings).curve
+    settings, codes = replace(retention.MODEL, max_rounds=max_rounds), _codes(spark, features)
+    curve = retention.train_model(_read(spark, features), model, settings, dictionary=codes).curve
+    if codes:
+        codes.save(_codes_path(f"{model}/sets"))
     print(f"Validation AUC {curve.best_auc} with {curve.best_round} trees")
 
 
 def score(spark: SparkSession, features: str, model: str, output: str) -> None:
-    """Score a feature table with a saved retention model."""
-    _write(retention.score_users(_read(spark, features), model), output)
+    """Score a feature table with a saved retention model that has the same category codes."""
+    _write(SavedModel(spark, model).score(_read(spark, features), _codes(spark, features)), output)
+
+
+def backtest(
+    spark: SparkSession, source: str, priors: str, model: str, output: str, quarantine: str
+) -> None:
+    """Score a labelled text log with a saved model, and measure its AUC and accuracy."""
+    _write(backtest_files(spark, source, _read(spark, priors), model, quarantine), output)
 
 
 def grid_search(spark: SparkSession, sets: str, model: str, max_rounds: int, grid: Grid) -> None:
     """Try every combination of a grid on stored training sets, and save the best model."""
-    base = replace(retention.SEARCH_START, max_rounds=max_rounds)
-    candidates = retention.search_grid(load_stored(spark, sets), model, base, grid)
+    base, codes = replace(retention.SEARCH_START, max_rounds=max_rounds), _codes(spark, sets)
+    candidates = retention.search_grid(load_stored(spark, sets), model, base, grid, codes)
     grid_report(spark, candidates, grid).show(len(candidates))
 
 
 def staged_search(spark: SparkSession, sets: str, model: str, max_rounds: int) -> None:
     """Tune one parameter group at a time on stored training sets, and save the best model."""
-    start = replace(retention.STAGED_START, max_rounds=max_rounds)
-    candidates = retention.search_in_stages(load_stored(spark, sets), model, start)
+    start, codes = replace(retention.SEARCH_START, max_rounds=max_rounds), _codes(spark, sets)
+    candidates = retention.search_in_stages(load_stored(spark, sets), model, start, dictionary=codes)
     stage_report(spark, candidates, retention.STAGES).show(len(candidates))
 
 
-def stack(
-    spark: SparkSession, features: str, test: str, embeddings: str, output: str, max_rounds: int
+def stack_models(
+    spark: SparkSession,
+    features: str,
+    test: str,
+    embeddings: str,
+    output: str,
+    models: Sequence[str] | None,
+    max_rounds: int,
 ) -> None:
-    """Stack three boosted models under a decision tree, and write the test submission."""
+    """Stack boosted models under a decision tree, and write the test submission."""
     tables = [_read(spark, path) for path in (features, test, embeddings)]
-    stacked_submission(*tables, output, learners_with_rounds(max_rounds))
+    if models:
+        stack_saved_models(models, *tables, output)
+    else:
+        stacked_submission(*tables, output, learners_with_rounds(max_rounds))
 
 
-def ingest_travel(spark: SparkSession, source: str, tables: str, utc_offset: float) -> None:
+def ingest_travel(
+    spark: SparkSession, source: str, tables: str, utc_offset: float, multiline: Sequence[str]
+) -> None:
     """Turn a folder of <table>_train.csv and <table>_test.csv into a folder of travel tables."""
-    for name, table in read_delivery(spark, source, [*TRAVEL_TABLES, "external_features"]).items():
+    names = [*TRAVEL_TABLES, "external_features"]
+    for name, table in read_delivery(spark, source, names, multiline).items():
         on_local_clock(table, utc_offset).write.parquet(f"{tables}/{name}.parquet")
 
 
@@ -164,6 +210,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("merge-days", merge_days, "log", "folder")
     add("fit-dictionary", fit_dictionary, "log", "output")
     add("fit-priors", fit_priors, "log", "output")
+    add("fit-user-priors", fit_user_priors, "log", "test", "output")
+    add("fit-embeddings", fit_embeddings, "log", "test", "output")
     viewers = add("retention-features", retention_features, "log", "priors", "output")
     viewers.add_argument("--dictionary", help="output of fit-dictionary (default: fit on this log)")
     viewers.add_argument(
@@ -173,14 +221,20 @@ def build_parser() -> argparse.ArgumentParser:
     search_rounds = retention.SEARCH_START.max_rounds
     add("train", train, "features", "model", max_rounds=retention.MODEL.max_rounds)
     add("score", score, "features", "model", "output")
+    add("backtest", backtest, "source", "priors", "model", "output", "quarantine")
     search = add("grid-search", grid_search, "sets", "model", max_rounds=search_rounds)
     search.add_argument(
         "--grid", type=json.loads, default=retention.GRID, help='as JSON: {"max_depth": [4, 6]}'
     )
     add("staged-search", staged_search, "sets", "model", max_rounds=search_rounds)
-    add("stack", stack, "features", "test", "embeddings", "output", max_rounds=search_rounds)
+    paths = "features", "test", "embeddings", "output"
+    ensemble = add("stack", stack_models, *paths, max_rounds=search_rounds)
+    ensemble.add_argument("--models", nargs="+", help="saved models whose settings to stack")
 
     parse_travel = add("ingest-travel", ingest_travel, "source", "tables")
+    parse_travel.add_argument(
+        "--multiline", nargs="*", default=TEXT_TABLES, help="tables with line breaks in values"
+    )
     travellers = add("propensity-features", propensity_features, "tables", "output")
     travellers.add_argument("--suffix-store", help="folder that keeps the suffix rates for reruns")
     limit = propensity.MODEL.max_rounds
@@ -209,6 +263,15 @@ def _read_log(spark: SparkSession, path: str) -> DataFrame:
     return stored_events(table) if PART in table.columns else table
 
 
+def _codes_path(table: str) -> str:
+    return f"{table.rstrip('/')}.codes"
+
+
+def _codes(spark: SparkSession, table: str) -> CategoryDictionary | None:
+    path = _codes_path(table)
+    return CategoryDictionary.load(spark, path) if exists(spark, path) else None
+
+
 def _write(table: DataFrame, path: str) -> None:
     if path.endswith(".csv"):
         write_csv(table, path)

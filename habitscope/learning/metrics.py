@@ -12,7 +12,9 @@ from habitscope.functions.flags import flag
 from habitscope.functions.numbers import floor_divide
 from habitscope.functions.statistics import varies
 from habitscope.learning.splits import FOLD
-from habitscope.operators.reshape import listed_long
+from habitscope.operators.joins import enrich
+from habitscope.operators.quantiles import QUARTILES, group_quantiles
+from habitscope.operators.reshape import listed_long, to_long
 from habitscope.operators.windows import preceding, with_window_columns
 from habitscope.storage import materialize
 
@@ -99,6 +101,29 @@ def label_correlations(rows: DataFrame, features: Sequence[str], label: str) ->
     return long.groupBy("feature_name").agg(*named(measures))
 
 
+def label_rates_by_bin(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Per feature and exact quartile bin: its range, its rows and their share of label 1.
+
+    Values are rounded to nine decimals, so that noise parts no equal ones. A value's `bin_no` is the
+    number of quartiles below it, and -1 for null. Pass a stored table; it is read twice.
+    """
+    values = _as_doubles({name: F.col(name) for name in features})
+    long = to_long(rows, [label], values, "feature_name", "value")
+    long = long.withColumn("value", F.round("value", 9))
+    edges = {f"q{number}": p for number, p in enumerate(QUARTILES, 1)}
+    binned = enrich(long, group_quantiles(long, ["feature_name"], "value", edges), ["feature_name"])
+    below = sum((F.col(edge) < F.col("value")).cast("int") for edge in edges)
+    measures = {
+        "min_value": F.min("value"),
+        "max_value": F.max("value"),
+        "user_count": F.count("*"),
+        "kept_count": F.count_if(F.col(label) == 1),
+        "keep_proba": F.avg(label),
+    }
+    bin_no = F.coalesce(below, F.lit(-1)).alias("bin_no")
+    return binned.groupBy("feature_name", bin_no).agg(*named(measures))
+
+
 def _evaluate_counts(counts: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
     """The result of `evaluate_scores`, from the number of `_ones` and `_zeros` at each score."""
     merged = counts.groupBy(*by, score).agg(*(F.sum(n).alias(n) for n in ("_ones", "_zeros")))

@@ -1,7 +1,6 @@
 """Queries that split, train, score and tune on the video log. Each takes a folder of tables.
 
 What a query stores goes to its `output`, by default a new folder below `spark.checkpoint.dir`.
-The boosting queries make a short run unless `max_rounds` says otherwise.
 """
 
 from __future__ import annotations
@@ -15,14 +14,14 @@ from pyspark.sql import functions as F
 
 from habitscope.functions.columns import unchanged
 from habitscope.learning import metrics, splits, tuning
-from habitscope.learning.boosting import SHORT_RUN, mean_of_known
+from habitscope.learning.boosting import mean_of_known
 from habitscope.learning.ensembles import fit_fold_models, fold_predictions
 from habitscope.learning.matrix import feature_names, mean_assembler, to_vectors, training_matrix
 from habitscope.learning.splits import FOLD, SPLIT
 from habitscope.operators.combine import ORIGIN, TEST, TRAIN, split_origins, stack_origins
 from habitscope.operators.encoding import CategoryDictionary
 from habitscope.operators.joins import Lookup, widen
-from habitscope.plans.retention import priors, stacking, training
+from habitscope.plans.retention import backtest, priors, stacking, tastes, training
 from habitscope.plans.retention.events import (
     LABEL,
     PLAY_TIME,
@@ -34,10 +33,11 @@ from habitscope.plans.retention.events import (
     user_summaries,
 )
 from habitscope.plans.retention.feature_queries import retention_features, retention_test_features
-from habitscope.plans.retention.features import block_features
+from habitscope.plans.retention.features import block_features, viewer_features
+from habitscope.plans.retention.saved_model import SavedModel
 from habitscope.plans.retention.users import users_with_embeddings
 from habitscope.plans.retention.viewers import ENCODED_COLUMNS
-from habitscope.session import run_concurrently
+from habitscope.session import once, run_concurrently
 from habitscope.sources.reports import append_to_log, default_score_log, report_table
 from habitscope.sources.schemas import TABLES
 from habitscope.sources.tables import read_table
@@ -45,6 +45,8 @@ from habitscope.storage import materialize, new_folder, write_table
 
 FOLDS = 5
 FOLD_SEED = 2017
+MODEL_ROUNDS = training.MODEL.max_rounds
+SEARCH_ROUNDS = training.SEARCH_START.max_rounds
 
 
 def fit_retention_priors(
@@ -62,6 +64,27 @@ def out_of_fold_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     return priors.cross_fitted_priors(read_events(spark, data_dir), test_events, FOLDS, FOLD_SEED)
 
 
+def cross_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and test features that need no supplied priors: they use `out_of_fold_priors`."""
+    codes, user_priors = _codes(spark, data_dir), materialize(out_of_fold_priors(spark, data_dir))
+    train, test = (
+        viewer_features(
+            read_table(spark, data_dir, log),
+            user_priors.where(F.col(ORIGIN) == origin),
+            dictionary=codes,
+        )
+        for origin, log in ((TRAIN, "video_log"), (TEST, "video_log_test"))
+    )
+    return stack_origins(train, test)
+
+
+def fit_user_embeddings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every user's class, creator and tag taste vectors, stored in the layout of user_embeddings."""
+    logs = (read_events(spark, data_dir, log) for log in ("video_log", "video_log_test"))
+    vectors = tastes.taste_vectors(stack_origins(*logs))
+    return write_table(vectors, output or new_folder(spark, "user-embeddings"))
+
+
 def holdout_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the labelled users 80/20 and store both sets. A rerun loads them from `output`."""
     stored = splits.stored_holdout(
@@ -126,11 +149,17 @@ def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.label_correlations(users, feature_names(users, USER, LABEL), LABEL)
 
 
+def feature_bin_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retention rate in each quartile bin of each feature, and where it is missing."""
+    users = materialize(retention_features(spark, data_dir).where(is_labelled()))
+    return metrics.label_rates_by_bin(users, feature_names(users, USER, LABEL), LABEL)
+
+
 def retention_train_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_rounds: int = SHORT_RUN
+    spark: SparkSession, data_dir: str, output: str | None = None, max_rounds: int = MODEL_ROUNDS
 ) -> DataFrame:
     """Train and save the retention model, and score every labelled user with it."""
-    trained = _train(retention_features(spark, data_dir), output, max_rounds)
+    trained = _Run(spark, data_dir, output).train(max_rounds)
     _, validation = splits.sides(trained.scores)
     auc = metrics.evaluate_scores(validation, "score", LABEL).first().auc
     return trained.scores.withColumns(
@@ -139,29 +168,40 @@ def retention_train_model(
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_rounds: int = SHORT_RUN
+    spark: SparkSession, data_dir: str, output: str | None = None, max_rounds: int = MODEL_ROUNDS
 ) -> DataFrame:
     """Train the retention model and rank the features by the number of splits on them."""
-    trained = _train(retention_features(spark, data_dir), output, max_rounds)
+    trained = _Run(spark, data_dir, output).train(max_rounds)
     rows = [(*entry, rank) for rank, entry in enumerate(trained.importance.items(), 1)]
     columns = {"feature_name": "string", "importance": "bigint", "importance_rank": "int"}
     return report_table(spark, rows, columns)
 
 
 def retention_score_test_users(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_rounds: int = SHORT_RUN
+    spark: SparkSession, data_dir: str, output: str | None = None, max_rounds: int = MODEL_ROUNDS
 ) -> DataFrame:
     """Train and save the model with its category codes, then score the test users from the copy."""
-    output = output or new_folder(spark, "retention-model")
-    train, test = _feature_tables(spark, data_dir, output)
-    _train(train, output, max_rounds)
-    return training.score_users(test, output)
+    run = _Run(spark, data_dir, output)
+    run.train(max_rounds)
+    return SavedModel(spark, run.output).score(run.test_features(), run.codes)
 
 
-def cv_learning_curve(spark: SparkSession, data_dir: str, max_rounds: int = SHORT_RUN) -> DataFrame:
+def backtest_log_delivery(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_rounds: int = MODEL_ROUNDS
+) -> DataFrame:
+    """Train and save the model, then check it on the users of a later delivery of text lines."""
+    run = _Run(spark, data_dir, output)
+    run.train(max_rounds)
+    lines, lookups = (read_table(spark, data_dir, n) for n in ("video_log_lines", "keep_priors"))
+    return backtest.backtest_lines(lines, lookups, run.output, f"{run.output}/quarantine")
+
+
+def cv_learning_curve(
+    spark: SparkSession, data_dir: str, max_rounds: int = SEARCH_ROUNDS
+) -> DataFrame:
     """Three-fold AUC after every boosting round, until ten bring no gain."""
-    sets = _training_sets(spark, data_dir, new_folder(spark, "learning-curve"))
-    curve = training.learning_curve(sets, replace(training.SEARCH_START, max_rounds=max_rounds))
+    settings = replace(training.SEARCH_START, max_rounds=max_rounds)
+    curve = training.learning_curve(_Run(spark, data_dir).sets(), settings)
     rows = [
         (number, *aucs, mean_of_known(aucs), number == curve.best_round)
         for number, aucs in enumerate(curve.aucs, 1)
@@ -172,22 +212,18 @@ def cv_learning_curve(spark: SparkSession, data_dir: str, max_rounds: int = SHOR
 
 
 def retention_grid_search(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_rounds: int = SHORT_RUN
+    spark: SparkSession, data_dir: str, output: str | None = None, max_rounds: int = SEARCH_ROUNDS
 ) -> DataFrame:
     """Three-fold accuracy of every depth and learning rate. Refits and saves the best."""
-    output = output or new_folder(spark, "grid-search")
-    base = replace(training.SEARCH_START, max_rounds=max_rounds)
-    candidates = training.search_grid(_training_sets(spark, data_dir, output), output, base)
+    candidates = _Run(spark, data_dir, output).search_grid(max_rounds)
     return tuning.grid_report(spark, candidates, training.GRID)
 
 
 def retention_staged_search(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_rounds: int = SHORT_RUN
+    spark: SparkSession, data_dir: str, output: str | None = None, max_rounds: int = SEARCH_ROUNDS
 ) -> DataFrame:
     """Three-fold AUC of every candidate of four tuning stages. Refits and saves the last winner."""
-    output = output or new_folder(spark, "staged-search")
-    start = replace(training.STAGED_START, max_rounds=max_rounds)
-    candidates = training.search_in_stages(_training_sets(spark, data_dir, output), output, start)
+    candidates = _Run(spark, data_dir, output).search_in_stages(max_rounds)
     return tuning.stage_report(spark, candidates, training.STAGES)
 
 
@@ -195,7 +231,7 @@ def select_feature_blocks(
     spark: SparkSession, data_dir: str, classifier: Estimator | None = None
 ) -> DataFrame:
     """Add the feature blocks one at a time, keeping those that raise the hold-out AUC."""
-    sets = _training_sets(spark, data_dir, new_folder(spark, "block-selection"))
+    sets = _Run(spark, data_dir).sets()
     blocks = block_features(read_table(spark, data_dir, "video_log"))
     steps = tuning.select_blocks(training.holdout_matrix(sets), blocks, classifier or _forest())
     rows = [(n, step.block, step.auc, step.kept, step.best_auc) for n, step in enumerate(steps, 1)]
@@ -224,45 +260,69 @@ def out_of_fold_predict(
 
 
 def retention_stacked_submission(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_rounds: int = SHORT_RUN
+    spark: SparkSession, data_dir: str, output: str | None = None, max_rounds: int = SEARCH_ROUNDS
 ) -> DataFrame:
     """Stack three boosted models under a decision tree, and write the test submission."""
-    output = output or new_folder(spark, "stacking")
-    train, test = _feature_tables(spark, data_dir, output)
-    embeddings = read_table(spark, data_dir, "user_embeddings")
-    learners = stacking.learners_with_rounds(max_rounds)
-    return stacking.stacked_submission(train, test, embeddings, f"{output}/submission", learners)
+    inputs = _Run(spark, data_dir, output).stacking_inputs()
+    return stacking.stacked_submission(*inputs, stacking.learners_with_rounds(max_rounds))
 
 
-def _embedded_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return users_with_embeddings(
-        read_events(spark, data_dir),
-        read_table(spark, data_dir, "video_log_test"),
-        read_table(spark, data_dir, "user_embeddings"),
-    )
+def retention_stack_saved_models(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_rounds: int = MODEL_ROUNDS
+) -> DataFrame:
+    """Train, search and save three models, then stack learners with their stored settings."""
+    run, search_rounds = _Run(spark, data_dir, output), min(max_rounds, SEARCH_ROUNDS)
+    jobs = {
+        run.output: lambda: run.train(max_rounds),
+        run.grid_model: lambda: run.search_grid(search_rounds),
+        run.staged_model: lambda: run.search_in_stages(search_rounds),
+    }
+    run_concurrently(spark, lambda job: job(), jobs.values())
+    return stacking.stack_saved_models(list(jobs), *run.stacking_inputs())
 
 
-def _feature_tables(spark: SparkSession, data_dir: str, output: str) -> list[DataFrame]:
-    """Store the category codes, and the training and test features that share them."""
-    codes = CategoryDictionary.fit(
-        read_events(spark, data_dir), ENCODED_COLUMNS, f"{output}/dictionary"
-    )
+class _Run:
+    """The tables that one query's model jobs share, each stored below `output` on first use."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, output: str | None = None) -> None:
+        self.output = output or new_folder(spark, "retention-model")
+        self.grid_model, self.staged_model = f"{self.output}/grid", f"{self.output}/staged"
+        self.codes = _codes(spark, data_dir)
+
+        def stored(query, name: str) -> DataFrame:
+            return write_table(query(spark, data_dir, self.codes), f"{self.output}/{name}")
+
+        self.features = once(lambda: stored(retention_features, "train_features"))
+        self.test_features = once(lambda: stored(retention_test_features, "test_features"))
+        self.embeddings = once(lambda: read_table(spark, data_dir, "user_embeddings"))
+        self.sets = once(lambda: training.training_sets(self.features(), f"{self.output}/sets"))
 
-    def store(query) -> DataFrame:
-        return write_table(query(spark, data_dir, codes), f"{output}/{query.__name__}")
+    def train(self, max_rounds: int) -> training.TrainedModel:
+        settings, patience = replace(training.MODEL, max_rounds=max_rounds), training.MODEL_PATIENCE
+        return training.fit_and_save(self.sets(), self.output, settings, patience, self.codes)
 
-    return run_concurrently(spark, store, [retention_features, retention_test_features])
+    def search_grid(self, max_rounds: int) -> list[tuning.GridCandidate]:
+        base = replace(training.SEARCH_START, max_rounds=max_rounds)
+        return training.search_grid(self.sets(), self.grid_model, base, dictionary=self.codes)
 
+    def search_in_stages(self, max_rounds: int) -> list[tuning.StageCandidate]:
+        start, path = replace(training.SEARCH_START, max_rounds=max_rounds), self.staged_model
+        return training.search_in_stages(self.sets(), path, start, dictionary=self.codes)
 
-def _training_sets(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    return training.training_sets(
-        spark, f"{output}/sets", lambda: retention_features(spark, data_dir)
+    def stacking_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame, str]:
+        return self.features(), self.test_features(), self.embeddings(), f"{self.output}/submission"
+
+
+def _embedded_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return users_with_embeddings(
+        read_events(spark, data_dir),
+        read_table(spark, data_dir, "video_log_test"),
+        read_table(spark, data_dir, "user_embeddings"),
     )
 
 
-def _train(features: DataFrame, output: str | None, max_rounds: int) -> training.TrainedModel:
-    output = output or new_folder(features.sparkSession, "retention-model")
-    return training.train_model(features, output, replace(training.MODEL, max_rounds=max_rounds))
+def _codes(spark: SparkSession, data_dir: str) -> CategoryDictionary:
+    return CategoryDictionary.fit(read_events(spark, data_dir), ENCODED_COLUMNS)
 
 
 def _forest() -> Estimator:

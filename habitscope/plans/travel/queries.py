@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from habitscope.functions import times
 from habitscope.functions.columns import named
-from habitscope.learning.boosting import SHORT_RUN
 from habitscope.learning.matrix import FEATURES, feature_names, mean_assembler
 from habitscope.operators.aggregates import Stat, attach_stats
 from habitscope.operators.cleaning import fill_missing
@@ -76,6 +75,16 @@ def action_sequence_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.sequence_strings(_timeline(spark, data_dir))
 
 
+def action_sequence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same strings in pieces of bounded size, so that they can be of any length."""
+    return timeline.sequence_pieces(_timeline(spark, data_dir))
+
+
+def action_sequence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ending and the runs of each traveller's string, which is never put together for them."""
+    return action_sequence_strings(spark, data_dir).drop("action_str")
+
+
 def action_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each traveller's number of events per type, one column per type."""
     return count_categories(_timeline(spark, data_dir), [USER], TYPE, EVENT_TYPES)
@@ -151,12 +160,9 @@ def propensity_cv_submission(
     data_dir: str,
     output: str | None = None,
     score_log: str | None = None,
-    max_rounds: int = SHORT_RUN,
+    max_rounds: int = training.MODEL.max_rounds,
 ) -> DataFrame:
-    """Train five-fold boosted trees; write out-of-fold scores, test scores and the submission.
-
-    This is a short run unless `max_rounds` says otherwise.
-    """
+    """Train five-fold boosted trees; write out-of-fold scores, test scores and the submission."""
     settings = replace(training.MODEL, max_rounds=max_rounds)
     features = materialize(propensity_features(spark, data_dir))
     scores = training.cross_validated_scores(features, settings)

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from habitscope.functions.columns import unchanged
-from habitscope.learning import metrics, splits, tuning
+from habitscope.learning import boosting, metrics, splits, tuning
 from habitscope.learning.boosting import (
     BoostedTrees,
     LearningCurve,
@@ -143,7 +143,7 @@ def test_a_curve_ends_when_patience_runs_out(aucs, length, best_round, gave_up):
 
 def test_each_point_of_a_curve_is_the_auc_of_a_shorter_fit(matrix):
     train, validation = splits.sides(matrix)
-    (result,) = run_trials([Trial(SMALL, [(train, validation)])], "key", patience=10)
+    (result,) = run_trials([Trial(SMALL, [(train, validation)])], patience=10)
     for rounds in (1, 3):
         shorter = with_score(validation, replace(SMALL, max_rounds=rounds).classifier().fit(train))
         cut = with_score(validation, first_trees(result.full_models[0], rounds))
@@ -151,14 +151,50 @@ def test_each_point_of_a_curve_is_the_auc_of_a_shorter_fit(matrix):
         assert result.curve.aucs[rounds - 1] == [pytest.approx(auc_of(shorter))]
 
 
-def test_a_huge_round_limit_costs_only_what_early_stopping_needs(matrix):
+def test_a_huge_round_limit_costs_only_what_early_stopping_needs(matrix, monkeypatch):
+    monkeypatch.setattr(boosting, "MIN_BLOCK_ROUNDS", 1)
     trial = Trial(replace(SMALL, max_rounds=20_000, max_depth=1), [splits.sides(matrix)])
-    (result,) = run_trials([trial], "key", patience=1)
+    (result,) = run_trials([trial], patience=1)
     assert result.curve.gave_up and result.curve.best_round >= 2
     assert result.full_models[0].getNumTrees < 2 * len(result.curve.aucs)
     assert result.model().getNumTrees == result.curve.best_round
 
 
+def test_refits_continue_the_curve_and_no_round_is_measured_twice(matrix, monkeypatch):
+    trial = Trial(replace(SMALL, max_rounds=20, learning_rate=0.05), [splits.sides(matrix)])
+    (at_once,) = run_trials([trial], patience=4)
+    measured, measure = [], boosting._measure
+
+    def recording(rounds, fits):
+        measured.extend(rounds[trial])
+        return measure(rounds, fits)
+
+    monkeypatch.setattr(boosting, "MIN_BLOCK_ROUNDS", 1)
+    monkeypatch.setattr(boosting, "_measure", recording)
+    (in_blocks,) = run_trials([trial], patience=4)
+    np.testing.assert_allclose(in_blocks.curve.aucs, at_once.curve.aucs)
+    assert measured == list(range(len(measured)))
+    assert 8 < len(measured) < len(at_once.curve.aucs) + 4
+
+
+def test_every_staged_candidate_gives_up_or_reaches_the_limit(matrix):
+    start = replace(SMALL, max_rounds=100, max_depth=1)
+    report = tuning.staged_search(matrix, 3, start, [{"learning_rate": (0.3, 0.5)}], patience=10)
+    for curve in (candidate.curve for candidate in report):
+        assert len(curve.aucs) == (curve.best_round + 10 if curve.gave_up else 100)
+
+
+def test_a_fit_does_not_depend_on_the_sessions_shuffle_partitions(spark):
+    rows = spark.range(6000).selectExpr("id", "hash(id) % 100 AS x", "hash(id, 1) % 100 AS y")
+    vectors = to_vectors(rows.withColumn("kept", F.expr("int(x > hash(y) % 100)")), "id", "kept")
+    scores = []
+    for partitions in ("2", spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        laid_out = training_matrix(vectors, "id", "kept")
+        scores.append(tuples(with_score(laid_out, SMALL.classifier().fit(laid_out)), "id", "score"))
+    assert scores[0] == scores[1]
+
+
 def test_a_fit_does_not_depend_on_row_order_and_learns_from_gaps(users, matrix):
     model = SMALL.classifier().fit(matrix)
     shuffled = SMALL.classifier().fit(to_matrix(users.orderBy("noise").repartition(5)))
@@ -180,9 +216,7 @@ def test_the_grid_prefers_the_first_of_equally_good_candidates(matrix):
 
 def test_later_stages_keep_earlier_winners(matrix):
     stages = [{"min_data_in_leaf": (1_000, 10)}, {"penalty": (500.0, 0.0)}]
-    report = tuning.staged_search(
-        matrix, "key", 3, replace(SMALL, max_rounds=2), stages, patience=2
-    )
+    report = tuning.staged_search(matrix, 3, replace(SMALL, max_rounds=2), stages, patience=2)
     assert [(c.stage, c.settings.min_data_in_leaf, c.is_winner) for c in report] == [
         (1, 1_000, False),
         (1, 10, True),

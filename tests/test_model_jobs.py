@@ -11,8 +11,11 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 
+from habitscope.operators.encoding import CategoryDictionary
 from habitscope.plans.retention import model_queries, stacking, training
+from habitscope.plans.retention.events import CATEGORY_COLUMNS, read_events
 from habitscope.plans.retention.features import BLOCKS, block_features
+from habitscope.plans.retention.saved_model import SavedModel
 from habitscope.plans.travel import queries as travel_queries
 from habitscope.sources.reports import read_log
 from habitscope.sources.tables import read_table
@@ -60,7 +63,7 @@ def test_test_users_get_the_features_of_training_users(spark, medium_tables, run
     as_training_log = "SELECT *, NULL::VARCHAR AS whether_to_keep FROM video_log_test"
     statement = f"WITH video_log AS ({as_training_log}) {definition('retention_features')}"
     expected = run_sql(statement, medium_tables).drop_columns("whether_to_keep")
-    assert_same_table(spark.read.parquet(str(run / "retention_test_features")).toArrow(), expected)
+    assert_same_table(spark.read.parquet(str(run / "test_features")).toArrow(), expected)
 
 
 def test_the_saved_model_is_cut_at_its_best_round_and_scores_alike(sets, tmp_path):
@@ -72,7 +75,7 @@ def test_the_saved_model_is_cut_at_its_best_round_and_scores_alike(sets, tmp_pat
     assert trained.curve.gave_up
     saved = PipelineModel.load(str(tmp_path / "pipeline"))
     assert saved.stages[-1].getNumTrees == trained.curve.best_round
-    rescored = training.score_users(sets.select(*reversed(sets.columns)), str(tmp_path))
+    rescored = SavedModel(sets.sparkSession, str(tmp_path)).score(sets[sets.columns[::-1]])
     assert tuples(rescored, "uid", "score") == tuples(trained.scores, "uid", "score")
 
     listed = read_csv_folder(tmp_path / "importance", header=None)
@@ -85,6 +88,20 @@ def test_a_saved_model_is_never_replaced(sets, run):
         training.fit_and_save(sets, str(run), training.MODEL, training.MODEL_PATIENCE)
 
 
+def test_scoring_refuses_features_with_other_or_unknown_codes(spark, medium_tables, run, sets):
+    events = read_events(spark, medium_tables)
+    other = CategoryDictionary.fit(events.where("gender IS NULL"), CATEGORY_COLUMNS)
+    for dictionary in (other, None):
+        with pytest.raises(ValueError, match="codes"):
+            SavedModel(spark, str(run)).score(sets, dictionary)
+
+
+def test_new_training_sets_supersede_those_of_a_failed_run(sets, tmp_path):
+    for users in (20, 10):
+        training.training_sets(sets.limit(users), str(tmp_path))
+        assert load_stored(sets.sparkSession, str(tmp_path)).count() == users
+
+
 def test_the_learning_curve_has_an_auc_per_round_and_fold(sets):
     curve = training.learning_curve(sets, replace(training.SEARCH_START, max_rounds=2))
     assert np.shape(curve.aucs) == (2, 3)
@@ -101,7 +118,7 @@ def test_the_grid_search_saves_a_refit_of_its_best_candidate(sets, tmp_path):
 
 
 def test_the_staged_search_saves_a_refit_of_its_last_winner(sets, tmp_path):
-    start = replace(training.STAGED_START, max_rounds=2)
+    start = replace(training.SEARCH_START, max_rounds=2)
     *_, winner = training.search_in_stages(sets, str(tmp_path), start, [{"max_depth": (0, 2)}])
     assert winner.is_winner and winner.curve.best_auc > USEFUL_AUC
     assert PipelineModel.load(str(tmp_path / "pipeline")).stages[-1].trees[0].depth == 2
@@ -117,7 +134,7 @@ def test_the_blocks_make_up_the_feature_table(spark, medium_tables, sets):
 def test_stacking_generalises_and_submits_the_test_users(
     spark, medium_tables, run, scored, tmp_path
 ):
-    tables = [spark.read.parquet(str(run / f"retention{part}_features")) for part in ("", "_test")]
+    tables = [spark.read.parquet(str(run / f"{part}_features")) for part in ("train", "test")]
     embeddings = read_table(spark, medium_tables, "user_embeddings")
     learners, output = stacking.learners_with_rounds(2), tmp_path / "out"
     users = stacking.stacked_submission(*tables, embeddings, str(output), learners).toPandas()
