@@ -1,7 +1,8 @@
 """From a chat service's event log to training text with a loss mask, in Spark functions alone.
 
 An event has a `conv_id`, a sequence number `seq`, a `kind`, and perhaps a `role` and a `text`. It
-concerns the message at position `turn`; a `message_id` tells apart messages that claim the same one.
+concerns the message at position `turn`; a `message_id` tells apart messages that claim the same
+one.
 
 | kind | effect on the message |
 | --- | --- |
@@ -71,8 +72,8 @@ def format_chats(
     """Render `fold_events`, in one shuffle: `conv_id`, `part`, `text` and `loss_spans`.
 
     A conversation is its parts in order; most have one. A loss span is the 0-based `start` and the
-    `length`, in code points of `text`, of what the assistant said in one turn. Messages with the same
-    turn are ordered by role and text. An empty log, or one of deleted messages, gives no rows.
+    `length`, in code points of `text`, of what the assistant said in one turn. Messages with the
+    same turn are ordered by role and text. An empty log, or one of deleted messages, gives no rows.
     """
     order = [F.asc_nulls_last("turn"), "role", "text"]
     so_far = Window.partitionBy(*_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -97,8 +98,8 @@ def audit_chats(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
     """Read formatted chats back, and digest each conversation for comparing with its source.
 
     `turns_sha256` covers role, line feed, text and line feed of its `n_turns`. `loss_sha256` covers
-    the `loss_chars` under the mask, unescaped. `formatted_chars` is the length of its text. Parts are
-    parsed where they lie, but a digest takes its input as one value, of at most 2 GB.
+    the `loss_chars` under the mask, unescaped. `formatted_chars` is the length of its text. Parts
+    are parsed where they lie, but a digest takes its input as one value, of at most 2 GB.
     """
     text = F.col("text")
 

@@ -50,10 +50,10 @@ def embedding_duplicates(
 ) -> DataFrame:
     """Per `vec_id`: its `n_links`, the least id it reaches as `component_id`, and whether `kept`.
 
-    Every link is confirmed in double precision. Vectors that are null, empty or zero, or have a null
-    or non-finite part, link with nothing, and neither do vectors of different lengths. Rows that
-    share an id are one vector, the least usable one. Rows without an id give one unlinked row, which
-    is kept. An empty table gives an empty result.
+    Every link is confirmed in double precision. Vectors that are null, empty or zero, or have a
+    null or non-finite part, link with nothing, and neither do vectors of different lengths. Rows
+    that share an id are one vector, the first usable one in array order. Rows without an id give
+    one unlinked row, which is kept. An empty table gives an empty result.
     """
     vectors = _stored_vectors(embeddings)
     usable = vectors.dropna()

@@ -83,7 +83,7 @@ class SegmentEncoder:
         return np.split(np.concatenate(parts).view(np.uint32), np.cumsum(lengths))[:-1]
 
     def _encoded_batches(self, texts: pa.Array) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
-        """Per batch: each distinct segment's ids, their order, and the tokens added to each text."""
+        """Per batch: each distinct segment's ids, their order, and the tokens added per text."""
         for segments, per_text in self._segment_batches(texts):
             coded = pc.dictionary_encode(segments)
             packed = self._packed_ids(coded.dictionary.to_numpy(zero_copy_only=False))

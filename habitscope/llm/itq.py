@@ -1,7 +1,7 @@
 """Binary codes by iterative quantisation, cut into the keys of a multi-index.
 
-Iterative quantisation (Gong and Lazebnik, 2011) turns the principal components of centred vectors so
-that they lie close to corners of the binary cube, which balances the bits and makes them stable.
+Iterative quantisation (Gong and Lazebnik, 2011) turns the principal components of centred vectors
+so that they lie close to corners of the binary cube, which balances the bits and makes them stable.
 Several such rotations make a long code. Its disjoint substrings each key a table (Norouzi et al.,
 "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
 """
@@ -16,7 +16,7 @@ import numpy as np
 from habitscope.llm.vectors import unit_rows
 
 ROTATION_BITS = 64
-# The first bits of a code are in no key. They travel with every entry, to dismiss chance collisions.
+# The first bits of a code are in no key. They go with every entry, to dismiss chance collisions.
 SKETCH_BITS = 128
 MIN_TABLES, MAX_TABLES = 32, 1024
 MIN_KEY_BITS, MAX_KEY_BITS = 8, 32
@@ -60,7 +60,7 @@ class BinaryCoder(NamedTuple):
 
 
 def learn_rotation(points: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Alternate between the nearest corners and the rotation that brings the points nearest them."""
+    """Alternate between the nearest corners and the rotation that best reaches them."""
     rotation = start
     for _ in range(_ITERATIONS):
         pull = points.T @ np.sign(points @ rotation)

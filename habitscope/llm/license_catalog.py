@@ -149,5 +149,7 @@ def _titles() -> Iterator[tuple[str, str, list[str]]]:
     for (terms, family), version in product(_CREATIVE_COMMONS.items(), ("3.0", "4.0")):
         spelled = " ".join(_CREATIVE_COMMONS_TERMS[term] for term in terms.split("-"))
         scopes = ("", "International" if version == "4.0" else "Unported")
-        titles = product(("", "a"), (f"CC {terms}", f"Creative Commons {spelled}"), [version], scopes)
+        titles = product(
+            ("", "a"), (f"CC {terms}", f"Creative Commons {spelled}"), [version], scopes
+        )
         yield f"CC-{terms}-{version}", family, [" ".join(words) for words in titles]

@@ -1,8 +1,9 @@
 """Scoring documents under a word n-gram model that is held in a log-frequency Bloom filter.
 
-Each length of n-gram is interpolated with the shorter ones, by a weight that grows with the count of
-its context, down to add-one unigrams. All those counts come from the broadcast filter, so scoring
-needs no shuffle. An exact add-one unigram score beside it shows what the context contributes.
+Each length of n-gram is interpolated with the shorter ones, by a weight that grows with the count
+of its context, down to add-one unigrams. All those counts come from the broadcast filter, so
+scoring needs no shuffle. An exact add-one unigram score beside it shows what the context
+contributes.
 """
 
 from __future__ import annotations
@@ -133,8 +134,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, the `n_known` of them, `base_score` and `score`.
 
     Both scores are log10 probabilities of the whole text: by exact add-one unigrams, and by the
-    filter's model. A null or empty text is its end token alone. Repeated rows and rows without an id
-    are scored like any other, and an empty table gives an empty result.
+    filter's model. A null or empty text is its end token alone. Repeated rows and rows without an
+    id are scored like any other, and an empty table gives an empty result.
     """
     shared = documents.sparkSession.sparkContext.broadcast((tuple(model.bloom), model.frequent))
 
@@ -156,7 +157,9 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     fields = "n_tokens: bigint, known: bigint, logs: double, others: array<bigint>, score: double"
     found = documents.select(DOC_ID, text_function(score, fields)(TEXT).alias("found"))
     # The row numbers are stored with their rows, so a retried task cannot mix them up.
-    rows = materialize(found.select(DOC_ID, "found.*", F.monotonically_increasing_id().alias("row")))
+    rows = materialize(
+        found.select(DOC_ID, "found.*", F.monotonically_increasing_id().alias("row"))
+    )
     shared.destroy()
 
     others = rows.select("row", F.explode("others").alias("key"))

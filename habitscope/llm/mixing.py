@@ -185,7 +185,7 @@ def _cell_rates(sized: DataFrame, mixture: Mixture) -> DataFrame:
 def _group_totals(cells: DataFrame) -> list[Row]:
     memberships = cells.select("*", F.posexplode("groups").alias("place", "name"))
     totals = memberships.groupBy("name", (F.col("place") == 0).alias("is_source")).agg(
-        F.first(SOURCE).alias(SOURCE), *(F.sum(name).alias(name) for name in ("tokens", "documents"))
+        F.first(SOURCE).alias(SOURCE), *(F.sum(n).alias(n) for n in ("tokens", "documents"))
     )
     groups = totals.orderBy("name").limit(MAX_GROUPS + 1).collect()
     if len(groups) > MAX_GROUPS:

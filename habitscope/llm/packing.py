@@ -137,9 +137,9 @@ def pack_documents(
     `n_tokens` is a power of two. Each piece names its `doc_id`, its `start` and `length` among that
     document's `doc_tokens`, and its `offset` in the sequence.
 
-    A null or empty text is `end_id` alone. Every row is packed, also if it repeats or has no id, and
-    an empty table gives no sequence. The result depends on how the input is partitioned, but not on
-    the order within a partition, so a retried task repeats itself.
+    A null or empty text is `end_id` alone. Every row is packed, also if it repeats or has no id,
+    and an empty table gives no sequence. The result depends on how the input is partitioned, but
+    not on the order within a partition, so a retried task repeats itself.
     """
     if sequence_tokens < 1:
         raise ValueError("A sequence must hold at least one token")

@@ -30,12 +30,14 @@ from habitscope.storage import materialize
 class QualityRules:
     """What makes a document acceptable.
 
-    The base rules ask for `min_words`, of which at most `max_repeat_percent` lie in repeated phrases.
+    The base rules ask for `min_words`, of which at most `max_repeat_percent` lie in repeated
+    phrases.
 
     A language's band reaches `fence` interquartile ranges of log perplexity beyond its quartiles,
-    and at least the factor `min_margin`. It is a test for outliers, so a clean corpus loses nothing.
-    The margin widens for texts below `steady_words`, whose perplexity is noisier. A language, or half
-    of one, has no band unless `min_documents` different texts in it pass the base rules.
+    and at least the factor `min_margin`. It is a test for outliers, so a clean corpus loses
+    nothing. The margin widens for texts below `steady_words`, whose perplexity is noisier. A
+    language, or half of one, has no band unless `min_documents` different texts in it pass the base
+    rules.
     """
 
     min_words: int = 10

@@ -93,7 +93,9 @@ def document_shards(spark: SparkSession, data_dir: str, output: str | None = Non
     return stored.select(DOC_ID, SHARD, SLOT, size, F.crc32(text).alias("text_crc32"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of every document lies in the packed sequences, with its checksum."""
     return piece_index(pack_for_training(read_documents(spark, data_dir), tokenizer_dir))
 

@@ -63,7 +63,7 @@ class ShardLayout:
         return ((first + rank * stride) % self.slots for rank in range(self.slots))
 
     def _turns(self) -> Iterator[int]:
-        """The shards in rotation. One that has half the greatest weight sits out every other lap."""
+        """The shards in rotation. One with half the greatest weight sits out every other lap."""
         heaviest = max(self.weights.values())
         paces = {shard: self.weights[shard] / heaviest for shard in sorted(self.weights)}
         for lap in count():

@@ -46,8 +46,8 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64-bit fingerprint of a text, as a signed number.
 
     A bit is set if it is set in the XXH64 of more than half the shingles. Those are all runs of
-    `shingle_words` words, with A to Z in lower case and single spaces between. A shorter text is one
-    shingle, and a null text or one without words has fingerprint 0.
+    `shingle_words` words, with A to Z in lower case and single spaces between. A shorter text is
+    one shingle, and a null text or one without words has fingerprint 0.
     """
     compute = partial(_fingerprints, shingle_words=shingle_words)
     return text_function(compute, "fingerprint: bigint")(text)["fingerprint"]

@@ -90,7 +90,9 @@ def test_any_text_and_role_read_back_from_a_conversation_in_many_parts(spark, te
     transcript = "".join(f"{role}\n{text}\n" for *_, role, text in ordered)
     loss = "".join(text for *_, role, text in ordered if role == "assistant")
     digests = [sha256(text.encode()).hexdigest() for text in (transcript, loss)]
-    assert audit_chats(parts, template).first()[:5] == (5, len(said), digests[0], len(loss), digests[1])
+    assert audit_chats(parts, template).first()[:5] == (
+        5, len(said), digests[0], len(loss), digests[1]
+    )
 
 
 @pytest.mark.parametrize("markers", [("", "x"), ("a\\", "x"), ("<t>", "1>"), ("<t", "<t>")])

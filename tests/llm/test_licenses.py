@@ -26,12 +26,16 @@ WORDING = {license_id: text for license_id, _, text in FULL_TEXTS}
 def test_variants_match_and_changed_terms_do_not(spark):
     commented = textwrap.indent(textwrap.fill(MIT.replace("sublicense", "sub-licence"), 29), " * ")
     bulleted = WORDING["BSD-3-Clause"].replace("1.", "*").replace("2.", "(b)")
-    british = bulleted.replace("COPYRIGHT HOLDER OR", "copyright\r\nowner or").replace(" and ", " & ")
+    british = bulleted.replace("COPYRIGHT HOLDER OR", "copyright\r\nowner or").replace(
+        " and ", " & "
+    )
     header = textwrap.indent(WORDING["MPL-2.0"].replace("http", "https"), "// ")
     cases = {
         f"MIT License\n\nCopyright (c) 2021 Jane Roe\n{MIT}": (["MIT"], "permissive", True),
         f"/* © Example Ltd\n{commented.upper()}\n */": (["MIT"], "permissive", True),
-        f"Copyright 1999 Acme.\nAll rights reserved.{british}": (["BSD-3-Clause"], "permissive", True),
+        f"Copyright 1999 Acme.\nAll rights reserved.{british}": (
+            ["BSD-3-Clause"], "permissive", True
+        ),
         f"{header}\nint main() {{}}": (["MPL-2.0"], "copyleft", False),
         "Hello.\n(c) 2020 Acme. Released under the MIT licence": (["MIT"], "permissive", False),
         "x\n# SPDX-License-Identifier: GPL-2.0\nLicensed under CC BY-ND 4.0\nLicensed under GPLv2": (
@@ -53,7 +57,9 @@ def test_no_two_licences_share_a_digest(spark):
 
 
 def test_odd_rows_and_a_catalogue_of_ones_own(spark, at_scale):
-    known = [("House", "internal", "two words"), ("Lax", "permissive", "Two-words"), ("No", "x", None)]
+    known = [
+        ("House", "internal", "two words"), ("Lax", "permissive", "Two-words"), ("No", "x", None)
+    ]
     catalog = frame(spark, known, license_id="string", family="string", text="string")
     scanned = scan_licenses(documents(spark, odd_rows()), catalog).collect()
     assert Counter(row.doc_id for row in scanned) == Counter({row[0] for row in odd_rows()})
@@ -65,7 +71,9 @@ def test_the_sample_corpus(spark, medium_tables):
     scanned = document_licenses(spark, medium_tables)
     assert not any(step in physical_plan(scanned) for step in ("Python", "Arrow", "RDD"))
     expected = {
-        row["doc_id"]: sorted({NOTICES[line] for line in row["text"].split("\n") if line in NOTICES})
+        row["doc_id"]: sorted(
+            {NOTICES[line] for line in row["text"].split("\n") if line in NOTICES}
+        )
         for row in stored_rows(medium_tables)
     }
     assert any(expected.values())

@@ -32,7 +32,9 @@ def test_newton_meets_the_hard_targets_of_any_table(seed):
         tilt = member @ multipliers
         excess = np.maximum(tilt - np.log(3), 0)
         taken = tokens * np.exp(tilt - excess)
-        return Moments(taken @ (1 + excess), taken @ member, member.T * taken * (excess == 0) @ member)
+        return Moments(
+            taken @ (1 + excess), taken @ member, member.T * taken * (excess == 0) @ member
+        )
 
     hard = [Constraint(target, start=np.log(target / n)) for target, n in zip(targets, totals)]
     soft = [Constraint(total, mixing.STEADY_SLACK) for total in totals[8:]]

@@ -69,10 +69,14 @@ def test_discounts_follow_the_counts_of_counts():
 
 
 def test_the_model_is_the_textbook_one(spark, english, english_batch):
-    other_language = documents(spark, [(n, text, "de", "web") for n, text in enumerate(english[:9])])
+    other_language = documents(
+        spark, [(n, text, "de", "web") for n, text in enumerate(english[:9])]
+    )
     model = fit_kneser_ney(numbered(spark, english).union(other_language))
     tokens = word_tokens(*english_batch, model.coder.vocabulary)
-    sentences = [part.tolist() for part in np.split(tokens, np.cumsum(english_batch[0].counts))[:-1]]
+    sentences = [
+        part.tolist() for part in np.split(tokens, np.cumsum(english_batch[0].counts))[:-1]
+    ]
     expected = textbook_perplexities(sentences, model.coder.token_count)
     assert model.perplexity(*english_batch) == pytest.approx(expected, rel=1e-5)
 
@@ -97,7 +101,9 @@ def test_each_language_has_an_upper_and_a_lower_bound(spark, medium_tables):
     # Junk made up for the test.
     noise = "".join(random.Random(0).choices("aZ9.,?  ", k=2000))
     listings = [" ".join(f"ITEM{page}{n}!" for n in range(100, 400)) for page in range(10)]
-    added = [(-1, noise, "en", "web"), (-2, listings[0], "en", "web"), (-3, prose["de"], "de", "web")]
+    added = [
+        (-1, noise, "en", "web"), (-2, listings[0], "en", "web"), (-3, prose["de"], "de", "web")
+    ]
     added += [(-page, text, "en", "web") for page, text in enumerate(listings[1:], 4)]
     judged = judge_documents(documents(spark, corpus + added)).where("doc_id < 0").collect()
     rows = {row.doc_id: row for row in judged}
@@ -108,7 +114,9 @@ def test_each_language_has_an_upper_and_a_lower_bound(spark, medium_tables):
 
 
 def test_odd_rows(spark, at_scale):
-    table = documents(spark, [*odd_rows(), (None, "ten words and no id to go with any of them", None, None)])
+    table = documents(
+        spark, [*odd_rows(), (None, "ten words and no id to go with any of them", None, None)]
+    )
     expected = Counter((row.doc_id, *base_columns(row.text)) for row in table.collect())
     judged = judge_documents(table).collect()
     assert Counter(row[:7] for row in judged) == expected

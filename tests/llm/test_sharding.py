@@ -51,7 +51,9 @@ def test_odd_rows_survive_in_the_files(spark, tmp_path):
     stale = table.withColumns({"shard": F.lit("old"), "slot": F.lit("old")})
     stored = write_shards(stale, ShardLayout.even(3, 101), str(tmp_path / "shards"))
     assert Counter(stored.drop("shard", "slot").collect()) == Counter(table.collect())
-    assert {path.name for path in tmp_path.glob("shards/shard=*")} == {f"shard={n}" for n in range(3)}
+    assert {path.name for path in tmp_path.glob("shards/shard=*")} == {
+        f"shard={n}" for n in range(3)
+    }
     places = set(tuples(stored, "doc_id", "shard"))
     assert len(places) == len({doc_id for doc_id, *_ in odd_rows()})
 

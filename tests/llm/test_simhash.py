@@ -58,7 +58,9 @@ def test_odd_rows(spark):
     prints = {doc_id: fingerprint(text) for doc_id, text, *_ in odd_rows()}
     groups = groups_by_brute_force({n: value for n, value in prints.items() if n is not None})
     table = documents(spark, odd_rows())
-    found = [(n, value % 2**64, group) for n, value, group in near_duplicate_groups(table).collect()]
+    found = [
+        (n, value % 2**64, group) for n, value, group in near_duplicate_groups(table).collect()
+    ]
     assert Counter(found) == Counter((n, prints[n], groups.get(n)) for n, *_ in odd_rows())
 
     kept = drop_near_duplicates(table)

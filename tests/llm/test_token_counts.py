@@ -18,7 +18,9 @@ from tests.frames import physical_plan, tuples
 from tests.llm.corpus import documents, odd_rows, stored_rows
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
-FRAGMENTS = [*" \n\t\r.,'sA1é\u0301\u00a0\u0085\u2003\u3000▁Σ🙂", "the", "'ll", "<|endoftext|>", "<s>"]
+FRAGMENTS = [
+    *" \n\t\r.,'sA1é\u0301\u00a0\u0085\u2003\u3000▁Σ🙂", "the", "'ll", "<|endoftext|>", "<s>"
+]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join)
 
 
