@@ -21,7 +21,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of fingerprints within four bits, and one of repeated rows."""
+    """Keep the least id of each group of near fingerprints, and one of repeated rows."""
     return drop_near_duplicates(docs)
 
 
