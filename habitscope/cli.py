@@ -140,7 +140,9 @@ def grid_search(spark: SparkSession, sets: str, model: str, max_rounds: int, gri
 def staged_search(spark: SparkSession, sets: str, model: str, max_rounds: int) -> None:
     """Tune one parameter group at a time on stored training sets, and save the best model."""
     start, codes = replace(retention.SEARCH_START, max_rounds=max_rounds), _codes(spark, sets)
-    candidates = retention.search_in_stages(load_stored(spark, sets), model, start, dictionary=codes)
+    candidates = retention.search_in_stages(
+        load_stored(spark, sets), model, start, dictionary=codes
+    )
     stage_report(spark, candidates, retention.STAGES).show(len(candidates))
 
 

@@ -104,8 +104,8 @@ def label_correlations(rows: DataFrame, features: Sequence[str], label: str) ->
 def label_rates_by_bin(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Per feature and exact quartile bin: its range, its rows and their share of label 1.
 
-    Values are rounded to nine decimals, so that noise parts no equal ones. A value's `bin_no` is the
-    number of quartiles below it, and -1 for null. Pass a stored table; it is read twice.
+    Values are rounded to nine decimals, so that noise parts no equal ones. A value's `bin_no` is
+    the number of quartiles below it, and -1 for null. Pass a stored table; it is read twice.
     """
     values = _as_doubles({name: F.col(name) for name in features})
     long = to_long(rows, [label], values, "feature_name", "value")

@@ -122,8 +122,8 @@ def summarise_pieces(
 ) -> DataFrame:
     """Per group of `text_pieces`: the whole `text`, its `ending`, and the pattern's `occurrences`.
 
-    Each piece is searched where it lies. Unless `text` is selected, only the pieces' edges move. The
-    pattern must not overlap itself, so that a match never depends on matches in earlier pieces.
+    Each piece is searched where it lies. Unless `text` is selected, only the pieces' edges move.
+    The pattern must not overlap itself, so that a match never depends on matches in earlier pieces.
     """
     reach = len(pattern) - 1
     if any(pattern.endswith(pattern[:length]) for length in range(1, reach + 1)):

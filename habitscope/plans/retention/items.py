@@ -17,7 +17,7 @@ QUARTILE_RANK_ERROR = 0.001
 
 
 def merge_viewings(events: DataFrame, *keep: str) -> DataFrame:
-    """One row per user and `keep` values, with whether any was played and the number of `events`."""
+    """One row per user and `keep` values, with its `events` and whether any was played."""
     sums = {name: F.sum(value) for name, value in _summands().items()}
     return events.groupBy(USER, *keep).agg(F.max("played").alias("played"), *named(sums))
 

@@ -79,7 +79,7 @@ def cross_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_user_embeddings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every user's class, creator and tag taste vectors, stored in the layout of user_embeddings."""
+    """Every user's class, creator and tag taste vectors, stored like user_embeddings."""
     logs = (read_events(spark, data_dir, log) for log in ("video_log", "video_log_test"))
     vectors = tastes.taste_vectors(stack_origins(*logs))
     return write_table(vectors, output or new_folder(spark, "user-embeddings"))

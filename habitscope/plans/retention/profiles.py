@@ -34,7 +34,9 @@ def merge_habits(events: DataFrame) -> DataFrame:
 def viewer_profiles(habits: DataFrame) -> DataFrame:
     """Per user: the most frequent gender, the first event's attributes, and overall activity."""
     hour = times.hour(F.col("action_time"))
-    variants = habits.withColumns({"video_nums": F.col("events"), "min_hour": hour, "max_hour": hour})
+    variants = habits.withColumns(
+        {"video_nums": F.col("events"), "min_hour": hour, "max_hour": hour}
+    )
     combined = named(
         {
             "first_event": F.min("first_event"),

@@ -125,7 +125,7 @@ class DailyVideoStats:
         write_attempt(_added_up(stack(changes)), f"{self._folder}/totals/{name}")
 
     def _taken_back(self, merge: _Merge) -> DataFrame:
-        """A merged day's sums, negated. Its viewers stay counted, for its successor has them too."""
+        """A merged day's sums, negated. Its viewers stay counted: its successor has them too."""
         negated = {name: -F.col(name) for name in _SUMS}
         return self._scan(_VIEWINGS, [merge.viewings]).select("vid", USER, *named(negated))
 

@@ -23,7 +23,8 @@ _starting = Lock()
 class StreamingJob:
     """A stream that is ready to start, and the way to read the table that it keeps current.
 
-    With `large_state` it keeps its state in RocksDB, off the heap, unless the session names a store.
+    With `large_state` it keeps its state in RocksDB, off the heap, unless the session names a
+    store.
     """
 
     writer: DataStreamWriter

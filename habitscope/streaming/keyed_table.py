@@ -61,7 +61,8 @@ class KeyedTable:
         self._spark = spark
         self._path = path
         self._keys = keys
-        self._stored_schema = StructType(list(schema.fields)).add(_BATCH, "long").add(BUCKET, "integer")
+        self._stored_schema = StructType(list(schema.fields))
+        self._stored_schema.add(_BATCH, "long").add(BUCKET, "integer")
         self._snapshot_every = snapshot_every
 
     def has_batch(self, batch: int) -> bool:

@@ -55,7 +55,7 @@ def stream_action_recency(
 def merge_daily_video_stats(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Per-video statistics, merged one day at a time. Days that `folder` holds whole are skipped."""
+    """Per-video statistics, merged one day at a time. Unchanged days in `folder` are skipped."""
     stats = DailyVideoStats(spark, folder or new_folder(spark, "video-stats"))
     stats.merge_days(read_events(spark, data_dir))
     return stats.read()

@@ -84,9 +84,13 @@ def counting_rows_read(spark: SparkSession, path: str) -> Iterator[list[int]]:
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     numbers = (execution.executionId() for execution in finished_executions())
     for number in takewhile(lambda number: number > before, numbers):
-        found = re.findall(r"(\d+) -> ([\d,]+)\|", store.executionMetrics(number).mkString("", "|", "|"))
+        found = re.findall(
+            r"(\d+) -> ([\d,]+)\|", store.executionMetrics(number).mkString("", "|", "|")
+        )
         values = {int(metric): int(value.replace(",", "")) for metric, value in found}
         for node in each(store.planGraph(number).allNodes()):
             if node.name().startswith("Scan") and path in node.desc():
-                rows = (one for one in each(node.metrics()) if one.name() == "number of output rows")
+                rows = (
+                    one for one in each(node.metrics()) if one.name() == "number of output rows"
+                )
                 reads.append(values.get(next(rows).accumulatorId(), 0))

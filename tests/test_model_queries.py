@@ -162,7 +162,9 @@ def test_the_stacked_submission_generalises(result):
 def test_stacking_takes_its_settings_from_saved_models(
     spark, medium_tables, result, features, outputs
 ):
-    saved = ["retention_train_model", "retention_grid_search/grid", "retention_staged_search/staged"]
+    saved = [
+        "retention_train_model", "retention_grid_search/grid", "retention_staged_search/staged"
+    ]
     embeddings = read_table(spark, medium_tables, "user_embeddings")
     paths = [str(outputs / path) for path in saved]
     row = stack_saved_models(paths, *features, embeddings, str(outputs / "stacked")).first()
@@ -175,7 +177,9 @@ def test_stacking_takes_its_settings_from_saved_models(
 def test_the_backtest_scores_every_delivered_user(result, medium_tables):
     users = result(queries.backtest_log_delivery)
     delivered = run_sql(definition("stream_ingest_log"), medium_tables).to_pandas()
-    assert dict(zip(users.uid, users.video_nums_0)) == dict(zip(delivered.uid, delivered.event_count))
+    assert dict(zip(users.uid, users.video_nums_0)) == dict(
+        zip(delivered.uid, delivered.event_count)
+    )
     labelled = users.query("whether_to_keep in (0, 1)")
     auc = pairwise_auc(labelled.whether_to_keep, labelled.score)
     accuracy = ((labelled.score > 0.5) == labelled.whether_to_keep).mean()

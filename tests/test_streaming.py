@@ -110,7 +110,9 @@ def test_user_totals_keep_their_state_off_the_heap(spark, small_tables, tmp_path
 def test_late_rows_replace_their_day_and_a_partial_day_is_refused(spark, tmp_path):
     def delivery(*viewings):
         names = ("timestamp_of_behavior", "uid", "vid")
-        return parse_events(input_table(spark, "video_log", [dict(zip(names, v)) for v in viewings]))
+        return parse_events(
+            input_table(spark, "video_log", [dict(zip(names, v)) for v in viewings])
+        )
 
     early, late, next_day = [(0, 1, 9), (0, 2, 9)], [(0, 1, 9), (0, 3, 9), (0, 3, 8)], (10**8, 3, 9)
     stats = DailyVideoStats(spark, str(tmp_path))

@@ -34,7 +34,9 @@ VIEWER = {
     "recommendation_mix": {"recommended_type_0_counts": 2, "recommended_type_2_counts": None},
     "hot_item_affinity": {"hot_creator_nums_per": 0.5, "hot_video_nums": 0},
     "content_age": {"action_upload_time_delta_imp_mean": 1},
-    "cohort_means": {"age_video_nums_imp": 2, "gender_video_nums_imp": 3, "age_hour_delta_imp": 0.5},
+    "cohort_means": {
+        "age_video_nums_imp": 2, "gender_video_nums_imp": 3, "age_hour_delta_imp": 0.5
+    },
 }
 TRAVELLER = {
     "spine": {"order_type": 1, "gender": 1, "ext_1": 0.5},
@@ -46,7 +48,9 @@ TRAVELLER = {
     "type_offsets": {"last_diff_6_5": 100, "diff_ratio_6_5": 1, "last_diff_7_5": -2900},
     "type_share": {"type_share_5": 2 / 7, "type_share_2": 0},
     "type_recency": {"action_last_1": 2000, "action_last_7": 100_000, "action_last_5_6": 100},
-    "last_event_timing": {"action_long_6": 100_000, "action_gap_5": 800, "last_type_long": 2900 / 6},
+    "last_event_timing": {
+        "action_long_6": 100_000, "action_gap_5": 800, "last_type_long": 2900 / 6
+    },
     "activity_span": {"action_count": 7, "early_time": 100, "last_minute": 50},
     "same_period_orders": {"same_hour_orders": 2, "same_minute_orders": 0},
     "suffix_rates": {SUFFIX_FEATURES[1]: 1 / 3, SUFFIX_FEATURES[2]: 0},
@@ -71,7 +75,9 @@ def positional(table: str, rows: list[tuple]) -> list[dict]:
 @pytest.fixture(scope="module")
 def video_tables(tmp_path_factory) -> str:
     log = [(1, 0, 1, 5, "f0"), (1, 10, 1, 0, "f0"), (1, 3610, 2, 20, "f1"), (2, -DAY, 1, 10, "f0")]
-    priors = [("classification", "x", 0.9), ("classification", "y", 0.3), ("action_hour", "23", 0.4)]
+    priors = [
+        ("classification", "x", 0.9), ("classification", "y", 0.3), ("action_hour", "23", 0.4)
+    ]
     tables = {
         "video_log": [viewing(*event) for event in log],
         "video_log_test": [viewing(*log[2])],
