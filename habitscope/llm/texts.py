@@ -68,8 +68,9 @@ def even_batches(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array,
     starts = np.flatnonzero(np.diff(batch_numbers)) + 1
     for start, end in pairwise([0, *starts.tolist(), len(texts)]):
         yield tuple(column[start:end] for column in (texts, *others))
-    # A worker outlives its task, and Arrow would hold on to the most memory that it ever used.
-    pa.default_memory_pool().release_unused()
+    # A worker outlives its task, and its allocators would keep the most memory that it ever used.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_function(
