@@ -10,6 +10,9 @@ FAMILIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietar
 PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, RESTRICTED, PROPRIETARY = FAMILIES
 
 RIGHTS_RESERVED = "all rights reserved"
+RIGHTS_RESERVED_ID = "LicenseRef-All-Rights-Reserved"
+# How the full texts below begin, if they follow a copyright statement.
+GRANTS = ("permission is hereby granted", "permission to use", "redistribution and use")
 
 # A one-line notice is a subject, a verb, an article and a licence's title.
 NOTICE_SUBJECTS = ("", "this work is", "this file is", "this project is", "this software is")
@@ -127,7 +130,7 @@ FULL_TEXTS = (
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
     """Every known (license_id, family, text)."""
-    yield "LicenseRef-All-Rights-Reserved", PROPRIETARY, RIGHTS_RESERVED
+    yield RIGHTS_RESERVED_ID, PROPRIETARY, RIGHTS_RESERVED
     for license_id, family, text in FULL_TEXTS:
         for heading in ("", f"{license_id} License", f"The {license_id} License ({license_id})"):
             yield license_id, family, heading + text

@@ -7,15 +7,19 @@ an added "not", gives another digest, so a mere mention of a licence never match
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitscope.functions.columns import array_literal
+from habitscope.functions.columns import array_literal, map_literal
 from habitscope.llm.documents import DOC_ID, TEXT
 from habitscope.llm.license_catalog import (
     FAMILIES,
+    GRANTS,
     NOTICE_VERBS,
     RIGHTS_RESERVED,
+    RIGHTS_RESERVED_ID,
     known_texts,
 )
 from habitscope.operators.joins import Lookup
@@ -40,12 +44,24 @@ SPELLINGS = {
 
 _LINE_START = r"\n[^\p{L}\p{N}\n©(]*+"
 _COPYRIGHT_MARK = r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*+\d{4})"
-# A copyright statement ends with its line, or where a notice on the same line begins.
-_STATEMENT_END = "|".join([r"\n", RIGHTS_RESERVED, *NOTICE_VERBS])
-_LIST_NUMBER = r"\(?(?:\d{1,2}|[a-h])[.)](?=[ \t]++[\p{L}\"])"
+# A copyright statement ends with its line, or where a notice or licence on that line begins.
+_STATEMENT_END = "|".join([r"\n", RIGHTS_RESERVED, *NOTICE_VERBS, *GRANTS])
+_NUMBER = r"\(?(?:\d{1,2}|[a-h])[.)]"
+_LIST_NUMBER = _NUMBER + r"(?=[ \t]++[\p{L}\"])"
+# Rewrapping leaves a list number behind the sentence before it. After "v." it is a version.
+_INLINE_LIST_NUMBER = rf"[.:;](?<!v\.)[ \t]++{_NUMBER}(?=\s)"
 _IGNORED = rf"{_LINE_START}(?:{_COPYRIGHT_MARK}[^\n]*?(?={_STATEMENT_END})|{_LIST_NUMBER})"
 
+# Inside a longer text, a licence's wording is spotted by this many canonical characters.
+OPENING_CHARS = 8
+# Bounds the table of openings that every task gets. The SPDX list has under a thousand texts.
+MAX_WORDINGS = 20_000
+
 _DOCUMENT = "document"
+_PASSAGE = "passage"
+
+# For each opening, the canonical sizes of the wordings that begin with it.
+Openings = Mapping[str, Sequence[int]]
 
 
 def default_catalog(spark: SparkSession) -> DataFrame:
@@ -60,7 +76,11 @@ def canonical_digest(text: Column) -> Column:
 
 
 def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Look up every entire text, and each of its entire paragraphs and lines, in the catalog.
+    """Look up every entire text, and each of its paragraphs, lines and passages, in the catalog.
+
+    A passage is a run of entire lines that opens like a catalog text of several lines and is as
+    long, such as a licence at the end of a README. Beside one that matches, "all rights reserved"
+    belongs to the copyright statement and is not reported.
 
     Returns `doc_id`, the text's `canonical_sha256`, the sorted `licenses` found, the strictest
     `family` among them, and `is_license_text`: whether the text as a whole is a licence, which is
@@ -72,15 +92,23 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
     """
     catalog = default_catalog(documents.sparkSession) if catalog is None else catalog
     lines = documents.select(DOC_ID, _canonical_lines(F.col(TEXT)).alias("lines"))
-    whole = lines.withColumn("canonical_sha256", _digest(_unwrapped(F.col("lines"))))
-    scopes = whole.select(DOC_ID, "canonical_sha256", F.inline_outer(_scopes()))
+    whole = lines.withColumns(
+        {
+            "canonical_sha256": _digest(_unwrapped(F.col("lines"))),
+            "each_line": F.array_remove(F.split("lines", "\n"), ""),
+        }
+    )
+    scopes = whole.select(DOC_ID, "canonical_sha256", F.inline_outer(_scopes(_openings(catalog))))
     units = scopes.withColumn("digest", F.explode("digests")).drop("digests")
 
     is_whole, is_known = F.col("scope") == _DOCUMENT, F.isnotnull("license_id")
     matches = _digests(catalog).attach_to(units, ["digest"]).where(is_known | is_whole)
     match = F.when(is_known, F.struct("strictness", "family", "license_id"))
-    as_whole = F.max(F.when(is_whole, match))
-    found = F.when(as_whole.isNotNull(), F.array(as_whole)).otherwise(F.collect_set(match))
+    as_whole, as_parts = F.max(F.when(is_whole, match)), F.collect_set(match)
+    has_wording = F.bool_or(is_known & (F.col("scope") == _PASSAGE))
+    grants = F.filter(as_parts, lambda one: one["license_id"] != RIGHTS_RESERVED_ID)
+    within = F.when(has_wording, grants).otherwise(as_parts)
+    found = F.when(as_whole.isNotNull(), F.array(as_whole)).otherwise(within)
     return matches.groupBy(DOC_ID, "canonical_sha256").agg(
         F.sort_array(F.array_distinct(found["license_id"])).alias("licenses"),
         F.array_max(found)["family"].alias("family"),
@@ -98,13 +126,31 @@ def _digests(catalog: DataFrame) -> Lookup:
     return Lookup.of(known.where(F.col("digest") != _digest(F.lit(""))).select("digest", "match.*"))
 
 
+def _openings(catalog: DataFrame) -> Openings:
+    wrapped = catalog.where(F.btrim(TEXT, F.lit("\r\n ")).contains("\n"))
+    wording = _unwrapped(_canonical_lines(F.col(TEXT)))
+    shapes = wrapped.select(_opening(wording), F.octet_length(wording))
+    rows = shapes.limit(MAX_WORDINGS + 1).collect()
+    if len(rows) > MAX_WORDINGS:
+        raise ValueError(f"A catalog may hold at most {MAX_WORDINGS} texts of several lines")
+    openings: dict[str, list[int]] = {}
+    for opening, size in sorted(set(rows)):
+        openings.setdefault(opening, []).append(size)
+    return openings
+
+
+def _opening(canonical: Column) -> Column:
+    return F.substring(canonical, 1, OPENING_CHARS)
+
+
 def _canonical_lines(text: Column) -> Column:
     """The letters and digits that count, with the line feeds still between them."""
     # Patterns that begin at a line feed are searched for much faster than ones that begin with ^.
     text = F.lower(F.concat_ws("", F.lit("\n"), text, F.lit("\n")))
     for spelling, kept in SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(kept))
-    return F.regexp_replace(F.regexp_replace(text, _IGNORED, "\n"), r"[^\p{L}\p{N}\n]+", "")
+    text = F.regexp_replace(F.regexp_replace(text, _IGNORED, "\n"), _INLINE_LIST_NUMBER, "")
+    return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
 
 
 def _unwrapped(lines: Column) -> Column:
@@ -114,21 +160,40 @@ def _unwrapped(lines: Column) -> Column:
     return F.when(F.octet_length(lines) > 2 * len(RIGHTS_RESERVED), rest).otherwise(joined)
 
 
-def _scopes() -> Column:
-    """The digests to look up for a document: its own, its wrapped paragraphs' and its lines'."""
+def _scopes(openings: Openings) -> Column:
+    """The digests to look up: of a document, its passages, its wrapped paragraphs and its lines."""
     trimmed = F.btrim("lines", F.lit("\n"))
     paragraphs = F.filter(F.split(trimmed, "\n\n+"), lambda lines: lines.contains("\n"))
     digests = {
         _DOCUMENT: F.array("canonical_sha256"),
+        _PASSAGE: _passage_digests(F.col("each_line"), openings),
         "paragraph": F.when(
             trimmed.contains("\n\n"), F.transform(paragraphs, lambda one: _digest(_unwrapped(one)))
         ),
-        "line": F.transform(F.split(trimmed, "\n"), _digest),
+        "line": F.transform("each_line", _digest),
     }
     return F.array(
         *(F.struct(F.lit(name).alias("scope"), of.alias("digests")) for name, of in digests.items())
     )
 
 
+def _passage_digests(lines: Column, openings: Openings) -> Column:
+    """From each line that opens like a wording, the digest of the lines that reach its size."""
+    sizes = map_literal(openings, "array<int>")
+
+    def starting_at(line: Column, place: Column) -> Column:
+        def reaching(size: Column) -> Column:
+            def extended(passage: Column, more: Column) -> Column:
+                is_short = F.octet_length(passage) < size
+                return F.when(is_short, F.concat(passage, more)).otherwise(passage)
+
+            return F.aggregate(F.slice(lines, place + 1, size), F.lit(""), extended, _digest)
+
+        digests = F.transform(sizes[_opening(line)], reaching)
+        return F.when(_opening(line).isin(list(openings)), digests).otherwise(F.array())
+
+    return F.flatten(F.transform(lines, starting_at))
+
+
 def _digest(canonical: Column) -> Column:
     return F.sha2(canonical, 256)

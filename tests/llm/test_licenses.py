@@ -5,8 +5,10 @@ from __future__ import annotations
 import textwrap
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from habitscope.llm import licenses
 from habitscope.llm.license_catalog import FULL_TEXTS, MIT
 from habitscope.llm.licenses import canonical_digest, default_catalog, scan_licenses
 from habitscope.llm.queries import document_licenses
@@ -43,6 +45,7 @@ def test_variants_match_and_changed_terms_do_not(spark):
             "restricted",
             False,
         ),
+        "Licensed under the GPL v. 3.": (["GPL-3.0"], "copyleft", True),
         "ALL RIGHTS RESERVED!": (["LicenseRef-All-Rights-Reserved"], "proprietary", True),
         MIT.replace("without restriction", "with restriction"): ([], None, False),
         "This is not released under the MIT License.": ([], None, False),
@@ -51,6 +54,31 @@ def test_variants_match_and_changed_terms_do_not(spark):
     assert [row[2:] for row in scanned] == list(cases.values())
 
 
+def test_a_wording_is_found_inside_a_longer_text_however_it_is_wrapped(spark):
+    cases = {}
+    for license_id, wording in WORDING.items():
+        for body in (wording, textwrap.fill(wording, 24), " ".join(wording.split())):
+            header = textwrap.indent(f"Copyright 2020 Acme. All rights reserved.\n{body}", "# ")
+            cases[f"#!/bin/sh\n{header}\necho hello"] = [license_id]
+    cases |= {
+        f"Our terms\n{MIT}\nBundled code\n{WORDING['ISC']}\nThanks.": ["ISC", "MIT"],
+        f"About\nCopyright (c) 2020 Acme {' '.join(MIT.split())}\nContact": ["MIT"],
+        "Permission slips are due.\n" * 300 + MIT: ["MIT"],
+        f"About\n{MIT.replace('free of charge', 'for some charge')}\nContact": [],
+        f"About\n{MIT.rstrip()} Not for resale.\nContact": [],
+        f"About\n{MIT[:-40]}": [],
+    }
+    scanned = tuples(scan_licenses(numbered(spark, cases)))
+    assert [row[2] for row in scanned] == list(cases.values())
+    assert not any(is_license_text for *_, is_license_text in scanned)
+
+
+def test_a_catalogue_with_too_many_wordings_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "MAX_WORDINGS", 2)
+    with pytest.raises(ValueError, match="at most 2 texts"):
+        scan_licenses(documents(spark, []))
+
+
 def test_no_two_licences_share_a_digest(spark):
     digests = default_catalog(spark).groupBy(canonical_digest(F.col("text")))
     assert digests.agg(F.count_distinct("license_id").alias("n")).where("n > 1").count() == 0
