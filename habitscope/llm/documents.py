@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from habitscope.operators.joins import enrich
+from habitscope.operators.joins import Lookup, enrich
 
 DOC_ID = "doc_id"
 TEXT = "text"
@@ -13,6 +13,8 @@ LANG = "lang"
 SOURCE = "source"
 CONTENT = "content_hash"
 
+_KEYS = (DOC_ID, CONTENT)
+
 
 def content_hash(*columns: str) -> Column:
     """Tells apart rows that share an id, or have none, by the columns that a verdict rests on."""
@@ -24,6 +26,23 @@ def without_rows(documents: DataFrame, rejected: DataFrame, content: Column) ->
 
     Texts are shuffled only if the rejected keys are too many to broadcast.
     """
-    keyed = documents.select(DOC_ID, content, F.struct("*").alias("row"))
-    keys = [DOC_ID, CONTENT]
-    return enrich(keyed, rejected.select(*keys), keys, "left_anti", null_safe=True).select("row.*")
+    keyed, keys = _keyed(documents, content), rejected.select(*_KEYS)
+    return enrich(keyed, keys, _KEYS, "left_anti", null_safe=True).select("row.*")
+
+
+def without_repeats(documents: DataFrame, repeated: DataFrame, content: Column) -> DataFrame:
+    """The documents, with a single row for each id and `content` hash that `repeated` lists.
+
+    Only those rows are grouped. Which one stays depends on their values, not on their order.
+    """
+    listed, keyed = Lookup.of(repeated.select(*_KEYS)), _keyed(documents, content)
+    if listed.table.isEmpty():
+        return documents
+    single = listed.attach_to(keyed, _KEYS, "left_anti", null_safe=True)
+    several = listed.attach_to(keyed, _KEYS, "left_semi", null_safe=True)
+    chosen = several.groupBy(*_KEYS).agg(F.min_by("row", F.xxhash64(F.to_json("row"))))
+    return single.union(chosen).select("row.*")
+
+
+def _keyed(documents: DataFrame, content: Column) -> DataFrame:
+    return documents.select(DOC_ID, content, F.struct("*").alias("row"))

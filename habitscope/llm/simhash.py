@@ -30,7 +30,14 @@ from habitscope.llm.buckets import (
     with_crowd,
 )
 from habitscope.llm.components import connected_components
-from habitscope.llm.documents import CONTENT, DOC_ID, TEXT, content_hash, without_rows
+from habitscope.llm.documents import (
+    CONTENT,
+    DOC_ID,
+    TEXT,
+    content_hash,
+    without_repeats,
+    without_rows,
+)
 from habitscope.llm.texts import HASH_SEED, raw_bytes, split_words, text_function
 from habitscope.operators.joins import salted_join
 from habitscope.storage import materialize
@@ -118,13 +125,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the least id of each of `near_duplicate_groups`, with all columns.
 
-    Of rows with the same id and text, one stays. Rows in no group, which lack an id, stay too.
+    Of rows with the same id and text, one stays, and the same one in every run. Rows in no group,
+    which lack an id, stay too.
     """
     prints = _stored_prints(documents, shingle_words)
     copies = _grouped(prints, max_distance).where(~F.col(DOC_ID).eqNullSafe(F.col("component_id")))
     kept = without_rows(documents, copies, content_hash(TEXT))
-    has_repeats = prints.groupBy(DOC_ID, CONTENT).count().where(F.col("count") > 1).count() > 0
-    return kept.dropDuplicates([DOC_ID, TEXT]) if has_repeats else kept
+    repeated = prints.groupBy(DOC_ID, CONTENT).count().where(F.col("count") > 1)
+    return without_repeats(kept, repeated, content_hash(TEXT))
 
 
 def _stored_prints(documents: DataFrame, shingle_words: int) -> DataFrame:

@@ -74,6 +74,17 @@ def test_a_third_of_all_rows_are_copies(spark, at_scale):
     assert tuples(kept, "doc_id") == [(n,) for n in (1, *range(3, 903)) if n % 3]
 
 
+def test_the_same_one_of_repeated_rows_stays_in_any_order(spark):
+    rows = [(1, "delivered again", "en", source) for source in ("web", None, "books", "web")]
+    rows.append((2, "something else entirely", "en", "web"))
+    forward, backward = (
+        tuples(drop_near_duplicates(documents(spark, order)), "doc_id", "source")
+        for order in (rows, rows[::-1])
+    )
+    assert forward == backward
+    assert [doc_id for doc_id, _ in forward] == [1, 2]
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
