@@ -37,15 +37,20 @@ from habitscope.plans.travel import training as propensity
 from habitscope.plans.travel.features import traveller_features
 from habitscope.session import build_session
 from habitscope.sources.csv_files import read_csv, write_csv
-from habitscope.sources.event_log import load_event_files
+from habitscope.sources.event_log import PART, quarantined_lines, stored_events, triage_lines
 from habitscope.sources.reports import default_score_log
 from habitscope.sources.schemas import TABLES
 from habitscope.sources.tables import on_local_clock, read_table, without_nan
-from habitscope.sources.text_files import LINES_PER_SHARD, shard_text_file
+from habitscope.sources.text_files import (
+    LINES_PER_SHARD,
+    read_lines,
+    shard_text_file,
+    without_carriage_returns,
+)
 from habitscope.sources.travel_csv import TEXT_TABLES, TRAVEL_TABLES, read_delivery
-from habitscope.storage import exists, load_stored, require_unused
+from habitscope.storage import exists, load_stored, require_unused, write_table
 from habitscope.streaming.daily_videos import DailyVideoStats
-from habitscope.streaming.ingest import PART, ingest_files, stored_events
+from habitscope.streaming.ingest import ingest_files
 
 
 def ingest(
@@ -56,10 +61,11 @@ def ingest(
     unlabelled: bool,
     utc_offset: float,
 ) -> None:
-    """Parse a tab-separated log into a table, setting malformed lines aside."""
+    """Parse a tab-separated log into <output>/part=events, setting malformed lines aside."""
     columns = TABLES["video_log_test" if unlabelled else "video_log"]
-    log = load_event_files(spark, source, quarantine, columns)
-    on_local_clock(log, utc_offset).write.parquet(output)
+    rows = triage_lines(without_carriage_returns(read_lines(spark, source)), columns)
+    table = write_table(on_local_clock(rows, utc_offset), output, PART)
+    quarantined_lines(table).write.parquet(quarantine, "append")
 
 
 def ingest_new(spark: SparkSession, source: str, folder: str) -> None:

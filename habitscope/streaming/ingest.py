@@ -3,18 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from habitscope.sources.event_log import REASON, parse_lines
-from habitscope.sources.schemas import VIDEO_LOG
+from habitscope.sources.event_log import PART, triage_lines
 from habitscope.sources.tables import FILES_PER_BATCH
-from habitscope.sources.text_files import LINE, stream_lines, without_carriage_returns
+from habitscope.sources.text_files import stream_lines, without_carriage_returns
 from habitscope.streaming.job import StreamingJob
 
-PART = "part"
-EVENTS = "events"
-QUARANTINE = "quarantine"
-
 
 def ingest_log(lines: DataFrame, folder: str) -> StreamingJob:
     """Append valid lines to an event table, and the others, with a reason, to a quarantine.
@@ -22,11 +16,7 @@ def ingest_log(lines: DataFrame, folder: str) -> StreamingJob:
     The two are partitions of one file sink, `<folder>/table`, so a batch is parsed once and
     committed as a whole. `stored_events` and `quarantined_lines` take that table apart.
     """
-    is_valid = F.isnull(REASON)
-    part = F.when(is_valid, EVENTS).otherwise(QUARANTINE)
-    rows = parse_lines(lines).withColumns({LINE: F.when(~is_valid, F.col(LINE)), PART: part})
-
-    path, spark = f"{folder}/table", lines.sparkSession
+    rows, path, spark = triage_lines(lines), f"{folder}/table", lines.sparkSession
     writer = rows.writeStream.format("parquet").partitionBy(PART).option("path", path)
     return StreamingJob(writer, folder, lambda: spark.read.schema(rows.schema).parquet(path))
 
@@ -37,13 +27,3 @@ def ingest_files(
     """`ingest_log` from a folder in which UTF-8 text shards arrive."""
     lines = without_carriage_returns(stream_lines(spark, source, files_per_batch))
     return ingest_log(lines, folder)
-
-
-def stored_events(table: DataFrame) -> DataFrame:
-    """The ingested events, as a raw log."""
-    return table.where(F.col(PART) == EVENTS).select(*VIDEO_LOG)
-
-
-def quarantined_lines(table: DataFrame) -> DataFrame:
-    """The rejected lines, unchanged, with their reasons."""
-    return table.where(F.col(PART) == QUARANTINE).select(LINE, REASON)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitscope.plans.retention.events import TIME, USER, read_events
+from habitscope.sources.event_log import stored_events
 from habitscope.sources.tables import stream_table
 from habitscope.storage import new_folder
 from habitscope.streaming.daily_videos import DailyVideoStats
-from habitscope.streaming.ingest import ingest_log, stored_events
+from habitscope.streaming.ingest import ingest_log
 from habitscope.streaming.recency import action_recency
 from habitscope.streaming.totals import hourly_retention, user_totals
 

@@ -6,9 +6,12 @@ import pyarrow.csv
 
 from habitscope.cli import build_parser, main
 from habitscope.sources.csv_files import read_csv
+from habitscope.sources.event_log import load_event_files, stored_events
 from habitscope.sources.travel_csv import TRAVEL_TABLES, delivery_paths
 from habitscope.sql_definitions import definition
+from tests.awkward_tables import awkward_tables
 from tests.compare import assert_same_table, run_sql
+from tests.frames import counting_rows_read
 
 
 def test_every_command_takes_exactly_the_arguments_of_its_job():
@@ -18,6 +21,20 @@ def test_every_command_takes_exactly_the_arguments_of_its_job():
         assert arguments == set(signature(command.get_default("job")).parameters) - {"spark"}
 
 
+def test_ingest_reads_its_text_once(spark, tmp_path):
+    source, output, rejected = (str(tmp_path / name) for name in ("log.txt", "table", "rejected"))
+    lines = [row["line"] for row in awkward_tables()["video_log_lines"]]
+    (tmp_path / "log.txt").write_bytes("\n".join(lines).encode())
+    with counting_rows_read(spark, "log.txt") as reads:
+        main(["ingest", source, output, rejected])
+    assert sum(reads) == len(lines)
+
+    expected = load_event_files(spark, source, str(tmp_path / "expected"))
+    assert_same_table(stored_events(spark.read.parquet(output)).toArrow(), expected.toArrow())
+    quarantines = (spark.read.parquet(str(tmp_path / name)) for name in ("rejected", "expected"))
+    assert_same_table(*(table.toArrow() for table in quarantines))
+
+
 def test_from_a_text_log_to_scores(spark, small_tables, tmp_path):
     def run(command: str, *paths: str, options: tuple[str, ...] = ()) -> None:
         main([command, *(str(tmp_path / path) for path in paths), *options])

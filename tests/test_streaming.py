@@ -9,10 +9,11 @@ from pathlib import Path
 import pytest
 
 from habitscope.plans.retention.events import parse_events
+from habitscope.sources.event_log import quarantined_lines, stored_events
 from habitscope.sql_definitions import definition
 from habitscope.streaming import queries
 from habitscope.streaming.daily_videos import DailyVideoStats, event_day
-from habitscope.streaming.ingest import ingest_files, quarantined_lines, stored_events
+from habitscope.streaming.ingest import ingest_files
 from habitscope.streaming.keyed_table import KeyedTable
 from tests.awkward_tables import awkward_tables, write_table
 from tests.compare import assert_same_table, run_sql
