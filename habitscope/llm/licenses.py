@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitscope.functions.columns import array_literal, map_literal
+from habitscope.functions.columns import array_literal, computed_once, map_literal
 from habitscope.llm.documents import DOC_ID, TEXT
 from habitscope.llm.license_catalog import (
     FAMILIES,
@@ -120,7 +120,8 @@ def _digests(catalog: DataFrame) -> Lookup:
     """One licence per digest: the strictest, if several have the same wording."""
     place = F.array_position(array_literal(FAMILIES, "string"), F.col("family"))
     strictness = F.when(place > 0, place).otherwise(len(FAMILIES) + 1).alias("strictness")
-    known = catalog.groupBy(canonical_digest(F.col(TEXT)).alias("digest")).agg(
+    lines = catalog.withColumn("lines", computed_once(_canonical_lines(F.col(TEXT))))
+    known = lines.groupBy(_digest(_unwrapped(F.col("lines"))).alias("digest")).agg(
         F.max(F.struct(strictness, "family", "license_id")).alias("match")
     )
     return Lookup.of(known.where(F.col("digest") != _digest(F.lit(""))).select("digest", "match.*"))
