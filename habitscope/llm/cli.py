@@ -96,8 +96,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("table", help="the Parquet table to read")
         command.add_argument("output", help="a path that does not exist yet")
         for name, value in defaults.items():
-            option = f"--{name.replace('_', '-')}"
-            command.add_argument(option, type=type(value), default=value, help="default %(default)r")
+            option, text = f"--{name.replace('_', '-')}", "default: %(default)r"
+            command.add_argument(option, type=type(value), default=value, help=text)
         return command
 
     packer = add(pack, length=SEQUENCE_TOKENS, pad_id=0)
