@@ -10,6 +10,9 @@ import numpy as np
 # Distinct keys that a task gathers before it hands their counts on: 32 MB.
 TALLY_KEYS = 2_000_000
 
+# Keys in rising order, and a value for each.
+SortedArrays = tuple[np.ndarray, np.ndarray]
+
 
 def scramble(keys: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers: the finaliser of SplitMix64."""
@@ -52,7 +55,7 @@ def find_sorted(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, defaul
     return np.where(keys[places] == wanted, values[places], default)
 
 
-def sort_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sort_by_key(keys: np.ndarray, values: np.ndarray) -> SortedArrays:
     """The two arrays that `find_sorted` reads. Runs that are sorted already are only merged."""
     order = np.argsort(keys, kind="stable")
     return keys[order], values[order]

@@ -1,9 +1,9 @@
 """Scoring documents under a word n-gram model that is held in a log-frequency Bloom filter.
 
 Each length of n-gram is interpolated with the shorter ones, by a weight that grows with the count
-of its context, down to add-one unigrams. All those counts come from the broadcast filter, so
-scoring needs no shuffle. An exact add-one unigram score beside it shows what the context
-contributes.
+of its context, down to add-one unigrams. Those counts come from the broadcast filter, so scoring
+needs no shuffle until the corpus outgrows it. An exact add-one unigram score beside it shows what
+the context contributes.
 """
 
 from __future__ import annotations
@@ -19,9 +19,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from habitscope.functions.columns import or_zero
-from habitscope.llm.arrays import find_sorted, run_sums, sort_by_key
+from habitscope.llm.arrays import SortedArrays, find_sorted, run_sums, sort_by_key
 from habitscope.llm.bloom_counts import build_filter, count_level, filter_words, probe_levels
-from habitscope.llm.documents import DOC_ID, TEXT
+from habitscope.llm.documents import DOC_ID, TEXT, content_hash
+from habitscope.llm.model_tail import (
+    NO_ENTRIES,
+    TAIL_ENTRIES,
+    keys_per_text,
+    sorted_entries,
+    with_tail_entries,
+)
 from habitscope.llm.ngram_counts import Tokens, count_ngrams
 from habitscope.llm.texts import text_function
 from habitscope.operators.joins import salted_join
@@ -34,8 +41,8 @@ class ScoringSettings:
 
     A very frequent context has the `context_weight`, and one seen `half_weight_count` times half.
 
-    The filter grows with the corpus up to `max_filter_bytes`. Beyond that, the rarest n-grams are
-    left out of it and back off like unseen ones. The exact counts of at most `frequent_words` are
+    The filter grows with the corpus up to `max_filter_bytes`. Beyond that, the levels of the rarest
+    n-grams are joined to the texts that have them. The exact counts of at most `frequent_words` are
     broadcast too; those of all other words are joined.
     """
 
@@ -55,40 +62,51 @@ class BloomModel(NamedTuple):
     context_weight: float
     half_weight_count: float
 
-    def probabilities(self, tokens: Tokens) -> np.ndarray:
-        """The probability of each token after those before it."""
+    def probabilities(self, tokens: Tokens, tail: SortedArrays = NO_ENTRIES) -> np.ndarray:
+        """The probability of each token after those before it, given the levels in the `tail`."""
         unigrams, *longer = tokens.ngrams(len(self.level_counts))
-        levels = self._levels(unigrams, np.full(len(unigrams), self.level_counts.shape[1] - 1))
+        top_level = self.level_counts.shape[1] - 1
+        levels = self._levels(unigrams, np.full(len(unigrams), top_level), tail)
         counts = self.level_counts[0][levels]
         end_level, end_count = levels[-1], counts[-1]
         result = (counts + 1) / self.unigram_total
         for keys, level_counts in zip(longer, self.level_counts[1:]):
             # An n-gram is no more frequent than its parts, which spares probes and false positives.
-            levels = self._levels(keys, np.minimum(tokens.preceding(levels, end_level), levels))
+            ceilings = np.minimum(tokens.preceding(levels, end_level), levels)
+            levels = self._levels(keys, ceilings, tail)
             contexts = tokens.preceding(counts, end_count)
             counts = np.minimum(level_counts[levels], contexts)
             per_count = self.context_weight / (contexts + self.half_weight_count)
             result = per_count * counts + (1 - per_count * contexts) * result
         return result
 
-    def _levels(self, keys: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
+    def keys_below(self, tokens: Tokens, level: int) -> pa.Array:
+        """Each text's n-grams that do not reach the level in the filter."""
+        order = len(self.level_counts)
+        keys = np.column_stack(tokens.ngrams(order)).ravel()
+        is_below = probe_levels(self.words, keys, np.full(len(keys), level)) < level
+        return keys_per_text(keys, is_below, tokens.counts * order)
+
+    def _levels(self, keys: np.ndarray, ceilings: np.ndarray, tail: SortedArrays) -> np.ndarray:
         distinct, places = np.unique(keys, return_inverse=True)
         distinct_ceilings = np.zeros(len(distinct), np.int64)
         distinct_ceilings[places] = ceilings
-        return probe_levels(self.words, distinct, distinct_ceilings)[places]
+        probed = probe_levels(self.words, distinct, distinct_ceilings)
+        return np.maximum(probed, find_sorted(*tail, distinct, 0).astype(np.int64))[places]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """The filter, and the exact word counts: the frequent as sorted arrays, the others as a table.
 
-    `min_level` is 1 unless n-grams had to be left out of the filter.
+    The filter holds the n-grams from `min_level` up. If that is above 1, the `tail` has the others.
     """
 
     bloom: BloomModel
     min_level: int
+    tail: DataFrame | None
     train_tokens: int
-    frequent: tuple[np.ndarray, np.ndarray]
+    frequent: SortedArrays
     rare: DataFrame
 
 
@@ -113,7 +131,9 @@ def fit_language_model(
         return sum(row.ngrams for row in unigrams if row.level >= level)
 
     min_level = _least_level(histogram, words_from, settings.max_filter_bytes // 8)
-    words = build_filter(ngrams.where(F.col("level") >= min_level), words_from(min_level))
+    fits = F.col("level") >= min_level
+    words = build_filter(ngrams.where(fits), words_from(min_level))
+    tail = ngrams.where(~fits).select("key", F.col("level").alias("value"))
     train_tokens = sum(row.tokens for row in unigrams)
     total = train_tokens + vocabulary_from(1) + 1
     weights = settings.context_weight, settings.half_weight_count
@@ -124,6 +144,7 @@ def fit_language_model(
     return LanguageModel(
         BloomModel(words, level_counts, total, *weights),
         min_level,
+        tail if min_level > 1 else None,
         train_tokens,
         sort_by_key(frequent["key"].to_numpy(), frequent["count"].to_numpy()),
         vocabulary.where(~is_frequent).select("key", "count"),
@@ -138,24 +159,30 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     id are scored like any other, and an empty table gives an empty result.
     """
     shared = documents.sparkSession.sparkContext.broadcast((tuple(model.bloom), model.frequent))
+    min_level = model.min_level
+
+    def missing(texts: pa.Array) -> dict[str, pa.Array]:
+        return {"keys": BloomModel(*shared.value[0]).keys_below(Tokens.of(texts), min_level)}
 
-    def score(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    def score(texts: pa.Array, tail_entries: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         bloom, frequent = shared.value
         tokens = Tokens.of(texts)
         distinct, places = np.unique(tokens.keys, return_inverse=True)
         counts = find_sorted(*frequent, distinct, 0)[places]
-        known = run_sums(counts > 0, tokens.counts)
-        offsets = np.append(0, np.cumsum(tokens.counts - known))
+        probabilities = BloomModel(*bloom).probabilities(tokens, sorted_entries(tail_entries))
         return {
             "n_tokens": tokens.counts,
-            "known": known,
+            "known": run_sums(counts > 0, tokens.counts),
             "logs": run_sums(np.log10(counts + 1), tokens.counts),
-            "others": pa.ListArray.from_arrays(offsets, tokens.keys[counts == 0]),
-            "score": run_sums(np.log10(BloomModel(*bloom).probabilities(tokens)), tokens.counts),
+            "others": keys_per_text(tokens.keys, counts == 0, tokens.counts),
+            "score": run_sums(np.log10(probabilities), tokens.counts),
         }
 
+    missing_keys = text_function(missing, "keys: array<bigint>")(TEXT)["keys"]
+    texts = documents.select(DOC_ID, TEXT, content_hash(TEXT))
+    texts = with_tail_entries(texts, model.tail, missing_keys)
     fields = "n_tokens: bigint, known: bigint, logs: double, others: array<bigint>, score: double"
-    found = documents.select(DOC_ID, text_function(score, fields)(TEXT).alias("found"))
+    found = texts.select(DOC_ID, text_function(score, fields)(TEXT, TAIL_ENTRIES).alias("found"))
     # The row numbers are stored with their rows, so a retried task cannot mix them up.
     rows = materialize(
         found.select(DOC_ID, "found.*", F.monotonically_increasing_id().alias("row"))

@@ -69,9 +69,13 @@ def test_the_filter_never_underestimates_and_seldom_errs(spark):
     assert np.mean(probe_levels(words, absent, ceilings) > 0) < 0.02
 
 
-def test_scores_are_close_to_those_from_exact_counts(spark, small_tables):
+@pytest.mark.parametrize("filter_bytes", [ScoringSettings.max_filter_bytes, 8192])
+def test_scores_are_close_to_those_from_exact_counts(spark, small_tables, filter_bytes):
     texts = [row["text"] for row in stored_rows(small_tables)]
-    model = fit_language_model(numbered(spark, texts[:150]), ScoringSettings(order=3))
+    settings = ScoringSettings(order=3, max_filter_bytes=filter_bytes)
+    model = fit_language_model(numbered(spark, texts[:150]), settings)
+    assert model.bloom.words.nbytes <= filter_bytes
+    assert (model.tail is None) == (filter_bytes > 8192)
     scored = tuples(score_documents(numbered(spark, texts), model), "doc_id", "score")
     errors = np.array(scored)[:, 1] / trigram_scores(texts[:150], texts) - 1
     # One false positive can lift a short text's score by some hundredths.
