@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitscope.llm.documents import CONTENT, DOC_ID, LANG, TEXT, content_hash, without_rows
-from habitscope.llm.kneser_ney import KneserNey, fit_kneser_ney
+from habitscope.llm.kneser_ney import KneserNey, ModelSize, fit_kneser_ney
+from habitscope.llm.model_tail import TAIL_ENTRIES, sorted_entries, with_tail_entries
 from habitscope.llm.text_statistics import STATISTICS, text_statistics
 from habitscope.llm.texts import Words, text_function
 from habitscope.llm.word_classes import language_tag
@@ -37,7 +38,7 @@ class QualityRules:
     and at least the factor `min_margin`. It is a test for outliers, so a clean corpus loses
     nothing. The margin widens for texts below `steady_words`, whose perplexity is noisier. A
     language, or half of one, has no band unless `min_documents` different texts in it pass the base
-    rules.
+    rules. The `model_size` is that of the models fitted on the halves.
     """
 
     min_words: int = 10
@@ -46,6 +47,7 @@ class QualityRules:
     min_margin: float = 1.5
     steady_words: int = 100
     min_documents: int = 20
+    model_size: ModelSize = ModelSize()
 
 
 def judge_documents(
@@ -76,7 +78,7 @@ def drop_low_quality(
 def _judged(documents: DataFrame, rules: QualityRules, model: KneserNey | None) -> DataFrame:
     words = F.col("n_words")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
-    measured = materialize(_measured(documents, model))
+    measured = materialize(_measured(documents, rules.model_size, model))
     measured = measured.withColumn("base_failed", (words < rules.min_words) | is_repetitive)
 
     noise = F.sqrt(F.greatest(F.lit(1.0), rules.steady_words / (words + 1)))
@@ -89,24 +91,30 @@ def _judged(documents: DataFrame, rules: QualityRules, model: KneserNey | None)
     return banded.withColumn("kept", ~F.col("base_failed") & F.coalesce(is_in_band, F.lit(True)))
 
 
-def _measured(documents: DataFrame, model: KneserNey | None) -> DataFrame:
+def _measured(documents: DataFrame, size: ModelSize, model: KneserNey | None) -> DataFrame:
     """Each row's statistics and perplexity, and the `tag` of the model that scored it."""
     tag = language_tag(LANG)
     if model is None:
         half = F.pmod(F.xxhash64(TEXT), F.lit(2))
-        model = fit_kneser_ney(documents, tag=language_tag(LANG, half))
+        model = fit_kneser_ney(documents, size, language_tag(LANG, half))
         tag = language_tag(LANG, 1 - half)
     shared = documents.sparkSession.sparkContext.broadcast(model.to_arrays())
 
-    def measure(texts: pa.Array, tags: pa.Array) -> dict[str, np.ndarray]:
-        words = Words.of(texts)
-        perplexity = KneserNey.from_arrays(shared.value).perplexity(words, tags.to_numpy())
+    def missing(texts: pa.Array, tags: pa.Array) -> dict[str, pa.Array]:
+        fitted = KneserNey.from_arrays(shared.value)
+        return {"keys": fitted.missing_keys(Words.of(texts), tags.to_numpy())}
+
+    def measure(texts: pa.Array, tags: pa.Array, tail_entries: pa.Array) -> dict[str, np.ndarray]:
+        fitted, words = KneserNey.from_arrays(shared.value), Words.of(texts)
+        perplexity = fitted.perplexity(words, tags.to_numpy(), sorted_entries(tail_entries))
         return {**text_statistics(texts, words), "perplexity": perplexity}
 
+    missing_keys = text_function(missing, "keys: array<bigint>")(TEXT, "tag")["keys"]
+    rows = documents.select(DOC_ID, TEXT, content_hash(LANG, TEXT), tag.alias("tag"))
+    rows = with_tail_entries(rows, model.tail, missing_keys)
     fields = ", ".join([*(f"{name}: bigint" for name in STATISTICS), "perplexity: double"])
-    found = text_function(measure, fields)(TEXT, tag).alias("found")
-    rows = documents.select(DOC_ID, content_hash(LANG, TEXT), tag.alias("tag"), found)
-    return rows.select(DOC_ID, CONTENT, "tag", "found.*")
+    found = text_function(measure, fields)(TEXT, "tag", TAIL_ENTRIES)
+    return rows.withColumn("found", found).select(DOC_ID, CONTENT, "tag", "found.*")
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:

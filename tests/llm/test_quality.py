@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from habitscope.llm.arrays import sort_by_key
 from habitscope.llm.kneser_ney import ModelSize, discounts, fit_kneser_ney
-from habitscope.llm.quality import drop_low_quality, judge_documents
+from habitscope.llm.quality import QualityRules, drop_low_quality, judge_documents
 from habitscope.llm.queries import quality_verdicts
 from habitscope.llm.texts import Words
 from habitscope.llm.word_classes import BOUNDARY, FIRST_WORD, language_tag, word_tokens
@@ -86,12 +87,24 @@ def test_the_model_is_the_textbook_one(spark, english, english_batch):
     assert sorted(uses[word] for word in common) == sorted(uses.values())[-128:]
 
 
-def test_a_pruned_model_is_still_a_distribution(spark, english, english_batch):
+def test_a_model_with_a_tail_is_still_a_distribution(spark, english, english_batch):
     model = fit_kneser_ney(numbered(spark, english), ModelSize(order=4, max_ngrams=2000))
     assert 0 < model.hashes.nbytes + model.weights.nbytes <= 24 * 2000
     bits, tokens = model.coder.token_bits, np.arange(1, model.coder.token_count + 1)
+    tail = sort_by_key(*(column.to_numpy() for column in model.tail.toArrow().columns))
     for key in model.coder.ngrams(*english_batch)[:200]:
-        assert model.probability(key >> bits << bits | tokens).sum() == pytest.approx(1, abs=1e-5)
+        total = model.probability(key >> bits << bits | tokens, tail).sum()
+        assert total == pytest.approx(1, abs=1e-5)
+
+
+@pytest.mark.parametrize("max_ngrams", [0, 500])
+def test_the_bound_on_the_broadcast_changes_no_verdict(spark, english, at_scale, max_ngrams):
+    copies = [(n, english[0], "en", "web") for n in range(1000, 1060)]
+    prose = [(n, text, "en", "web") for n, text in enumerate(english, 100)]
+    table = documents(spark, [*odd_rows(), *prose, *copies])
+    bounded = QualityRules(model_size=ModelSize(max_ngrams=max_ngrams))
+    whole, joined = (judge_documents(table, rules).collect() for rules in (QualityRules(), bounded))
+    assert Counter(joined) == Counter(whole)
 
 
 def test_each_language_has_an_upper_and_a_lower_bound(spark, medium_tables):
