@@ -113,9 +113,9 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most `max_distance` bits. Copies are
     merged before the search, so a group of any size costs one entry per distinct fingerprint.
 
-    All texts without words form one group. Rows that share an id each get a result row, and are
-    linked. A row without an id links nothing; it takes the group of an equal fingerprint, or null.
-    An empty table gives an empty result.
+    All texts without words form one group. Rows that share an id each get a result row, and
+    fingerprints with the same least id are linked. A row without an id links nothing; it takes the
+    group of an equal fingerprint, or null. An empty table gives an empty result.
     """
     return _grouped(_stored_prints(documents, shingle_words), max_distance).drop(CONTENT)
 
