@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from habitscope.llm.chat_events import format_chats
 from habitscope.llm.chat_template import ChatTemplate
 from habitscope.llm.embedding_dedup import EmbeddingSearch, embedding_duplicates
+from habitscope.llm.kneser_ney import fit_kneser_ney
 from habitscope.llm.licenses import default_catalog, scan_licenses
 from habitscope.llm.lm_scoring import ScoringSettings, fit_language_model, score_documents
 from habitscope.llm.mixing import Mixture, Weights, mix_documents
@@ -29,10 +30,13 @@ def tokens(documents: DataFrame, output: str, tokenizer: str) -> None:
     count_tokens(documents, tokenizer).write.parquet(output)
 
 
-def quality(documents: DataFrame, output: str, min_words: int, report: bool) -> None:
+def quality(
+    documents: DataFrame, output: str, min_words: int, train: str | None, report: bool
+) -> None:
     """Keep the documents that pass the repetition rules and their language's perplexity band."""
     operator = judge_documents if report else drop_low_quality
-    operator(documents, QualityRules(min_words=min_words)).write.parquet(output)
+    model = fit_kneser_ney(documents.sparkSession.read.parquet(train)) if train else None
+    operator(documents, QualityRules(min_words=min_words), model).write.parquet(output)
 
 
 def dedup(documents: DataFrame, output: str, max_distance: int, report: bool) -> None:
@@ -104,8 +108,9 @@ def build_parser() -> argparse.ArgumentParser:
     packer.add_argument("--end-id", type=int, required=True, help="the id that ends a document")
     for command in (add(tokens), packer):
         command.add_argument("--tokenizer", required=True, help="a local .json or .model file")
-    filters = add(quality, min_words=QualityRules.min_words), add(dedup, max_distance=MAX_DISTANCE)
-    for command in filters:
+    judge = add(quality, min_words=QualityRules.min_words)
+    judge.add_argument("--train", help="trusted documents to fit the perplexity model on")
+    for command in (judge, add(dedup, max_distance=MAX_DISTANCE)):
         command.add_argument("--report", action="store_true", help="write verdicts, not documents")
     mixer = add(mix, total_share=Mixture.total_share, max_copies=Mixture.max_copies)
     mixer.add_argument("--weights", type=json.loads, required=True, help='as JSON: {"web": 5}')

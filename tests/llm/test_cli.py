@@ -55,6 +55,16 @@ def test_reports_on_documents(spark, run, tmp_path):
     assert tuples(scores, "doc_id", "n_tokens", "n_known") == [(0, 4, 4), (1, 6, 6)]
 
 
+def test_perplexity_under_a_model_of_trusted_documents(spark, run, tmp_path):
+    trusted = "the cat sat on the mat and then it went to sleep"
+    numbered(spark, [trusted]).write.parquet(str(tmp_path / "trusted"))
+    backwards = " ".join(reversed(trusted.split()))
+    numbered(spark, [trusted, backwards]).write.parquet(str(tmp_path / "texts"))
+    judged = run("quality", "texts", "judged", "--train", str(tmp_path / "trusted"), "--report")
+    perplexity = dict(tuples(judged, "doc_id", "perplexity"))
+    assert perplexity[0] < 2 and perplexity[1] > 10
+
+
 def test_chats_with_markers_of_ones_own(spark, run, tmp_path):
     place = dict.fromkeys(("conv_id", "turn", "message_id", "seq"), "bigint")
     content = dict.fromkeys(("kind", "role", "text"), "string")
