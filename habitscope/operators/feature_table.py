@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from habitscope.functions.columns import named
 from habitscope.operators.joins import widen
-from habitscope.session import run_concurrently
+from habitscope.session import once, run_concurrently
+from habitscope.storage import materialize
 
 
 class Part(Protocol):
@@ -37,6 +38,8 @@ class SharedPass:
         self._key = key
         self._rows = rows
         self._aggregates: dict[str, Column] = {}
+        self._is_shared = False
+        self._stored = once(lambda: materialize(self._aggregated()))
         self.needs: set[str] = set()
 
     def measure(self, aggregate: Column, *needs: str) -> Column:
@@ -46,10 +49,18 @@ class SharedPass:
         self.needs.update(needs)
         return F.col(name)
 
+    def share(self, aggregate: Column, name: str) -> Callable[[], DataFrame]:
+        """Ask for an aggregate as a table for another part's input. The pass still runs once."""
+        column, self._is_shared = self.measure(aggregate), True
+        return lambda: self._stored().select(self._key, column.alias(name))
+
     def is_used(self) -> bool:
         return bool(self._aggregates)
 
     def build(self) -> DataFrame:
+        return self._stored() if self._is_shared else self._aggregated()
+
+    def _aggregated(self) -> DataFrame:
         return self._rows(sorted(self.needs)).groupBy(self._key).agg(*named(self._aggregates))
 
 

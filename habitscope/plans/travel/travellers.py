@@ -15,7 +15,7 @@ from habitscope.operators.joins import enrich
 from habitscope.operators.reshape import pivot_mean
 from habitscope.operators.sequences import HISTORY_LENGTH, suffix_next_rates
 from habitscope.operators.windows import lag, with_window_columns
-from habitscope.plans.travel.timeline import TYPE, USER, last_times, merge_timeline, timeline_steps
+from habitscope.plans.travel.timeline import TIME, TYPE, USER, merge_timeline, timeline_steps
 from habitscope.session import once
 from habitscope.sources.schemas import SUPPLIED_TABLES
 from habitscope.storage import is_stored, materialize, store_once
@@ -50,6 +50,7 @@ class Travellers:
         self._quantile_stats: dict[str, Stat] = {}
         self._type_filters: dict[int, Column] = {}
         self._steps = once(self._build_steps)
+        self._last_times: Callable[[], DataFrame] | None = None
 
         self.spine = SideTable(USER, self._labels)
         self.timeline = SharedPass("timeline", USER, lambda needs: self._steps())
@@ -75,6 +76,8 @@ class Travellers:
         """One row per user to learn from or score, with the given columns."""
         # The spine decides who gets a row, so it takes part even if no block asked for it.
         self.spine.column(ORIGIN)
+        if "last_time" in self.orders.needs:
+            self._last_times = self.timeline.share(F.max(TIME), "last_time")
         parts = [
             self.spine,
             self.profile,
@@ -117,7 +120,7 @@ class Travellers:
             previous = {"previous_orderid": lag("orderid")}
             orders = with_window_columns(orders, [USER], ["order_time", "orderid"], previous)
         if "last_time" in needs:
-            orders = enrich(orders, last_times(self._events()), [USER])
+            orders = enrich(orders, self._last_times(), [USER])
         return orders
 
     def _comment_rows(self, needs: Sequence[str]) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from habitscope.operators.feature_table import SharedPass
 from habitscope.plans.retention import feature_queries as viewers
 from habitscope.plans.retention.features import viewer_features
 from habitscope.plans.retention.log_queries import clean_event_log
@@ -49,6 +51,19 @@ def test_the_whole_feature_job_makes_six_passes_with_its_hot_user_split(
     assert 3 * events <= sum(reads) <= 6 * events
 
 
+def test_an_aggregate_that_another_part_needs_costs_no_second_pass(spark, small_tables):
+    actions = read_table(spark, small_tables, "travel_actions")
+    total = actions.count()
+    per_user = SharedPass("actions", "userid", lambda needs: actions)
+    count = per_user.measure(F.count("*"))
+    last_times = per_user.share(F.max("action_time"), "last_time")
+    with counting_rows_read(spark, "travel_actions.parquet") as reads:
+        shared = dict(last_times().collect())
+        assert per_user.build().agg(F.sum(count)).first()[0] == total
+    assert sum(reads) == total
+    assert shared == dict(actions.groupBy("userid").max("action_time").collect())
+
+
 def test_the_pass_over_all_fields_of_the_log_can_be_compiled(spark, small_tables):
     cleaned = clean_event_log(spark, small_tables)
     cleaned.collect()
