@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitscope.llm.arrays import run_positions, scramble, sort_by_key
+from habitscope.llm.texts import release_spare_memory
 from habitscope.storage import materialize
 
 # The counts of one level are within a fifth of their mean. 1, 2 and 3 have a level each.
@@ -52,6 +53,7 @@ def build_filter(levels: DataFrame, words: int) -> np.ndarray:
             starts = np.flatnonzero(np.diff(places, prepend=-1))
             merged = places[starts].astype(np.uint32), np.bitwise_or.reduceat(bits, starts)
             yield pa.record_batch([[values.tobytes()] for values in merged], ["places", "bits"])
+        release_spare_memory()
 
     parts = levels.select("key", "level").mapInArrow(set_bits, "places binary, bits binary")
     result = np.zeros(words, np.uint64)

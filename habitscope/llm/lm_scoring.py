@@ -34,6 +34,9 @@ from habitscope.llm.texts import text_function
 from habitscope.operators.joins import salted_join
 from habitscope.storage import materialize
 
+# Scoring works beside each worker's copy of the filter, so it takes texts in small batches.
+SCORING_BATCH_BYTES = 512 * 1024
+
 
 @dataclass(frozen=True)
 class ScoringSettings:
@@ -182,7 +185,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     texts = documents.select(DOC_ID, TEXT, content_hash(TEXT))
     texts = with_tail_entries(texts, model.tail, missing_keys)
     fields = "n_tokens: bigint, known: bigint, logs: double, others: array<bigint>, score: double"
-    found = texts.select(DOC_ID, text_function(score, fields)(TEXT, TAIL_ENTRIES).alias("found"))
+    scored = text_function(score, fields, SCORING_BATCH_BYTES)(TEXT, TAIL_ENTRIES)
+    found = texts.select(DOC_ID, scored.alias("found"))
     # The row numbers are stored with their rows, so a retried task cannot mix them up.
     rows = materialize(
         found.select(DOC_ID, "found.*", F.monotonically_increasing_id().alias("row"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from habitscope.functions.columns import or_zero
 from habitscope.llm.arrays import Tally, combine_tallies, run_starts, scramble
 from habitscope.llm.documents import TEXT
-from habitscope.llm.texts import Words, even_batches
+from habitscope.llm.texts import Words, even_batches, release_spare_memory
 
 # The lowest bits of a key are its n-gram's length less one.
 MAX_ORDER = 4
@@ -78,6 +78,8 @@ def count_ngrams(documents: DataFrame, order: int) -> DataFrame:
             offsets = np.append(starts, len(tally.keys))
             lists = [pa.ListArray.from_arrays(offsets, values) for values in tally]
             yield pa.record_batch([numbers, *lists], ["range", "keys", "counts"])
+            del tally, lists
+        release_spare_memory()
 
     schema = "range bigint, keys array<bigint>, counts array<bigint>"
     partial = documents.select(TEXT).mapInArrow(count_partition, schema)
@@ -91,3 +93,4 @@ def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         more = [batch[name].flatten().to_numpy() for name in ("keys", "counts")]
         total = Tally.merged([total, more])
     yield pa.record_batch({"key": total.keys, "count": total.counts})
+    release_spare_memory()

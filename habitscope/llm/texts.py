@@ -61,20 +61,28 @@ def byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-def even_batches(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
-    """Slice equally long columns into about `BATCH_BYTES` of whole texts. Null becomes empty."""
+def even_batches(
+    texts: pa.Array, *others: pa.Array, batch_bytes: int = BATCH_BYTES
+) -> Iterator[tuple[pa.Array, ...]]:
+    """Slice equally long columns into about `batch_bytes` of whole texts. Null becomes empty."""
     texts = texts.fill_null("")
-    batch_numbers = raw_bytes(texts)[1][:-1] // BATCH_BYTES
+    batch_numbers = raw_bytes(texts)[1][:-1] // batch_bytes
     starts = np.flatnonzero(np.diff(batch_numbers)) + 1
     for start, end in pairwise([0, *starts.tolist(), len(texts)]):
         yield tuple(column[start:end] for column in (texts, *others))
-    # A worker outlives its task, and its allocators would keep the most memory that it ever used.
+    release_spare_memory()
+
+
+def release_spare_memory() -> None:
+    """A worker outlives its task, and its allocators would keep the most memory it ever used."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 
 
 def text_function(
-    compute: Callable[..., Mapping[str, np.ndarray | pa.Array]], fields: str
+    compute: Callable[..., Mapping[str, np.ndarray | pa.Array]],
+    fields: str,
+    batch_bytes: int = BATCH_BYTES,
 ) -> Callable[..., Column]:
     """An Arrow function of a text column and others, which gives the struct that `compute` makes.
 
@@ -82,7 +90,8 @@ def text_function(
     """
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        parts = [pa.record_batch(compute(*batch)) for batch in even_batches(*columns)]
+        batches = even_batches(*columns, batch_bytes=batch_bytes)
+        parts = [pa.record_batch(compute(*batch)) for batch in batches]
         return pa.concat_batches(parts).to_struct_array()
 
     # This mark only keeps Spark from calling it once for a filter and again for the result.
