@@ -5,7 +5,8 @@ garbled, or in another language than it claims.
 
 A model finds even noise predictable once it has counted it. So unless a model is supplied, each
 language's texts are dealt into two halves by their hash, and each half is scored under the model of
-the other. A text is thus never judged by a model that saw it or an exact copy.
+the other. A text is thus never judged by a model that saw it or an exact copy. A class of near
+copies counts as one text, in the models and in the bands.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from habitscope.llm.documents import CONTENT, DOC_ID, LANG, TEXT, content_hash, without_rows
 from habitscope.llm.kneser_ney import KneserNey, ModelSize, fit_kneser_ney
 from habitscope.llm.model_tail import TAIL_ENTRIES, sorted_entries, with_tail_entries
+from habitscope.llm.near_copies import COPY_CLASS, CopyClasses
 from habitscope.llm.text_statistics import STATISTICS, text_statistics
 from habitscope.llm.texts import Words, text_function
 from habitscope.llm.word_classes import language_tag
@@ -34,11 +36,12 @@ class QualityRules:
     The base rules ask for `min_words`, of which at most `max_repeat_percent` lie in repeated
     phrases.
 
-    A language's band reaches `fence` interquartile ranges of log perplexity beyond its quartiles,
-    and at least the factor `min_margin`. It is a test for outliers, so a clean corpus loses
-    nothing. The margin widens for texts below `steady_words`, whose perplexity is noisier. A
-    language, or half of one, has no band unless `min_documents` different texts in it pass the base
-    rules. The `model_size` is that of the models fitted on the halves.
+    A language's core is the shortest range of log perplexity that holds over half of its texts, so
+    junk in a minority cannot stretch it. The band reaches `fence` widths of the core beyond it: at
+    least the factor `min_margin`, and otherwise at most `max_margin`. The margin widens for texts
+    below `steady_words`, whose perplexity is noisier. A language, or half of one, has no band
+    unless `min_documents` classes of near copies in it pass the base rules. The `model_size` is
+    that of the models fitted on the halves.
     """
 
     min_words: int = 10
@@ -48,6 +51,7 @@ class QualityRules:
     steady_words: int = 100
     min_documents: int = 20
     model_size: ModelSize = ModelSize()
+    max_margin: float = 2.0
 
 
 def judge_documents(
@@ -60,7 +64,7 @@ def judge_documents(
     these documents.
 
     A null text is empty and fails the base rules. Null is a language of its own. Repeated rows and
-    rows without an id are judged like any other; equal texts count once towards a band, and a text
+    rows without an id are judged like any other; near copies count once towards a band, and a text
     on its edge is kept. An empty table gives an empty result.
     """
     verdict = ["base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity"]
@@ -82,21 +86,22 @@ def _judged(documents: DataFrame, rules: QualityRules, model: KneserNey | None)
     measured = measured.withColumn("base_failed", (words < rules.min_words) | is_repetitive)
 
     noise = F.sqrt(F.greatest(F.lit(1.0), rules.steady_words / (words + 1)))
-    band = {
-        "min_perplexity": F.exp(F.col("lower_quartile") - noise * F.col("margin")),
-        "max_perplexity": F.exp(F.col("upper_quartile") + noise * F.col("margin")),
-    }
-    banded = enrich(measured, _bands(measured, rules), ["tag"]).withColumns(band)
+    low, high = F.col("log_perplexity_core")[0], F.col("log_perplexity_core")[1]
+    margin = F.least(rules.fence * (high - low), F.log(F.lit(rules.max_margin)))
+    margin = noise * F.greatest(margin, F.log(F.lit(rules.min_margin)))
+    band = {"min_perplexity": F.exp(low - margin), "max_perplexity": F.exp(high + margin)}
+    cores = _cores(measured, rules.min_documents, log_perplexity_core=F.log("perplexity"))
+    banded = enrich(measured, cores, ["tag"]).withColumns(band)
     is_in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
     return banded.withColumn("kept", ~F.col("base_failed") & F.coalesce(is_in_band, F.lit(True)))
 
 
 def _measured(documents: DataFrame, size: ModelSize, model: KneserNey | None) -> DataFrame:
     """Each row's statistics and perplexity, and the `tag` of the model that scored it."""
-    tag = language_tag(LANG)
+    classes, tag = CopyClasses.of(documents), language_tag(LANG)
     if model is None:
         half = F.pmod(F.xxhash64(TEXT), F.lit(2))
-        model = fit_kneser_ney(documents, size, language_tag(LANG, half))
+        model = fit_kneser_ney(classes.one_of_each(), size, language_tag(LANG, half))
         tag = language_tag(LANG, 1 - half)
     shared = documents.sparkSession.sparkContext.broadcast(model.to_arrays())
 
@@ -110,23 +115,31 @@ def _measured(documents: DataFrame, size: ModelSize, model: KneserNey | None) ->
         return {**text_statistics(texts, words), "perplexity": perplexity}
 
     missing_keys = text_function(missing, "keys: array<bigint>")(TEXT, "tag")["keys"]
-    rows = documents.select(DOC_ID, TEXT, content_hash(LANG, TEXT), tag.alias("tag"))
+    rows = classes.rows.select(DOC_ID, TEXT, CONTENT, COPY_CLASS, tag.alias("tag"))
     rows = with_tail_entries(rows, model.tail, missing_keys)
     fields = ", ".join([*(f"{name}: bigint" for name in STATISTICS), "perplexity: double"])
     found = text_function(measure, fields)(TEXT, "tag", TAIL_ENTRIES)
-    return rows.withColumn("found", found).select(DOC_ID, CONTENT, "tag", "found.*")
+    return rows.withColumn("found", found).select(DOC_ID, CONTENT, COPY_CLASS, "tag", "found.*")
 
 
-def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
+def _cores(measured: DataFrame, min_documents: int, **measures: Column) -> DataFrame:
+    """Per `tag`, the two ends of the shortest half of each measure, over one text per class."""
+
+    def shortest_half(histogram: pa.Table) -> pa.Table:
+        histogram = histogram.sort_by("level")
+        levels, counts = histogram["level"].to_numpy(), histogram["count"].to_numpy()
+        reached = np.cumsum(counts)
+        ends = np.searchsorted(reached, reached - counts + reached[-1] // 2 + 1)
+        ends = ends[ends < len(levels)]
+        start = np.argmin(levels[ends] - levels[: len(ends)])
+        core = pa.array([[levels[start], levels[ends[start]]]])
+        found = histogram.select(["tag", "measure"]).slice(0, 1).append_column("core", core)
+        return found if reached[-1] >= min_documents else found.slice(0, 0)
+
     # Three decimals leave a language some thousand different values, however many texts it has.
-    level = F.round(F.log("perplexity"), 3).alias("level")
-    texts = measured.where(~F.col("base_failed")).select("tag", CONTENT, level).distinct()
-    quartiles = F.percentile("level", [0.25, 0.75])
-    margin = F.greatest(rules.fence * (quartiles[1] - quartiles[0]), F.log(F.lit(rules.min_margin)))
-    bands = texts.groupBy("tag").agg(
-        quartiles[0].alias("lower_quartile"),
-        quartiles[1].alias("upper_quartile"),
-        margin.alias("margin"),
-        F.count("*").alias("texts"),
-    )
-    return bands.where(F.col("texts") >= rules.min_documents).drop("texts")
+    levels = [F.min_by(F.round(value, 3), CONTENT).alias(name) for name, value in measures.items()]
+    classes = measured.where(~F.col("base_failed")).groupBy("tag", COPY_CLASS).agg(*levels)
+    values = classes.unpivot("tag", list(measures), "measure", "level")
+    histograms = values.groupBy("tag", "measure", "level").count().groupBy("tag", "measure")
+    cores = histograms.applyInArrow(shortest_half, "tag bigint, measure string, core array<double>")
+    return cores.groupBy("tag").pivot("measure", list(measures)).agg(F.first("core"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections.abc import Hashable, Iterable, Sequence
 
@@ -72,6 +73,27 @@ def lower_words(text: str | None) -> list[str]:
     return words((text or "").encode().lower().decode())
 
 
+def near_copies(text: str, count: int) -> list[str]:
+    """Copies of a text, each with two words replaced by invented ones."""
+    chance, copies = random.Random(count), []
+    for _ in range(count):
+        copy = words(text)
+        for place in chance.sample(range(len(copy)), 2):
+            copy[place] = "".join(chance.choices("aehinorst", k=6))
+        copies.append(" ".join(copy))
+    return copies
+
+
+def labelled_texts(data_dir: str) -> dict[int | None, list[str]]:
+    """The English texts by their quality label, or None."""
+    labels = {row["doc_id"]: row["quality"] for row in stored_rows(data_dir, "labels")}
+    texts = {0: [], 1: [], None: []}
+    for row in stored_rows(data_dir):
+        if row["lang"] == "en":
+            texts[labels.get(row["doc_id"])].append(row["text"])
+    return texts
+
+
 def least_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
     neighbours = {node: set() for node in nodes}
     for left, right in links:

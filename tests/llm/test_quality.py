@@ -15,7 +15,15 @@ from habitscope.llm.quality import QualityRules, drop_low_quality, judge_documen
 from habitscope.llm.queries import quality_verdicts
 from habitscope.llm.texts import Words
 from habitscope.llm.word_classes import BOUNDARY, FIRST_WORD, language_tag, word_tokens
-from tests.llm.corpus import documents, numbered, odd_rows, stored_rows, words
+from tests.llm.corpus import (
+    documents,
+    labelled_texts,
+    near_copies,
+    numbered,
+    odd_rows,
+    stored_rows,
+    words,
+)
 
 
 def base_columns(text: str | None) -> tuple:
@@ -155,3 +163,22 @@ def test_the_sample_corpus_loses_its_junk_and_keeps_the_rest(spark, medium_table
         if not judged[label["doc_id"]].base_failed:
             kept[label["quality"]].append(judged[label["doc_id"]].kept)
     assert np.mean(kept[1]) > 0.99 and np.mean(kept[0]) < 0.2
+
+
+@pytest.mark.parametrize("crowd", ["near copies", "spam"])
+def test_junk_is_rejected_when_a_crowd_holds_a_third_of_the_rows(spark, medium_tables, crowd):
+    texts = labelled_texts(medium_tables)
+    count = sum(map(len, texts.values())) // 2
+    prose = next(text for text in texts[1] if 200 < len(words(text)) < 300)
+    # Junk made up for the test.
+    chance, marks = random.Random(0), ["###", "$$$", "%%%", "&&&", "***"]
+    decorated = [word + chance.choice(marks) for text in texts[1] for word in words(text)]
+    spam = [" ".join(chance.choices(decorated, k=150)) for _ in range(count)]
+    texts[crowd] = spam if crowd == "spam" else near_copies(prose, count)
+    kinds = [kind for kind, found in texts.items() for _ in found]
+    kept = defaultdict(list)
+    for row in judge_documents(numbered(spark, sum(texts.values(), []))).collect():
+        if not row.base_failed:
+            kept[kinds[row.doc_id]].append(row.kept)
+    assert np.mean(kept[1]) > 0.99 and np.mean(kept[0]) < 0.2
+    assert np.mean(kept[crowd]) < 0.05 if crowd == "spam" else all(kept[crowd])
