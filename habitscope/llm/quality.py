@@ -4,9 +4,9 @@ Text that is too predictable is templates, lists and keyword spam. Text that is
 garbled, or in another language than it claims.
 
 A model finds even noise predictable once it has counted it. So unless a model is supplied, each
-language's texts are dealt into two halves by their hash, and each half is scored under the model of
-the other. A text is thus never judged by a model that saw it or an exact copy. A class of near
-copies counts as one text, in the models and in the bands.
+language's classes of near copies are dealt into two halves, and each half is scored under the model
+of the other. A text is thus never judged by a model that saw any text of its class. A class counts
+as one text, in the models and in the bands.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ def _measured(documents: DataFrame, size: ModelSize, model: KneserNey | None) ->
     """Each row's statistics and perplexity, and the `tag` of the model that scored it."""
     classes, tag = CopyClasses.of(documents), language_tag(LANG)
     if model is None:
-        half = F.pmod(F.xxhash64(TEXT), F.lit(2))
+        half = F.pmod(COPY_CLASS, F.lit(2))
         model = fit_kneser_ney(classes.one_of_each(), size, language_tag(LANG, half))
         tag = language_tag(LANG, 1 - half)
     shared = documents.sparkSession.sparkContext.broadcast(model.to_arrays())
