@@ -1,7 +1,8 @@
 """Quality rules: plain counts first, then a band of acceptable perplexity for each language.
 
 Text that is too predictable is templates, lists and keyword spam. Text that is too surprising is
-garbled, or in another language than it claims.
+noise, or in another language than it claims. Garbled words keep the shapes that the model scores,
+so the share of words that it never saw has an upper limit of its own.
 
 A model finds even noise predictable once it has counted it. So unless a model is supplied, each
 language's classes of near copies are dealt into two halves, and each half is scored under the model
@@ -42,6 +43,9 @@ class QualityRules:
     below `steady_words`, whose perplexity is noisier. A language, or half of one, has no band
     unless `min_documents` classes of near copies in it pass the base rules. The `model_size` is
     that of the models fitted on the halves.
+
+    The share of unseen words may likewise exceed its own core by `fence` widths, and at least by
+    `unseen_margin`.
     """
 
     min_words: int = 10
@@ -52,6 +56,7 @@ class QualityRules:
     min_documents: int = 20
     model_size: ModelSize = ModelSize()
     max_margin: float = 2.0
+    unseen_margin: float = 0.2
 
 
 def judge_documents(
@@ -59,15 +64,16 @@ def judge_documents(
 ) -> DataFrame:
     """Per row: `doc_id`, the text's statistics, `base_failed`, `kept`, and what decided that.
 
-    Those are its `perplexity` and the `min_perplexity` and `max_perplexity` that apply to it, null
-    without a band. Pass a `model` of a trusted corpus to score by that; the bands still come from
-    these documents.
+    Those are its `perplexity` and `unseen_share`, and the `min_perplexity`, `max_perplexity` and
+    `max_unseen_share` that apply to it, null without a band. Pass a `model` of a trusted corpus to
+    score by that; the bands still come from these documents.
 
     A null text is empty and fails the base rules. Null is a language of its own. Repeated rows and
     rows without an id are judged like any other; near copies count once towards a band, and a text
     on its edge is kept. An empty table gives an empty result.
     """
     verdict = ["base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity"]
+    verdict += ["unseen_share", "max_unseen_share"]
     return _judged(documents, rules, model).select(DOC_ID, *STATISTICS, *verdict)
 
 
@@ -89,15 +95,23 @@ def _judged(documents: DataFrame, rules: QualityRules, model: KneserNey | None)
     low, high = F.col("log_perplexity_core")[0], F.col("log_perplexity_core")[1]
     margin = F.least(rules.fence * (high - low), F.log(F.lit(rules.max_margin)))
     margin = noise * F.greatest(margin, F.log(F.lit(rules.min_margin)))
-    band = {"min_perplexity": F.exp(low - margin), "max_perplexity": F.exp(high + margin)}
-    cores = _cores(measured, rules.min_documents, log_perplexity_core=F.log("perplexity"))
+    fewest, most = F.col("unseen_core")[0], F.col("unseen_core")[1]
+    unseen_margin = noise * F.greatest(rules.fence * (most - fewest), F.lit(rules.unseen_margin))
+    band = {
+        "min_perplexity": F.exp(low - margin),
+        "max_perplexity": F.exp(high + margin),
+        "max_unseen_share": most + unseen_margin,
+    }
+    measures = {"log_perplexity_core": F.log("perplexity"), "unseen_core": F.col("unseen_share")}
+    cores = _cores(measured, rules.min_documents, **measures)
     banded = enrich(measured, cores, ["tag"]).withColumns(band)
     is_in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
+    is_in_band &= F.col("unseen_share") <= F.col("max_unseen_share")
     return banded.withColumn("kept", ~F.col("base_failed") & F.coalesce(is_in_band, F.lit(True)))
 
 
 def _measured(documents: DataFrame, size: ModelSize, model: KneserNey | None) -> DataFrame:
-    """Each row's statistics and perplexity, and the `tag` of the model that scored it."""
+    """Each row's statistics and scores, and the `tag` of the model that scored it."""
     classes, tag = CopyClasses.of(documents), language_tag(LANG)
     if model is None:
         half = F.pmod(COPY_CLASS, F.lit(2))
@@ -111,13 +125,18 @@ def _measured(documents: DataFrame, size: ModelSize, model: KneserNey | None) ->
 
     def measure(texts: pa.Array, tags: pa.Array, tail_entries: pa.Array) -> dict[str, np.ndarray]:
         fitted, words = KneserNey.from_arrays(shared.value), Words.of(texts)
-        perplexity = fitted.perplexity(words, tags.to_numpy(), sorted_entries(tail_entries))
-        return {**text_statistics(texts, words), "perplexity": perplexity}
+        batch = words, tags.to_numpy(), sorted_entries(tail_entries)
+        return {
+            **text_statistics(texts, words),
+            "perplexity": fitted.perplexity(*batch),
+            "unseen_share": fitted.unseen_share(*batch),
+        }
 
     missing_keys = text_function(missing, "keys: array<bigint>")(TEXT, "tag")["keys"]
     rows = classes.rows.select(DOC_ID, TEXT, CONTENT, COPY_CLASS, tag.alias("tag"))
     rows = with_tail_entries(rows, model.tail, missing_keys)
-    fields = ", ".join([*(f"{name}: bigint" for name in STATISTICS), "perplexity: double"])
+    scores = "perplexity: double", "unseen_share: double"
+    fields = ", ".join([*(f"{name}: bigint" for name in STATISTICS), *scores])
     found = text_function(measure, fields)(TEXT, "tag", TAIL_ENTRIES)
     return rows.withColumn("found", found).select(DOC_ID, CONTENT, COPY_CLASS, "tag", "found.*")
 

@@ -182,3 +182,21 @@ def test_junk_is_rejected_when_a_crowd_holds_a_third_of_the_rows(spark, medium_t
             kept[kinds[row.doc_id]].append(row.kept)
     assert np.mean(kept[1]) > 0.99 and np.mean(kept[0]) < 0.2
     assert np.mean(kept[crowd]) < 0.05 if crowd == "spam" else all(kept[crowd])
+
+
+def test_garbled_words_are_rejected_although_their_shapes_stay(spark, medium_tables):
+    texts = labelled_texts(medium_tables)
+    corpus = sum(texts.values(), [])
+    uses = Counter(word for text in corpus for word in sorted(set(words(text))))
+    common, chance = dict(uses.most_common(128)), random.Random(0)
+
+    # Corrupted text, made up for the test.
+    def garble(word: str) -> str:
+        letters = (chance.choice("qxzjkvw") if char.islower() else char for char in word)
+        return word if word in common else "".join(letters)
+
+    prose = [text for text in texts[1] if len(words(text)) > 200][:20]
+    garbled = [" ".join(map(garble, words(text))) for text in prose]
+    judged = judge_documents(numbered(spark, garbled + corpus)).where("doc_id < 20").collect()
+    assert [row.kept for row in judged] == [False] * 20
+    assert all(row.unseen_share > row.max_unseen_share for row in judged)
