@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from habitscope.functions.columns import map_literal
+from habitscope.functions.columns import map_literal, or_zero
 from habitscope.llm.documents import DOC_ID, LANG, SOURCE, TEXT
 from habitscope.llm.entropy_balance import Constraint, balanced_rate
 from habitscope.llm.texts import split_words, text_function
@@ -28,6 +28,10 @@ MAX_GROUPS = 4096
 # A source is rounded in lots of about this size, so that a large one spreads over many tasks.
 LOT_DOCUMENTS = 1024
 LOT_WORDS = 4_000_000
+# A document is oversized above this share of the words that its lot can round up or down.
+OVERSIZE_SHARE = 0.25
+# The share of its source's target by which a lot of oversized documents may miss unaided.
+OVERSIZE_MISS = 0.01
 # How readily a steady share gives way to the sources' targets; see `Constraint`.
 STEADY_SLACK = 0.05
 
@@ -71,14 +75,16 @@ def plan_mix(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """Per row: `doc_id`, `source`, `size`, `source_size`, `target`, `rate` and `copies`.
 
     A source's copies miss its `target` by less than one document per lot, and mostly by a few
-    words. The result depends on neither the order nor the partitioning of the rows.
+    words. Documents too long for a lot are rounded apart, at their own rate, as long as the rest of
+    the source can make up for it. The result depends on neither the order nor the partitioning of
+    the rows.
 
     Null is a source and a language of its own. A null or empty text has size 0 and no copies.
     Repeated rows and rows without an id each count as a document. An empty table gives an empty
     result, and more than `MAX_GROUPS` groups raise an error.
     """
     sized = materialize(_sized(documents, mixture))
-    planned = _with_copies(sized, mixture)
+    planned = _with_copies(sized, _cell_plans(sized, mixture), mixture.seed)
     return planned.select(DOC_ID, SOURCE, "size", "source_size", "target", "rate", "copies")
 
 
@@ -87,7 +93,9 @@ def mix_documents(documents: DataFrame, mixture: Mixture) -> DataFrame:
 
     The one shuffle of the texts also interleaves the sources across the output's partitions.
     """
-    planned = _with_copies(_sized(documents, mixture, F.struct("*").alias("row")), mixture)
+    cells = _cell_plans(materialize(_sized(documents, mixture)), mixture)
+    rows = _sized(documents, mixture, F.struct("*").alias("row"))
+    planned = _with_copies(rows, cells, mixture.seed)
     return planned.select(F.inline(F.array_repeat("row", "copies")))
 
 
@@ -114,6 +122,21 @@ def round_rates(sizes: np.ndarray, rates: np.ndarray, draws: np.ndarray) -> np.n
     return copies
 
 
+def round_oversized(
+    sizes: np.ndarray, rates: np.ndarray, draws: np.ndarray, max_over: float, max_under: float
+) -> np.ndarray:
+    """Round by systematic sampling: each fraction is the chance, however large the document.
+
+    The total moves by less than the largest size. If that is beyond the words allowed, the source's
+    target cannot hold the outcome, and `round_rates` decides.
+    """
+    copies = np.floor(rates)
+    marks = np.cumsum(np.append(draws.sum() % 1, rates - copies))
+    copies = (copies + np.diff(np.floor(marks))).astype(np.int32)
+    is_allowed = -max_under <= (copies - rates) @ sizes <= max_over
+    return copies if is_allowed else round_rates(sizes, rates, draws)
+
+
 def _sized(documents: DataFrame, mixture: Mixture, *carried: Column) -> DataFrame:
     """Each row's `size` and the names of the `groups` it belongs to, its source's first."""
     word_count = text_function(lambda texts: {"size": split_words(texts)[1]}, "size: bigint")
@@ -134,27 +157,86 @@ def _group_name(attribute: str, value: Column) -> Column:
     return F.concat_ws("=", F.lit(attribute), value.cast("string"))
 
 
-def _with_copies(sized: DataFrame, mixture: Mixture) -> DataFrame:
+def _with_copies(sized: DataFrame, cells: DataFrame, seed: int) -> DataFrame:
+    """The rows of these cells, with their `adjusted_rate` rounded into `copies` lot by lot."""
+
     def round_lot(lot: pa.Table) -> pa.Table:
         lot = lot.sort_by([("size", "descending"), ("draw", "ascending"), ("rate", "ascending")])
-        copies = round_rates(*(lot[name].to_numpy() for name in ("size", "rate", "draw")))
+        columns = [lot[name].to_numpy() for name in ("size", "adjusted_rate", "draw")]
+        leeway = lot["leeway"][0].as_py()
+        copies = round_oversized(*columns, *leeway) if leeway else round_rates(*columns)
         return lot.append_column("copies", pa.array(copies))
 
-    rated = enrich(sized, _cell_rates(sized, mixture), ["groups"]).withColumns(
+    has_words = F.col("size") > 0
+    rated = enrich(sized, cells.drop(SOURCE), ["groups"], "inner").withColumns(
         {
-            "rate": F.when(F.col("size") > 0, F.col("rate")).otherwise(0.0),
+            "rate": F.when(has_words, F.col("rate")).otherwise(0.0),
+            "adjusted_rate": F.when(has_words, F.col("adjusted_rate")).otherwise(0.0),
             "lot": F.pmod(F.xxhash64(DOC_ID), "lots"),
-            "draw": F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), DOC_ID), 11) / 2**53,
+            "draw": F.shiftrightunsigned(F.xxhash64(F.lit(seed), DOC_ID), 11) / 2**53,
         }
     )
     schema = rated.withColumn("copies", F.lit(None).cast("int")).schema
-    return rated.groupBy(SOURCE, "lot").applyInArrow(round_lot, schema)
+    return rated.groupBy(SOURCE, "oversized_band", "lot").applyInArrow(round_lot, schema)
+
+
+def _cell_plans(sized: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each cell's rates and lots. The `adjusted_rate` offsets the luck of oversized documents."""
+    cells = materialize(_with_oversized_lots(_cell_rates(sized, mixture)))
+    is_oversized, rate = F.isnotnull("oversized_band"), F.col("rate")
+    cells = cells.withColumn("adjusted_rate", rate)
+    if not cells.where(is_oversized).isEmpty():
+        rounded = _with_copies(sized, cells.where(is_oversized), mixture.seed)
+        total = F.sum((F.col("copies") - rate).cast("decimal(18, 12)") * F.col("size"))
+        surpluses = rounded.groupBy(SOURCE).agg(total.cast("double").alias("surplus"))
+        surplus, fraction = F.col("surplus"), rate % 1
+        shift = (
+            F.when(is_oversized | (fraction == 0), 0.0)
+            .when(surplus > 0, -fraction * (surplus / F.greatest(surplus, "owed")))
+            .when(surplus < 0, (1 - fraction) * (-surplus / F.greatest(-surplus, "spare")))
+        )
+        cells = enrich(cells, surpluses, [SOURCE], null_safe=True)
+        cells = cells.withColumn("adjusted_rate", rate + or_zero(shift))
+    return cells.drop("surplus", "owed", "spare")
+
+
+def _with_oversized_lots(cells: DataFrame) -> DataFrame:
+    """Give cells with oversized documents `lots` of their own, per source and `oversized_band`.
+
+    The source's other cells can give up the words `owed` to their fractions, or add `spare` ones.
+    Each oversized lot gets a share of both as its `leeway`, by the length of its documents.
+    """
+    source, band = Window.partitionBy(SOURCE), Window.partitionBy(SOURCE, "oversized_band")
+    owed = F.col("rate") % 1 * F.col("tokens")
+    spare = (F.ceil("rate") - F.col("rate")) * F.col("tokens")
+    per_lot = F.least(F.sum(owed).over(source), F.sum(spare).over(source)) / F.col("lots")
+    is_long = (F.col("lots") > 1) & (owed > 0) & (F.col("longest") > OVERSIZE_SHARE * per_lot)
+    cells = cells.withColumn("oversized_band", F.when(is_long, F.element_at("groups", -1)))
+
+    is_oversized = F.isnotnull("oversized_band")
+    documents, tokens = F.sum("documents").over(band), F.sum("tokens").over(band)
+    lots = F.ceil(F.greatest(documents / LOT_DOCUMENTS, tokens / LOT_WORDS))
+    cells = cells.withColumns(
+        {
+            "lots": F.when(is_oversized, lots).otherwise(F.col("lots")),
+            "longest": F.when(is_oversized, F.max("longest").over(band)),
+            "band_cells": F.count("*").over(band),
+            "owed": or_zero(F.sum(F.when(~is_oversized, owed)).over(source)),
+            "spare": or_zero(F.sum(F.when(~is_oversized, spare)).over(source)),
+        }
+    )
+    worst_miss = F.sum(F.col("longest") * F.col("lots") / F.col("band_cells")).over(source)
+    share, unaided = F.col("longest") / worst_miss, OVERSIZE_MISS * F.col("target")
+    leeway = F.array(*(F.greatest(share * F.col(words), unaided) for words in ("owed", "spare")))
+    cells = cells.withColumn("leeway", F.when(is_oversized, leeway))
+    return cells.drop("tokens", "documents", "longest", "band_cells")
 
 
 def _cell_rates(sized: DataFrame, mixture: Mixture) -> DataFrame:
     """For each combination of groups: its `rate`, and its source's size, target and lots."""
     totals = F.sum("size").alias("tokens"), F.count("*").alias("documents")
-    cells = materialize(sized.groupBy(SOURCE, "groups").agg(*totals))
+    longest = F.max("size").alias("longest")
+    cells = materialize(sized.groupBy(SOURCE, "groups").agg(*totals, longest))
     groups = _group_totals(cells)
     sources = [group for group in groups if group.is_source]
     targets = mixture.targets({source.source: source.tokens for source in sources})
@@ -178,8 +260,8 @@ def _cell_rates(sized: DataFrame, mixture: Mixture) -> DataFrame:
     }
     known = map_literal(facts, "struct<source_size: bigint, target: double, lots: bigint>")
     rate = balanced_rate(cells, constraints, mixture.max_copies).alias("rate")
-    rated = cells.select("groups", rate, known[F.col("groups")[0]].alias("facts"))
-    return rated.select("groups", "rate", "facts.*")
+    rated = cells.select("*", rate, known[F.col("groups")[0]].alias("facts"))
+    return rated.select(*cells.columns, "rate", "facts.*")
 
 
 def _group_totals(cells: DataFrame) -> list[Row]:

@@ -116,3 +116,22 @@ def test_the_sample_corpus(spark, medium_tables):
         assert row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert dict(taken) == pytest.approx(targets, rel=0.01)
+
+
+def test_documents_beyond_a_lots_quota_are_taken_at_their_rate(spark):
+    lengths = [3000] * 20 + [4 + n % 8 for n in range(30_000)]
+    table = documents(spark, [(n, "w " * size, "en", None) for n, size in enumerate(lengths)])
+    mixture = Mixture({None: 1}, total_share=0.125)
+    plan = plan_mix(table, mixture).collect()
+    assert sum(row.copies for row in plan if row.size == 3000) in (2, 3)
+    assert sum(row.copies * row.size for row in plan) == pytest.approx(plan[0].target, abs=100)
+    mixed = Counter(row.doc_id for row in mix_documents(table, mixture).select("doc_id").collect())
+    assert mixed == {row.doc_id: row.copies for row in plan if row.copies}
+
+
+def test_an_oversized_document_keeps_its_chance_if_the_target_can_hold_it():
+    sizes, rates = np.array([100_000, 40_000]), np.array([0.15, 1.077])
+    draws = np.random.default_rng(0).random((4000, 2))
+    copies = [mixing.round_oversized(sizes, rates, pair, 1e6, 1e6) for pair in draws]
+    assert np.mean(copies, axis=0) == pytest.approx(rates, abs=0.02)
+    assert not any(mixing.round_oversized(sizes, rates, pair, 100, 1e6)[0] for pair in draws)
