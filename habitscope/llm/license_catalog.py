@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 # What a licence asks of those who reuse a text, from the least to the most.
@@ -12,7 +13,10 @@ PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, RESTRICTED, PROPRIETARY = FAMILIES
 RIGHTS_RESERVED = "all rights reserved"
 RIGHTS_RESERVED_ID = "LicenseRef-All-Rights-Reserved"
 # How the full texts below begin, if they follow a copyright statement.
-GRANTS = ("permission is hereby granted", "permission to use", "redistribution and use")
+GRANTS = (
+    *("permission is hereby granted", "permission to use", "redistribution and use"),
+    *("this program is free", "this library is free", "this file is free", "everyone is permitted"),
+)
 
 # A one-line notice is a subject, a verb, an article and a licence's title.
 NOTICE_SUBJECTS = ("", "this work is", "this file is", "this project is", "this software is")
@@ -117,6 +121,26 @@ _MOZILLA_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
 """
+_UNLICENSE = """
+This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+means.
+
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the
+benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to
+this software under copyright law.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+_UNLICENSE_LINK = "\nFor more information, please refer to <https://unlicense.org/>\n"
 FULL_TEXTS = (
     ("MIT", PERMISSIVE, MIT),
     ("ISC", PERMISSIVE, _ISC.format(condition=_ISC_CONDITION)),
@@ -125,7 +149,43 @@ FULL_TEXTS = (
     ("BSD-3-Clause", PERMISSIVE, _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
     ("Apache-2.0", PERMISSIVE, _APACHE_HEADER),
     ("MPL-2.0", COPYLEFT, _MOZILLA_HEADER),
+    ("Unlicense", PUBLIC_DOMAIN, _UNLICENSE),
+    ("Unlicense", PUBLIC_DOMAIN, _UNLICENSE + _UNLICENSE_LINK),
+)
+
+# A GNU file header is a grant, which mostly goes on with a disclaimer and where to get the licence.
+_GNU_LICENSES = (
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
 )
+_GNU_WORKS = ("program", "library", "file")
+_GNU_GRANT = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the
+{name} as published by the Free Software Foundation, {versions}.
+"""
+_GNU_VERSIONS = (
+    "either version {} of the License, or (at your option) any later version",
+    "either version {}, or (at your option) any later version",
+    "version {} of the License",
+    "version {}",
+)
+_GNU_DISCLAIMER = """
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
+{name} for more details.
+
+You should have received a copy of the {name} along with this {work}. If not, {address}.
+"""
+_GNU_ADDRESSES = (
+    "see <https://www.gnu.org/licenses/>",
+    "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, "
+    "MA 02110-1301 USA",
+)
+# What follows this line in a long licence is advice on applying it, which copies often leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
@@ -134,12 +194,34 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
     for license_id, family, text in FULL_TEXTS:
         for heading in ("", f"{license_id} License", f"The {license_id} License ({license_id})"):
             yield license_id, family, heading + text
+    for license_id, header in _gnu_headers():
+        yield license_id, COPYLEFT, header
     for license_id, family, titles in _titles():
+        for text in _long_texts(license_id):
+            yield license_id, family, text
         yield license_id, family, f"SPDX-License-Identifier: {license_id}"
         for words in product(NOTICE_SUBJECTS, NOTICE_VERBS, _ARTICLES, titles, ("", "license")):
             yield license_id, family, " ".join(words)
 
 
+def _gnu_headers() -> Iterator[tuple[str, str]]:
+    for (license_id, name, number), work, form in product(_GNU_LICENSES, _GNU_WORKS, _GNU_VERSIONS):
+        grant = _GNU_GRANT.format(work=work, name=name, versions=form.format(number))
+        yield license_id, grant
+        for address in _GNU_ADDRESSES:
+            yield license_id, grant + _GNU_DISCLAIMER.format(work=work, name=name, address=address)
+
+
+def _long_texts(license_id: str) -> Iterator[str]:
+    """The licence's file in `license_texts`, if it has one, with and without its appendix."""
+    path = files(__package__) / "license_texts" / f"{license_id}.txt"
+    if path.is_file():
+        terms, end, appendix = path.read_text(encoding="utf-8").partition(_END_OF_TERMS)
+        yield terms + end
+        if appendix:
+            yield terms + end + appendix
+
+
 def _titles() -> Iterator[tuple[str, str, list[str]]]:
     """The ways in which each version of each licence is referred to."""
     for license_id, family, names, versions in _NAMED:

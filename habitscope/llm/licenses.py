@@ -129,8 +129,9 @@ def _digests(catalog: DataFrame) -> Lookup:
 
 def _openings(catalog: DataFrame) -> Openings:
     wrapped = catalog.where(F.btrim(TEXT, F.lit("\r\n ")).contains("\n"))
-    wording = _unwrapped(_canonical_lines(F.col(TEXT)))
-    shapes = wrapped.select(_opening(wording), F.octet_length(wording))
+    wording = _unwrapped(F.col("lines"))
+    lines = wrapped.select(computed_once(_canonical_lines(F.col(TEXT))).alias("lines"))
+    shapes = lines.select(_opening(wording), F.octet_length(wording))
     rows = shapes.limit(MAX_WORDINGS + 1).collect()
     if len(rows) > MAX_WORDINGS:
         raise ValueError(f"A catalog may hold at most {MAX_WORDINGS} texts of several lines")
@@ -157,10 +158,14 @@ def _canonical_lines(text: Column) -> Column:
 def _unwrapped(lines: Column) -> Column:
     """Canonical lines as one. Beside other text, reserving rights is part of the copyright line."""
     joined = F.replace(lines, F.lit("\n"))
-    rest = F.replace(joined, F.lit(RIGHTS_RESERVED.replace(" ", "")))
+    rest = _unreserved(joined)
     return F.when(F.octet_length(lines) > 2 * len(RIGHTS_RESERVED), rest).otherwise(joined)
 
 
+def _unreserved(canonical: Column) -> Column:
+    return F.replace(canonical, F.lit(RIGHTS_RESERVED.replace(" ", "")))
+
+
 def _scopes(openings: Openings) -> Column:
     """The digests to look up: of a document, its passages, its wrapped paragraphs and its lines."""
     trimmed = F.btrim("lines", F.lit("\n"))
@@ -186,7 +191,7 @@ def _passage_digests(lines: Column, openings: Openings) -> Column:
         def reaching(size: Column) -> Column:
             def extended(passage: Column, more: Column) -> Column:
                 is_short = F.octet_length(passage) < size
-                return F.when(is_short, F.concat(passage, more)).otherwise(passage)
+                return F.when(is_short, F.concat(passage, _unreserved(more))).otherwise(passage)
 
             return F.aggregate(F.slice(lines, place + 1, size), F.lit(""), extended, _digest)
 

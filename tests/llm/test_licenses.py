@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import textwrap
 from collections import Counter
+from importlib.resources import files
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,3 +107,35 @@ def test_the_sample_corpus(spark, medium_tables):
     }
     assert any(expected.values())
     assert dict(tuples(scanned, "doc_id", "licenses")) == expected
+
+
+def test_long_licences_and_gnu_headers_are_found(spark):
+    header = """Copyright (C) 2020 Acme
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU {0}General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {0}General Public License for more details.
+
+You should have received a copy of the GNU {0}General Public License
+along with this program.  If not, see <http://www.gnu.org/licenses/>.
+"""
+    kinds = {"GPL-3.0": "", "LGPL-3.0": "Lesser ", "AGPL-3.0": "Affero "}
+    texts = {header.format(kind): license_id for license_id, kind in kinds.items()}
+    for path in (files("habitscope.llm") / "license_texts").iterdir():
+        texts[path.read_text(encoding="utf-8")] = path.name.removesuffix(".txt")
+    assert len(texts) == 11
+
+    families = {"Apache-2.0": "permissive", "CC0-1.0": "public_domain"}
+    cases = {header.format("").replace("you can", "you cannot"): ([], None, False)}
+    for text, license_id in texts.items():
+        found = [license_id], families.get(license_id, "copyleft")
+        cases[text] = (*found, True)
+        cases[f"#!/bin/sh\n{textwrap.indent(text, '# ')}\necho hello"] = (*found, False)
+    scanned = tuples(scan_licenses(numbered(spark, cases)))
+    assert [row[2:] for row in scanned] == list(cases.values())
