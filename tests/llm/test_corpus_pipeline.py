@@ -2,10 +2,21 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from habitscope.llm.queries import read_documents
 from habitscope.storage import materialize
-from tests.llm.corpus import documents, labelled_texts, near_copies, odd_rows, stored_rows, words
+from tests.conftest import sample_folder
+from tests.llm.corpus import (
+    documents,
+    labelled_texts,
+    near_copies,
+    numbered,
+    odd_rows,
+    stored_rows,
+    words,
+)
 from tests.llm.test_packing import document_ids
 from tests.llm.test_quality import base_columns
 from tests.llm.test_simhash import fingerprint, groups_by_brute_force
@@ -37,21 +48,14 @@ def test_an_empty_corpus(spark, small_tables, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
-def test_a_much_copied_clean_text_outlasts_quality_and_dedup(spark, medium_tables):
-    texts = labelled_texts(medium_tables)
-    prose = [text for text in texts[1] if 200 < len(words(text)) < 300]
-    groups = [{text, *near_copies(text, n)} for text, n in zip(prose, (100, 500, 5000))]
-    # A language for each group, so that the largest cannot hide what happens to the others.
-    rows = [
-        (text, f"l{number}", "web")
-        for number, group in enumerate(groups)
-        for text in sum(texts.values(), sorted(group))
-    ]
-    table = documents(spark, [(n, *row) for n, row in enumerate(rows)])
-    clean = materialize(corpus_pipeline.filter_by_quality(spark, table, medium_tables))
-    passed = {(row.text, row.lang) for row in clean.select("text", "lang").collect()}
-    unique = corpus_pipeline.remove_near_duplicates(spark, clean, medium_tables)
-    left = {row.text for row in unique.select("text").collect()}
-    for number, group in enumerate(groups):
-        assert all((text, f"l{number}") in passed for text in group)
-        assert 0 < len(group & left) < len(group)
+@pytest.mark.parametrize("copies", [100, 500, 5000])
+def test_a_much_copied_clean_text_outlasts_quality_and_dedup(spark, copies):
+    tables = sample_folder("sf0.1")
+    texts = labelled_texts(tables)
+    prose = next(text for text in texts[1] if 200 < len(words(text)) < 300)
+    table = numbered(spark, sum(texts.values(), [prose, *near_copies(prose, copies)]))
+    clean = corpus_pipeline.filter_by_quality(spark, table, tables)
+    group = materialize(clean.where(f"doc_id <= {copies}"))
+    assert group.count() == copies + 1
+    unique = corpus_pipeline.remove_near_duplicates(spark, group, tables).collect()
+    assert prose in {row.text for row in unique} and len(unique) <= copies
