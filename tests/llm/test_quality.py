@@ -200,3 +200,32 @@ def test_garbled_words_are_rejected_although_their_shapes_stay(spark, medium_tab
     judged = judge_documents(numbered(spark, garbled + corpus)).where("doc_id < 20").collect()
     assert [row.kept for row in judged] == [False] * 20
     assert all(row.unseen_share > row.max_unseen_share for row in judged)
+
+
+def test_every_word_has_a_probability_of_its_own(spark, english, english_batch):
+    model = fit_kneser_ney(numbered(spark, english))
+    in_order = [word for text in english for word in words(text)]
+    classes = dict(zip(in_order, word_tokens(*english_batch, model.coder.vocabulary)))
+    uses = Counter(word for text in english for word in set(words(text)))
+    sizes = Counter(classes[word] for word in uses.elements())
+    shares = {w: n / (sizes[classes[w]] + (classes[w] < FIRST_WORD)) for w, n in uses.items()}
+    logs = [np.log([1, *map(shares.get, words(text))]).mean() for text in english]
+    scores = model.scores(*english_batch)
+    assert scores["word_perplexity"] == pytest.approx(scores["perplexity"] / np.exp(logs), rel=1e-5)
+
+
+def test_a_salad_of_known_words_is_rejected_although_their_shapes_stay(spark):
+    # Texts made up for the test. All words have one shape, and each text has a rare one.
+    chance, rare = random.Random(0), [f"w{n}" for n in range(800, 1000)]
+    usual = [f"w{n}" for n in range(100, 400)]
+    texts = [" ".join([*chance.choices(usual, k=150), word]) for word in rare]
+    model = fit_kneser_ney(numbered(spark, texts))
+    tag = spark.range(1).select(language_tag(F.lit("en"))).first()[0]
+    tokens = word_tokens(Words.of(pa.array(texts[:1])), np.array([tag]), model.coder.vocabulary)
+    salad = np.where(tokens < FIRST_WORD, rare[: len(tokens)], words(texts[0]))
+
+    judged = judge_documents(numbered(spark, [" ".join(salad), *texts]), model=model)
+    row, original = sorted(judged.where("doc_id < 2").collect())
+    assert row.perplexity == pytest.approx(original.perplexity) and row.unseen_share == 0
+    assert original.kept and not row.base_failed and not row.kept
+    assert row.word_perplexity > row.max_word_perplexity
