@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from habitscope.llm.arrays import sort_by_key
-from habitscope.llm.kneser_ney import ModelSize, discounts, fit_kneser_ney
+from habitscope.llm.kneser_ney import ModelSize, discounts, fit_halves, fit_kneser_ney, half_tag
 from habitscope.llm.quality import QualityRules, drop_low_quality, judge_documents
 from habitscope.llm.queries import quality_verdicts
 from habitscope.llm.texts import Words
@@ -229,3 +229,18 @@ def test_a_salad_of_known_words_is_rejected_although_their_shapes_stay(spark):
     assert row.perplexity == pytest.approx(original.perplexity) and row.unseen_share == 0
     assert original.kept and not row.base_failed and not row.kept
     assert row.word_perplexity > row.max_word_perplexity
+
+
+def test_words_of_one_half_alone_take_no_room_and_change_no_score(spark, english):
+    # Serial numbers made up for the test, each in a single text.
+    texts = [text + "".join(f" s{n}x{k}" for k in range(200)) for n, text in enumerate(english)]
+    table, half = numbered(spark, texts), F.col("doc_id") % 2
+    fitted, unfitted = table.where("doc_id >= 10"), table.where("doc_id < 10")
+    whole = fit_kneser_ney(fitted, tag=half_tag(half))
+    room = ModelSize(max_ngrams=len(whole.hashes) - 200 * (len(texts) - 10))
+    lean = fit_halves(fitted, unfitted, half, room)
+    assert lean.tail is None
+
+    tags = table.orderBy("doc_id").select(half_tag(1 - half)).toArrow()[0].to_numpy()
+    batch = Words.of(pa.array(texts)), tags
+    np.testing.assert_equal(lean.scores(*batch), whole.scores(*batch))
