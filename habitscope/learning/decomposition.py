@@ -1,104 +1,250 @@
 """TF-IDF weights and truncated singular value decomposition of a few sparse matrices at once.
 
-A matrix is a table of entries, and a product with it is a join and a sum, so neither its rows nor
-its terms need to fit on one machine. Only Gram matrices of the size of the block are collected.
+The rows of a matrix are dealt into blocks of bounded size, which stay where they are. A product
+with it sends each block the vectors of its own terms and adds up what comes back. So neither the
+rows nor the terms need to fit on one machine, and no iteration moves an entry or a row's vector.
+Only small Gram matrices are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitscope.functions.columns import map_literal
-from habitscope.operators.joins import Lookup, enrich
+from habitscope.operators.combine import stack
+from habitscope.operators.joins import enrich
 from habitscope.storage import materialize
 
 MATRIX, ROW, TERM = "matrix", "row", "term"
+BLOCK = "block"
+BLOCK_OCCURRENCES = 3_000_000
 # Largest residual of a component, relative to its eigenvalue.
 TOLERANCE = 0.003
+# A random start can have small residuals before a larger component has had time to show.
+MIN_ITERATIONS = 3
 MAX_ITERATIONS = 300
-# Iterating on more vectors than are wanted separates those much sooner from the rest.
+# Keeping more vectors than are wanted separates those much sooner from the rest.
 EXTRA_VECTORS = 20
 
-_NEGLIGIBLE = 1e-13
+# Relative to the largest eigenvalue: what rounding alone can cause in an eigenvalue, in the length
+# of a residual, and in a Gram matrix that is to be inverted.
+_VALUE_NOISE = 1e-12
+_RESIDUAL_NOISE = 1e-7
+_GRAM_NOISE = 1e-8
 
 
-def tf_idf(occurrences: DataFrame) -> DataFrame:
-    """The `weight` of each matrix, row and term, such that every row has length 1.
+class SparseMatrices(NamedTuple):
+    """Matrices whose entries are a count times the term's `rarity`, with rows scaled to length 1.
 
-    It is in proportion to the occurrences times 1 + ln((1 + rows) / (1 + rows with the term)).
+    Each of the `blocks` lists its `rows`, and has as `entries` three runs of 32-bit numbers: places
+    of rows, places of terms and counts. `routes` tell the `place` of each term in each block that
+    has it. There and in `terms`, a term is known by a number.
     """
-    counts = materialize(occurrences.groupBy(MATRIX, ROW, TERM).count())
-    sizes = counts.groupBy(MATRIX).agg(F.count_distinct(ROW).alias("rows"))
-    terms = enrich(counts.groupBy(MATRIX, TERM).agg(F.count("*").alias("users")), sizes, [MATRIX])
+
+    blocks: DataFrame
+    block_count: int
+    routes: DataFrame
+    terms: DataFrame
+
+
+def tf_idf(occurrences: DataFrame, block_size: int = BLOCK_OCCURRENCES) -> SparseMatrices:
+    """The weights of each matrix, row and term, such that every row has length 1.
+
+    They are in proportion to the occurrences times 1 + ln((1 + rows) / (1 + rows with the term)).
+    """
+    totals = occurrences.groupBy(MATRIX).count().collect()
+    block_counts = {name: total // block_size + 1 for name, total in totals}
+    block_count = max(sum(block_counts.values()), 1)
+    block = F.pmod(F.xxhash64(ROW), map_literal(block_counts, "bigint")[F.col(MATRIX)])
+    counts = occurrences.groupBy(MATRIX, ROW, TERM).count().withColumn(BLOCK, block)
+    blocks = materialize(_packed(counts.repartition(block_count, MATRIX, BLOCK)))
+
+    listed = blocks.select(MATRIX, BLOCK, F.posexplode("terms").alias("place", "listed"))
+    listed = listed.select(MATRIX, BLOCK, "place", "listed.*")
+    sizes = blocks.groupBy(MATRIX).agg(F.sum(F.size("rows")).alias("rows"))
+    terms = enrich(listed.groupBy(MATRIX, TERM).agg(F.sum("users").alias("users")), sizes, [MATRIX])
     rarity = (1 + F.log((1 + F.col("rows")) / (1 + F.col("users")))).alias("rarity")
-    raw = enrich(counts, terms.select(MATRIX, TERM, rarity), [MATRIX, TERM])
-    weight = F.col("count") * F.col("rarity")
-    lengths = raw.groupBy(MATRIX, ROW).agg(F.sqrt(F.sum(weight * weight)).alias("length"))
-    scaled = (weight / F.col("length")).alias("weight")
-    return enrich(raw, lengths, [MATRIX, ROW]).select(MATRIX, ROW, TERM, scaled)
+    terms = materialize(terms.select("*", rarity, F.monotonically_increasing_id().alias("number")))
+    number = F.col("number").alias(TERM)
+    routes = enrich(listed, terms.select(MATRIX, TERM, "number"), [MATRIX, TERM])
+    routes = materialize(routes.select(MATRIX, BLOCK, "place", number))
+    terms = terms.select(MATRIX, number, "rarity")
+    return SparseMatrices(blocks.drop("terms"), block_count, routes, terms)
 
 
-def leading_components(entries: DataFrame, count: int) -> DataFrame:
+def leading_components(matrices: SparseMatrices, count: int) -> DataFrame:
     """Each matrix row's `vector`: its place on the first `count` singular directions.
 
-    Found by subspace iteration. Components beyond a matrix's rank are 0, and signs are arbitrary.
+    Components beyond a matrix's rank are 0, and signs are arbitrary.
+    """
+    placed = matrices.blocks.repartition(matrices.block_count, MATRIX, BLOCK)
+    matrices = matrices._replace(blocks=placed.persist(StorageLevel.DISK_ONLY))
+    try:
+        # Spark relies on the partitioning of a cached table only once that is computed.
+        placed.count()
+        return materialize(_product(matrices, _directions(matrices, count), ROW, count))
+    finally:
+        placed.unpersist()
+
+
+def _directions(matrices: SparseMatrices, count: int) -> DataFrame:
+    """Each term's `vector` of leading right singular vectors, by restarted block Lanczos steps.
+
+    Between steps, a term has the best directions so far, their images under the matrix's transpose
+    times itself, and `count` new directions to multiply. A matrix that has settled takes no part.
     """
-    entries, width = materialize(entries), count + EXTRA_VECTORS
-    draws = F.array(*(F.xxhash64(TERM, F.lit(n)) / 2.0**63 for n in range(width))).alias("vector")
-    terms = materialize(entries.select(MATRIX, TERM).distinct().select("*", draws))
-    spreads = _grams(terms, width)
-    for _ in range(MAX_ITERATIONS):
-        basis = _turned(terms, {name: _whitening(gram) for name, gram in spreads.items()})
-        rows = Lookup.of(_product(entries, Lookup.of(basis), TERM, ROW, width))
-        terms = materialize(_product(entries, rows, ROW, TERM, width))
-        spreads = _grams(terms, width)
-        grams = _grams(rows.table, width).items()
-        turns = {name: _converged_turn(gram, spreads[name], count) for name, gram in grams}
-        if all(turn is not None for turn in turns.values()):
-            return _turned(rows.table, turns)
+    known = 2 * (count + EXTRA_VECTORS)
+    # Drawn by place, because the terms' numbers depend on the partitions.
+    places = matrices.routes.groupBy(TERM).agg(F.min(F.struct(BLOCK, "place")).alias("seed"))
+    draws = F.array(*(F.xxhash64("seed", F.lit(n)) / 2.0**63 for n in range(count)))
+    start = F.concat(F.array_repeat(F.lit(0.0), known), draws)
+    terms = matrices.terms.join(places, TERM).withColumn("vector", start).drop("seed")
+    terms, settled = materialize(terms), []
+    for iteration in range(1, MAX_ITERATIONS + 1):
+        new = terms.withColumn("vector", F.slice("vector", known + 1, count))
+        images = _product(matrices, new, TERM, count).withColumnRenamed("vector", "image")
+        terms = enrich(terms, images, [TERM]).withColumn("vector", F.concat("vector", "image"))
+        terms = materialize(terms.drop("image"))
+        final, onward = {}, {}
+        for name, gram in _grams(terms, known + 2 * count).items():
+            turn, is_exact = _next_turn(gram, count)
+            if is_exact and iteration >= MIN_ITERATIONS:
+                final[name] = turn[:, :count]
+            else:
+                onward[name] = turn
+        if final or not onward:
+            settled.append(_turned(terms, final))
+        if not onward:
+            return stack(settled)
+        terms = _turned(terms, onward)
+        is_open = F.col(MATRIX).isin(*onward)
+        matrices = matrices._replace(
+            blocks=matrices.blocks.where(is_open), routes=matrices.routes.where(is_open)
+        )
     raise ArithmeticError(f"The components did not settle in {MAX_ITERATIONS} iterations")
 
 
-def _product(entries: DataFrame, vectors: Lookup, over: str, per: str, width: int) -> DataFrame:
-    sums = F.array(*(F.expr(f"sum(weight * vector[{n}])") for n in range(width)))
-    return vectors.attach_to(entries, [MATRIX, over]).groupBy(MATRIX, per).agg(sums.alias("vector"))
+def _packed(counts: DataFrame) -> DataFrame:
+    """One row per block, with its `terms` and the number of `users` that each has in it."""
+
+    def pack(key: tuple, table: pa.Table) -> pa.Table:
+        rows, terms = (table[name].combine_chunks().dictionary_encode() for name in (ROW, TERM))
+        order = pc.sort_indices(terms.dictionary).to_numpy()
+        places = np.argsort(order)[terms.indices.to_numpy()]
+        entries = np.array([rows.indices.to_numpy(), places, table["count"].to_numpy()], np.uint32)
+        listed = [terms.dictionary.take(order), np.bincount(places)]
+        listed = pa.StructArray.from_arrays(listed, [TERM, "users"])
+        lists = (pa.ListArray.from_arrays([0, len(one)], one) for one in (rows.dictionary, listed))
+        columns = [*([part.as_py()] for part in key), *lists, [entries.tobytes()]]
+        return pa.table(columns, [MATRIX, BLOCK, "rows", "terms", "entries"])
+
+    kinds = dict(counts.dtypes)
+    schema = (
+        f"{MATRIX} string, {BLOCK} bigint, rows array<{kinds[ROW]}>, "
+        f"terms array<struct<{TERM}: {kinds[TERM]}, users: bigint>>, entries binary"
+    )
+    return counts.groupBy(MATRIX, BLOCK).applyInArrow(pack, schema)
+
+
+def _product(matrices: SparseMatrices, terms: DataFrame, per: str, width: int) -> DataFrame:
+    """Per `ROW`, the matrix times the terms' `vector`s. Per `TERM`, its transpose times that."""
+
+    def multiply(block: pa.Table, sent: pa.Table) -> pa.Table:
+        sent = sent.sort_by("place")
+        entries = np.frombuffer(block["entries"][0].as_buffer(), np.uint32)
+        rows, places, counts = entries.reshape(3, -1).astype(np.intp)
+        weights = counts * sent["rarity"].to_numpy()[places]
+        weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
+        columns = pc.list_flatten(sent["vector"]).to_numpy().reshape(len(sent), -1).T
+        columns = [np.bincount(rows, weights * column[places]) for column in columns]
+        keys = block["rows"][0].values
+        if per == TERM:
+            columns = [np.bincount(places, weights * column[rows]) for column in columns]
+            keys = sent[TERM]
+        names = [MATRIX, per, *parts]
+        return pa.table([pa.repeat(block[MATRIX][0], len(keys)), keys, *columns], names)
+
+    sent = enrich(matrices.routes, terms.drop(MATRIX), [TERM], "inner")
+    parts = [f"part_{n}" for n in range(width)]
+    kind = "bigint" if per == TERM else matrices.blocks.select(F.explode("rows")).dtypes[0][1]
+    schema = ", ".join([f"{MATRIX} string, {per} {kind}", *(f"{part} double" for part in parts)])
+    paired = matrices.blocks.groupBy(MATRIX, BLOCK).cogroup(sent.groupBy(MATRIX, BLOCK))
+    products = paired.applyInArrow(multiply, schema)
+    if per == TERM:
+        return products.groupBy(TERM).agg(F.array(*map(F.sum, parts)).alias("vector"))
+    return products.select(MATRIX, ROW, F.array(*parts).alias("vector"))
 
 
 def _grams(vectors: DataFrame, width: int) -> dict[str, np.ndarray]:
     """For each matrix, the inner products of the columns that its vectors form."""
-    parts = vectors.select("*", F.posexplode("vector").alias("place", "value"))
-    sums = F.array(*(F.expr(f"sum(value * vector[{n}])") for n in range(width)))
-    grams: dict[str, np.ndarray] = {}
-    for name, place, products in parts.groupBy(MATRIX, "place").agg(sums).collect():
-        grams.setdefault(name, np.zeros((width, width)))[place] = products
+
+    def inner_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch[MATRIX].unique():
+                own = batch["vector"].filter(pc.equal(batch[MATRIX], name))
+                values = own.flatten().to_numpy().reshape(-1, width)
+                gram = values.T @ values
+                yield pa.record_batch({MATRIX: [name.as_py()], "gram": [gram.ravel()]})
+
+    schema = f"{MATRIX} string, gram array<double>"
+    parts = vectors.select(MATRIX, "vector").mapInArrow(inner_products, schema)
+    cells = parts.select(MATRIX, F.posexplode("gram").alias("place", "value"))
+    grams: dict[str, np.ndarray] = defaultdict(lambda: np.zeros((width, width)))
+    for name, place, value in cells.groupBy(MATRIX, "place").agg(F.sum("value")).collect():
+        grams[name].flat[place] = value
     return grams
 
 
 def _turned(vectors: DataFrame, turns: Mapping[str, np.ndarray]) -> DataFrame:
-    """Every vector times its matrix's turn."""
+    """The vectors of the matrices that have a turn, each times that turn."""
 
-    def dot(column: Column) -> Column:
-        return F.aggregate(F.zip_with(column, "vector", F.try_multiply), F.lit(0.0), F.try_add)
+    def apply_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, turn in turns.items():
+                own = batch.filter(pc.equal(batch[MATRIX], name))
+                values = own["vector"].flatten().to_numpy().reshape(-1, len(turn)) @ turn
+                offsets = np.arange(len(own) + 1) * turn.shape[1]
+                turned = pa.ListArray.from_arrays(offsets, values.ravel())
+                yield own.drop_columns("vector").append_column("vector", turned)
 
-    columns = {name: turn.T.tolist() for name, turn in turns.items()}
-    own = map_literal(columns, "array<array<double>>")[F.col(MATRIX)]
-    return vectors.withColumn("vector", F.transform(own, dot))
+    chosen = vectors.where(F.col(MATRIX).isin(list(turns))).select(MATRIX, TERM, "rarity", "vector")
+    return chosen.mapInArrow(apply_turns, chosen.schema)
 
 
 def _whitening(gram: np.ndarray) -> np.ndarray:
     """The turn that makes columns orthonormal, and zero where they depend on one another."""
     values, directions = np.linalg.eigh(gram)
-    return directions / np.sqrt(np.where(values > _NEGLIGIBLE * values[-1], values, np.inf))
+    return directions / np.sqrt(np.where(values > _GRAM_NOISE * values[-1], values, np.inf))
+
 
+def _next_turn(gram: np.ndarray, count: int) -> tuple[np.ndarray, bool]:
+    """The turn onto the best directions, their images and the leading ones' unit residuals.
 
-def _converged_turn(row_gram: np.ndarray, term_gram: np.ndarray, count: int) -> np.ndarray | None:
-    """The turn onto the leading components within the block; None while they are too inexact."""
-    values, directions = np.linalg.eigh(row_gram)
-    is_real = values > _NEGLIGIBLE * values[-1]
-    values, turn = (values * is_real)[::-1][:count], (directions * is_real)[:, ::-1][:, :count]
-    squared_residuals = np.diag(turn.T @ term_gram @ turn) - values**2
-    return turn if np.all(squared_residuals <= (TOLERANCE * values) ** 2) else None
+    The Gram matrix is that of the old directions, their images, the new ones and their images.
+    Also tells whether the leading directions are exact enough.
+    """
+    kept = count + EXTRA_VECTORS
+    old, old_images, new, new_images = np.hsplit(np.eye(len(gram)), np.cumsum([kept, kept, count]))
+    basis, images = np.hstack([old, new]), np.hstack([old_images, new_images])
+    whitening = _whitening(basis.T @ gram @ basis)
+    basis, images = basis @ whitening, images @ whitening
+
+    values, best = np.linalg.eigh(basis.T @ gram @ images)
+    is_real = values > _VALUE_NOISE * values[-1]
+    values, best = (values * is_real)[::-1][:count], (best * is_real)[:, ::-1][:, :kept]
+    basis, images = basis @ best, images @ best
+
+    residuals = images[:, :count] - basis[:, :count] * values
+    lengths = np.sqrt(np.abs(np.diag(residuals.T @ gram @ residuals)))
+    is_noise = lengths <= _RESIDUAL_NOISE * values[0]
+    turn = np.hstack([basis, images, residuals / np.where(is_noise, np.inf, lengths)])
+    return turn, bool(np.all(is_noise | (lengths <= TOLERANCE * values)))

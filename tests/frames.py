@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import re
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from itertools import takewhile
@@ -94,3 +95,19 @@ def counting_rows_read(spark: SparkSession, path: str) -> Iterator[list[int]]:
                     one for one in each(node.metrics()) if one.name() == "number of output rows"
                 )
                 reads.append(values.get(next(rows).accumulatorId(), 0))
+
+
+@contextmanager
+def counting_bytes_shuffled(spark: SparkSession) -> Iterator[list[int]]:
+    """Fill a list with the bytes that each stage inside the block writes to a shuffle."""
+    context, group, written = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    written.extend(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from habitscope.learning import decomposition
 from habitscope.plans.retention import log_queries, model_queries
 from habitscope.plans.retention.events import parse_events
 from habitscope.plans.retention.features import viewer_features
@@ -17,7 +18,7 @@ from habitscope.sources.schemas import TABLES
 from habitscope.sources.tables import read_table
 from habitscope.sql_definitions import definition
 from tests.compare import assert_same_table, run_sql
-from tests.frames import input_table, tuples
+from tests.frames import counting_bytes_shuffled, input_table, tuples
 
 TERMS = {"class": "classification", "creator": "creator", "tag": "unnest(string_split(tag, '$'))"}
 
@@ -50,6 +51,31 @@ def test_components_beyond_the_rank_are_zero_and_absent_families_null(spark):
     assert np.abs(one[5:9]) == pytest.approx([1, 0, 0, 0])
 
 
+def test_iterations_shuffle_less_than_the_rows_of_a_matrix_in_blocks(spark, at_scale):
+    term = "string(floor(12 * pow(pmod(hash(id), 1000) / 1000, 3))) AS term"
+    met = spark.range(120_000).selectExpr("'m' AS matrix", "id % 30000 AS row", term)
+    weights = decomposition.tf_idf(met, block_size=50_000)
+    with counting_bytes_shuffled(spark) as shuffles:
+        components = decomposition.leading_components(weights, 2)
+    # The blocks move once, to the place where they stay.
+    assert sum(shuffles) - max(shuffles) < 8 * 30_000
+
+    found = np.array([vector for _, vector in tuples(components, "row", "vector")])
+    pairs = met.toPandas()
+    counts = pairs.groupby(["row", "term"]).size().unstack(fill_value=0).to_numpy()
+    dense = counts * (1 + np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))))
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    values = np.linalg.eigvalsh(dense.T @ dense)[::-1][:2]
+    assert found.T @ found == pytest.approx(np.diag(values), rel=1e-3, abs=1e-6)
+    residuals = np.linalg.norm(dense @ (dense.T @ found) - found * values, axis=0)
+    assert np.all(residuals < 0.01 * values**1.5)
+
+
+def test_users_without_any_term_get_null_vectors(spark):
+    events = parse_events(input_table(spark, "video_log", [{"uid": 1}]))
+    assert tuples(taste_vectors(events)) == [(1, *[None] * 12)]
+
+
 def test_cross_fitted_features_carry_the_out_of_fold_priors(spark, small_tables):
     table = model_queries.cross_fitted_features(spark, small_tables)
     expected = run_sql(definition("out_of_fold_priors"), small_tables).drop_columns("fold")
