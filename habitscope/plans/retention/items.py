@@ -1,4 +1,4 @@
-"""Statistics of creators and videos, from parsed events or from `merge_viewings` of them."""
+"""Statistics of creators and videos, from parsed events or from their `viewing_rows`."""
 
 from __future__ import annotations
 
@@ -16,10 +16,9 @@ SKETCH_BITS = 14
 QUARTILE_RANK_ERROR = 0.001
 
 
-def merge_viewings(events: DataFrame, *keep: str) -> DataFrame:
-    """One row per user and `keep` values, with its `events` and whether any was played."""
-    sums = {name: F.sum(value) for name, value in _summands().items()}
-    return events.groupBy(USER, *keep).agg(F.max("played").alias("played"), *named(sums))
+def viewing_rows(events: DataFrame, *keep: str) -> DataFrame:
+    """Each event's user and `keep` values, whether it was played, and what it adds to the sums."""
+    return events.select(USER, *keep, "played", *named(_summands()))
 
 
 def creator_popularity(events: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from habitscope.functions import times
 from habitscope.functions.columns import named, unchanged
-from habitscope.functions.numbers import floor_divide
 from habitscope.operators.joins import Lookup
 from habitscope.operators.ordering import comparable
 from habitscope.operators.reshape import to_long
@@ -18,17 +17,10 @@ COHORTS = {"age": "age", "gender": "gender", "edu": "education"}
 COHORT_MEASURES = ("video_nums", "hour_delta")
 
 
-def merge_habits(events: DataFrame) -> DataFrame:
-    """One row per user, label, hour and combination of categories.
-
-    It has the number of its `events`, whether any was played, and the times of the first.
-    """
-    hour = floor_divide(F.col("action_time"), times.HOUR).alias("epoch_hour")
-    return events.groupBy(USER, LABEL, hour, *CATEGORY_COLUMNS).agg(
-        F.count("*").alias("events"),
-        F.max("played").alias("played"),
-        *(F.min(time).alias(time) for time in (TIME, "action_time")),
-    )
+def habit_rows(events: DataFrame) -> DataFrame:
+    """Each event's user, label, categories and times, whether it was played, and 1 as `events`."""
+    weight = F.lit(1).cast("bigint").alias("events")
+    return events.select(USER, LABEL, *CATEGORY_COLUMNS, weight, "played", TIME, "action_time")
 
 
 def viewer_profiles(habits: DataFrame) -> DataFrame:

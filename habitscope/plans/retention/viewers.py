@@ -3,8 +3,9 @@
 Each pass is an aggregate with a fixed-size state or a sliced window, so an id that many devices
 share is spread over the cluster like any other rows.
 
-Only the `events` pass reads the log itself. The others read one of two reductions of it: viewings,
-per user and video, and habits, per user, hour and combination of categories.
+Only the `events` pass reads the log itself. The others read one of two narrow, parsed copies of it:
+viewings, with the videos, and habits, with the categories. Few events agree in all of those
+columns, so the copies are stored as they are read, and each pass merges rows by its own key.
 """
 
 from __future__ import annotations
@@ -30,9 +31,9 @@ from habitscope.plans.retention.events import (
     read_fields,
     with_derived_fields,
 )
-from habitscope.plans.retention.items import creator_popularity, merge_viewings, video_traits
+from habitscope.plans.retention.items import creator_popularity, video_traits, viewing_rows
 from habitscope.plans.retention.priors import with_priors
-from habitscope.plans.retention.profiles import merge_habits, viewer_profiles, with_cohort_means
+from habitscope.plans.retention.profiles import habit_rows, viewer_profiles, with_cohort_means
 from habitscope.session import once
 from habitscope.storage import materialize
 
@@ -61,8 +62,8 @@ class Viewers:
         self._fields = read_fields(log)
         self._events = with_derived_fields(self._fields)
         self._priors = priors
-        self._viewings = once(self._merged_viewings)
-        self._habits = once(lambda: materialize(merge_habits(self._events)))
+        self._viewings = once(self._needed_viewings)
+        self._habits = once(lambda: materialize(habit_rows(self._events)))
         self._dictionary = once(lambda: dictionary or self._fit_dictionary())
         self._user_priors = SideTable(USER, lambda wanted: priors)
         self.events = SharedPass("events", USER, self._event_rows)
@@ -103,7 +104,7 @@ class Viewers:
     def _fit_dictionary(self) -> CategoryDictionary:
         return CategoryDictionary.fit(self._habits(), ENCODED_COLUMNS, events=F.col("events"))
 
-    def _merged_viewings(self) -> DataFrame:
+    def _needed_viewings(self) -> DataFrame:
         """The viewings with the columns that are needed, stored if they are read more than once."""
         needed = {
             "vid": self.videos.is_used() or bool(self.creators.needs),
@@ -111,7 +112,7 @@ class Viewers:
             "tag": self.tags.is_used(),
         }
         kept = [column for column, is_needed in needed.items() if is_needed]
-        viewings = merge_viewings(self._events, *kept)
+        viewings = viewing_rows(self._events, *kept)
         return materialize(viewings) if needed["vid"] or len(kept) > 1 else viewings
 
     def _event_rows(self, gaps: Sequence[str]) -> DataFrame:

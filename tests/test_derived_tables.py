@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from habitscope.learning import decomposition
-from habitscope.plans.retention import log_queries, model_queries
+from habitscope.plans.retention import log_queries, model_queries, viewers
 from habitscope.plans.retention.events import parse_events
 from habitscope.plans.retention.features import viewer_features
 from habitscope.plans.retention.priors import cross_fitted_priors
@@ -18,7 +18,7 @@ from habitscope.sources.schemas import TABLES
 from habitscope.sources.tables import read_table
 from habitscope.sql_definitions import definition
 from tests.compare import assert_same_table, run_sql
-from tests.frames import counting_bytes_shuffled, input_table, tuples
+from tests.frames import counting_bytes_shuffled, input_table, physical_plan, tuples
 
 TERMS = {"class": "classification", "creator": "creator", "tag": "unnest(string_split(tag, '$'))"}
 
@@ -83,6 +83,20 @@ def test_cross_fitted_features_carry_the_out_of_fold_priors(spark, small_tables)
     assert_same_table(table[expected.column_names].toArrow(), expected)
 
 
+def test_the_log_is_not_shuffled_before_the_passes_reduce_it(spark, small_tables, monkeypatch):
+    plans, store = [], viewers.materialize
+
+    def recording(rows):
+        if "played" in rows.columns:
+            plans.append(physical_plan(rows))
+        return store(rows)
+
+    monkeypatch.setattr(viewers, "materialize", recording)
+    log = read_table(spark, small_tables, "video_log")
+    viewer_features(log, blocks=["breadth", "tag_diversity"])
+    assert ["Exchange" in plan for plan in plans] == [False, False]
+
+
 def test_a_users_own_label_never_reaches_their_prior_features(spark, small_tables):
     def prior_features(log) -> dict:
         events = parse_events(log)
