@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -177,6 +178,18 @@ def test_refits_continue_the_curve_and_no_round_is_measured_twice(matrix, monkey
     assert 8 < len(measured) < len(at_once.curve.aucs) + 4
 
 
+def test_late_blocks_do_not_run_all_earlier_trees_again(matrix, monkeypatch):
+    train, validation = splits.sides(matrix)
+    trial = Trial(replace(SMALL, max_rounds=12, learning_rate=0.05), [(train, validation)])
+    some_trees = Mock(wraps=boosting._some_trees)
+    monkeypatch.setattr(boosting, "MIN_BLOCK_ROUNDS", 1)
+    monkeypatch.setattr(boosting, "_some_trees", some_trees)
+    (result,) = run_trials([trial], patience=4)
+    assert {len(call.args[1]) for call in some_trees.call_args_list} == {4}
+    scored = with_score(validation, result.full_models[0])
+    assert result.curve.aucs[11] == [pytest.approx(auc_of(scored))]
+
+
 def test_every_staged_candidate_gives_up_or_reaches_the_limit(matrix):
     start = replace(SMALL, max_rounds=100, max_depth=1)
     report = tuning.staged_search(matrix, 3, start, [{"learning_rate": (0.3, 0.5)}], patience=10)
